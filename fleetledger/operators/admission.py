@@ -36,7 +36,7 @@ def admit_in_order(claims: DataFrame) -> DataFrame:
         pending = passes.newest().where("NOT admitted")
         num_pending = pending.count()
         if num_pending == 0:
-            return passes.read().where("admitted").select("key", "unit")
+            return passes.read().where("admitted AND offers").select("key", "unit")
         stalled = num_before is not None and num_pending > STALLED_SHARE * num_before
         num_before = num_pending
         if stalled:

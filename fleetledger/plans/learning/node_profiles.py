@@ -29,7 +29,7 @@ def node_workload_clusters(spark: SparkSession, source: Source, *, profiles: int
     """
     nodes = materialize(_workloads(open_inventory(spark, source)))
     points = materialize(nodes.groupBy("point").agg(F.count("*").alias("weight")))
-    if points.isEmpty():
+    if len(points.take(2)) < 2:
         return nodes.select("hostname", *COUNTS, F.lit(0).alias("profile"))
 
     vectors = points.withColumn("features", array_to_vector("point"))

@@ -1,4 +1,4 @@
-"""Reading meaning out of the inventory's text columns: keys, permissions, images and paths."""
+"""Reading meaning out of the inventory's text columns: keys, permissions, addresses and images."""
 
 from __future__ import annotations
 
@@ -42,16 +42,6 @@ def image_parts(image: Column | str) -> tuple[Column, Column]:
     return F.when(tagged, repository).otherwise(name), F.when(tagged, tag).otherwise("latest")
 
 
-def without_trailing_slashes(path: Column | str) -> Column:
-    return F.rtrim(path, F.lit("/"))
-
-
-def enclosing_paths(path: Column | str) -> Column:
-    """The path and every folder above it: `/a/b` gives the empty text, `/a` and `/a/b`."""
-    depths = F.sequence(F.lit(1), F.size(F.split(path, "/")))
-    return F.transform(depths, lambda depth: F.call_function("substring_index", path, F.lit("/"), depth))
-
-
 def set_fingerprint(*member: Column | str) -> Column:
     """Aggregate: size and 128-bit hash of a group's distinct members, whatever their order.
 

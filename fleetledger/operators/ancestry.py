@@ -82,7 +82,7 @@ class Ancestry:
             F.max("position").alias("last"), F.max_by("parent", "position").alias("node")
         )
         entries = self.placed.selectExpr("node", "path AS next_path", "position AS entry")
-        return lookup(tops, entries, "node", "left").drop("node")
+        return lookup(tops, entries, "node", "left", spread_nulls_by="path").drop("node")
 
     @cached_property
     def _routes(self) -> DataFrame:
@@ -130,7 +130,8 @@ def _pass_claims(state: DataFrame, reach: int) -> DataFrame:
     jumps = state.where("jump IS NOT NULL").select("node", "jump")
     walks = state.withColumnsRenamed({"node": "stop_0", "jump": "stop_1"})
     for stop in range(1, JUMPS_PER_PASS):
-        walks = lookup(walks, jumps.toDF(f"stop_{stop}", f"stop_{stop + 1}"), f"stop_{stop}", "left")
+        onward = jumps.toDF(f"stop_{stop}", f"stop_{stop + 1}")
+        walks = lookup(walks, onward, f"stop_{stop}", "left", spread_nulls_by="stop_0")
     stops = ", ".join(f"stop_{stop}" for stop in range(JUMPS_PER_PASS + 1))
     return (
         walks.selectExpr("*", f"posexplode(array({stops})) AS (stop, node)")

@@ -44,5 +44,5 @@ def fold_to_end(links: DataFrame, combine: Callable[[Column, Column], Column] =
         num_before = num_moving
         onward = moving.union(ended).toDF("parent", "next_parent", "next_end", "next_value")
         for _ in range(JUMPS_PER_PASS - 1):
-            moving = lookup(moving, onward, "parent", "left").select(after_jump)
+            moving = lookup(moving, onward, "parent", "left", spread_nulls_by="node").select(after_jump)
         walks.append(moving)

@@ -19,21 +19,29 @@ Keys = str | Sequence[str]
 TILE_ROWS = 1000
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Keys, how: str = "inner", *, spread_nulls_by: str | None = None
+) -> DataFrame:
     """Join many `rows` to a `table` that has one row per key, such that hot keys get split over tasks.
 
     Adaptive execution splits an oversized partition only if both sides come straight from a shuffle and
     the next step doesn't rely on the join's partitioning. A plain join misses that whenever it sits next
     to an aggregate or another join on the same key. Adding the key's hash to the join key gives the join
     a partitioning of its own, so the split always applies. It also lets the sort compare numbers first.
+
+    Rows with a null in the key match nothing and may go anywhere. Where a left join has many of them,
+    `spread_nulls_by` names a column to salt them with, so that they never pile up in the first place.
     """
     keys = _as_list(keys)
     ours, theirs = dict(rows.dtypes), dict(table.dtypes)
     if mismatched := [key for key in keys if ours[key] != theirs[key]]:
         raise TypeError(f"Join keys must have one type on both sides: {', '.join(mismatched)}")
-    key_hash = f"xxhash64({', '.join(keys)}) AS _key_hash"
-    hashed_rows, hashed_table = rows.selectExpr("*", key_hash), table.selectExpr("*", key_hash)
-    return hashed_rows.join(hashed_table, ["_key_hash", *keys], how).drop("_key_hash")
+    route = key_hash = f"xxhash64({', '.join(keys)})"
+    if spread_nulls_by:
+        incomplete = " OR ".join(f"{key} IS NULL" for key in keys)
+        route = f"if({incomplete}, xxhash64({spread_nulls_by}), {key_hash})"
+    rows, table = rows.selectExpr("*", f"{route} AS _route"), table.selectExpr("*", f"{key_hash} AS _route")
+    return rows.join(table, ["_route", *keys], how).drop("_route")
 
 
 def flag(rows: DataFrame, other: DataFrame, keys: Keys, name: str, *, unique: bool = False) -> DataFrame:

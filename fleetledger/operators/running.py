@@ -48,7 +48,7 @@ def preceding_sum(
     Rows are ordered by `bucket`, a whole number, and then by `order`.
     """
     rows = rows.withColumn("_bucket", bucket.cast("bigint"))
-    totals = sorted(rows.groupBy("_bucket").agg(F.sum(value)).orderBy("_bucket").take(MAX_GLOBAL_BUCKETS + 1))
+    totals = rows.groupBy("_bucket").agg(F.sum(value)).orderBy("_bucket").take(MAX_GLOBAL_BUCKETS + 1)
     if len(totals) > MAX_GLOBAL_BUCKETS:
         raise ValueError(f"The bucket expression gives more than {MAX_GLOBAL_BUCKETS} buckets")
     *starts, total = accumulate((size for _, size in totals), initial=0)

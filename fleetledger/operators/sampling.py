@@ -36,5 +36,7 @@ def sample_within_group(
     columns = [column for column in candidates.columns if column not in keys]
     numbered = running_sum(candidates, keys, hash_bucket(*columns), columns, F.lit(1), "_number")
     sizes = candidates.groupBy(*keys).agg(F.count("*").alias("_size"))
-    picks = lookup(rows, sizes, keys, "left").withColumn("_number", F.pmod(draw, F.col("_size")) + 1)
-    return lookup(picks, numbered, [*keys, "_number"], "left").drop("_size", "_number")
+    sized = lookup(rows.withColumn("_draw", draw), sizes, keys, "left", spread_nulls_by="_draw")
+    picks = sized.selectExpr("*", "pmod(_draw, _size) + 1 AS _number")
+    picked = lookup(picks, numbered, [*keys, "_number"], "left", spread_nulls_by="_draw")
+    return picked.drop("_draw", "_size", "_number")

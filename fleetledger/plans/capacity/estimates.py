@@ -69,6 +69,8 @@ def approx_hot_volumes(spark: SparkSession, source: Source, *, min_share: float
     return (
         items.groupBy("part")
         .agg(F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"), F.count("*").alias("mounts"))
+        # An aggregate without groups would also run where there is no sketch, which this one can't do.
+        .groupBy(F.lit(True))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("mounts").alias("mounts"))
         .selectExpr("mounts", f"inline(approx_top_k_estimate(sketch, {listed}))")
         .where(F.col("count") >= 0.75 * min_share * F.col("mounts"))

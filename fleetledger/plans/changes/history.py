@@ -10,7 +10,7 @@ from fleetledger.schema import CONTAINER
 from fleetledger.sources.feeds import usable_changes
 from fleetledger.sources.inventory import Source, open_inventory
 
-SLOT_SECONDS = 60
+SLOT_SECONDS = 600
 
 
 def container_state_history(spark: SparkSession, source: Source) -> DataFrame:
@@ -18,8 +18,8 @@ def container_state_history(spark: SparkSession, source: Source) -> DataFrame:
 
     A period starts at a change to another state, and ends at the next such change or at a delete.
 
-    Periods are first found within each minute of a container. Only the first and last of a minute depend
-    on other minutes, so just these meet in a second window, however busy the container is.
+    Periods are first found within each ten-minute slot of a container. Only the first and last of a slot
+    depend on other slots, so just these meet in a second window, however busy the container is.
     """
     order = ("changed_at", "change_id")
     in_slot = Window.partitionBy(*CONTAINER, "slot").orderBy(*order)
@@ -36,7 +36,7 @@ def container_state_history(spark: SparkSession, source: Source) -> DataFrame:
 
     own_partition = F.expr("if(place > 1 AND ends_at IS NOT NULL, change_id, NULL)")
     across_slots = Window.partitionBy(*CONTAINER, "own_partition").orderBy(*order)
-    # A period that merely goes on in the next minute passes its end back to where it began.
+    # A period that merely goes on in the next slot passes its end back to where it began.
     ends_previous = F.expr("lead(if(is_turn, changed_at, ends_at)) IGNORE NULLS").over(across_slots)
     return (
         turns.withColumn("own_partition", own_partition)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fleetledger.functions.draws import Draws
 from fleetledger.functions.text import set_fingerprint
 from fleetledger.operators.frames import union_all
-from fleetledger.operators.joins import lacking, lookup
+from fleetledger.operators.joins import lookup
 from fleetledger.operators.sampling import sample_parent, sample_within_group
 from fleetledger.schema import ALLOCATION, CONTAINER, KINDS, SPLIT_TABLES
 from fleetledger.sources.inventory import Inventory, Source, open_inventory
@@ -221,8 +221,14 @@ def _with_status(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> Data
     rows = materialize(rows.select("attempt", *key))
     complete = " AND ".join(f"{column} IS NOT NULL" for column in key)
     drawn = rows.where(complete)
-    winners = lacking(drawn.groupBy(*key).agg(F.min("attempt").alias("winner")), stored, key, unique=True)
-    judged = lookup(drawn, winners, key, "left").selectExpr(
-        "attempt", *key, "if(attempt = winner, 'inserted', 'rejected') AS status"
+    # A stored row counts as an attempt before all others. Only the few contested keys are joined back.
+    contested = (
+        drawn.union(stored.selectExpr("-1L", *key))
+        .groupBy(*key)
+        .agg(F.min("attempt").alias("first"), F.max("attempt").alias("last"))
+        .where("first < last")
+    )
+    judged = lookup(drawn, contested, key, "left").selectExpr(
+        "attempt", *key, "if(attempt > first, 'rejected', 'inserted') AS status"
     )
     return union_all([judged, rows.where(f"NOT ({complete})").selectExpr("attempt", "'skipped' AS status")])

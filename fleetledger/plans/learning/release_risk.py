@@ -44,7 +44,7 @@ def _releases(inventory: Inventory) -> DataFrame:
     deployments = inventory["deployments"]
     previous = as_previous(deployments.selectExpr(*DEPLOYMENT, "outcome AS previous_outcome"))
     seniorities = inventory["developers"].selectExpr("username AS developer", "seniority")
-    releases = lookup(with_is_latest(deployments), previous, PREVIOUS, "left")
+    releases = lookup(with_is_latest(deployments), previous, PREVIOUS, "left", spread_nulls_by="deployment_name")
     return lookup(releases, seniorities, "developer", "left").selectExpr(
         *DEPLOYMENT,
         "outcome",

@@ -35,4 +35,5 @@ def version_ancestry(deployments: DataFrame) -> Ancestry:
     """The `Ancestry` of these deployments. They are numbered first, so its passes shuffle no text."""
     numbered = materialize(deployments.withColumn("node", F.monotonically_increasing_id()))
     parents = as_previous(numbered.selectExpr(*DEPLOYMENT, "node AS parent"))
-    return Ancestry(materialize(lookup(numbered, parents, PREVIOUS, "left").drop(*PREVIOUS)))
+    linked = lookup(numbered, parents, PREVIOUS, "left", spread_nulls_by="node")
+    return Ancestry(materialize(linked.drop(*PREVIOUS)))

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.functions.text import can_read, can_write, enclosing_paths, without_trailing_slashes
+from fleetledger.functions.text import can_read, can_write
 from fleetledger.operators.graphs import connected_groups, hop_distances
 from fleetledger.operators.joins import having, lookup, tiled_join, with_totals
 from fleetledger.plans.lineage.versions import with_is_latest
-from fleetledger.schema import CONTAINER, DEPLOYMENT, VOLUME
+from fleetledger.schema import CONTAINER, DEPLOYMENT, MOUNT, VOLUME
 from fleetledger.sources.inventory import Inventory, Source, open_inventory
 from fleetledger.sources.scratch import materialize
 
@@ -31,30 +31,32 @@ def shared_write_volumes(spark: SparkSession, source: Source) -> DataFrame:
 def mount_path_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """Pairs of one container's mounts that hide each other because their paths are the 'same' or 'nested'.
 
-    Each mount looks up the folders above it, so only the pairs that conflict are ever formed.
+    Trailing slashes don't count. Each mount looks up its own path and the folders above it, so only pairs
+    that conflict are ever formed.
     """
-    mounts = open_inventory(spark, source)["volume_mounts"]
-    path = without_trailing_slashes("mount_path")
+    folders = (
+        open_inventory(spark, source)["volume_mounts"]
+        .selectExpr(*MOUNT, "mount_path", "trim(TRAILING '/' FROM mount_path) AS path")
+        .selectExpr("*", "length(path) - length(replace(path, '/')) + 1 AS own_depth")
+        .selectExpr("*", "explode(sequence(1, own_depth)) AS depth")
+        .selectExpr(*MOUNT, "mount_path", "substring_index(path, '/', depth) AS folder", "depth = own_depth AS own")
+        .withColumn("place", F.xxhash64(*CONTAINER, "folder"))
+    )
+    # Conflicts are rare, so they are located by hash first and only the mounts involved are shuffled whole.
+    places = folders.groupBy("place").agg(F.expr("bool_or(own) AND count(*) > 1 AS contested"))
+    involved = materialize(having(folders, materialize(places.where("contested")), "place", unique=True))
 
-    def side(name: str) -> DataFrame:
-        renamed = {"kind": f"{name}_kind", "volume_name": f"{name}_volume", "mount_path": f"{name}_path"}
-        return mounts.select(*CONTAINER, path.alias("folder"), *renamed).withColumnsRenamed(renamed)
+    def side(name: str) -> list[str]:
+        return [f"kind AS {name}_kind", f"volume_name AS {name}_volume", f"mount_path AS {name}_path"]
 
-    inner = side("inner").select("*", F.explode(enclosing_paths("folder")).alias("enclosing"))
-    inner = inner.withColumn("conflict", F.expr("if(enclosing = folder, 'same', 'nested')")).drop("folder")
+    place = [*CONTAINER, "folder"]
+    outer = involved.where("own").selectExpr(*place, *side("outer"))
+    inner = involved.selectExpr(*place, *side("inner"), "if(own, 'same', 'nested') AS conflict")
+    pair = ["outer_kind", "outer_volume", "inner_kind", "inner_volume"]
     return (
-        tiled_join(side("outer"), inner.withColumnRenamed("enclosing", "folder"), [*CONTAINER, "folder"])
+        tiled_join(outer, inner, place)
         .where("conflict = 'nested' OR array(outer_kind, outer_volume) < array(inner_kind, inner_volume)")
-        .select(
-            *CONTAINER,
-            "outer_kind",
-            "outer_volume",
-            "inner_kind",
-            "inner_volume",
-            "conflict",
-            "outer_path",
-            "inner_path",
-        )
+        .select(*CONTAINER, *pair, "conflict", "outer_path", "inner_path")
     )
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetledger.functions.times import time_slot
-from fleetledger.operators.joins import having
 from fleetledger.schema import CONTAINER
 from fleetledger.sources.feeds import usable_changes
 from fleetledger.sources.inventory import Source

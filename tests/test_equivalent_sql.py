@@ -1,5 +1,7 @@
 """Every job that has a `.sql` file beside it returns what that SQL does."""
 
+import re
+
 import pytest
 
 from fleetledger.catalog import equivalent_sql, jobs
@@ -10,6 +12,10 @@ STATED = {name: job for name, job in jobs().items() if equivalent_sql(job)}
 
 @pytest.mark.parametrize("dataset", ["typical", "messy"])
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, request, name, dataset):
+def test_job_matches_its_sql(spark, request, capsys, name, dataset):
     folder = request.getfixturevalue(dataset)
-    assert_matches_sql(STATED[name](spark, folder), equivalent_sql(STATED[name]), folder)
+    result = STATED[name](spark, folder)
+    assert_matches_sql(result, equivalent_sql(STATED[name]), folder)
+
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)

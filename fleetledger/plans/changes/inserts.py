@@ -43,7 +43,7 @@ def insert_strict(spark: SparkSession, source: Source, target: str | None = None
 
 
 def _ingest(inventory: Inventory, target: str | None, unit: str) -> DataFrame:
-    """Judge and apply the requests. Returns each with its own `reason` and whether its unit was `refused`."""
+    """Check and apply the requests. Returns each with its own `reason` and whether its unit was `refused`."""
     feed = inventory["write_requests"]
     with inventory.publish(target) as output:
         requests = materialize(

@@ -121,22 +121,21 @@ def sample_inventory(
 
     with inventory.publish(target) as output:
 
-        def keep(**tables: DataFrame) -> None:
-            sample.update(output.write_all({t: kept.select(*TABLES[t].columns) for t, kept in tables.items()}))
-
-        keep(services=inventory["services"].where(chosen))
-        owners = sample["services"].selectExpr("developer AS username")
-        keep(
-            developers=having(inventory["developers"], owners, "username"),
-            containers=having(inventory["containers"].where(chosen), sample["services"], "service_name", unique=True),
-        )
-        keep(volume_mounts=having(inventory["volume_mounts"].where(chosen), sample["containers"], CONTAINER, unique=True))
-        keep(storage_volumes=having(inventory["storage_volumes"], sample["volume_mounts"], VOLUME))
-        distributed = sample["storage_volumes"].where("kind = 'distributed'")
-        keep(distributed_allocations=having(inventory["distributed_allocations"], distributed, "volume_name", unique=True))
-        local = sample["storage_volumes"].where("kind = 'local'")
-        hosted = (sample["containers"], local, sample["distributed_allocations"])
-        keep(nodes=having(inventory["nodes"], union_all(part.select("hostname") for part in hosted), "hostname"))
-        keep(admins=having(inventory["admins"], sample["nodes"].selectExpr("admin_username AS username"), "username"))
-
-    return stored_keys(Inventory(spark, tables=sample), sample).select("table_name", row_key("key").alias("row_key"))
+        def keep(table: str, wanted: DataFrame) -> None:
+            stored = inventory[table]
+            candidates = stored.where(chosen) if "service_name" in stored.columns else stored
+            sample[table] = output.write(table, having(candidates, wanted, wanted.columns).select(stored.columns))
+
+        sample["services"] = output.write("services", inventory["services"].where(chosen))
+        keep("developers", sample["services"].selectExpr("developer AS username"))
+        keep("containers", sample["services"].select("service_name"))
+        keep("volume_mounts", sample["containers"].select(*CONTAINER))
+        keep("storage_volumes", sample["volume_mounts"].select(*VOLUME))
+        volumes = sample["storage_volumes"]
+        keep("distributed_allocations", volumes.where("kind = 'distributed'").select("volume_name"))
+        hosted = (sample["containers"], volumes.where("kind = 'local'"), sample["distributed_allocations"])
+        keep("nodes", union_all(part.select("hostname") for part in hosted))
+        keep("admins", sample["nodes"].selectExpr("admin_username AS username"))
+
+    keys = stored_keys(Inventory(spark, tables=sample), sample)
+    return keys.select("table_name", row_key("key").alias("row_key"))

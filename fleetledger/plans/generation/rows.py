@@ -217,7 +217,7 @@ def _as_mounts(rows: DataFrame, stored: DataFrame, draws: Draws) -> DataFrame:
 
 
 def _with_status(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Judge the drawn keys. A skipped attempt loses the part of its key that it did get."""
+    """Give each attempt its status. A skipped attempt loses the part of its key that it did get."""
     rows = materialize(rows.select("attempt", *key))
     complete = " AND ".join(f"{column} IS NOT NULL" for column in key)
     drawn = rows.where(complete)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from functools import partial
 
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,9 +36,11 @@ def estimate_volume_size(spark: SparkSession, source: Source) -> DataFrame:
     if len(folds) < 2:
         return volumes.select(*VOLUME, "size_kb", F.lit(DEFAULT_SIZE_KB).alias("expected_kb"))
 
-    vocabulary = CountVectorizer(inputCol="words", outputCol="known_words", vocabSize=VOCABULARY_SIZE)
+    words = volumes.select(F.explode("words").alias("word")).groupBy("word").count()
+    common = [row.word for row in words.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
+    vocabulary = CountVectorizerModel.from_vocabulary(common, inputCol="words", outputCol="known_words")
     assembler = VectorAssembler(inputCols=["known_words", "log_mounts", "writer_share"], outputCol="features")
-    examples = assembler.transform(vocabulary.fit(volumes).transform(volumes))
+    examples = assembler.transform(vocabulary.transform(volumes))
     scored = union_all(run_together(spark, [partial(_score_fold, examples, fold) for fold in folds]))
     expected = f"exp(least(greatest(prediction, 0), {MAX_LOG_SIZE})) AS expected_kb"
     return scored.selectExpr(*VOLUME, "size_kb", expected)

@@ -14,6 +14,7 @@ from fleetledger.parallel import run_together
 from fleetledger.parameters import parse_in_order
 from fleetledger.plans.reporting import reports
 from fleetledger.sources.csv import export_csv, read_csv
+from fleetledger.sources.dumps import scan_table
 from fleetledger.sources.inventory import Inventory, Source, open_inventory
 from fleetledger.sources.outputs import choose_target
 from fleetledger.sources.scratch import materialize_in_order
@@ -116,6 +117,27 @@ def run_reports(
     return dict(zip(requests, run_together(spark, runs), strict=True))
 
 
+def run_report(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    *,
+    name: str = "multi_environment_developers",
+    parameters: Sequence[str] = (),
+) -> DataFrame:
+    """Run and export one report by name. Parameters are text, in order; those left out keep their defaults."""
+    return run_reports(spark, source, target, {name: parameters})[name]
+
+
+def export_table(
+    spark: SparkSession, source: Source, target: str | None = None, *, table: str = "containers"
+) -> DataFrame:
+    """Export a whole table to `<target>/<table>`, and return the export read back under the table's schema."""
+    inventory = open_inventory(spark, source)
+    folder = export_csv(inventory[table], f"{choose_target(spark, target, inventory.locations)}/{table}")
+    return scan_table(spark, table, folder, "csv").drop("bad_number")
+
+
 def export_reports_csv(
     spark: SparkSession,
     source: Source,

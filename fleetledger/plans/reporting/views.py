@@ -10,6 +10,14 @@ from fleetledger.operators.joins import lookup, with_totals
 from fleetledger.schema import ALL_TABLES, CONTAINER, VOLUME
 from fleetledger.sources.inventory import Inventory, Source, open_inventory
 
+_COUNTS = ("count(*) AS num_mounts", f"count_if(permissions = '{READ_ONLY}') AS num_read_only")
+COUNTING_VIEWS = {
+    "mount_counts": f"SELECT container_name, service_name, {', '.join(_COUNTS)} FROM mounts GROUP BY ALL",
+    "read_only_mount_counts": f"""
+        SELECT container_name, service_name, count(*) AS num_read_only
+        FROM mounts WHERE permissions = '{READ_ONLY}' GROUP BY ALL""",
+}
+
 
 def sized_mounts(inventory: Inventory) -> DataFrame:
     """Mounts of all kinds with their volume's size. Mounts whose volume isn't stored are left out."""
@@ -20,9 +28,7 @@ def sized_mounts(inventory: Inventory) -> DataFrame:
 
 
 def counts_per_container(mount_rows: DataFrame) -> DataFrame:
-    return mount_rows.groupBy(*CONTAINER).agg(
-        F.count("*").alias("num_mounts"), F.count_if(F.col("permissions") == READ_ONLY).alias("num_read_only")
-    )
+    return mount_rows.groupBy(*CONTAINER).agg(*map(F.expr, _COUNTS))
 
 
 def distributed_copies(inventory: Inventory) -> DataFrame:
@@ -48,16 +54,16 @@ def mount_counts(spark: SparkSession, source: Source) -> DataFrame:
 
     Also defines the SQL views `mounts`, `mount_counts` and `read_only_mount_counts`.
     """
-    mounts(spark, source)
-    view = counts_per_container(spark.table("mounts"))
-    view.createOrReplaceTempView("mount_counts")
-    _with_read_only_mounts(view).createOrReplaceTempView("read_only_mount_counts")
-    return view
+    counts = counts_per_container(mounts(spark, source))
+    for name, statement in COUNTING_VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {statement}")
+    return counts
 
 
 def read_only_mount_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Read-only mounts of each container that has any."""
-    return _with_read_only_mounts(mount_counts(spark, source))
+    read_only = sized_mounts(open_inventory(spark, source)).where(F.col("permissions") == READ_ONLY)
+    return counts_per_container(read_only).drop("num_mounts")
 
 
 def register_views(spark: SparkSession, source: Source) -> None:
@@ -101,7 +107,3 @@ def all_volumes(spark: SparkSession, source: Source) -> DataFrame:
         "num_mounts",
         "num_services",
     )
-
-
-def _with_read_only_mounts(counts: DataFrame) -> DataFrame:
-    return counts.where("num_read_only > 0").drop("num_mounts")

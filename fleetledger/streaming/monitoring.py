@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetledger.functions.times import time_slot
+from fleetledger.operators.joins import lookup
 from fleetledger.schema import CONTAINER
 from fleetledger.sources.feeds import usable_changes
 from fleetledger.sources.inventory import Source
@@ -17,8 +18,6 @@ LATE_AFTER_SECONDS = 600
 BURST_GAP_SECONDS = 600
 MIN_BURST_DEATHS = 3
 START_DEADLINE_SECONDS = 300
-# Stateful queries run without adaptive execution, so a hot node is spread over this many tasks by hand.
-NODE_SALTS = 16
 
 
 def stream_placement_alerts(
@@ -31,28 +30,28 @@ def stream_placement_alerts(
 ) -> DataFrame:
     """Append to `alerts` whenever a container is created or runs on a node that is unknown or not ready."""
     with StreamJob(spark, source, target, files_per_batch, poll_seconds) as job:
-        nodes = job.inventory["nodes"].selectExpr(
-            "hostname", "state AS node_state", "admin_username", f"explode(sequence(0, {NODE_SALTS - 1})) AS salt"
+        ddl = (
+            f"change_id bigint, changed_at timestamp, {CONTAINER_DDL}, hostname string, "
+            "reason string, node_state string, admin_username string"
         )
-        alerts = (
-            job.feed("container_changes")
-            .where("op IN ('create', 'update') AND state IN ('created', 'running') AND hostname IS NOT NULL")
-            .withColumn("salt", F.pmod(F.hash("change_id"), F.lit(NODE_SALTS)))
-            .join(nodes, ["hostname", "salt"], "left")
-            .where("node_state IS DISTINCT FROM 'Ready'")
-            .selectExpr(
-                "change_id",
-                "changed_at",
-                *CONTAINER,
-                "hostname",
-                "if(node_state IS NULL, 'unknown_node', 'not_ready') AS reason",
-                "node_state",
-                "admin_username",
+        alerts = job.table("alerts", ddl, ["change_id"], rising="change_id")
+        nodes = job.inventory["nodes"].selectExpr("hostname", "state AS node_state", "admin_username")
+
+        def apply(placed: DataFrame, batch_id: int) -> None:
+            raised = (
+                lookup(placed, nodes, "hostname", "left")
+                .where("node_state IS DISTINCT FROM 'Ready'")
+                .selectExpr("*", "if(node_state IS NULL, 'unknown_node', 'not_ready') AS reason")
+                .distinct()
             )
-            .dropDuplicates(["change_id"])
+            earlier = alerts.read(batch_id, matching=placed.select("change_id"))
+            alerts.commit(batch_id, raised.join(earlier, "change_id", "anti"))
+
+        placements = job.feed("container_changes").where(
+            "op IN ('create', 'update') AND state IN ('created', 'running') AND hostname IS NOT NULL"
         )
-        job.append("alerts", alerts)
-    return job.appended("alerts", alerts)
+        job.for_each_batch("alerts", placements.select("change_id", "changed_at", *CONTAINER, "hostname"), apply)
+    return alerts.read()
 
 
 def stream_hourly_churn(
@@ -140,7 +139,7 @@ def stream_start_delays(
     place = [*CONTAINER, "slot"]
     with StreamJob(spark, source, target, files_per_batch, poll_seconds) as job:
         ddl = f"change_id bigint, {CONTAINER_DDL}, slot bigint, changed_at timestamp, is_start boolean"
-        events = job.table("lifecycle_events", ddl, ["change_id", "slot"])
+        events = job.table("lifecycle_events", ddl, ["change_id", "slot"], rising="slot")
         ddl = f"change_id bigint, {CONTAINER_DDL}, created_at timestamp, started_at timestamp, delay_micros bigint"
         delays = job.table("start_delays", ddl, ["change_id"])
 

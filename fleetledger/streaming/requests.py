@@ -65,9 +65,9 @@ def stream_release_checks(
     release = ["batch_id", *DEPLOYMENT]
     release_ddl = "batch_id bigint, deployment_name string, environment string"
     with StreamJob(spark, source, target, files_per_batch, poll_seconds) as job:
-        link_counts = job.table("link_counts", f"{release_ddl}, num_linked bigint", release)
+        link_counts = job.table("link_counts", f"{release_ddl}, num_linked bigint", release, rising="batch_id")
         ddl = f"request_id bigint, {release_ddl}, declared smallint, num_linked bigint, status string"
-        checks = job.table("release_checks", ddl, ["request_id"])
+        checks = job.table("release_checks", ddl, ["request_id"], rising="batch_id")
 
         def apply(arrived: DataFrame, batch_id: int) -> None:
             new_links = arrived.where("request_id IS NULL").select(*release)

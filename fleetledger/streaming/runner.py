@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from types import TracebackType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 class StreamJob:
@@ -56,8 +59,8 @@ class StreamJob:
         reader = self._spark.readStream.schema(FEEDS[name]).option("maxFilesPerTrigger", self._files_per_batch)
         return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
-    def table(self, name: str, ddl: str, key: Sequence[str]) -> UpsertTable:
-        return UpsertTable(self._spark, f"{self._target}/{name}", ddl, key)
+    def table(self, name: str, ddl: str, key: Sequence[str], rising: str | None = None) -> UpsertTable:
+        return UpsertTable(self._spark, f"{self._target}/{name}", ddl, key, rising)
 
     def for_each_batch(self, name: str, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
         """Call `apply` with the new or updated rows of each micro-batch, and its number.
@@ -76,13 +79,20 @@ class StreamJob:
         return self._spark.read.schema(stream.schema).parquet(f"{self._target}/{name}")
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
-        writer = writer.option("checkpointLocation", f"{self._target}/_checkpoints/{name}").trigger(**self._trigger)
-        # A query copies the session's settings when it starts, so they need to be in place only that long.
-        unset = [setting for setting in STATE_SETTINGS if self._spark.conf.get(setting, None) is None]
+        checkpoint = f"{self._target}/_checkpoints/{name}"
+        with _state_settings(self._spark):
+            self._queries.append(writer.trigger(**self._trigger).start(checkpointLocation=checkpoint))
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so these need to be in place only that long."""
+    with _SETTINGS_LOCK:
+        unset = [setting for setting in STATE_SETTINGS if spark.conf.get(setting, None) is None]
         try:
             for setting in unset:
-                self._spark.conf.set(setting, STATE_SETTINGS[setting])
-            self._queries.append(writer.start())
+                spark.conf.set(setting, STATE_SETTINGS[setting])
+            yield
         finally:
             for setting in unset:
-                self._spark.conf.unset(setting)
+                spark.conf.unset(setting)

@@ -11,8 +11,9 @@ from fleetledger.operators.frames import empty, union_all
 from fleetledger.operators.joins import having
 from fleetledger.sources.outputs import publish, versions
 
-# Every so many versions hold the whole table, so a read never has to merge more than this many.
-SNAPSHOT_INTERVAL = 16
+# Every 16th version also takes in the 15 before it, every 256th the 255 before it, and so on. Both the
+# folders that a read opens and the times that a row is rewritten grow with the logarithm of the batches.
+MERGE_FACTOR = 16
 
 
 class UpsertTable:
@@ -20,30 +21,32 @@ class UpsertTable:
 
     A batch that is replayed after a stop reads the table as it was before that batch, and its commit is
     skipped if the first try got that far. So each batch takes effect exactly once, also across tables.
+
+    `rising` may name a column whose values grow with time and never change for a key. A read that matches
+    on it skips the files outside the range that it asks for.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, ddl: str, key: Sequence[str]):
-        self._spark, self._folder, self._key = spark, folder, list(key)
-        self._ddl = f"{ddl}, _version bigint, _deleted boolean"
+    def __init__(self, spark: SparkSession, folder: str, ddl: str, key: Sequence[str], rising: str | None = None):
+        self._spark, self._folder, self._key, self._rising = spark, folder, list(key), rising
+        self._ddl = f"{ddl}, _deleted boolean, _version bigint"
         self._columns = empty(spark, ddl).columns
         self._versions = versions(spark, folder)
 
     def initialize(self, rows: DataFrame) -> None:
         """Set the rows to start from, unless the table has been started before."""
         if not self._versions:
-            self._write(0, rows.select(*self._columns, F.lit(False).alias("_deleted")))
+            self._write(0, self._stamped(rows.select(*self._columns), 0, deleted=False))
 
     def commit(self, batch_id: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Apply one micro-batch. A key may appear once in `upserts` and `deletes` together."""
         number = batch_id + 1
         if number in self._versions:
             return
-        changes = upserts.select(*self._columns, F.lit(False).alias("_deleted"))
+        changes = self._stamped(upserts.select(*self._columns), number, deleted=False)
         if deletes is not None:
-            changes = union_all([changes, deletes.select(*self._key, F.lit(True).alias("_deleted"))])
-        if number % SNAPSHOT_INTERVAL == 0:
-            unchanged = self.read(batch_id).join(changes, self._key, "anti").withColumn("_deleted", F.lit(False))
-            changes = changes.where("NOT _deleted").unionByName(unchanged)
+            changes = union_all([changes, self._stamped(deletes.select(*self._key), number, deleted=True)])
+        if absorbed := [n for n in self._layers(batch_id) if n > number - _batches_in(number)]:
+            changes = self._newest(changes.unionByName(self._scan(absorbed)))
         self._write(number, changes)
 
     def read(self, before_batch: int | None = None, matching: DataFrame | None = None) -> DataFrame:
@@ -52,18 +55,47 @@ class UpsertTable:
         `matching` narrows the read to the rows that agree with one of its rows. It applies before versions
         are merged, so only these rows are shuffled; its columns must be ones that never change for a key.
         """
-        numbers = sorted(n for n in self._versions if before_batch is None or n <= before_batch)
-        snapshot = max((n for n in numbers if n % SNAPSHOT_INTERVAL == 0), default=0)
-        paths = [self._versions[n] for n in numbers if n >= snapshot]
-        rows = self._spark.read.schema(self._ddl).parquet(*paths) if paths else empty(self._spark, self._ddl)
-        if matching is not None:
-            rows = having(rows, matching, matching.columns)
-        if len(paths) > 1:
-            newest = F.max_by(F.struct(*self._columns, "_deleted"), "_version").alias("row")
-            rows = rows.groupBy(*self._key).agg(newest).select("row.*")
-        return rows.where("NOT _deleted").select(*self._columns)
+        layers = self._layers(max(self._versions, default=0) if before_batch is None else before_batch)
+        changes = self._scan(layers, matching)
+        rows = (self._newest(changes) if len(layers) > 1 else changes).where("NOT _deleted")
+        if 0 in self._versions:
+            rows = rows.unionByName(self._scan([0], matching).join(changes, self._key, "anti"))
+        return rows.select(*self._columns)
+
+    def _layers(self, last: int) -> list[int]:
+        """The fewest versions that together hold all changes up to version `last`."""
+        layers = []
+        for number in sorted(self._versions, reverse=True):
+            if 0 < number <= last:
+                layers.append(number)
+                last = number - _batches_in(number)
+        return layers
+
+    def _scan(self, numbers: Sequence[int], matching: DataFrame | None = None) -> DataFrame:
+        if not numbers:
+            return empty(self._spark, self._ddl)
+        rows = self._spark.read.schema(self._ddl).parquet(*(self._versions[number] for number in numbers))
+        if matching is None:
+            return rows
+        if self._rising in matching.columns:
+            low, high = matching.agg(F.min(self._rising), F.max(self._rising)).first()
+            rows = rows.where(F.col(self._rising).between(low, high))
+        return having(rows, matching, matching.columns)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*changes.columns), "_version").alias("row")
+        return changes.groupBy(*self._key).agg(newest).select("row.*")
 
     def _write(self, number: int, rows: DataFrame) -> None:
         with publish(self._spark, self._folder, number=number) as output:
-            rows.withColumn("_version", F.lit(number).cast("bigint")).write.parquet(output.folder)
+            (rows.sortWithinPartitions(self._rising) if self._rising else rows).write.parquet(output.folder)
         self._versions[number] = output.folder
+
+    @staticmethod
+    def _stamped(rows: DataFrame, number: int, deleted: bool) -> DataFrame:
+        return rows.selectExpr("*", f"{deleted} AS _deleted", f"{number}L AS _version")
+
+
+def _batches_in(number: int) -> int:
+    """How many micro-batches a version covers: the largest power of `MERGE_FACTOR` that divides its number."""
+    return 1 if number % MERGE_FACTOR else MERGE_FACTOR * _batches_in(number // MERGE_FACTOR)

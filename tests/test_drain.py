@@ -15,7 +15,8 @@ def carry_out(plan, tables):
             assert copy not in tables["distributed_allocations"]
             tables["distributed_allocations"].append(copy)
         elif step["action"] == "drop_copy":
-            tables["distributed_allocations"].remove({"hostname": step["from_host"], "volume_name": step["volume_name"]})
+            copy = {"hostname": step["from_host"], "volume_name": step["volume_name"]}
+            tables["distributed_allocations"].remove(copy)
         else:
             row = rows[model.row_id("containers" if step["action"] == "move_container" else "storage_volumes", step)]
             assert row["hostname"] == step["from_host"]
@@ -33,7 +34,8 @@ def test_the_plan_empties_the_draining_nodes_and_breaks_nothing(spark, request,
     assert {states[step["from_host"]] for step in plan if step["from_host"]} == {"Drain"}
     assert {states[step["to_host"]] for step in plan if step["action"] != "drop_copy"} == {"Ready"}
     local = [volume for volume in after["storage_volumes"] if volume["kind"] == "local"]
-    assert all(states.get(row["hostname"]) != "Drain" for row in after["containers"] + local + after["distributed_allocations"])
+    hosted = after["containers"] + local + after["distributed_allocations"]
+    assert all(states.get(row["hostname"]) != "Drain" for row in hosted)
     assert model.misplaced_mounts(after) <= model.misplaced_mounts(before)
 
     had = Counter(copy["volume_name"] for copy in before["distributed_allocations"])

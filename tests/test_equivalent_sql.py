@@ -1,6 +1,7 @@
 """Every job that has a `.sql` file beside it returns what that SQL does."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -10,12 +11,25 @@ from tests.support.tables import assert_matches_sql
 STATED = {name: job for name, job in jobs().items() if equivalent_sql(job)}
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request, typical, messy):
+    """The selected comparisons, running a few at a time: on small tables a job mostly waits for planning."""
+
+    def compare(name, dataset):
+        folder = {"typical": typical, "messy": messy}[dataset]
+        result = STATED[name](spark, folder)
+        assert_matches_sql(result, equivalent_sql(STATED[name]), folder)
+        return result
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["dataset"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("dataset", ["typical", "messy"])
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, request, capsys, name, dataset):
-    folder = request.getfixturevalue(dataset)
-    result = STATED[name](spark, folder)
-    assert_matches_sql(result, equivalent_sql(STATED[name]), folder)
-
+def test_job_matches_its_sql(comparisons, capsys, name, dataset):
+    result = comparisons[name, dataset].result()
     result.explain()
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)

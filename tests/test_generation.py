@@ -34,7 +34,8 @@ def column(rows, name):
 
 def reshuffled(spark, folder):
     stored = open_inventory(spark, folder)
-    return Inventory(spark, tables={t: stored[t].repartition(3).sortWithinPartitions(F.hash("*")) for t in TABLES})
+    tables = {name: stored[name].repartition(3).sortWithinPartitions(F.hash(*TABLES[name].key)) for name in TABLES}
+    return Inventory(spark, tables=tables)
 
 
 def assert_first_new_key_wins(attempts, key, taken):
@@ -158,7 +159,12 @@ def test_seeding_adds_only_valid_rows_also_to_an_inventory_that_it_has_grown_bef
         counts = {table: numbers for table, *numbers in tuples(summary)}
         assert sum(inserted for _, inserted, _, _ in counts.values()) == len(added)
         assert (counts["nodes"], counts["distributed_volumes"]) == ([20, 20, 0, 0], [2000, 2000, 0, 0])
-        assert counts["local_mounts"][0] == 5000 and all(counts["local_mounts"])
+        made, inserted, skipped, repeats = counts["local_mounts"]
+        assert made == 5000 and inserted > 0 and repeats > 0
+        hosts = set(column(after["containers"], "hostname"))
+        usable = [row["hostname"] in hosts for row in after["storage_volumes"] if row["kind"] == "local"]
+        chance = sum(usable) / len(usable)
+        assert_drawn_from({"drawn": made - skipped, "skipped": skipped}, {"drawn": chance, "skipped": 1 - chance})
         rejected = read_tables(target, ["rejected_attempts"])["rejected_attempts"]
         assert Counter(column(rejected, "table_name")) == +Counter({table: n[3] for table, n in counts.items()})
         before = after
@@ -171,7 +177,7 @@ def test_a_sample_is_the_chosen_services_with_all_they_run_on(spark, messy, tmp_
     assert sample
 
     def add_children(table, parent_table):
-        links = ((key, parent) for key, row in rows.items() if key[0] == table for parent, _ in model.parents(table, row))
+        links = ((key, parent) for key in rows if key[0] == table for parent, _ in model.parents(table, rows[key]))
         sample.update([key for key, parent in links if parent[0] == parent_table and parent in sample])
 
     def add_parents():

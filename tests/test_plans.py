@@ -43,15 +43,12 @@ def plan_of(capsys):
 
 
 def largest_task_share(joined):
-    """Measured through a following aggregate on the join key, which would keep a plain join from being split."""
-    per_key = joined.withColumn("task", F.spark_partition_id()).groupBy("key", "task").agg(F.count("total").alias("n"))
-    per_task = per_key.groupBy("task").agg(F.sum("n"))
-    sizes = [size for _, size in tuples(per_task)]
+    sizes = [size for _, size in tuples(joined.groupBy(F.spark_partition_id()).agg(F.count("total")))]
     return max(sizes) / sum(sizes)
 
 
 def test_a_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark):
-    rows = spark.range(0, 300_000, numPartitions=16).selectExpr("if(id % 2 = 0, 0, id) AS key", "md5(string(id)) AS note")
+    rows = spark.range(300_000, numPartitions=16).selectExpr("if(id % 2 = 0, 0, id) AS key", "md5(string(id)) AS note")
     totals = rows.groupBy("key").agg(F.max("note").alias("most"))
     total = F.concat("note", "most")
     with configured(spark, AS_IF_LARGE):

@@ -24,7 +24,7 @@ def test_every_rule_holds_afterwards(repaired):
     replicas = Counter(row["service_name"] for row in after["containers"])
     assert {row["service_name"]: row["num_replicas"] for row in after["services"]} == replicas
     shipped = Counter((row["deployment_name"], row["environment"]) for row in after["deployed_services"])
-    assert {(row["deployment_name"], row["environment"]): row["num_services"] for row in after["deployments"]} == shipped
+    assert {key: row["num_services"] for (table, key), row in rows.items() if table == "deployments"} == shipped
     allocated = {row["volume_name"] for row in after["distributed_allocations"]}
     assert {row["volume_name"] for row in after["storage_volumes"] if row["kind"] == "distributed"} == allocated
     assert all(row["hostname"] for row in after["storage_volumes"] if row["kind"] == "local")

@@ -63,8 +63,8 @@ def test_environments_are_pooled_over_the_owners_replicated_services(spark):
         deployed_services=[("a", "r", "test"), ("b", "r", "Test"), ("c", "r", "test"), ("d", "r", "sviluppo")],
     )
     assert tuples(exports.multi_environment_developers(spark, inventory)) == [("ann", 2)]
-    wider = exports.multi_environment_developers(spark, inventory, min_replicas=3, min_environments=1)
-    assert tuples(wider) == [("ann", 1)]
+    by_name = exports.run_report(spark, inventory, name="multi_environment_developers", parameters=("3", "1"))
+    assert tuples(by_name) == [("ann", 1)]
 
 
 def test_means_are_compared_exactly_and_rounded_once(spark, tmp_path):

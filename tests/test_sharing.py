@@ -39,7 +39,7 @@ def test_nodes_are_grouped_by_the_copies_they_hold(spark, folder):
 def test_bad_writes_spread_from_writers_to_readers(spark, folder):
     tables = read_tables(folder)
     superseded = {(row["prev_deployment_name"], row["prev_environment"]) for row in tables["deployments"]}
-    failed = {(row["deployment_name"], row["environment"]) for row in tables["deployments"] if row["outcome"] == "failed"}
+    failed = {model.row_id("deployments", row)[1] for row in tables["deployments"] if row["outcome"] == "failed"}
     current = failed - superseded
     sources = {
         service

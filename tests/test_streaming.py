@@ -11,7 +11,7 @@ from fleetledger.schema import FEEDS
 from fleetledger.streaming import tables
 from fleetledger.streaming.containers import stream_container_state, stream_replica_counts
 from fleetledger.streaming.tables import UpsertTable
-from tests.support.tables import assert_matches_sql, bag, frame, read_tables, tuples
+from tests.support.tables import assert_matches_sql, bag, frame, read_tables
 
 STREAMS = {name: job for name, job in jobs().items() if name.startswith("stream_")}
 
@@ -72,19 +72,20 @@ def test_the_stream_quarantines_what_the_batch_merge_does(spark, messy, tmp_path
     assert bag(streamed) == bag((row["change_id"], row["reason"]) for row in merged)
 
 
-def test_upserts_and_deletes_survive_snapshots_and_reopening(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "SNAPSHOT_INTERVAL", 3)
+def test_upserts_and_deletes_survive_merging_and_reopening(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_FACTOR", 2)
     ddl = "name string, value int"
     table = UpsertTable(spark, str(tmp_path), ddl, ["name"])
     assert table.read().isEmpty()
     table.initialize(frame(spark, ddl, [("a", 0), ("b", 0), ("c", 0)]))
     states = [{"a": 0, "b": 0, "c": 0}]
-    for batch_id, (upserted, deleted) in enumerate([("a", "b"), ("d", "x"), ("b", "a"), ("e", "d")]):
+    for batch_id, (upserted, deleted) in enumerate(["ab", "dx", "ba", "ed", "ac", "dx", "fe"]):
         table.commit(batch_id, frame(spark, ddl, [(upserted, batch_id)]), frame(spark, ddl, [(deleted, None)]))
         states.append({name: value for name, value in {**states[-1], upserted: batch_id}.items() if name != deleted})
 
     reopened = UpsertTable(spark, str(tmp_path), ddl, ["name"])
     reopened.initialize(frame(spark, ddl, [("ignored", 0)]))
-    reopened.commit(3, frame(spark, ddl, [("ignored", 0)]))
-    assert [dict(tuples(reopened.read(before_batch))) for before_batch in range(5)] == states
-    assert len({Path(file).parent for file in reopened.read().inputFiles()}) == 2
+    reopened.commit(6, frame(spark, ddl, [("ignored", 0)]))
+    assert [bag(reopened.read(before_batch)) for before_batch in range(8)] == [bag(state.items()) for state in states]
+    opened = {Path(file).parent.name.partition("-")[0] for file in reopened.read().inputFiles()}
+    assert opened == {f"v{number:08d}" for number in (0, 4, 6, 7)}

@@ -39,7 +39,7 @@ def test_refreshing_service_counts_twice_changes_nothing(spark, messy, tmp_path)
 def test_the_merged_containers_are_complete_and_merging_again_changes_nothing(spark, messy, tmp_path):
     merge_container_changes(spark, messy, str(tmp_path))
     merged = with_published(spark, messy, tmp_path, "containers")
-    final_state = f"SELECT container_name, state, hostname, service_name FROM ({equivalent_sql(stream_container_state)})"
+    final_state = f"SELECT {', '.join(merged['containers'].columns)} FROM ({equivalent_sql(stream_container_state)})"
     assert_matches_sql(merged["containers"], final_state, messy)
     assert merge_container_changes(spark, merged).isEmpty()
 

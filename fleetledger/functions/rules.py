@@ -69,9 +69,9 @@ def key_sql(table: str) -> str:
     return f"array({', '.join(TABLES[table].key)})"
 
 
-def request_key_sql() -> str:
-    """`key_sql` of the table that a request names."""
-    return "CASE table_name " + " ".join(f"WHEN '{table}' THEN {key_sql(table)}" for table in TABLES) + " END"
+def request_key_sql(tables: Iterable[str] = TABLES) -> str:
+    """`key_sql` of the table that a request names, if it is one of `tables`."""
+    return "CASE table_name " + " ".join(f"WHEN '{table}' THEN {key_sql(table)}" for table in tables) + " END"
 
 
 def parent_key_sql(foreign_key: ForeignKey) -> str:

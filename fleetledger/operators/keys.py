@@ -1,7 +1,8 @@
 """The inventory as one graph of rows and foreign keys.
 
-A row is named by `table_name` and `key`, its primary key as an array. In this form a check or a cascade
-over all tables is one join instead of one for each foreign key. Only key columns are ever read.
+A row is named by `table_name` and `key`, its primary key as an array, so that one DataFrame can list rows
+of any tables. Such lists are small next to the tables. They are unpacked to meet a table, which is always
+joined on its own plain columns and of which only key columns are read.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetledger.functions.rules import key_sql, parent_key_sql
 from fleetledger.operators.chains import fold_to_end
 from fleetledger.operators.frames import union_all
-from fleetledger.operators.joins import flag, having, lacking
+from fleetledger.operators.joins import flag
 from fleetledger.schema import FOREIGN_KEYS, TABLES, ForeignKey
 from fleetledger.sources.inventory import Inventory
 from fleetledger.sources.scratch import ScratchTable
@@ -24,75 +25,84 @@ ROW = ("table_name", "key")
 PARENT = ("parent_table", "parent_key")
 
 
-def keyed(rows: DataFrame, table: str) -> DataFrame:
-    """Add `table_name` and `key` to rows that have the key columns of `table`."""
-    return rows.selectExpr(f"'{table}' AS table_name", f"{key_sql(table)} AS key", "*")
+def keyed(rows: DataFrame, table: str, *columns: str) -> DataFrame:
+    """List rows that have the key columns of `table`: `table_name`, `key`, and any further SQL `columns`."""
+    return rows.selectExpr(f"'{table}' AS table_name", f"{key_sql(table)} AS key", *columns)
 
 
-def as_parents(rows: DataFrame) -> DataFrame:
-    return rows.select(*ROW).toDF(*PARENT)
+def unkeyed(listed: DataFrame, table: str, *columns: str) -> DataFrame:
+    """The key columns of the listed rows that belong to `table`, and any further SQL `columns`."""
+    parts = (f"key[{place}] AS {column}" for place, column in enumerate(TABLES[table].key))
+    return listed.where(f"table_name = '{table}'").selectExpr(*parts, *columns)
 
 
-def stored_keys(inventory: Inventory, tables: Iterable[str] = TABLES) -> DataFrame:
-    return union_all(keyed(inventory[table], table).selectExpr(*ROW) for table in tables)
+def stored_among(inventory: Inventory, listed: DataFrame, tables: Iterable[str] = TABLES) -> DataFrame:
+    """The listed rows that are stored. The list is distinct, and is read once for each table."""
+    return union_all(keyed(_match(inventory, table, listed, "semi"), table) for table in tables).distinct()
 
 
-def without_rows(inventory: Inventory, table: str, gone: DataFrame) -> DataFrame:
-    """The rows of `table` that are not among the distinct rows `gone`."""
-    ours = gone.where(F.col("table_name") == table)
-    return lacking(keyed(inventory[table], table), ours, "key", unique=True).selectExpr(*TABLES[table].columns)
+def without_rows(inventory: Inventory, table: str, listed: DataFrame) -> DataFrame:
+    """The rows of `table` that are not listed."""
+    return _match(inventory, table, listed, "anti").selectExpr(*TABLES[table].columns)
 
 
-def parent_links(inventory: Inventory, foreign_keys: Sequence[ForeignKey]) -> DataFrame:
-    """One row per stored row and foreign key that is checked on it, scanning each child table once."""
-    links = []
-    for table in dict.fromkeys(foreign_key.child for foreign_key in foreign_keys):
-        parents = ", ".join(
-            f"struct('{foreign_key.parent}' AS parent_table, {parent_key_sql(foreign_key)} AS parent_key)"
-            for foreign_key in foreign_keys
-            if foreign_key.child == table
-        )
-        links.append(keyed(inventory[table], table).selectExpr(*ROW, f"inline(array({parents}))"))
-    return union_all(links).where("parent_key IS NOT NULL")
+def links_to(inventory: Inventory, listed: DataFrame, foreign_keys: Iterable[ForeignKey]) -> DataFrame:
+    """The stored rows that refer to a listed row, each with that `parent_table` and `parent_key`."""
+    return union_all(_links(inventory, key, unkeyed(listed, key.parent), "semi") for key in foreign_keys)
 
 
-def dangling_links(inventory: Inventory, foreign_keys: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
-    """The `parent_links` whose parent isn't stored."""
-    parents = stored_keys(inventory, dict.fromkeys(foreign_key.parent for foreign_key in foreign_keys))
-    return lacking(parent_links(inventory, foreign_keys), as_parents(parents), PARENT, unique=True)
+def dangling_links(inventory: Inventory) -> DataFrame:
+    """The stored rows that refer to a row that isn't stored, with that `parent_table` and `parent_key`."""
+    return union_all(_links(inventory, key, inventory[key.parent], "anti") for key in FOREIGN_KEYS).distinct()
 
 
-def with_dependants(inventory: Inventory, seeds: DataFrame, foreign_keys: Sequence[ForeignKey]) -> DataFrame:
-    """The `seeds` and every stored row that depends on one through `foreign_keys`, over any number of hops.
+def with_dependants(inventory: Inventory, listed: DataFrame, foreign_keys: Sequence[ForeignKey]) -> DataFrame:
+    """The listed rows and every stored row that depends on one through `foreign_keys`, at any remove.
 
     Tables are taken parents first, so each foreign key is followed once. No row comes twice.
     """
-    found = ScratchTable(seeds.select(*ROW))
+    found = ScratchTable(listed.select(*ROW))
     for tables in _parents_first(foreign_keys):
-        incoming = [foreign_key for foreign_key in foreign_keys if foreign_key.child in tables]
-        if from_above := [foreign_key for foreign_key in incoming if foreign_key.parent != foreign_key.child]:
-            parents = as_parents(found.read()).where(F.col("parent_table").isin({k.parent for k in from_above}))
-            found.append(having(parent_links(inventory, from_above), parents, PARENT).select(*ROW))
-        for foreign_key in incoming:
-            if foreign_key.parent == foreign_key.child:
-                found.append(_down_the_chains(inventory, foreign_key, found.read()))
+        incoming = [key for key in foreign_keys if key.child in tables]
+        if from_above := [key for key in incoming if key.parent != key.child]:
+            found.append(links_to(inventory, found.read(), from_above).select(*ROW))
+        for key in incoming:
+            if key.parent == key.child:
+                found.append(_down_the_chains(inventory, key, found.read()))
     return found.read().distinct()
 
 
+def _match(inventory: Inventory, table: str, listed: DataFrame, how: str) -> DataFrame:
+    return inventory[table].join(unkeyed(listed, table), list(TABLES[table].key), how)
+
+
+def _links(inventory: Inventory, foreign_key: ForeignKey, parents: DataFrame, how: str) -> DataFrame:
+    """Both sides of the join come straight from scans, so Spark can split a hot parent over tasks."""
+    parts = [f"parent_{place}" for place in range(len(foreign_key.values))]
+    children = (
+        inventory[foreign_key.child]
+        .where(" AND ".join(f"{value} IS NOT NULL" for value in foreign_key.values))
+        .selectExpr("*", *map("{} AS {}".format, foreign_key.values, parts))
+    )
+    parents = parents.selectExpr(*map("{} AS {}".format, TABLES[foreign_key.parent].key, parts))
+    parent = f"'{foreign_key.parent}' AS parent_table", f"array({', '.join(parts)}) AS parent_key"
+    return keyed(children.join(parents, parts, how), foreign_key.child, *parent)
+
+
 def _parents_first(foreign_keys: Sequence[ForeignKey]) -> Iterator[tuple[str, ...]]:
     order: TopologicalSorter[str] = TopologicalSorter()
-    for foreign_key in foreign_keys:
-        order.add(foreign_key.child, *({foreign_key.parent} - {foreign_key.child}))
+    for key in foreign_keys:
+        order.add(key.child, *({key.parent} - {key.child}))
     order.prepare()
     while tables := order.get_ready():
         yield tables
         order.done(*tables)
 
 
-def _down_the_chains(inventory: Inventory, foreign_key: ForeignKey, found: DataFrame) -> DataFrame:
-    """The rows of a table that refers to itself whose chain of parents meets a `found` row."""
+def _down_the_chains(inventory: Inventory, foreign_key: ForeignKey, listed: DataFrame) -> DataFrame:
+    """The rows of a table that refers to itself whose chain of parents meets a listed row."""
     table = foreign_key.child
-    seeds = found.where(F.col("table_name") == table).selectExpr("key AS node")
+    seeds = listed.where(F.col("table_name") == table).selectExpr("key AS node")
     rows = inventory[table].selectExpr(f"{key_sql(table)} AS node", f"{parent_key_sql(foreign_key)} AS parent")
     links = flag(rows, seeds, "node", "value").selectExpr("node", "if(value, NULL, parent) AS parent", "value")
     affected = fold_to_end(links, F.greatest).where("value")

@@ -1,8 +1,8 @@
 """Exact searches for overlapping sets, by prefix filtering (Chaudhuri, Ganti and Kaushik, 2006).
 
-Sets are given as distinct (`owner`, `item`) rows and are never gathered into arrays. Items are put in one
-order, rarest first. Two sets that overlap enough must share an item near the front of both, so only those
-items bring candidates together. The popular items, which would pair up everyone, are only looked up.
+Sets are given as (`owner`, `item`) rows, which may repeat, and are never gathered into arrays. Items are put
+in one order, rarest first. Two sets that overlap enough must share an item near the front of both, so only
+those items bring candidates together. The popular items, which would pair up everyone, are only looked up.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ def pairs_sharing(rows: DataFrame, min_shared: int) -> DataFrame:
     """Pairs `owner_a` < `owner_b` with at least `min_shared` common items: `shared`, `size_a`, `size_b`."""
     if min_shared < 1:
         raise ValueError("min_shared must be at least 1")
-    ranked = materialize(_with_frequency(rows).selectExpr("owner", "struct(frequency, item) AS entry"))
+    rows = materialize(_with_frequency(rows.distinct()))
+    ranked = rows.selectExpr("owner", "struct(frequency, item) AS entry")
     # Spark applies a limit on row_number before the shuffle too, so a huge set sends only a few rows.
     place = F.row_number().over(Window.partitionBy("owner").orderBy(F.desc("entry")))
     profiles = materialize(
@@ -74,6 +75,7 @@ def similar_pairs(rows: DataFrame, min_similarity: float, min_size: int = 1) ->
     threshold = Fraction(min_similarity).limit_denominator(1_000_000)
     if not 0 < threshold <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
+    rows = materialize(rows.distinct())
     sets = rows.groupBy("owner").agg(set_fingerprint("item").alias("fingerprint"))
     sets = sets.where(F.col("fingerprint.size") >= min_size)
     originals = sets.groupBy("fingerprint").agg(F.min("owner").alias("original"))

@@ -29,14 +29,12 @@ def sample_parent(rows: DataFrame, parents: DataFrame, draw: Column) -> DataFram
 def sample_within_group(
     rows: DataFrame, candidates: DataFrame, keys: Sequence[str], draw: Column
 ) -> DataFrame:
-    """Add the columns of one candidate that has the row's `keys`; they are null if none has.
+    """Add the columns of one candidate that has the row's `keys`. Rows without any are left out.
 
     Rows are never paired with all candidates of their group, and a huge group is numbered in parallel.
     """
     columns = [column for column in candidates.columns if column not in keys]
     numbered = running_sum(candidates, keys, hash_bucket(*columns), columns, F.lit(1), "_number")
     sizes = candidates.groupBy(*keys).agg(F.count("*").alias("_size"))
-    sized = lookup(rows.withColumn("_draw", draw), sizes, keys, "left", spread_nulls_by="_draw")
-    picks = sized.selectExpr("*", "pmod(_draw, _size) + 1 AS _number")
-    picked = lookup(picks, numbered, [*keys, "_number"], "left", spread_nulls_by="_draw")
-    return picked.drop("_draw", "_size", "_number")
+    picks = lookup(rows, sizes, keys).withColumn("_number", F.pmod(draw, F.col("_size")) + 1)
+    return lookup(picks, numbered, [*keys, "_number"]).drop("_size", "_number")

@@ -39,6 +39,7 @@ def plan_node_drain(
     if min_copies < 1 or draws < 1:
         raise ValueError("min_copies and draws must be at least 1")
     inventory = open_inventory(spark, source)
+    inventory = inventory.replace(distributed_allocations=materialize(inventory["distributed_allocations"].distinct()))
     draining = inventory["nodes"].where("state = 'Drain'")
     ready = materialize(ready_nodes(inventory))
     sizes = inventory["distributed_volumes"].select("volume_name", "size_kb")

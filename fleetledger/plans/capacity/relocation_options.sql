@@ -12,7 +12,7 @@ needs AS (
 ),
 locations AS (
     SELECT kind, volume_name, hostname FROM storage_volumes WHERE kind = 'local'
-    UNION ALL SELECT 'distributed', volume_name, hostname FROM distributed_allocations
+    UNION SELECT 'distributed', volume_name, hostname FROM distributed_allocations
 ),
 candidates AS (
     SELECT container_name, service_name, hostname, load

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.rules import first_broken_sql, stored_checks
 from fleetledger.operators.frames import rows_by_table, tally, union_all
-from fleetledger.operators.joins import lookup
-from fleetledger.operators.keys import ROW, dangling_links, keyed, with_dependants, without_rows
+from fleetledger.operators.keys import ROW, dangling_links, keyed, unkeyed, with_dependants, without_rows
 from fleetledger.plans.reporting.exports import run_reports
 from fleetledger.plans.reporting.views import register_views
 from fleetledger.schema import FOREIGN_KEYS, PARTS, SPLIT_TABLES, TABLES
@@ -19,7 +18,8 @@ from fleetledger.sources.scratch import materialize
 def create_dataset(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Publish the fourteen tables of `source` as they are, unchecked, and count their rows.
 
-    With `Inventory(spark)` as the source, this resets the target to empty tables.
+    Volumes and mounts of an unknown kind have no table; `rebuild_inventory` quarantines them. With
+    `Inventory(spark)` as the source, this resets the target to empty tables.
     """
     inventory = open_inventory(spark, source)
     with inventory.publish(target) as output:
@@ -38,7 +38,10 @@ def rebuild_inventory(spark: SparkSession, source: Source, target: str | None =
     with export.publish(target) as output:
         rejected = materialize(_rejections(export))
         sound = Inventory(spark, tables={table: without_rows(export, table, rejected) for table in TABLES})
-        quarantine = lookup(union_all(keyed(export[table], table) for table in TABLES), rejected, ROW)
+        quarantine = union_all(
+            keyed(export[name].join(unkeyed(rejected, name, "reason"), list(table.key)), name, "*")
+            for name, table in TABLES.items()
+        )
         written = output.write_all({"quarantine": quarantine, **{table: sound[table] for table in SPLIT_TABLES}})
         quarantine = written.pop("quarantine")
         loaded = Inventory(spark, tables=written)
@@ -55,9 +58,7 @@ def rebuild_inventory(spark: SparkSession, source: Source, target: str | None =
 def _rejections(export: Inventory) -> DataFrame:
     """Each rejected row with its `reason`: a row rule, 'missing_parent' or 'rejected_parent'."""
     broken = [
-        keyed(export[table], table)
-        .selectExpr(*ROW, f"{first_broken_sql(stored_checks(table))} AS rule")
-        .where("rule IS NOT NULL")
+        keyed(export[table], table, f"{first_broken_sql(stored_checks(table))} AS rule").where("rule IS NOT NULL")
         for table in TABLES
     ]
     at_fault = materialize(

@@ -13,15 +13,7 @@ from fleetledger.functions.rules import request_key_sql
 from fleetledger.functions.text import row_key
 from fleetledger.operators.frames import rows_by_table, tally
 from fleetledger.operators.joins import flag, having, lookup, with_totals
-from fleetledger.operators.keys import (
-    PARENT,
-    ROW,
-    as_parents,
-    parent_links,
-    stored_keys,
-    with_dependants,
-    without_rows,
-)
+from fleetledger.operators.keys import PARENT, ROW, links_to, stored_among, unkeyed, with_dependants, without_rows
 from fleetledger.schema import FOREIGN_KEYS, PREVIOUS, TABLES, VOLUME, OnDelete
 from fleetledger.sources.feeds import requests_to
 from fleetledger.sources.inventory import Inventory, Source, open_inventory
@@ -35,7 +27,8 @@ def delete_restrict(spark: SparkSession, source: Source) -> DataFrame:
     """The rows that block the requested deletes of developers, admins and nodes."""
     inventory = open_inventory(spark, source)
     named = _named_rows(inventory, *dict.fromkeys(foreign_key.parent for foreign_key in _RESTRICTING))
-    return having(parent_links(inventory, _RESTRICTING), as_parents(named), PARENT, unique=True).select(
+    blockers = links_to(inventory, named, _RESTRICTING)
+    return blockers.select(
         F.col("parent_table").alias("table_name"),
         row_key("parent_key").alias("row_key"),
         F.col("table_name").alias("child_table"),
@@ -70,14 +63,14 @@ def delete_rows(spark: SparkSession, source: Source, target: str | None = None)
         survivors = {table: without_rows(inventory, table, removed) for table in TABLES}
         survivors["deployments"] = _surviving_deployments(inventory, removed).drop("cleared")
         written = output.write_all({**survivors, "quarantine": _failed_requests(inventory, named)})
-    return tally(
+    counts = tally(
         TABLES,
         num_before=rows_by_table({table: inventory[table] for table in TABLES}),
         num_named=named,
         num_refused=named.where("refused"),
-        num_removed=removed,
         num_after=rows_by_table({table: written[table] for table in TABLES}),
     )
+    return counts.selectExpr("* EXCEPT (num_after)", "num_before - num_after AS num_removed", "num_after")
 
 
 def decommission_nodes(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -119,18 +112,19 @@ def decommission_nodes(spark: SparkSession, source: Source, target: str | None =
 def _named_rows(inventory: Inventory, *tables: str) -> DataFrame:
     """The stored rows of these tables that some delete request names."""
     requests = requests_to("delete", inventory["write_requests"], *tables)
-    named = requests.selectExpr("table_name", f"{request_key_sql()} AS key")
-    return having(stored_keys(inventory, tables), named, ROW)
+    named = materialize(requests.selectExpr("table_name", f"{request_key_sql(tables)} AS key").distinct())
+    return materialize(stored_among(inventory, named, tables))
 
 
 def _judged_rows(inventory: Inventory) -> DataFrame:
     """All named rows, and whether a restricting foreign key gets their delete `refused`."""
-    in_use = parent_links(inventory, _RESTRICTING).select(*PARENT).toDF(*ROW)
-    return materialize(flag(_named_rows(inventory, *TABLES), in_use, ROW, "refused"))
+    named = _named_rows(inventory, *TABLES)
+    in_use = links_to(inventory, named, _RESTRICTING).select(*PARENT).toDF(*ROW)
+    return materialize(flag(named, in_use, ROW, "refused"))
 
 
 def _surviving_deployments(inventory: Inventory, removed: DataFrame) -> DataFrame:
-    gone = removed.where("table_name = 'deployments'").selectExpr("key[0]", "key[1]").toDF(*PREVIOUS)
+    gone = unkeyed(removed, "deployments").toDF(*PREVIOUS)
     survivors = flag(without_rows(inventory, "deployments", removed), gone, PREVIOUS, "cleared", unique=True)
     cut = survivors.withColumns({column: F.expr(f"if(cleared, NULL, {column})") for column in PREVIOUS})
     return cut.select(*TABLES["deployments"].columns, "cleared")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetledger.functions.rules import first_broken_sql, key_sql, parent_key_sql, request_checks
 from fleetledger.operators.admission import admit_in_order
 from fleetledger.operators.joins import flag, lacking, lookup
-from fleetledger.operators.keys import stored_keys
+from fleetledger.operators.keys import ROW, stored_among
 from fleetledger.schema import FOREIGN_KEYS, TABLES
 from fleetledger.sources.feeds import payload, request_fault, requested_rows, requests_to
 from fleetledger.sources.inventory import Inventory, Source, open_inventory
@@ -52,28 +52,33 @@ def _ingest(inventory: Inventory, target: str | None, unit: str) -> DataFrame:
             .selectExpr("*", f"{unit} AS unit", f"{first_broken_sql(request_checks())} AS broken_rule")
         )
         reasons = materialize(_reasons(_claims(inventory, requests)))
-        judged = requests.join(reasons.drop("unit"), "request_id", "left")
-        judged = materialize(flag(judged, reasons, "unit", "refused"))
+        refused_units = materialize(reasons.select("unit").distinct())
+        judged = flag(requests, refused_units, "unit", "refused", unique=True)
+        explained = judged.join(reasons.drop("unit"), "request_id", "left")
 
         accepted = judged.where("NOT refused")
         grown = {table: inventory[table].unionByName(requested_rows(accepted, table)) for table in TABLES}
-        quarantine = judged.where("refused").select("request_id", "batch_id", "table_name", payload(), "reason")
+        quarantine = explained.where("refused").select("request_id", "batch_id", "table_name", payload(), "reason")
         set_aside = feed.withColumn("reason", request_fault()).where("reason IS NOT NULL").distinct()
-        output.write_all({**grown, "quarantine": quarantine, "set_aside": set_aside})
-    return judged
+        output.write_all({"quarantine": quarantine, "set_aside": set_aside, **grown})
+    return explained
 
 
 def _claims(inventory: Inventory, requests: DataFrame) -> DataFrame:
     """One row for the key that a request `offers` and one for each parent key that it needs.
 
-    `is_stored` says whether the inventory has the key, `offers_in_unit` how often the same unit offers it.
+    Needs that a stored row meets are left out, and from here on a `key` is a number. `is_stored` says
+    whether the inventory has the key, `offers_in_unit` how often the same unit offers it.
     """
     claims = requests.selectExpr("request_id", "unit", "broken_rule", f"inline({_claims_sql()})")
-    claims = claims.where("key.key IS NOT NULL")
+    claims = claims.where("key IS NOT NULL")
+    keys = materialize(claims.select(*ROW).distinct().withColumn("number", F.monotonically_increasing_id()))
+    keys = flag(keys, stored_among(inventory, keys), ROW, "is_stored", unique=True)
+    claims = materialize(
+        lookup(claims, keys, ROW).where("offers OR NOT is_stored").drop(*ROW).withColumnRenamed("number", "key")
+    )
     in_unit = claims.where("offers").groupBy("unit", "key").agg(F.count("*").alias("offers_in_unit"))
-    counted = lookup(claims, in_unit, ["unit", "key"], "left").fillna({"offers_in_unit": 0})
-    stored = stored_keys(inventory).selectExpr("struct(table_name, key) AS key")
-    return materialize(flag(counted, stored, "key", "is_stored", unique=True))
+    return materialize(lookup(claims, in_unit, ["unit", "key"], "left").fillna({"offers_in_unit": 0}))
 
 
 def _reasons(claims: DataFrame) -> DataFrame:
@@ -104,7 +109,7 @@ def _reasons(claims: DataFrame) -> DataFrame:
 
 def _claims_sql() -> str:
     def claim(table: str, key: str, offers: bool) -> str:
-        return f"struct(struct('{table}' AS table_name, {key} AS key) AS key, {offers} AS offers)"
+        return f"struct('{table}' AS table_name, {key} AS key, {offers} AS offers)"
 
     cases = []
     for table in TABLES:

@@ -80,7 +80,7 @@ class _Workbench:
         self._changed[table] = self[table].unionByName(rows)
 
     def delete(self, table: str, rows: DataFrame, rule: str) -> None:
-        keys = materialize(rows.select(*TABLES[table].key))
+        keys = materialize(rows.select(*TABLES[table].key).distinct())
         self.note(table, keys, "delete", rule)
         self._changed[table] = self[table].join(keys, keys.columns, "anti")
 
@@ -100,7 +100,7 @@ class _Workbench:
     def note(self, table: str, rows: DataFrame, action: str, rule: str, *columns: str) -> None:
         values = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}) if columns else F.lit(None)
         self.log.append(
-            keyed(rows, table).select(
+            keyed(rows, table, *columns).select(
                 "table_name",
                 row_key("key").alias("row_key"),
                 F.lit(action).alias("action"),

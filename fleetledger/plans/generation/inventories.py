@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from fleetledger.functions.text import row_key
 from fleetledger.operators.frames import rows_by_table, tally, union_all
 from fleetledger.operators.joins import having
-from fleetledger.operators.keys import stored_keys
+from fleetledger.operators.keys import keyed
 from fleetledger.parallel import run_together
 from fleetledger.plans.generation import rows
-from fleetledger.schema import CONTAINER, SPLIT_TABLES, TABLES, VOLUME
+from fleetledger.schema import CONTAINER, SPLIT_TABLES, VOLUME
 from fleetledger.sources.inventory import Inventory, Source, open_inventory
 from fleetledger.sources.outputs import Output
 from fleetledger.sources.scratch import materialize
@@ -137,5 +137,5 @@ def sample_inventory(
         keep("nodes", union_all(part.select("hostname") for part in hosted))
         keep("admins", sample["nodes"].selectExpr("admin_username AS username"))
 
-    keys = stored_keys(Inventory(spark, tables=sample), sample)
+    keys = union_all(keyed(kept, table) for table, kept in sample.items()).distinct()
     return keys.select("table_name", row_key("key").alias("row_key"))

@@ -131,9 +131,9 @@ def generate_allocations(
     """Random copies of stored distributed volumes on stored nodes."""
     inventory = open_inventory(spark, source)
     draws = Draws(seed, "distributed_allocations")
-    rows = _attempts(inventory, "distributed_allocations", attempts)
-    rows = _with_parent(_with_parent(rows, inventory, "nodes", draws), inventory, "distributed_volumes", draws)
-    return _with_status(rows, inventory["distributed_allocations"], ALLOCATION)
+    made = _attempts(inventory, "distributed_allocations", attempts)
+    drawn = _with_parent(_with_parent(made, inventory, "nodes", draws), inventory, "distributed_volumes", draws)
+    return _with_status(made, drawn, inventory["distributed_allocations"], ALLOCATION)
 
 
 def generate_global_mounts(
@@ -142,8 +142,9 @@ def generate_global_mounts(
     """Random mounts of global volumes on any container."""
     inventory = open_inventory(spark, source)
     draws = Draws(seed, "global_mounts")
-    rows = _with_parent(_attempts(inventory, "global_mounts", attempts), inventory, "global_volumes", draws)
-    return _as_mounts(_with_parent(rows, inventory, "containers", draws), inventory["global_mounts"], draws)
+    made = _attempts(inventory, "global_mounts", attempts)
+    drawn = _with_parent(_with_parent(made, inventory, "global_volumes", draws), inventory, "containers", draws)
+    return _as_mounts(made, drawn, inventory["global_mounts"], draws)
 
 
 def generate_local_mounts(
@@ -152,9 +153,9 @@ def generate_local_mounts(
     """Random mounts of local volumes, each on a container of the volume's own node."""
     inventory = open_inventory(spark, source)
     draws = Draws(seed, "local_mounts")
-    volumes = inventory["local_volumes"].select("volume_name", "hostname")
-    rows = sample_parent(_attempts(inventory, "local_mounts", attempts), volumes, draws.bits("volume"))
-    return _as_mounts(_with_container_on_host(rows, inventory, draws), inventory["local_mounts"], draws)
+    made = _attempts(inventory, "local_mounts", attempts)
+    volumes = sample_parent(made, inventory["local_volumes"].select("volume_name", "hostname"), draws.bits("volume"))
+    return _as_mounts(made, _with_container_on_host(volumes, inventory, draws), inventory["local_mounts"], draws)
 
 
 def generate_distributed_mounts(
@@ -163,10 +164,10 @@ def generate_distributed_mounts(
     """Random mounts of distributed volumes, each on a container whose node holds a copy."""
     inventory = open_inventory(spark, source)
     draws = Draws(seed, "distributed_mounts")
-    rows = _attempts(inventory, "distributed_mounts", attempts)
-    rows = _with_parent(rows, inventory, "distributed_volumes", draws)
-    rows = sample_within_group(rows, inventory["distributed_allocations"], ["volume_name"], draws.bits("copy"))
-    return _as_mounts(_with_container_on_host(rows, inventory, draws), inventory["distributed_mounts"], draws)
+    made = _attempts(inventory, "distributed_mounts", attempts)
+    volumes = _with_parent(made, inventory, "distributed_volumes", draws)
+    copies = sample_within_group(volumes, inventory["distributed_allocations"], ["volume_name"], draws.bits("copy"))
+    return _as_mounts(made, _with_container_on_host(copies, inventory, draws), inventory["distributed_mounts"], draws)
 
 
 def unused_seed(seed: int, inventory: Inventory, table: str) -> int:
@@ -204,23 +205,21 @@ def _as_volumes(rows: DataFrame, draws: Draws) -> DataFrame:
     )
 
 
-def _as_mounts(rows: DataFrame, stored: DataFrame, draws: Draws) -> DataFrame:
+def _as_mounts(made: DataFrame, drawn: DataFrame, stored: DataFrame, draws: Draws) -> DataFrame:
     key = (*CONTAINER, "volume_name")
-    drawn = F.col("status") != "skipped"
-    return _with_status(rows, stored, key).select(
+    complete = F.col("status") != "skipped"
+    return _with_status(made, drawn, stored, key).select(
         "attempt",
         *key,
-        F.when(drawn, draws.file_path("path")).alias("mount_path"),
-        F.when(drawn, draws.choice("permissions", PERMISSIONS)).alias("permissions"),
+        F.when(complete, draws.file_path("path")).alias("mount_path"),
+        F.when(complete, draws.choice("permissions", PERMISSIONS)).alias("permissions"),
         "status",
     )
 
 
-def _with_status(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Give each attempt its status. A skipped attempt loses the part of its key that it did get."""
-    rows = materialize(rows.select("attempt", *key))
-    complete = " AND ".join(f"{column} IS NOT NULL" for column in key)
-    drawn = rows.where(complete)
+def _with_status(made: DataFrame, drawn: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All attempts `made`, each with its status. Those that have not `drawn` a whole key are skipped."""
+    drawn = materialize(drawn.select("attempt", *key).dropna())
     # A stored row counts as an attempt before all others. Only the few contested keys are joined back.
     contested = (
         drawn.union(stored.selectExpr("-1L", *key))
@@ -231,4 +230,4 @@ def _with_status(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> Data
     judged = lookup(drawn, contested, key, "left").selectExpr(
         "attempt", *key, "if(attempt > first, 'rejected', 'inserted') AS status"
     )
-    return union_all([judged, rows.where(f"NOT ({complete})").selectExpr("attempt", "'skipped' AS status")])
+    return union_all([judged, made.join(drawn, "attempt", "anti").selectExpr("attempt", "'skipped' AS status")])

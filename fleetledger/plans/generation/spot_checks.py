@@ -24,4 +24,4 @@ def probe_containers(spark: SparkSession, source: Source, *, seed: int = 0) -> D
     services = inventory["services"].select("service_name")
     containers = inventory["containers"].select(*CONTAINER, "hostname")
     draw = F.xxhash64("service_name", F.lit(seed))
-    return sample_within_group(services, containers, ["service_name"], draw).dropna(subset="container_name")
+    return sample_within_group(services, containers, ["service_name"], draw)

@@ -36,6 +36,6 @@ links(table_name, key, parent_table, parent) AS (
     FROM distributed_allocations
 )
 SELECT table_name, array_to_string(key, '|') AS row_key, parent_table, array_to_string(parent, '|') AS parent_key
-FROM links l
+FROM (SELECT DISTINCT * FROM links) l
 WHERE list_count(parent) = len(parent)
   AND NOT EXISTS (SELECT 1 FROM stored s WHERE s.table_name = l.parent_table AND s.key = l.parent)

@@ -25,7 +25,7 @@ pooled AS (
         WHEN 'distributed_allocations' THEN [hostname, volume_name]
     END AS key
     FROM inserts
-    UNION ALL SELECT table_name, NULL, key FROM stored
+    UNION ALL SELECT DISTINCT table_name, NULL, key FROM stored
 )
 SELECT table_name, array_to_string(key, '|') AS row_key, count(*) - count(request_id) AS num_stored,
        count(request_id) AS num_requests, min(request_id) AS first_request_id

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from fleetledger.functions.rules import request_checks, request_key_sql
 from fleetledger.functions.text import row_key
 from fleetledger.operators.joins import flag
-from fleetledger.operators.keys import ROW, stored_keys
+from fleetledger.operators.keys import ROW, stored_among
 from fleetledger.sources.feeds import requests_to
 from fleetledger.sources.inventory import Inventory, Source, open_inventory
+from fleetledger.sources.scratch import materialize
 
 
 def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Primary keys that would be repeated if all offered rows, valid or not, were added."""
     inventory = open_inventory(spark, source)
-    offered = (
+    offered = materialize(
         requests_to("insert", inventory["write_requests"])
         .selectExpr("request_id", "table_name", f"{request_key_sql()} AS key")
         .where("NOT exists(key, part -> part IS NULL)")
@@ -24,7 +25,7 @@ def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count_distinct("request_id").alias("num_requests"), F.min("request_id").alias("first_request_id"))
     )
     return (
-        flag(offered, stored_keys(inventory), ROW, "is_stored", unique=True)
+        flag(offered, stored_among(inventory, offered), ROW, "is_stored", unique=True)
         .where("is_stored OR num_requests > 1")
         .select(
             "table_name",

@@ -91,7 +91,7 @@ def off_domain_values(inventory: Inventory, allowed: AllowedValues | None = None
         if kind := TABLES[table].kind_columns.get(column):
             fails &= F.col("kind") == kind
         failing.setdefault(table, {})[column] = fails
-    return union_all(_bad_values(keyed(inventory[table], table), fails) for table, fails in failing.items())
+    return union_all(_bad_values(keyed(inventory[table], table, "*"), fails) for table, fails in failing.items())
 
 
 def childless_rows(inventory: Inventory) -> DataFrame:
@@ -103,7 +103,7 @@ def childless_rows(inventory: Inventory) -> DataFrame:
         ("no_allocation", "storage_volumes", distributed, distributed_copies(inventory)),
     )
     return union_all(
-        keyed(lacking(parents, children, TABLES[table].key), table).selectExpr(*ROW, f"'{rule}' AS rule")
+        keyed(lacking(parents, children, TABLES[table].key), table, f"'{rule}' AS rule")
         for rule, table, parents, children in required
     )
 

@@ -16,7 +16,7 @@ tested AS (
       ON t.deployment_name = ancestor_name AND t.environment = ancestor_environment
     WHERE t.environment = 'test' AND t.outcome = 'success'
 )
-SELECT deployment_name, service_name, developer, outcome
+SELECT DISTINCT deployment_name, service_name, developer, outcome
 FROM deployments
 JOIN deployed_services USING (deployment_name, environment)
 ANTI JOIN tested USING (deployment_name, environment, service_name)

@@ -1,4 +1,6 @@
-WITH shipped AS (SELECT *, count(*) OVER (PARTITION BY service_name) AS deployments FROM deployed_services)
+WITH shipped AS (
+    SELECT *, count(*) OVER (PARTITION BY service_name) AS deployments FROM (SELECT DISTINCT * FROM deployed_services)
+)
 SELECT a.service_name AS service_a, b.service_name AS service_b, count(*) AS num_together,
        a.deployments AS num_a, b.deployments AS num_b, num_together / (num_a + num_b - num_together) AS coupling
 FROM shipped a JOIN shipped b USING (deployment_name, environment)

@@ -19,14 +19,13 @@ def deployment_service_diff(spark: SparkSession, source: Source) -> DataFrame:
     stored = as_previous(deployments.select(*DEPLOYMENT))
     successors = having(deployments.select(*DEPLOYMENT, *PREVIOUS), stored, PREVIOUS, unique=True)
     entry = [*DEPLOYMENT, "service_name"]
-    now = having(shipped, successors, DEPLOYMENT, unique=True).selectExpr(*entry, "1 AS change")
-    before = tiled_join(successors, as_previous(shipped), PREVIOUS).selectExpr(*entry, "-1 AS change")
+    now = having(shipped, successors, DEPLOYMENT, unique=True).selectExpr(*entry, "true AS is_own")
+    before = tiled_join(successors, as_previous(shipped), PREVIOUS).selectExpr(*entry, "false AS is_own")
     return (
         now.union(before)
         .groupBy(*entry)
-        .agg(F.sum("change").alias("change"))
-        .where("change != 0")
-        .selectExpr(*entry, "if(change > 0, 'added', 'removed') AS effect")
+        .agg(F.expr("CASE WHEN bool_and(is_own) THEN 'added' WHEN NOT bool_or(is_own) THEN 'removed' END AS effect"))
+        .where("effect IS NOT NULL")
     )
 
 

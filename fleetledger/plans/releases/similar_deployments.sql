@@ -1,5 +1,7 @@
 WITH shipped AS (
-    SELECT *, count(*) OVER (PARTITION BY deployment_name, environment) AS size FROM deployed_services QUALIFY size >= 3
+    SELECT *, count(*) OVER (PARTITION BY deployment_name, environment) AS size
+    FROM (SELECT DISTINCT * FROM deployed_services)
+    QUALIFY size >= 3
 )
 SELECT environment, a.deployment_name AS deployment_a, b.deployment_name AS deployment_b,
        count(*) / (a.size + b.size - count(*)) AS similarity

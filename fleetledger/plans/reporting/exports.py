@@ -13,6 +13,7 @@ from fleetledger.operators.frames import union_all
 from fleetledger.parallel import run_together
 from fleetledger.parameters import parse_in_order
 from fleetledger.plans.reporting import reports
+from fleetledger.schema import ALL_TABLES, CONTAINER
 from fleetledger.sources.csv import export_csv, read_csv
 from fleetledger.sources.dumps import scan_table
 from fleetledger.sources.inventory import Inventory, Source, open_inventory
@@ -61,7 +62,8 @@ def deployment_outcomes_by_developer(
 def container_storage_footprint(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Total and smallest mounted volume size of each container, smallest total first."""
     inventory = open_inventory(spark, source)
-    report = reports.footprints(inventory).orderBy("total_size_kb", "min_size_kb")
+    # Replicas tie on both sizes. Without the key in the order, all those of a service would sort in one task.
+    report = reports.footprints(inventory).orderBy("total_size_kb", "min_size_kb", *CONTAINER)
     return _export(report, "container_storage_footprint", inventory, target)
 
 
@@ -133,6 +135,8 @@ def export_table(
     spark: SparkSession, source: Source, target: str | None = None, *, table: str = "containers"
 ) -> DataFrame:
     """Export a whole table to `<target>/<table>`, and return the export read back under the table's schema."""
+    if table not in ALL_TABLES:
+        raise ValueError(f"Unknown table {table}; choose from {', '.join(ALL_TABLES)}")
     inventory = open_inventory(spark, source)
     folder = export_csv(inventory[table], f"{choose_target(spark, target, inventory.locations)}/{table}")
     return scan_table(spark, table, folder, "csv").drop("bad_number")

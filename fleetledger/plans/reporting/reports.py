@@ -38,7 +38,7 @@ def outcome_summary(inventory: Inventory, seniority: str, outcome: str, threshol
         .where(F.col("total") > F.col("num_deployments").cast("decimal(20)") * threshold)
         .join(developers.selectExpr("username AS developer"), "developer")
         # Among equal counts, the order of the totals is that of the exact means.
-        .orderBy(F.desc("num_deployments"), F.desc("total"))
+        .orderBy(F.desc("num_deployments"), F.desc("total"), "developer")
         .selectExpr("developer", "num_deployments", "round(total / num_deployments, 2) AS avg_services")
     )
 

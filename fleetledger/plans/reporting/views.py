@@ -39,7 +39,7 @@ def distributed_copies(inventory: Inventory) -> DataFrame:
 def volume_locations(inventory: Inventory) -> DataFrame:
     """Each node that a local or distributed volume lies on. Only containers there may mount it."""
     local = inventory["storage_volumes"].where("kind = 'local' AND hostname IS NOT NULL")
-    return local.select(*VOLUME, "hostname").unionByName(distributed_copies(inventory))
+    return local.select(*VOLUME, "hostname").unionByName(distributed_copies(inventory).distinct())
 
 
 def mounts(spark: SparkSession, source: Source) -> DataFrame:

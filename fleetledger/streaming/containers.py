@@ -31,9 +31,9 @@ def stream_container_state(
         ddl = f"{CONTAINER_DDL}, state string, hostname string, last_change_id bigint"
         containers = job.table("containers", ddl, CONTAINER)
         containers.initialize(job.inventory["containers"].selectExpr("*", "bigint(NULL) AS last_change_id"))
-        initial = containers.read(before_batch=0).drop("last_change_id")
 
         def apply(changed: DataFrame, batch_id: int) -> None:
+            initial = containers.read(before_batch=0, matching=changed.select(*CONTAINER)).drop("last_change_id")
             upserts = changed.where("present").join(initial, list(CONTAINER), "left")
             upserts = upserts.withColumns({c: F.coalesce(f"new_{c}", c) for c in ("state", "hostname")})
             containers.commit(batch_id, upserts, deletes=changed.where("NOT present"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,10 +102,16 @@ def stream_release_checks(
 
 def _judge_mounts(requests: DataFrame, inventory: Inventory) -> DataFrame:
     """Add the `verdict` that follows from the stored rows alone, or null if they allow the mount."""
-    rows = lookup(requests, inventory["containers"].select(*CONTAINER, "hostname"), CONTAINER, "left")
-    rows = flag(rows, inventory["storage_volumes"], VOLUME, "known_volume", unique=True)
-    rows = flag(rows, volume_locations(inventory), [*VOLUME, "hostname"], "on_node", unique=True)
-    rows = flag(rows, inventory["volume_mounts"], MOUNT, "is_stored", unique=True)
+
+    def requested(stored: DataFrame, key: Sequence[str]) -> DataFrame:
+        """A micro-batch is small next to a stored table, which thus only needs a scan and no shuffle."""
+        return stored.join(requests.select(*key).distinct(), list(key), "semi")
+
+    hosts = requested(inventory["containers"], CONTAINER).select(*CONTAINER, "hostname")
+    rows = lookup(requests, hosts, CONTAINER, "left")
+    rows = flag(rows, requested(inventory["storage_volumes"], VOLUME), VOLUME, "known_volume", unique=True)
+    rows = flag(rows, requested(volume_locations(inventory), VOLUME), [*VOLUME, "hostname"], "on_node", unique=True)
+    rows = flag(rows, requested(inventory["volume_mounts"], MOUNT), MOUNT, "is_stored", unique=True)
     return rows.selectExpr(
         *requests.columns,
         f"""CASE WHEN {first_broken_sql(stored_checks("volume_mounts"))} IS NOT NULL THEN 'invalid'

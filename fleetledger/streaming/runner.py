@@ -56,8 +56,9 @@ class StreamJob:
     def feed(self, name: str) -> DataFrame:
         """A feed as a stream. As a glob, its path may be a single file as well as a folder that grows."""
         path = self.inventory.path(name)
-        reader = self._spark.readStream.schema(FEEDS[name]).option("maxFilesPerTrigger", self._files_per_batch)
-        return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+        # By default Spark ignores a file that turns up more than a week older than the newest one.
+        reader = self._spark.readStream.options(maxFilesPerTrigger=self._files_per_batch, maxFileAge="36500d")
+        return reader.schema(FEEDS[name]).parquet(f"{path[:-1]}[{path[-1]}]")
 
     def table(self, name: str, ddl: str, key: Sequence[str], rising: str | None = None) -> UpsertTable:
         return UpsertTable(self._spark, f"{self._target}/{name}", ddl, key, rising)

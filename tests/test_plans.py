@@ -77,7 +77,7 @@ def test_report_parameters_reach_the_scans(spark, tiny, plan_of):
         ("mount_counts", "mount_path"),
         ("check_foreign_keys", "physical_path"),
         ("check_ranges", "container_name"),
-        ("delete_restrict", "mount_path"),
+        ("delete_restrict", "image"),
         ("storage_chargeback", "container_name"),
     ],
 )

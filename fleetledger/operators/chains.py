@@ -24,25 +24,29 @@ def fold_to_end(links: DataFrame, combine: Callable[[Column, Column], Column] =
 
     Returns `node`, `end` and the `value` folded from the node to its end, both included. Nodes in or
     leading into a cycle have no end and are left out. The passes are logarithmic in the longest chain.
+    The first of them evaluates `links` twice.
     """
-    walks = ScratchTable(links.selectExpr("node", "parent", "node AS end", "value"))
-    arrived = F.col("next_end").isNotNull()
+    value, arrived = F.col("value"), F.col("next_end").isNotNull()
     after_jump = [
         F.col("node"),
-        F.col("next_parent").alias("parent"),
-        F.coalesce("next_end", "end").alias("end"),
-        F.when(arrived, combine(F.col("value"), F.col("next_value"))).otherwise(F.col("value")).alias("value"),
+        F.expr("next_parent AS parent"),
+        F.expr("coalesce(next_end, end) AS end"),
+        F.when(arrived, combine(value, F.col("next_value"))).otherwise(value).alias("value"),
+        # Finding that a parent has no row is a step too.
+        F.expr("steps + coalesce(next_steps, int(parent IS NOT NULL)) AS steps"),
     ]
-    num_before = None
-    while True:
-        ended = walks.read().where("parent IS NULL")
-        moving = walks.newest().where("parent IS NOT NULL")
-        num_moving = moving.count()
-        # While a chain has an end still to be reached, each pass gets some node there.
-        if num_moving in (0, num_before):
-            return ended.select("node", "end", "value")
-        num_before = num_moving
-        onward = moving.union(ended).toDF("parent", "next_parent", "next_end", "next_value")
+
+    def advance(moving: DataFrame, everyone: DataFrame) -> DataFrame:
+        onward = everyone.toDF("parent", "next_parent", "next_end", "next_value", "next_steps")
         for _ in range(JUMPS_PER_PASS - 1):
             moving = lookup(moving, onward, "parent", "left", spread_nulls_by="node").select(after_jump)
-        walks.append(moving)
+        return moving
+
+    start = links.selectExpr("node", "parent", "node AS end", "value", "1L AS steps")
+    walks, reach = ScratchTable(advance(start, start)), JUMPS_PER_PASS
+    # A chain that is longer than the reach has a node exactly that far from its end. A cycle has none.
+    while not walks.newest().where(f"parent IS NULL AND steps = {reach}").isEmpty():
+        moving = walks.newest().where("parent IS NOT NULL")
+        walks.append(advance(moving, moving.union(walks.read().where("parent IS NULL"))))
+        reach *= JUMPS_PER_PASS
+    return walks.read().where("parent IS NULL").select("node", "end", "value")

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from fleetledger.operators.joins import having, lacking, lookup
 from fleetledger.sources.scratch import ScratchTable, materialize
 
+POINTER_HOPS = 4
+
 
 def connected_groups(members: DataFrame, ties: DataFrame) -> DataFrame:
     """Add a `component` to each `member`: one member that stands for all those connected with it.
@@ -61,14 +63,19 @@ def _tidy(edges: DataFrame) -> DataFrame:
 
 
 def _merge_by_lot(edges: DataFrame, lottery: int) -> DataFrame:
-    """Send each member to the luckiest of itself and its neighbours, and on to where that one went."""
-    winner = f"if(xxhash64({lottery}, member) < xxhash64({lottery}, other), member, other) AS winner"
-    choices = (
-        edges.selectExpr(winner, "explode(array(member, other)) AS member")
+    """Let every member point at its luckiest neighbour, and follow the pointers for a few hops.
+
+    They lead quickly to two members that point at each other, and all who arrive there merge.
+    """
+    pointers = (
+        edges.selectExpr("inline(array(struct(member, other), struct(other AS member, member AS other)))")
         .groupBy("member")
-        .agg(F.expr(f"min(struct(xxhash64({lottery}, winner), winner)).winner AS component"))
+        .agg(F.expr(f"min(struct(xxhash64({lottery}, other), other)).other AS stop"))
     )
-    return _relabel(_relabel(choices, choices), choices)
+    walks, onward = pointers, pointers.toDF("stop", "next_stop")
+    for _ in range(POINTER_HOPS):
+        walks = lookup(walks, onward, "stop").selectExpr("member", "stop AS last_stop", "next_stop AS stop")
+    return walks.selectExpr("member", "least(last_stop, stop) AS component")
 
 
 def _relabel(rows: DataFrame, merged: DataFrame) -> DataFrame:

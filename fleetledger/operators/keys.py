@@ -22,7 +22,6 @@ from fleetledger.sources.inventory import Inventory
 from fleetledger.sources.scratch import ScratchTable
 
 ROW = ("table_name", "key")
-PARENT = ("parent_table", "parent_key")
 
 
 def keyed(rows: DataFrame, table: str, *columns: str) -> DataFrame:
@@ -51,6 +50,15 @@ def links_to(inventory: Inventory, listed: DataFrame, foreign_keys: Iterable[For
     return union_all(_links(inventory, key, unkeyed(listed, key.parent), "semi") for key in foreign_keys)
 
 
+def named_parents(inventory: Inventory, foreign_keys: Iterable[ForeignKey]) -> DataFrame:
+    """The rows, stored or not, that some stored row refers to."""
+    named = union_all(
+        inventory[key.child].selectExpr(f"'{key.parent}' AS table_name", f"{parent_key_sql(key)} AS key")
+        for key in foreign_keys
+    )
+    return named.where("key IS NOT NULL").distinct()
+
+
 def dangling_links(inventory: Inventory) -> DataFrame:
     """The stored rows that refer to a row that isn't stored, with that `parent_table` and `parent_key`."""
     return union_all(_links(inventory, key, inventory[key.parent], "anti") for key in FOREIGN_KEYS).distinct()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetledger.functions.text import set_fingerprint
 from fleetledger.operators.frames import union_all
 from fleetledger.operators.graphs import connected_groups
 from fleetledger.operators.joins import flag, having, lacking, lookup, tiled_join, with_totals
@@ -16,6 +17,9 @@ from fleetledger.sources.scratch import materialize
 
 # How often units that picked the same node for one service may pick again.
 PICKS = 3
+# Every holder of a volume with at most this many is an option. Units that need the same more widely held
+# volumes share one search for the best holders of those.
+MANY_HOLDERS = 32
 
 
 def plan_node_drain(
@@ -32,9 +36,9 @@ def plan_node_drain(
 
     Every mount that was valid stays valid, because containers that share a local volume move with it as
     one unit. A unit goes where the fewest replicas of its services are, then where the least data has to
-    be copied, then where the fewest containers run. It compares `draws` random ready nodes and as many
-    holders of each of its volumes; choosing among a random few is what keeps all units from heading for
-    the same best node. If no node is ready, every action is 'blocked'.
+    be copied, then where the fewest containers run. Its options always include a node that needs the least
+    copying. Among nodes that are alike in this, it compares a random `draws`, which keeps all units from
+    heading for the same one. If no node is ready, every action is 'blocked'.
     """
     if min_copies < 1 or draws < 1:
         raise ValueError("min_copies and draws must be at least 1")
@@ -106,19 +110,36 @@ def _units(containers: DataFrame, volumes: DataFrame, local_mounts: DataFrame) -
 def _options(
     units: DataFrame, needs: DataFrame, ready: DataFrame, ready_copies: DataFrame, draws: int, seed: int
 ) -> DataFrame:
-    """The nodes drawn for each unit, with their `load` and the `saved_kb` of its volumes already there."""
+    """The nodes to compare for each unit, with their `load` and the `saved_kb` of its volumes already there."""
+    option = ["unit", "hostname"]
     numbers = f"explode(sequence(1, {draws:d})) AS number"
     draw = _consecutive_draws("unit", seed)
-    anywhere = sample_parent(units.selectExpr("*", numbers), ready.select("hostname"), draw)
-    near_data = sample_within_group(needs.selectExpr("*", numbers), ready_copies, ["volume_name"], draw)
-    option = ["unit", "hostname"]
-    drawn = anywhere.select(*option).union(near_data.select(*option)).distinct()
-    drawn = materialize(lookup(drawn, ready, "hostname"))
+    holders = ready_copies.groupBy("volume_name").count()
+    widespread = materialize(holders.where(F.col("count") > MANY_HOLDERS))
+    found = [
+        sample_parent(units.selectExpr("*", numbers), ready.select("hostname"), draw),
+        needs.join(lacking(ready_copies, widespread, "volume_name", unique=True), "volume_name"),
+    ]
+    if not widespread.isEmpty():
+        demands, best = _best_holders(having(needs, widespread, "volume_name", unique=True), ready_copies)
+        found.append(sample_within_group(demands.selectExpr("*", numbers), best, ["demand"], draw))
+    drawn = materialize(lookup(union_all(nodes.select(*option) for nodes in found).distinct(), ready, "hostname"))
     in_place = having(tiled_join(drawn, needs, "unit"), ready_copies, ALLOCATION, unique=True)
     saved = in_place.groupBy(*option).agg(F.sum("size_kb").alias("saved_kb"))
     return materialize(with_totals(drawn, option, saved))
 
 
+def _best_holders(needs: DataFrame, copies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each unit's `demand`, its set of volumes, and for each demand the nodes that hold the most of it."""
+    demands = materialize(needs.groupBy("unit").agg(set_fingerprint("volume_name").alias("demand")))
+    wanted = materialize(lookup(needs, demands, "unit").select("demand", "volume_name", "size_kb").distinct())
+    held = materialize(
+        tiled_join(wanted, copies, "volume_name").groupBy("demand", "hostname").agg(F.sum("size_kb").alias("kb"))
+    )
+    most = held.groupBy("demand").agg(F.max("kb").alias("kb"))
+    return demands, materialize(having(held, most, ["demand", "kb"], unique=True).drop("kb"))
+
+
 def _pick_targets(options: DataFrame, moving: DataFrame, stored: DataFrame) -> DataFrame:
     """One `hostname` per `unit`.
 

@@ -13,7 +13,15 @@ from fleetledger.functions.rules import request_key_sql
 from fleetledger.functions.text import row_key
 from fleetledger.operators.frames import rows_by_table, tally
 from fleetledger.operators.joins import flag, having, lookup, with_totals
-from fleetledger.operators.keys import PARENT, ROW, links_to, stored_among, unkeyed, with_dependants, without_rows
+from fleetledger.operators.keys import (
+    ROW,
+    links_to,
+    named_parents,
+    stored_among,
+    unkeyed,
+    with_dependants,
+    without_rows,
+)
 from fleetledger.schema import FOREIGN_KEYS, PREVIOUS, TABLES, VOLUME, OnDelete
 from fleetledger.sources.feeds import requests_to
 from fleetledger.sources.inventory import Inventory, Source, open_inventory
@@ -27,8 +35,7 @@ def delete_restrict(spark: SparkSession, source: Source) -> DataFrame:
     """The rows that block the requested deletes of developers, admins and nodes."""
     inventory = open_inventory(spark, source)
     named = _named_rows(inventory, *dict.fromkeys(foreign_key.parent for foreign_key in _RESTRICTING))
-    blockers = links_to(inventory, named, _RESTRICTING)
-    return blockers.select(
+    return links_to(inventory, named, _RESTRICTING).select(
         F.col("parent_table").alias("table_name"),
         row_key("parent_key").alias("row_key"),
         F.col("table_name").alias("child_table"),
@@ -97,12 +104,13 @@ def decommission_nodes(spark: SparkSession, source: Source, target: str | None =
         }
         written = output.write_all({name: rows.select(*TABLES[name].columns) for name, rows in survivors.items()})
 
+    lost_mounts = mounts.where("kind = 'local'").groupBy(*VOLUME).count().join(lost_volumes, list(VOLUME))
     lost_copies = having(allocations, lost_nodes, "hostname", unique=True)
     return with_totals(
         drained,
         "hostname",
         lost_volumes.groupBy("hostname").agg(F.count("*").alias("num_local_volumes")),
-        lookup(mounts, lost_volumes, VOLUME).groupBy("hostname").agg(F.count("*").alias("num_mounts")),
+        lost_mounts.groupBy("hostname").agg(F.sum("count").alias("num_mounts")),
         flag(lost_copies, written["distributed_allocations"], "volume_name", "has_copy")
         .groupBy("hostname")
         .agg(F.count("*").alias("num_allocations"), F.expr("count_if(NOT has_copy) AS num_stranded")),
@@ -118,9 +126,8 @@ def _named_rows(inventory: Inventory, *tables: str) -> DataFrame:
 
 def _judged_rows(inventory: Inventory) -> DataFrame:
     """All named rows, and whether a restricting foreign key gets their delete `refused`."""
-    named = _named_rows(inventory, *TABLES)
-    in_use = links_to(inventory, named, _RESTRICTING).select(*PARENT).toDF(*ROW)
-    return materialize(flag(named, in_use, ROW, "refused"))
+    in_use = named_parents(inventory, _RESTRICTING)
+    return materialize(flag(_named_rows(inventory, *TABLES), in_use, ROW, "refused", unique=True))
 
 
 def _surviving_deployments(inventory: Inventory, removed: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ COUNTING_VIEWS = {
         SELECT container_name, service_name, count(*) AS num_read_only
         FROM mounts WHERE permissions = '{READ_ONLY}' GROUP BY ALL""",
 }
+# View names belong to the whole session. No other thread may redefine them while a query is being resolved.
+_VIEWS_LOCK = threading.RLock()
 
 
 def sized_mounts(inventory: Inventory) -> DataFrame:
@@ -45,7 +49,8 @@ def volume_locations(inventory: Inventory) -> DataFrame:
 def mounts(spark: SparkSession, source: Source) -> DataFrame:
     """Every mount with its volume's size. Also defines the SQL view `mounts`."""
     view = sized_mounts(open_inventory(spark, source))
-    view.createOrReplaceTempView("mounts")
+    with _VIEWS_LOCK:
+        view.createOrReplaceTempView("mounts")
     return view
 
 
@@ -69,15 +74,17 @@ def read_only_mount_counts(spark: SparkSession, source: Source) -> DataFrame:
 def register_views(spark: SparkSession, source: Source) -> None:
     """Make the tables of both layouts and the three mount views available to `spark.sql` by name."""
     inventory = open_inventory(spark, source)
-    for name in ALL_TABLES:
-        inventory[name].createOrReplaceTempView(name)
-    mount_counts(spark, inventory)
+    with _VIEWS_LOCK:
+        for name in ALL_TABLES:
+            inventory[name].createOrReplaceTempView(name)
+        mount_counts(spark, inventory)
 
 
 def run_sql(spark: SparkSession, source: Source, statement: str, **values: object) -> DataFrame:
     """Run a query over the registered views. `values` are bound to its `:name` markers, never pasted in."""
-    register_views(spark, source)
-    return spark.sql(statement, args=values)
+    with _VIEWS_LOCK:
+        register_views(spark, source)
+        return spark.sql(statement, args=values)
 
 
 def all_users(spark: SparkSession, source: Source) -> DataFrame:

@@ -66,6 +66,19 @@ def test_replicas_spread_out_and_containers_go_where_their_data_is(spark):
     assert bag(plan) == bag([*moves, ("drop_copy", None, None, 0)])
 
 
+def test_the_one_node_with_all_the_data_is_found_among_many_holders(spark):
+    holders = {"even": range(0, 200, 2), "odd": [*range(1, 200, 2), 78]}
+    inventory = inventory_of(
+        spark,
+        nodes=nodes(old="Drain", **{f"n{number}": "Ready" for number in range(200)}),
+        containers=[("only", "running", "old", "db")],
+        storage_volumes=[(volume, "distributed", 500, "/v", None, None) for volume in holders],
+        volume_mounts=[("only", "db", "distributed", volume, f"/{volume}", "rw-") for volume in holders],
+        distributed_allocations=[(f"n{number}", volume) for volume in holders for number in holders[volume]],
+    )
+    assert bag(plan_node_drain(spark, inventory).select("action", "to_host")) == bag([("move_container", "n78")])
+
+
 def test_nothing_is_moved_or_dropped_when_no_node_is_ready(spark):
     inventory = inventory_of(
         spark,

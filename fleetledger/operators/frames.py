@@ -13,6 +13,10 @@ def empty(spark: SparkSession, ddl: str) -> DataFrame:
     return spark.range(1).select(F.from_json(F.lit("{}"), ddl).alias("row")).select("row.*").limit(0)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Concatenate by column name, keeping repeats. Columns that a frame lacks are null."""
     frames = list(frames)

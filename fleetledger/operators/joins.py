@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetledger.operators.frames import shuffle_partitions
 from fleetledger.sources.scratch import materialize
 
 Keys = str | Sequence[str]
@@ -90,7 +91,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Keys, tile_rows: int = T
         right = _spread_over_grid(right, grids, keys, own="_column", other="_row")
         keys = [*keys, "_row", "_column"]
     # A fixed number of partitions keeps Spark from merging tiles because their inputs are small.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(left)
     left, right = left.repartition(partitions, *keys), right.repartition(partitions, *keys)
     return left.join(right, keys).drop("_row", "_column")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.text import set_fingerprint
 from fleetledger.operators.joins import flag, having, lookup, tiled_join
-from fleetledger.operators.running import hash_bucket, running_sum
+from fleetledger.operators.running import hash_order, running_sum
 from fleetledger.sources.scratch import materialize
 
 
@@ -95,9 +95,9 @@ def similar_pairs(rows: DataFrame, min_similarity: float, min_size: int = 1) ->
 
 def _similar_distinct_sets(rows: DataFrame, threshold: Fraction) -> DataFrame:
     """Owners `a` and `b` with their `similarity`, each pair once. `rows` carry their set's `size`."""
-    rarity = F.floor(F.log2("frequency")).alias("rarity")
-    bucket = F.struct(rarity, hash_bucket("item").alias("lot"))
-    placed = running_sum(_with_frequency(rows), ["owner"], bucket, ["item"], F.lit(1), "place")
+    lot, order = hash_order(rows, "item")
+    bucket = F.struct(F.floor(F.log2("frequency")).alias("rarity"), lot.alias("lot"))
+    placed = running_sum(_with_frequency(rows), ["owner"], bucket, order, F.lit(1), "place")
     prefixes = materialize(placed.where(f"frequency > 1 AND {_in_prefix(threshold)}"))
 
     # The smaller set of a pair has to share a larger part of itself, which shortens its prefix.

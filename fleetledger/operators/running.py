@@ -14,16 +14,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Buckets to use where the order is free and a hash can pick them.
-HASH_BUCKETS = 4096
+from fleetledger.operators.frames import shuffle_partitions
+
 # The most buckets that `preceding_sum` will collect and broadcast.
-MAX_GLOBAL_BUCKETS = 100_000
+MAX_BUCKETS = 2**17
 
 Order = Sequence[Column | str]
 
 
-def hash_bucket(*columns: str) -> Column:
-    return F.pmod(F.xxhash64(*columns), F.lit(HASH_BUCKETS))
+def hash_order(rows: DataFrame, *columns: str) -> tuple[Column, Order]:
+    """A bucket and an order within it, for when any fixed order will do.
+
+    There are a few even buckets per shuffle partition. They are ranges of the hash, so the overall order is
+    the same however many there are.
+    """
+    bits = (min(8 * shuffle_partitions(rows), MAX_BUCKETS) - 1).bit_length()
+    return F.shiftright(F.xxhash64(*columns), 64 - bits), [F.xxhash64(*columns), *columns]
 
 
 def running_sum(
@@ -48,9 +54,9 @@ def preceding_sum(
     Rows are ordered by `bucket`, a whole number, and then by `order`.
     """
     rows = rows.withColumn("_bucket", bucket.cast("bigint"))
-    totals = rows.groupBy("_bucket").agg(F.sum(value)).orderBy("_bucket").take(MAX_GLOBAL_BUCKETS + 1)
-    if len(totals) > MAX_GLOBAL_BUCKETS:
-        raise ValueError(f"The bucket expression gives more than {MAX_GLOBAL_BUCKETS} buckets")
+    totals = rows.groupBy("_bucket").agg(F.sum(value)).orderBy("_bucket").take(MAX_BUCKETS + 1)
+    if len(totals) > MAX_BUCKETS:
+        raise ValueError(f"The bucket expression gives more than {MAX_BUCKETS} buckets")
     *starts, total = accumulate((size for _, size in totals), initial=0)
     columns = {"_bucket": [number for number, _ in totals], "_start": starts}
     offsets = pa.table({column: pa.array(values, pa.int64()) for column, values in columns.items()})

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.operators.joins import lookup
-from fleetledger.operators.running import hash_bucket, preceding_sum, running_sum
+from fleetledger.operators.running import hash_order, preceding_sum, running_sum
 
 
 def sample_parent(rows: DataFrame, parents: DataFrame, draw: Column) -> DataFrame:
@@ -20,8 +20,7 @@ def sample_parent(rows: DataFrame, parents: DataFrame, draw: Column) -> DataFram
 
     Consecutive numbers pick different parents until all have had their turn.
     """
-    columns = parents.columns
-    numbered, size = preceding_sum(parents, hash_bucket(*columns), columns, F.lit(1), "_number")
+    numbered, size = preceding_sum(parents, *hash_order(parents, *parents.columns), F.lit(1), "_number")
     picks = rows.withColumn("_number", F.pmod(draw, F.lit(max(size, 1))).cast("bigint"))
     return lookup(picks, numbered, "_number", "left").drop("_number")
 
@@ -34,7 +33,7 @@ def sample_within_group(
     Rows are never paired with all candidates of their group, and a huge group is numbered in parallel.
     """
     columns = [column for column in candidates.columns if column not in keys]
-    numbered = running_sum(candidates, keys, hash_bucket(*columns), columns, F.lit(1), "_number")
+    numbered = running_sum(candidates, keys, *hash_order(candidates, *columns), F.lit(1), "_number")
     sizes = candidates.groupBy(*keys).agg(F.count("*").alias("_size"))
     picks = lookup(rows, sizes, keys).withColumn("_number", F.pmod(draw, F.col("_size")) + 1)
     return lookup(picks, numbered, [*keys, "_number"]).drop("_size", "_number")

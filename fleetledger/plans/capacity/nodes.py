@@ -10,9 +10,6 @@ from fleetledger.operators.running import preceding_sum
 from fleetledger.sources.inventory import Source, open_inventory
 from fleetledger.sources.scratch import materialize
 
-# Ranking cuts the totals into this many ranges per doubling: 64,512 for all that a bigint can hold.
-RANK_BUCKETS_PER_DOUBLING = 1024
-
 
 def node_failure_impact(spark: SparkSession, source: Source) -> DataFrame:
     """What each node's failure would take down: services that run only there, volumes that live only there."""
@@ -93,9 +90,9 @@ def node_storage_usage(spark: SparkSession, source: Source) -> DataFrame:
     usage = with_totals(inventory["nodes"].select("hostname"), "hostname", local, distributed)
     usage = materialize(usage.selectExpr("*", "local_kb + distributed_kb AS total_kb"))
 
-    ties = usage.groupBy("total_kb").count()
-    bucket = F.expr(f"-floor(signum(total_kb) * log2(1 + abs(total_kb)) * {RANK_BUCKETS_PER_DOUBLING})")
-    ranked, _ = preceding_sum(ties, bucket, [F.desc("total_kb")], F.col("count"), "num_larger")
+    ties = usage.groupBy("total_kb").count().repartitionByRange(F.desc("total_kb"))
+    ties = materialize(ties.withColumn("range", F.spark_partition_id()))
+    ranked, _ = preceding_sum(ties, F.col("range"), [F.desc("total_kb")], F.col("count"), "num_larger")
     return lookup(usage, ranked, "total_kb").selectExpr(*usage.columns, "num_larger + 1 AS usage_rank")
 
 

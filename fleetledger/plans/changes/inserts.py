@@ -84,7 +84,7 @@ def _claims(inventory: Inventory, requests: DataFrame) -> DataFrame:
 def _reasons(claims: DataFrame) -> DataFrame:
     """The bad requests, each with its `unit` and the first `reason` that applies."""
     clashes = "offers AND (is_stored OR offers_in_unit > 1)"
-    needs_other_unit = "NOT offers AND NOT is_stored AND offers_in_unit = 0"
+    needs_other_unit = "NOT offers AND offers_in_unit = 0"
     hopeless = claims.where(f"broken_rule IS NOT NULL OR ({clashes})")
     contested = lacking(claims.where(f"offers OR ({needs_other_unit})"), hopeless, "unit")
     added = admit_in_order(contested.select("unit", "key", "offers").distinct())

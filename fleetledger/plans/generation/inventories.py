@@ -91,7 +91,7 @@ def _grow(inventory: Inventory, table: str, seed: int, attempts: int, output: Ou
     seed = rows.unused_seed(seed, inventory, table)
     generated = _GENERATORS[table](inventory.spark, inventory, seed=seed, attempts=attempts)
     if "status" in generated.columns:
-        generated = materialize(generated)
+        generated = materialize(generated.where("status != 'skipped'"))
     else:
         generated = generated.withColumn("status", F.lit("inserted"))
     inserted = generated.where("status = 'inserted'").drop("attempt", "status")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.operators.frames import empty, union_all
-from fleetledger.schema import ALL_TABLES, FEEDS, PARTS
+from fleetledger.schema import ALL_TABLES, FEEDS, PARTS, TABLES
 from fleetledger.sources import folders, outputs
 
 SCHEMAS = {**{name: table.ddl for name, table in ALL_TABLES.items()}, **FEEDS}
@@ -28,7 +28,7 @@ class Inventory:
         self, spark: SparkSession, location: str | None = None, tables: Mapping[str, DataFrame] | None = None
     ):
         self.spark = spark
-        self.locations = () if location is None else (location,)
+        self.locations: tuple[str, ...] = () if location is None else (location,)
         self._folder = None if location is None else outputs.current(spark, location)
         self._given = dict(tables or {})
         self._scans: dict[str, DataFrame] = {}
@@ -53,6 +53,16 @@ class Inventory:
         changed.locations, changed._folder, changed._scans = self.locations, self._folder, self._scans
         return changed
 
+    def overlay(self, source: Source) -> Inventory:
+        """This inventory with the tables that another has, such as the target of a job that writes only some."""
+        other = open_inventory(self.spark, source)
+        names = [name for name in TABLES if any(map(other._holds, (name, *PARTS.get(name, {}).values())))]
+        if not names:
+            raise ValueError(f"No inventory table found in {source}")
+        combined = self.replace(**{name: other[name] for name in names})
+        combined.locations += other.locations
+        return combined
+
     def path(self, name: str) -> str:
         """Where a table or feed is stored."""
         if self._folder is None:

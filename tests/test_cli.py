@@ -5,6 +5,7 @@ from fleetledger.cli import main
 from fleetledger.parameters import parse_named
 from fleetledger.plans.reporting.exports import multi_environment_developers
 from fleetledger.sources.csv import read_csv
+from fleetledger.sources.outputs import current
 from tests.support.tables import bag
 
 
@@ -24,6 +25,13 @@ def test_a_job_runs_with_typed_parameters_and_saves_its_result(spark, tiny, tmp_
     assert bag(read_csv(spark, str(tmp_path / "out" / name))) == bag(read_csv(spark, saved)) == as_text
 
 
+def test_a_job_can_build_on_the_tables_that_another_wrote(spark, tiny, tmp_path):
+    main(["add_missing_allocations", tiny, "--target", str(tmp_path / "fixed"), "--save", str(tmp_path / "first")])
+    main(["add_missing_allocations", tiny, "--overlay", str(tmp_path / "fixed"), "--save", str(tmp_path / "second")])
+    first, second = (spark.read.parquet(current(spark, str(tmp_path / run))) for run in ("first", "second"))
+    assert not first.isEmpty() and second.isEmpty()
+
+
 def test_parameters_get_the_types_of_the_signature():
     assert parse_named(jobs()["deployment_history"], {"max_depth": " 12"}) == {"max_depth": 12}
     assert parse_named(jobs()["sample_inventory"], {"fraction": ".5", "seed": "-1"}) == {"fraction": 0.5, "seed": -1}

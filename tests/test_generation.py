@@ -12,6 +12,7 @@ from fleetledger.plans.generation.inventories import sample_inventory, seed_inve
 from fleetledger.plans.generation.spot_checks import node_inspectors, probe_containers
 from fleetledger.schema import TABLES
 from tests.support import model
+from tests.support.session import configured
 from tests.support.tables import bag, inventory_of, read_tables, records, tuples
 
 UUID = re.compile("-".join(f"[0-9a-f]{{{length}}}" for length in (8, 4, 4, 4, 12)))
@@ -128,7 +129,8 @@ def test_mounts_follow_the_placement_rule_step_by_step(spark, messy, kind, gener
 
 def test_rows_depend_on_the_seed_but_not_on_how_the_input_is_split(spark, messy):
     first = bag(generators.generate_distributed_mounts(spark, messy, seed=1))
-    assert bag(generators.generate_distributed_mounts(spark, reshuffled(spark, messy), seed=1)) == first
+    with configured(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert bag(generators.generate_distributed_mounts(spark, reshuffled(spark, messy), seed=1)) == first
     assert bag(generators.generate_distributed_mounts(spark, messy, seed=2)) != first
 
 
@@ -144,10 +146,8 @@ def test_seeding_adds_only_valid_rows_also_to_an_inventory_that_it_has_grown_bef
     before = read_tables(tiny, TABLES)
     for target in (tmp_path / "once", tmp_path / "twice"):
         summary = seed_inventory(spark, inventory, str(target), nodes=20, attempts={"local_mounts": 5000})
-        seeded = open_inventory(spark, target)
-        changed = ("nodes", "containers", "storage_volumes", "volume_mounts", "distributed_allocations")
-        inventory = inventory.replace(**{table: seeded[table] for table in changed})
-        after = {**before, **{table: records(seeded[table]) for table in changed}}
+        inventory = inventory.overlay(target)
+        after = {table: records(inventory[table]) for table in TABLES}
 
         old, new = model.by_id(before), model.by_id(after)
         assert len(new) == sum(map(len, after.values()))

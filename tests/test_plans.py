@@ -1,16 +1,16 @@
 """Properties of the physical plans that decide whether the jobs hold up on a large cluster."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
 
 from fleetledger import Inventory, open_inventory
-from fleetledger.catalog import jobs
+from fleetledger.catalog import equivalent_sql, jobs
 from fleetledger.operators.joins import lookup
 from fleetledger.plans.reporting import reports
-from tests.support.tables import tuples
+from tests.support.session import configured
+from tests.support.tables import assert_matches_sql, tuples
 
 # Scaled down so that a few megabytes behave as terabytes would.
 AS_IF_LARGE = {
@@ -22,17 +22,6 @@ AS_IF_LARGE = {
 }
 
 
-@contextmanager
-def configured(spark, settings):
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in settings:
-            spark.conf.unset(name)
-
-
 @pytest.fixture
 def plan_of(capsys):
     def explain(rows):
@@ -63,6 +52,12 @@ def test_null_keys_can_be_spread_before_they_pile_up(spark):
         assert largest_task_share(lookup(rows, table, "key", "left", spread_nulls_by="total")) < 0.2
 
 
+def test_ranks_run_on_across_partitions(spark, typical):
+    job = jobs()["node_storage_usage"]
+    with configured(spark, AS_IF_LARGE):
+        assert_matches_sql(job(spark, typical), equivalent_sql(job), typical)
+
+
 def test_report_parameters_reach_the_scans(spark, tiny, plan_of):
     inventory = open_inventory(spark, tiny)
     assert "GreaterThanOrEqual(num_replicas,3)" in plan_of(reports.environment_reach(inventory, 3, 2))

@@ -8,10 +8,6 @@ from fleetledger.streaming.containers import stream_container_state
 from tests.support.tables import assert_matches_sql, bag, inventory_of, read_tables
 
 
-def with_published(spark, source, target, table):
-    return open_inventory(spark, source).replace(**{table: open_inventory(spark, target)[table]})
-
-
 def test_counts_that_the_counter_cannot_hold_are_listed_and_left_alone(spark, tmp_path):
     containers = spark.range(32768 + 32767).selectExpr(
         "string(id) AS container_name", "if(id < 32768, 'over', 'full') AS service_name"
@@ -32,13 +28,13 @@ def test_counts_that_the_counter_cannot_hold_are_listed_and_left_alone(spark, tm
 
 def test_refreshing_service_counts_twice_changes_nothing(spark, messy, tmp_path):
     assert not reconcile_service_counts(spark, messy, str(tmp_path)).where("new_count != stored_count").isEmpty()
-    again = reconcile_service_counts(spark, with_published(spark, messy, tmp_path, "deployments"))
+    again = reconcile_service_counts(spark, open_inventory(spark, messy).overlay(tmp_path))
     assert again.where("new_count != stored_count").isEmpty()
 
 
 def test_the_merged_containers_are_complete_and_merging_again_changes_nothing(spark, messy, tmp_path):
     merge_container_changes(spark, messy, str(tmp_path))
-    merged = with_published(spark, messy, tmp_path, "containers")
+    merged = open_inventory(spark, messy).overlay(tmp_path)
     final_state = f"SELECT {', '.join(merged['containers'].columns)} FROM ({equivalent_sql(stream_container_state)})"
     assert_matches_sql(merged["containers"], final_state, messy)
     assert merge_container_changes(spark, merged).isEmpty()
@@ -55,7 +51,7 @@ def test_the_merged_containers_are_complete_and_merging_again_changes_nothing(sp
 
 def test_added_allocations_are_merged_in_once(spark, messy, tmp_path):
     added = add_missing_allocations(spark, messy, str(tmp_path)).select("hostname", "volume_name")
-    merged = with_published(spark, messy, tmp_path, "distributed_allocations")
+    merged = open_inventory(spark, messy).overlay(tmp_path)
     stored = open_inventory(spark, messy)["distributed_allocations"]
     assert bag(merged["distributed_allocations"]) == bag(stored) + bag(added)
     assert add_missing_allocations(spark, merged).isEmpty()

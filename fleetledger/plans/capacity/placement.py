@@ -33,7 +33,7 @@ def relocation_options(spark: SparkSession, source: Source) -> DataFrame:
     displaced = having(inventory["containers"], failing, "hostname", unique=True).select(*CONTAINER, "hostname")
     bound = inventory["volume_mounts"].where("kind IN ('local', 'distributed')").select(*MOUNT)
     ready = materialize(ready_nodes(inventory))
-    offers = lookup(volume_locations(inventory), ready, "hostname")
+    offers = materialize(lookup(volume_locations(inventory), ready, "hostname"))
 
     # Replicas mostly need the same volumes, so each distinct set of needs is solved once.
     supply = offers.groupBy(*VOLUME).agg(F.count("*").alias("supply"))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.functions.text import can_write
 from fleetledger.operators.joins import lookup
+from fleetledger.parallel import run_together
 from fleetledger.schema import CONTAINER, MOUNT, VOLUME
 from fleetledger.sources.inventory import Source, open_inventory
 from fleetledger.sources.scratch import materialize
@@ -34,22 +35,24 @@ def unusual_mount_scores(spark: SparkSession, source: Source) -> DataFrame:
     largest, and the container's state and the volume's size (null if not stored) help to set priorities.
     """
     inventory = open_inventory(spark, source)
-    mounts = inventory["volume_mounts"]
-    pattern = ["service_name", *VOLUME, "mount_path", "permissions"]
     owners = inventory["services"].select("service_name", "developer")
-    patterns = lookup(mounts.groupBy(*pattern).count(), owners, "service_name", "left")
-    # Wrapped, a missing owner is a value like any other and matches itself in joins.
-    patterns = materialize(patterns.withColumn("owner", F.struct("developer")))
 
-    scored = patterns
-    for facet, (peers, value) in FACETS.items():
-        scored = lookup(scored, _surprises(patterns, peers, value, f"{facet}_surprise"), [*peers, *value], "left")
+    def with_owner(rows: DataFrame) -> DataFrame:
+        """Wrapped in a struct, a missing owner is a value like any other and matches itself in joins."""
+        return lookup(rows, owners, "service_name", "left").withColumn("owner", F.struct("developer"))
+
+    mounts = inventory["volume_mounts"]
+    patterns = materialize(with_owner(mounts.groupBy("service_name", *VOLUME, "mount_path", "permissions").count()))
+    rare_values = run_together(spark, [partial(_rare_values, patterns, facet) for facet in FACETS])
+    scored = with_owner(mounts)
+    for (peers, value), rare in zip(FACETS.values(), rare_values, strict=True):
+        scored = lookup(scored, rare, [*peers, *value], "left")
     surprises = [f"{facet}_surprise" for facet in FACETS]
     ranked = ", ".join(f"struct({facet}_surprise AS surprise, '{facet}' AS facet)" for facet in FACETS)
 
     scored = lookup(scored, inventory["storage_volumes"].select(*VOLUME, "size_kb"), VOLUME, "left")
     states = inventory["containers"].selectExpr(*CONTAINER, "state AS container_state")
-    return lookup(lookup(mounts, scored.fillna(0, surprises), pattern), states, CONTAINER, "left").select(
+    return lookup(scored.fillna(0, surprises), states, CONTAINER, "left").select(
         *MOUNT,
         "mount_path",
         "permissions",
@@ -62,9 +65,10 @@ def unusual_mount_scores(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _surprises(patterns: DataFrame, peers: Sequence[str], value: Sequence[str], name: str) -> DataFrame:
-    """The values that are rarer among their peers than is typical there, with the surprise as `name`."""
+def _rare_values(patterns: DataFrame, facet: str) -> DataFrame:
+    """The values of a facet that are rarer among their peers than is typical there, with their surprise."""
+    peers, value = FACETS[facet]
     counts = patterns.groupBy(*peers, *value).agg(F.sum("count").cast("double").alias("mounts"))
     typical = counts.groupBy(*peers).agg(F.expr("sum(mounts * mounts) / sum(mounts) AS typical"))
     rare = lookup(counts, typical, peers).where("mounts < typical")
-    return rare.selectExpr(*peers, *value, f"ln(typical / mounts) AS {name}")
+    return materialize(rare.selectExpr(*peers, *value, f"ln(typical / mounts) AS {facet}_surprise"))

@@ -34,9 +34,11 @@ def predict_deployment_failure(spark: SparkSession, source: Source) -> DataFrame
         return releases.where("is_latest").select(*DEPLOYMENT, "outcome", F.lit(base_rate).alias("failure_risk"))
 
     hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASHED_FEATURES)
-    examples = hasher.transform(materialize(_with_developer_odds(releases, base_rate)))
-    model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(examples.where("label IS NOT NULL"))
-    scored = model.transform(examples.where("is_latest"))
+    described = materialize(_with_developer_odds(releases, base_rate))
+    # The features take few values, so the optimizer iterates over weighted combinations and not over releases.
+    examples = materialize(described.where("label IS NOT NULL").groupBy(*FEATURES, "label").count())
+    regression = LogisticRegression(weightCol="count", regParam=0.001, maxIter=30, tol=1e-4)
+    scored = regression.fit(hasher.transform(examples)).transform(hasher.transform(described.where("is_latest")))
     return scored.select(*DEPLOYMENT, "outcome", vector_to_array("probability")[1].alias("failure_risk"))
 
 
@@ -66,6 +68,6 @@ def _with_developer_odds(releases: DataFrame, base_rate: float) -> DataFrame:
     totals = folds.groupBy("developer").agg(F.sum("ended").alias("all_ended"), F.sum("failed").alias("all_failed"))
     failed = F.col("all_failed") - F.col("failed") + PRIOR_RELEASES * base_rate
     ended = F.col("all_ended") - F.col("ended") + PRIOR_RELEASES
-    odds = F.log(failed / (ended - failed)).alias("developer_odds")
+    odds = F.round(F.log(failed / (ended - failed)), 1).alias("developer_odds")
     records = lookup(folds, totals, "developer").select("developer", "fold", odds)
     return lookup(releases, records, ["developer", "fold"])

@@ -30,7 +30,7 @@ def storage_chargeback(spark: SparkSession, source: Source) -> DataFrame:
         .agg(
             F.count("*").alias("num_volumes"),
             F.sum("size_kb").alias("mounted_kb"),
-            F.expr("sum(size_kb * (shares / all_shares)) AS charged_kb"),
+            F.expr("sum(double(size_kb) * shares / all_shares) AS charged_kb"),
         )
     )
 

@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -74,4 +75,13 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
             database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         actual, expected = database.from_arrow(result.toArrow()), database.sql(sql)
         assert (actual.columns, actual.types) == (expected.columns, expected.types)
-        assert bag(actual.fetchall()) == bag(expected.fetchall())
+        (exact, doubles), (wanted_exact, wanted_doubles) = _split(actual.fetchall()), _split(expected.fetchall())
+        assert exact == wanted_exact
+        assert doubles == pytest.approx(wanted_doubles, rel=1e-12)
+
+
+def _split(rows: list[tuple]) -> tuple[Counter, list[float]]:
+    """The rows without their doubles, and the doubles in a matching order. Sums vary in their last bits."""
+    parts = [([c for c in row if not isinstance(c, float)], [c for c in row if isinstance(c, float)]) for row in rows]
+    parts.sort(key=lambda part: (repr(part[0]), part[1]))
+    return bag(exact for exact, _ in parts), [value for _, doubles in parts for value in doubles]

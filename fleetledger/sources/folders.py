@@ -1,6 +1,6 @@
 """The few file-system calls that the library needs, on any storage that Spark can reach.
 
-There is deliberately no call that removes or overwrites anything.
+There is deliberately no call that removes or overwrites anything. Only `scratch` removes folders, its own.
 """
 
 from __future__ import annotations
@@ -9,24 +9,25 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    storage, path = _locate(spark, location)
+    storage, path = locate(spark, location)
     return storage.exists(path)
 
 
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file, failing if there already is one."""
-    storage, path = _locate(spark, location)
+    storage, path = locate(spark, location)
     storage.create(path, False).close()
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
-    storage, path = _locate(spark, pattern)
+    storage, path = locate(spark, pattern)
     return [status.getPath().toString() for status in storage.globStatus(path) or ()]
 
 
@@ -37,5 +38,5 @@ def overlap(spark: SparkSession, first: str, second: str) -> bool:
 
 
 def _qualified(spark: SparkSession, location: str) -> str:
-    storage, path = _locate(spark, location)
+    storage, path = locate(spark, location)
     return storage.makeQualified(path).toString().rstrip("/") + "/"

@@ -4,9 +4,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetledger.sources.folders import locate
+
+# The folder behind each table that `materialize` returned. Nothing else is ever removed.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_SCOPE: ContextVar[list[DataFrame] | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without the setting."""
@@ -34,7 +44,48 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """
     folder = new_folder(rows.sparkSession)
     rows.write.parquet(folder)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
+    table = (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
+    _FOLDERS[table] = folder
+    if (scope := _SCOPE.get()) is not None:
+        scope.append(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that nothing will read again. Frames not made by `materialize` are left alone."""
+    for table in tables:
+        if folder := _FOLDERS.pop(table, None):
+            storage, path = locate(table.sparkSession, folder)
+            storage.delete(path, True)
+
+
+def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize `rows`, the next state of a loop, and release the `table` that held the last one."""
+    successor = materialize(rows)
+    release(table)
+    return successor
+
+
+@contextmanager
+def released_on_exit() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release the tables that are materialized inside the block when it ends.
+
+    It yields a function that exempts one of them, leaving it to the enclosing block if there is one.
+    """
+    outer, tables = _SCOPE.get(), []
+
+    def keep(table: DataFrame) -> DataFrame:
+        tables.remove(table)
+        if outer is not None:
+            outer.append(table)
+        return table
+
+    token = _SCOPE.set(tables)
+    try:
+        yield keep
+    finally:
+        _SCOPE.reset(token)
+        release(*tables)
 
 
 def materialize_in_order(rows: DataFrame) -> DataFrame:

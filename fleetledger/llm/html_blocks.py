@@ -52,19 +52,24 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _OVERLONG_REFERENCE = re.compile(r"&#(\d{9,})")
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Element:
     """An element that holds the text runs from `start` to `end`. `path` hashes the tags and classes down to it."""
 
     tag: str
     path: int
+    named: bool
     furniture: bool
     start: int
     end: int = 0
 
+    def holds(self, other: Element | None) -> bool:
+        return other is not None and self.start <= other.start and other.end <= self.end
+
 
 @dataclass(slots=True)
 class Run:
@@ -81,7 +86,7 @@ class Page:
 
     def __init__(self, html: str):
         self.runs: list[Run] = []
-        self._elements = [Element("body", 0, False, 0)]
+        self._elements = [Element("body", 0, False, False, 0)]
         self._open = self._elements[:]
         self._depths: Counter[str] = Counter()
         self._block = self._prose_depth = 0
@@ -118,8 +123,8 @@ class Page:
             self._close(self._open[-1].tag)
         step, furniture = _describe(tag, attributes, self._depths["article"] > 0)
         parent = self._open[-1].path
-        path = parent if tag in INLINE else xxhash.xxh64_intdigest(step, parent) >> 1
-        self._open.append(Element(tag, path, furniture, len(self.runs)))
+        path = parent if tag in INLINE else xxhash.xxh64_intdigest(step.encode(), parent) >> 1
+        self._open.append(Element(tag, path, step != tag, furniture, len(self.runs)))
         self._elements.append(self._open[-1])
         self._depths[tag] += 1
         self._prose_depth += tag in PROSE
@@ -140,35 +145,35 @@ class Page:
     def _blank_furniture(self) -> None:
         """Spare wrappers that only look like furniture: they hold most of the text and its `main` or `h1`."""
         sizes = [0, *accumulate(len(run.text.strip()) for run in self.runs)]
-        landmarks = [e for e in self._elements if e.tag in ("main", "h1")][-1:]
+        landmark = next((e for e in reversed(self._elements) if e.tag in ("main", "h1")), None)
         blanked = 0
         for element in self._elements:
             if not element.furniture or element.end <= blanked:
                 continue
-            if element.tag in CONTAINERS and 2 * (sizes[element.end] - sizes[element.start]) > sizes[-1]:
-                if any(element.start <= e.start and e.end <= element.end for e in landmarks):
-                    continue
+            dominant = 2 * (sizes[element.end] - sizes[element.start]) > sizes[-1]
+            if dominant and element.tag in CONTAINERS and element.holds(landmark):
+                continue
             for run in self.runs[element.start : element.end]:
                 run.text = ""
             blanked = element.end
 
 
 @lru_cache(maxsize=4096)
-def _describe(tag: str, attributes: str, in_article: bool) -> tuple[bytes, bool]:
+def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
     """An element's step in a path, and whether it is furniture. An article's own header holds its title and stays.
 
     The step leaves out numbers and qualified class names, which differ between pages of one template.
     """
-    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes, others = _names(values.get("class", "")), _names(f"{values.get('id', '')} {values.get('role', '')}")
     marks = {word for name in classes | others for word in name} & FURNITURE_WORDS | {tag} & FURNITURE_TAGS
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    hidden = "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", "")
     if in_article or tag in PROSE:
         marks.discard("header")
     step = ".".join([tag, *sorted("-".join(name) for name in classes or others)])
-    return step.encode(), hidden or bool(marks)
+    return step, hidden or bool(marks)
 
 
 def _names(attribute: str) -> set[tuple[str, ...]]:
-    names = (tuple(re.findall("[a-z]+", name)) for name in attribute.split())
+    names = (tuple(map(str.lower, _NAME_WORD.findall(name))) for name in attribute.split())
     return {name for name in names if name and QUALIFIERS.isdisjoint(name)}

@@ -77,25 +77,29 @@ def _host() -> Column:
 def _ballot(host: str, html: bytes) -> Iterator[tuple[str, int, bool]]:
     candidates, choice = _score_containers(_parse(html))
     for path in {container.path for container in candidates}:
-        yield host, path, path == choice
+        yield host, path, path == choice.path
 
 
 def _extract(html: bytes, winners: Sequence[int] | None) -> tuple[str, bool]:
+    """Containers that share a class are parts of one article. Of bare ones with one path, only the best is taken."""
     page = _parse(html)
     candidates, choice = _score_containers(page)
+    if choice is None:
+        return "", False
     offered = {container.path for container in candidates}
     agreed = [] if winners is None else [path for path in winners if path in offered]
-    path = agreed[0] if agreed else choice
-    blocks = (block for container in candidates if container.path == path for block in _blocks(page, container))
-    return " ".join(blocks), bool(agreed)
+    parts = [container for container in candidates if container.path == [*agreed, choice.path][0]]
+    if not parts[0].named and parts[0].tag != "section":
+        parts = [choice if choice in parts else max(parts, key=candidates.get)]
+    return " ".join(block for part in parts for block in _blocks(page, part)), bool(agreed)
 
 
 def _parse(html: bytes) -> Page:
     return Page(html.decode("utf-8-sig", errors="replace"))
 
 
-def _score_containers(page: Page) -> tuple[list[Element], int | None]:
-    """The containers that hold any content, and the path of the page's own choice among them.
+def _score_containers(page: Page) -> tuple[dict[Element, float], Element | None]:
+    """The scores of the containers that hold any content, in page order, and the page's own choice among them.
 
     The search goes inwards only as long as it keeps the headline, and it stops at an `article`.
     """
@@ -104,22 +108,16 @@ def _score_containers(page: Page) -> tuple[list[Element], int | None]:
     def size(element: Element) -> int:
         return sizes[element.end] - sizes[element.start]
 
-    def holds(outer: Element, inner: Element) -> bool:
-        return outer.start <= inner.start and inner.end <= outer.end
-
-    candidates = list(filter(size, page.containers))
-    if not candidates:
-        return [], None
     headline = next(filter(size, page.headlines), None)
-    best = candidates[0]
-    for container in candidates[1:]:
+    scores, best = {}, page.containers[0]
+    for container in filter(size, page.containers):
         semantic = container.tag in ("article", "main")
-        titled = bool(headline) and holds(container, headline) and size(container) > 2 * size(headline)
-        score = size(container) / sizes[-1] + SEMANTIC_BONUS * semantic + HEADLINE_BONUS * titled
-        loses_title = bool(headline) and holds(best, headline) and not holds(container, headline) and not semantic
-        if score >= WINNING_SCORE and holds(best, container) and best.tag != "article" and not loses_title:
+        titled = container.holds(headline) and size(container) > 2 * size(headline)
+        score = scores[container] = size(container) / sizes[-1] + SEMANTIC_BONUS * semantic + HEADLINE_BONUS * titled
+        loses_title = best.holds(headline) and not container.holds(headline) and not semantic
+        if score >= WINNING_SCORE and best.holds(container) and best.tag != "article" and not loses_title:
             best = container
-    return candidates, best.path
+    return scores, best if scores else None
 
 
 def _blocks(page: Page, container: Element) -> Iterator[str]:

@@ -69,21 +69,21 @@ def fit_ngram_models(docs: DataFrame, model: Column, order: int) -> NgramModels:
     return NgramModels(weights, order)
 
 
-def with_perplexity(
+def with_surprisal(
     docs: DataFrame, models: NgramModels, model: Column, shard_entries: int = SHARD_ENTRIES
 ) -> DataFrame:
-    """Add the `perplexity` per byte of each `text` and its end mark, under the model that `model` names.
+    """Add `surprisal`: minus the log probability of each `text` and its end, under the model that `model` names.
 
     A model that saw no text finds all bytes equally likely. The result doesn't depend on `shard_entries`.
     """
     ship_library(docs)
-    scored = stored = docs.withColumn("perplexity", F.lit(0.0))
+    scored = stored = docs.withColumn("surprisal", (F.length(utf8()) + 1) * math.log(ALPHABET))
     for number, shard in enumerate(_sorted_shards(models.weights, shard_entries)):
         if number:
             scored = stored = supersede(stored, scored)
         total = _weight_sum(docs.sparkSession.sparkContext.broadcast(shard), models.order, model)
-        scored = scored.withColumn("perplexity", F.col("perplexity") + total)
-    return scored.withColumn("perplexity", ALPHABET * F.exp(-F.col("perplexity") / (F.length(utf8()) + 1)))
+        scored = scored.withColumn("surprisal", F.col("surprisal") - total)
+    return scored
 
 
 def _ending(size: str) -> Column:

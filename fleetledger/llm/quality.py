@@ -11,7 +11,7 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.llm.kneser_ney import fit_ngram_models, with_perplexity
+from fleetledger.llm.kneser_ney import fit_ngram_models, with_surprisal
 from fleetledger.llm.tasks import store, utf8, with_computed
 from fleetledger.sources.scratch import release
 
@@ -26,14 +26,15 @@ _COUNTS = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigi
 
 
 def judge_quality(
-    docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, order: int = 4, fence: float = 3.0
+    docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, order: int = 4, fence: float = 4.0
 ) -> DataFrame:
     """Per document: `doc_id`, the counts of `text_counts`, `base_failed`, `kept`, `perplexity` and its band.
 
     A text fails the base rules with fewer than `min_words` words, or with over `max_repeat_percent` of them in
     repeated windows. Any other is kept if its perplexity lies from `min_perplexity` to `max_perplexity`. That band
     reaches `fence` interquartile ranges beyond the quartiles of log perplexity, which are taken over all texts
-    of its `lang` that pass the base rules.
+    of its `lang` that pass the base rules. Perplexity is per character that is neither white space nor a symbol,
+    so predictable filler adds to a text's cost and can't dilute it.
 
     All texts are counted, whole. A hash of the text deals each language into two halves, and each half is scored
     by the model of the other, so neither a text nor its copies can make it look familiar.
@@ -43,22 +44,23 @@ def judge_quality(
     """
     texts = docs.select("doc_id", "text", F.xxhash64("lang").alias("language"), (F.crc32(utf8()) % 2).alias("half"))
     models = fit_ngram_models(texts, F.xxhash64("language", "half"), order)
-    scored = with_perplexity(texts, models, F.xxhash64("language", 1 - F.col("half")))
+    scored = with_surprisal(texts, models, F.xxhash64("language", 1 - F.col("half")))
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     measured = store(
         with_computed(scored, _COUNTS, text_counts, utf8())
         .withColumn("base_failed", (F.col("n_words") < min_words) | repetitive)
-        .drop("text", "half")
+        .withColumn("level", F.expr("round(surprisal / (word_chars - n_symbols + 1), 3)"))
+        .drop("text", "half", "surprisal")
     )
     release(models.weights)
     return measured.join(store(_bands(measured, fence)), "language", "left").selectExpr(
         "doc_id",
         *(column.split()[0] for column in _COUNTS.split(", ")),
         "base_failed",
-        "NOT base_failed AND perplexity BETWEEN min_perplexity AND max_perplexity AS kept",
-        "perplexity",
-        "min_perplexity",
-        "max_perplexity",
+        "NOT base_failed AND level BETWEEN lowest AND highest AS kept",
+        "exp(level) AS perplexity",
+        "exp(lowest) AS min_perplexity",
+        "exp(highest) AS max_perplexity",
     )
 
 
@@ -83,17 +85,13 @@ def text_counts(text: bytes) -> tuple[int, int, int, int, int]:
 
 
 def _bands(measured: DataFrame, fence: float) -> DataFrame:
-    """Quartiles come from a histogram in steps of 0.1%, which stays small however many texts a language has."""
+    """Log perplexities have three decimals, so their histogram stays small however many texts a language has."""
     reach = f"{fence} * greatest(quartiles[1] - quartiles[0], {MIN_SPREAD})"
     return (
         measured.where("NOT base_failed")
-        .groupBy("language", F.round(F.log("perplexity"), 3).alias("level"))
+        .groupBy("language", "level")
         .count()
         .groupBy("language")
         .agg(F.percentile("level", [0.25, 0.75], F.col("count")).alias("quartiles"))
-        .selectExpr(
-            "language",
-            f"exp(quartiles[0] - {reach}) AS min_perplexity",
-            f"exp(quartiles[1] + {reach}) AS max_perplexity",
-        )
+        .selectExpr("language", f"quartiles[0] - {reach} AS lowest", f"quartiles[1] + {reach} AS highest")
     )

@@ -5,11 +5,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from fleetledger.sources.outputs import current, publish
+from fleetledger.sources.scratch import materialize
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
+_CELL = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",\n]*+),'
 
 
 def export_csv(rows: DataFrame, target: str | None, inputs: Iterable[str] = ()) -> str:
@@ -29,11 +32,70 @@ def read_csv(spark: SparkSession, location: str, columns: Iterable[str] | None =
     """Read CSV files, or the current version of an export, with every cell as text.
 
     The column names come from the header unless they are given. A file whose header differs is an error.
+    Each file is read by one task, in order, which suits exports. For dumps there is `read_large_csv`.
     """
+    return _scan(spark, current(spark, location), columns, multi_line=True)
+
+
+def read_large_csv(spark: SparkSession, location: str) -> DataFrame:
+    """As `read_csv`, but a large file is read by many tasks even if its cells hold line breaks. Order is not kept.
+
+    A record that spans lines runs from one line with an odd number of quotes to the next such line. So the
+    number of those lines before it tells a split whether it starts inside a record.
+    """
+    location = current(spark, location)
+    is_odd = (F.length("value") - F.length(F.replace("value", F.lit('"')))) % 2
+    by_line = _scan(spark, location, None, multi_line=False)
+    if spark.read.text(location).where(is_odd == 1).isEmpty():
+        return by_line
+
+    in_split = Window.partitionBy("file", "split").orderBy("line")
+    lines = materialize(
+        spark.read.text(location, lineSep="\n")
+        .selectExpr("value", "_metadata.file_path AS file", "_metadata.file_block_start AS split")
+        .withColumns({"line": F.monotonically_increasing_id(), "is_odd": is_odd})
+        .withColumns({"line": F.row_number().over(in_split), "odd_lines": F.sum("is_odd").over(in_split)})
+    )
+    splits = lines.groupBy("file", "split").agg(F.sum("is_odd").alias("own"))
+    splits = splits.selectExpr("file", "split", "sum(own) OVER (PARTITION BY file ORDER BY split) - own AS before")
+    lines = lines.join(materialize(splits), ["file", "split"]).withColumns(
+        {"odd_lines": F.expr("odd_lines + before"), "is_header": F.expr("split = 0 AND line = 1")}
+    )
+    stands_alone = F.expr("is_odd = 0 AND odd_lines % 2 = 0")
+    joined = (
+        lines.where(~stands_alone)
+        .groupBy("file", F.expr("(odd_lines + 1) DIV 2"))
+        .agg(
+            F.array_join(F.expr("sort_array(collect_list(struct(split, line, value))).value"), "\n").alias("value"),
+            F.bool_or("is_header").alias("is_header"),
+        )
+    )
+    record = ["file", "value", "is_header"]
+    return _split_cells(lines.where(stands_alone).select(*record).union(joined.select(*record)), by_line.columns)
+
+
+def _split_cells(records: DataFrame, columns: list[str]) -> DataFrame:
+    """Fails on a record that is badly quoted or has too few or too many cells, and on a header that differs."""
+    unquoted = """if(cell LIKE '"%', replace(substr(cell, 2, length(cell) - 2), '""', '"'), nullif(cell, ''))"""
+    parsed = (
+        records.withColumn("value", F.regexp_replace("value", r"\r\z", ""))
+        .where("value != ''")
+        .withColumn("cells", F.regexp_extract_all(F.concat("value", F.lit(",")), F.lit(_CELL)))
+        .withColumn("whole", F.expr(f"size(cells) = {len(columns)} AND array_join(cells, ',') = value"))
+        .withColumn("cells", F.expr(f"transform(cells, cell -> {unquoted})"))
+    )
+    is_known_header = F.col("is_header") & (F.lower(F.array_join("cells", ",")) == ",".join(columns).lower())
+    error = F.raise_error(F.format_string("Unexpected header or malformed record in %s: %s", "file", "value"))
+    checked = F.when(F.col("whole") & ~F.col("is_header"), F.col("cells")).otherwise(error)
+    rows = parsed.where(~is_known_header).select(checked.alias("cells"))
+    return rows.select(*(F.col("cells")[number].alias(column) for number, column in enumerate(columns)))
+
+
+def _scan(spark: SparkSession, location: str, columns: Iterable[str] | None, multi_line: bool) -> DataFrame:
     return spark.read.csv(
-        current(spark, location),
+        location,
         schema=None if columns is None else ", ".join(f"`{column}` string" for column in columns),
-        multiLine=True,
+        multiLine=multi_line,
         enforceSchema=False,
         mode="FAILFAST",
         # An unquoted empty cell is null in any case. Left at its default, this would make "" null too.

@@ -1,6 +1,6 @@
 """The few file-system calls that the library needs, on any storage that Spark can reach.
 
-There is deliberately no call that removes or overwrites anything. Only `scratch` removes folders, its own.
+There is deliberately no call that removes anything. Only `scratch` removes folders, its own.
 """
 
 from __future__ import annotations
@@ -26,6 +26,16 @@ def touch(spark: SparkSession, location: str) -> None:
     storage.create(path, False).close()
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Set the content of a small file."""
+    storage, path = locate(spark, location)
+    stream = storage.create(path, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     storage, path = locate(spark, pattern)
     return [status.getPath().toString() for status in storage.globStatus(path) or ()]

@@ -3,6 +3,8 @@
 A run writes into a fresh folder, `<target>/v<number>-<token>`, and ends by putting a marker file there.
 Readers take the highest marked version. So a finished run replaces the one before it in a single step, a
 stopped run is never seen, and nothing has to be deleted under a reader's feet.
+
+For other tools, the text file `<target>/_CURRENT` holds the name of the newest finished folder.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from fleetledger.sources.scratch import new_folder
 log = logging.getLogger(__name__)
 
 MARKER = "_COMMITTED"
+POINTER = "_CURRENT"
 _MARKED_VERSION = re.compile(rf"(?P<folder>.*/v(?P<number>\d+)-[0-9a-f]+)/{MARKER}")
 
 
@@ -75,7 +78,9 @@ def publish(
     target = choose_target(spark, target, inputs)
     if number is None:
         number = max(versions(spark, target), default=0) + 1
-    output = Output(spark, f"{target}/v{number:08d}-{uuid.uuid4().hex[:12]}")
+    name = f"v{number:08d}-{uuid.uuid4().hex[:12]}"
+    output = Output(spark, f"{target}/{name}")
     yield output
     folders.touch(spark, f"{output.folder}/{MARKER}")
+    folders.write_text(spark, f"{target}/{POINTER}", name)
     log.info("Published %s", output.folder)

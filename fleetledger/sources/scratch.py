@@ -98,19 +98,18 @@ class ScratchTable:
     """A table that a loop adds to. However many parts it has, reading it is a single scan."""
 
     def __init__(self, first: DataFrame):
-        self._spark = first.sparkSession
-        self._schema = first.schema
-        self._parts: list[str] = []
-        self.append(first)
+        self._parts = [materialize(first)]
 
     def append(self, rows: DataFrame) -> None:
-        folder = new_folder(self._spark)
-        rows.write.parquet(folder)
-        self._parts.append(folder)
+        self._parts.append(materialize(rows))
 
     def newest(self) -> DataFrame:
         """The rows of the last `append`."""
-        return self._spark.read.schema(self._schema).parquet(self._parts[-1])
+        return self._scan(self._parts[-1:])
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*self._parts)
+        return self._scan(self._parts)
+
+    def _scan(self, parts: list[DataFrame]) -> DataFrame:
+        first = self._parts[0]
+        return first.sparkSession.read.schema(first.schema).parquet(*(_FOLDERS[part] for part in parts))

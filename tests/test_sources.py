@@ -1,3 +1,4 @@
+import csv
 import json
 import sqlite3
 from types import SimpleNamespace
@@ -5,11 +6,14 @@ from types import SimpleNamespace
 import pytest
 
 from fleetledger import open_inventory
-from fleetledger.sources.csv import export_csv, read_csv
+from fleetledger.parallel import run_together
+from fleetledger.sources import database, folders
+from fleetledger.sources.csv import export_csv, read_csv, read_large_csv
 from fleetledger.sources.database import slice_predicates
-from fleetledger.sources.dumps import database_columns, scan_table
+from fleetledger.sources.dumps import conform, database_columns, scan_table
 from fleetledger.sources.outputs import publish, versions
-from fleetledger.sources.scratch import materialize, shared_folder
+from fleetledger.sources.scratch import materialize, release, released_on_exit, shared_folder
+from tests.support.session import configured
 from tests.support.tables import bag, frame, tuples
 
 # Text that is hard on a CSV writer or reader, made up for these tests.
@@ -22,6 +26,67 @@ def test_csv_gives_back_exactly_what_was_written(spark, tmp_path):
     assert bag(read_csv(spark, str(tmp_path))) == bag(rows)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_quoted_line_breaks_is_read_in_many_splits(spark, tmp_path, scratch_writes, line_end):
+    def cell(text):
+        return "" if text is None else '"' + text.replace('"', '""') + '"'
+
+    rows = [(first, second) for first in AWKWARD for second in AWKWARD] * 20 + [("long", 'a ""\n\n,b\n' * 3000)]
+    lines = ["first,second", *(",".join(map(cell, row)) for row in rows), ""]
+    (tmp_path / "dump.csv").write_bytes(line_end.join(lines).encode())
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        assert bag(read_large_csv(spark, str(tmp_path))) == bag(rows)
+    assert spark.read.parquet(scratch_writes[0]).select("split").distinct().count() > 8
+
+
+def test_a_file_without_quoted_line_breaks_is_split_and_not_shuffled(spark, tmp_path, scratch_writes):
+    (tmp_path / "dump.csv").write_text("first,second\n" + '"a ""b"", c",\n' * 5000)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        found = bag(read_large_csv(spark, str(tmp_path)).selectExpr("*", "spark_partition_id()"))
+    assert {row[:2] for row in found} == {('a "b", c', None)} and found.total() == 5000
+    assert len(found) > 8 and not scratch_writes
+
+
+@pytest.mark.parametrize("broken", ['a,b\n1,"never closed\n2,3\n', "a,b\n1,2,3\n", 'a,b\n"1"x,2\n', "b,a\n1,2\n"])
+def test_a_malformed_record_or_another_header_is_an_error(spark, tmp_path, broken):
+    (tmp_path / "first.csv").write_text('a,b\n"two\nlines",and some more text than the other file has\n')
+    (tmp_path / "second.csv").write_text(broken)
+    with pytest.raises(Exception, match="Unexpected header or malformed record"):
+        tuples(read_large_csv(spark, str(tmp_path)))
+
+
+def test_json_fails_on_a_required_column_that_no_record_has(spark, tmp_path):
+    (tmp_path / "dump.json").write_text("\n")
+    assert scan_table(spark, "deployments", str(tmp_path), "json").isEmpty()
+    (tmp_path / "dump.json").write_text('{"foo": 1}\n{"nome": "r", "esito": "x", "ambiente": "y", "num_servizi": 1}')
+    with pytest.raises(ValueError, match=r"lacks developer \(username_developer\);"):
+        scan_table(spark, "deployments", str(tmp_path), "json")
+
+
+def test_an_import_refuses_a_number_that_does_not_fit(spark):
+    rows = frame(spark, "nome string, image string, num_repliche int, developer string", [("web", "i", 70_000, "ann")])
+    with pytest.raises(Exception, match="doesn't fit its column in services: web"):
+        tuples(database._refusing_bad_numbers(conform(rows, "services"), "services"))
+
+
+def test_other_tools_find_the_newest_export_through_a_fixed_file(spark, tmp_path):
+    for name in ("old", "new"):
+        export_csv(frame(spark, "name string", [(name,)]), str(tmp_path))
+    files = (tmp_path / (tmp_path / "_CURRENT").read_text()).glob("*.csv")
+    assert [row for file in files for row in csv.DictReader(file.read_text().splitlines())] == [{"name": "new"}]
+
+
+def test_only_scratch_tables_are_released(spark, tmp_path, scratch_writes):
+    spark.range(3).write.parquet(str(tmp_path / "input"))
+    given = spark.read.parquet(str(tmp_path / "input"))
+    with released_on_exit() as keep:
+        kept = keep(materialize(given))
+        run_together(spark, [lambda: materialize(kept)])
+    release(given)
+    assert [folders.exists(spark, folder) for folder in scratch_writes] == [True, False]
+    assert given.count() == kept.count() == 3
+
+
 def test_a_dump_may_mix_both_kinds_of_names_in_any_order_and_case(spark, tmp_path):
     lines = ["NUM_REPLICHE,developer,extra,nome,immagine", '" +3 ",ann,x,web,""', "2.5,bo,x,db,", ",cy,x,007,i"]
     (tmp_path / "dump.csv").write_bytes("\r\n".join(lines).encode())
@@ -37,10 +102,11 @@ def test_a_missing_column_is_named_in_the_error(spark, tmp_path):
         scan_table(spark, "services", str(tmp_path), "csv")
 
 
-def test_json_values_are_not_given_inferred_types(spark, tmp_path):
+def test_json_keys_match_in_any_case_and_values_are_not_given_inferred_types(spark, tmp_path):
     records = [{"nome": "007", "image": "i", "num_repliche": 2}, {"service_name": "b", "num_repliche": 2.5}]
+    records += [{"NOME": "c", "nome": None, "Immagine": "", "NUM_REPLICAS": "3", "Developer": "ann"}]
     (tmp_path / "dump.json").write_text("\n".join(map(json.dumps, records)))
-    expected = [("007", "i", 2, None, False), ("b", None, None, None, True)]
+    expected = [("007", "i", 2, None, False), ("b", None, None, None, True), ("c", "", 3, "ann", False)]
     assert tuples(scan_table(spark, "services", str(tmp_path), "json")) == expected
 
 
@@ -55,12 +121,12 @@ def test_tables_come_back_from_dumps_with_the_databases_names(spark, messy, tmp_
 
 def test_database_slices_take_every_row_once_even_under_a_hot_first_column():
     keys = sorted((host, f"v'{number}") for host in ("a", "hot", "z") for number in range(50 if host == "hot" else 5))
-    database = sqlite3.connect(":memory:")
-    database.execute("CREATE TABLE copies (host, volume)")
-    database.executemany("INSERT INTO copies VALUES (?, ?)", keys)
+    copies = sqlite3.connect(":memory:")
+    copies.execute("CREATE TABLE copies (host, volume)")
+    copies.executemany("INSERT INTO copies VALUES (?, ?)", keys)
     predicates = slice_predicates(["host", "volume"], keys[10::10])
-    slices = [database.execute(f"SELECT * FROM copies WHERE {predicate}").fetchall() for predicate in predicates]
-    database.close()
+    slices = [copies.execute(f"SELECT * FROM copies WHERE {predicate}").fetchall() for predicate in predicates]
+    copies.close()
     assert slices == [keys[start : start + 10] for start in range(0, 60, 10)]
 
 

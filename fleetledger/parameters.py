@@ -3,35 +3,44 @@
 from __future__ import annotations
 
 import inspect
+import json
 import re
 from collections.abc import Callable, Mapping, Sequence
-from typing import get_args, get_type_hints
+from typing import get_args, get_origin, get_type_hints
 
+_TYPE_NAMES = {int: "int", float: "float", str: "str", Sequence: "list (as JSON)", Mapping: "map (as JSON)"}
 _FORMS = {int: r" *[+-]?[0-9]{1,18} *", float: r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"}
 
 
 def parameter_types(job: Callable) -> dict[str, type]:
-    """A job's keyword-only parameters that are numbers or text, in order."""
+    """A job's keyword-only parameters that are numbers, text, or lists or maps of those, in order."""
     hints = get_type_hints(job)
     types = {}
     for name, parameter in inspect.signature(job).parameters.items():
         hint = hints.get(name)
         if type(None) in get_args(hint):
             hint = get_args(hint)[0]
-        if parameter.kind is parameter.KEYWORD_ONLY and hint in (int, float, str):
+        if parameter.kind is parameter.KEYWORD_ONLY and (get_origin(hint) or hint) in _TYPE_NAMES:
             types[name] = hint
     return types
 
 
 def parse_named(job: Callable, texts: Mapping[str, str]) -> dict[str, object]:
-    """Raises `ValueError` for a name that the job doesn't take or a text that isn't of its type."""
-    types = parameter_types(job)
+    """Lists and maps are written as JSON, and a map's key of several parts has dots between them.
+
+    Raises `ValueError` for a name that the job doesn't take or a text that isn't of its type.
+    """
+    types, values = parameter_types(job), {}
     for name, text in texts.items():
         if name not in types:
             raise ValueError(f"{job.__name__} has no parameter {name}; it takes {', '.join(types) or 'none'}")
-        if types[name] in _FORMS and not re.fullmatch(_FORMS[types[name]], text):
-            raise ValueError(f"{name} of {job.__name__} must be of type {types[name].__name__}, not {text!r}")
-    return {name: types[name](text) for name, text in texts.items()}
+        container = get_origin(types[name])
+        try:
+            values[name] = _typed(json.loads(text, parse_int=str, parse_float=str) if container else text, types[name])
+        except ValueError:
+            expected = _TYPE_NAMES[container or types[name]]
+            raise ValueError(f"{name} of {job.__name__} must be of type {expected}, not {text!r}") from None
+    return values
 
 
 def parse_in_order(job: Callable, texts: Sequence[str]) -> dict[str, object]:
@@ -40,3 +49,16 @@ def parse_in_order(job: Callable, texts: Sequence[str]) -> dict[str, object]:
     if len(texts) > len(names):
         raise ValueError(f"{job.__name__} takes {len(names)} parameters, not {len(texts)}")
     return parse_named(job, dict(zip(names, texts, strict=False)))
+
+
+def _typed(value: object, hint: type) -> object:
+    container, parts = get_origin(hint), get_args(hint)
+    if container is Sequence and isinstance(value, list):
+        return [_typed(element, parts[0]) for element in value]
+    if container is Mapping and isinstance(value, dict):
+        return {_typed(key, parts[0]): _typed(element, parts[1]) for key, element in value.items()}
+    if container is tuple and isinstance(value, str):
+        return tuple(_typed(*pair) for pair in zip(value.split("."), parts, strict=True))
+    if container is None and isinstance(value, str) and (hint is str or re.fullmatch(_FORMS[hint], value)):
+        return hint(value)
+    raise ValueError(f"{value!r} is not a {hint}")

@@ -37,6 +37,13 @@ def test_parameters_get_the_types_of_the_signature():
     assert parse_named(jobs()["sample_inventory"], {"fraction": ".5", "seed": "-1"}) == {"fraction": 0.5, "seed": -1}
 
 
+def test_lists_and_maps_are_given_as_json():
+    assert parse_named(jobs()["run_report"], {"parameters": '["a,b", 2]'}) == {"parameters": ["a,b", "2"]}
+    assert parse_named(jobs()["seed_inventory"], {"attempts": '{"nodes": 5}'}) == {"attempts": {"nodes": 5}}
+    allowed = parse_named(jobs()["domain_violations"], {"allowed": '{"nodes.state": ["Up"]}'})
+    assert allowed == {"allowed": {("nodes", "state"): ["Up"]}}
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [
@@ -45,6 +52,8 @@ def test_parameters_get_the_types_of_the_signature():
         (["all_users", "in", "--target", "out"], "writes no tables"),
         (["deployment_history", "in", "depth=1"], "has no parameter depth"),
         (["deployment_history", "in", "max_depth=1_0"], "must be of type int"),
+        (["seed_inventory", "in", 'attempts={"nodes": 1.5}'], "must be of type map"),
+        (["run_report", "in", "parameters=2,2"], "must be of type list"),
         (["deployment_history", "in", "3"], "NAME=VALUE"),
     ],
 )

@@ -6,16 +6,25 @@ and none that it offers. One refusal can thus let a retry in and keep that unit'
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from fleetledger.operators.chains import fold_to_end
 from fleetledger.operators.joins import lookup
-from fleetledger.sources.scratch import ScratchTable
+from fleetledger.sources.scratch import ScratchTable, materialize
 
 # If a pass leaves more than this share of its claims undecided, long chains are holding them up.
 STALLED_SHARE = 0.8
+# A task starts a new range once it has this many keys in memory. That changes no verdict.
+MAX_KEYS_PER_RANGE = 1_000_000
 
+_CLAIM = ("unit", "key", "offers")
 # True once all of a unit's claims are met, false as soon as one can't be, and null until then.
 _VERDICT = "CASE WHEN NOT bool_and(met) THEN false WHEN count(met) = count(*) THEN true END"
 
@@ -26,37 +35,77 @@ def admit_in_order(claims: DataFrame) -> DataFrame:
     `claims` has one row per `unit` (bigint, in order of arrival) and `key`. `offers` is true if the unit
     brings the key and false if it needs it.
 
-    Every pass decides all units that no longer wait for another, and carries only the others on. Chains
-    of units that each wait for one other are decided in logarithmic time. The earliest undecided unit
-    never waits, so the loop always ends.
+    A pass cuts the undecided units into ranges, and each task takes its range in order. That decides all
+    units that don't wait for an earlier range, however deep and tangled their dependencies. Only the others
+    are carried on. If a pass stalls, the next looks across all ranges. The earliest range never waits, so the
+    loop always ends.
     """
-    passes = ScratchTable(_judge_claims(claims.selectExpr("unit", "key", "offers", "false AS admitted")))
+    passes = ScratchTable(_decide_by_range(_judge_claims(claims.selectExpr(*_CLAIM, "false AS admitted"))))
     num_before = None
-    while True:
-        pending = passes.newest().where("NOT admitted")
-        num_pending = pending.count()
-        if num_pending == 0:
-            return passes.read().where("admitted AND offers").select("key", "unit")
+    while num_pending := passes.newest().where("NOT admitted").count():
         stalled = num_before is not None and num_pending > STALLED_SHARE * num_before
-        num_before = num_pending
-        if stalled:
-            verdicts = _verdicts_along_chains(pending)
-        else:
-            verdicts = pending.groupBy("unit").agg(F.expr(f"{_VERDICT} AS verdict"))
-        alive = verdicts.where("verdict IS NOT FALSE").selectExpr("unit", "verdict IS TRUE AS admitted")
-        still_relevant = pending.where("offers OR met IS NULL").select("unit", "key", "offers")
-        passes.append(_judge_claims(lookup(still_relevant, alive, "unit")))
+        num_before = None if stalled else num_pending
+        passes.append((_decide_across_ranges if stalled else _decide_by_range)(_judge_claims(passes.newest())))
+    return passes.read().where("admitted AND offers").select("key", "unit")
+
+
+def _decide_by_range(claims: DataFrame) -> DataFrame:
+    """The offers of the units that are `admitted`, and all claims that still matter of those left undecided."""
+    max_keys = MAX_KEYS_PER_RANGE
+
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        # Keys that this range has added (true) or may yet add (None).
+        start, added, kept = None, {}, []
+        for unit, own in groupby(rows, itemgetter(0)):
+            if start is None or len(added) > max_keys:
+                start, added = unit, {}
+            judged = []
+            for _, key, offers, met, awaits in own:
+                if met is None and (exists := added.get(key, None if awaits < start else False)) is not None:
+                    met = exists != offers
+                judged.append((key, offers, met))
+            if any(met is False for _, _, met in judged):
+                continue
+            admitted = all(met for _, _, met in judged)
+            added.update((key, admitted or None) for key, offers, _ in judged if offers)
+            kept += [(unit, key, offers, admitted) for key, offers, met in judged if offers or not met]
+            if len(kept) > 10_000:
+                yield pa.record_batch(list(zip(*kept)), fields)
+                kept = []
+        if kept:
+            yield pa.record_batch(list(zip(*kept)), fields)
+
+    schema = claims.select(*_CLAIM, "admitted").schema
+    fields = to_arrow_schema(schema)
+    in_order = claims.select(*_CLAIM, "met", "awaits").repartitionByRange("unit").sortWithinPartitions("unit")
+    return in_order.mapInArrow(decide, schema)
+
+
+def _decide_across_ranges(claims: DataFrame) -> DataFrame:
+    """As `_decide_by_range`, for dependencies that run through many ranges.
+
+    No refusal can reach the units before the first one that has a rival or lacks a key, so they are all admitted,
+    whatever they need of each other. From there on, verdicts are spread along chains by pointer jumping.
+    """
+    claims = materialize(claims)
+    trouble = claims.where("NOT met OR (offers AND met IS NULL)").agg(F.min("unit")).first()[0]
+    if trouble is None:
+        return claims.selectExpr(*_CLAIM, "true AS admitted")
+    verdicts = _verdicts_along_chains(claims.withColumn("met", F.expr(f"unit < {trouble}L OR met")))
+    alive = verdicts.where("verdict IS NOT FALSE").selectExpr("unit", "verdict IS TRUE AS admitted")
+    return lookup(claims.where("offers OR met IS NULL").select(*_CLAIM), alive, "unit")
 
 
 def _judge_claims(claims: DataFrame) -> DataFrame:
-    """Say whether each claim is `met`; if that is still open (null), it `awaits` the first unit offering it."""
+    """Whether each undecided claim is `met`; if that is still open (null), it `awaits` the first unit offering it."""
     offered = (
         claims.where("offers")
         .groupBy("key")
         .agg(F.min("unit").alias("awaits"), F.bool_or("admitted").alias("taken"))
     )
     # An admitted offer is always the first one left for its key.
-    return lookup(claims, offered, "key", "left").selectExpr(
+    return lookup(claims.where("NOT admitted"), offered, "key", "left").selectExpr(
         "unit",
         "key",
         "offers",

@@ -17,7 +17,7 @@ from fleetledger.operators.keys import ROW, stored_among
 from fleetledger.schema import FOREIGN_KEYS, TABLES
 from fleetledger.sources.feeds import payload, request_fault, requested_rows, requests_to
 from fleetledger.sources.inventory import Inventory, Source, open_inventory
-from fleetledger.sources.scratch import materialize
+from fleetledger.sources.scratch import materialize, released_on_exit
 
 
 def insert_skip_invalid(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -45,18 +45,17 @@ def insert_strict(spark: SparkSession, source: Source, target: str | None = None
 def _ingest(inventory: Inventory, target: str | None, unit: str) -> DataFrame:
     """Check and apply the requests. Returns each with its own `reason` and whether its unit was `refused`."""
     feed = inventory["write_requests"]
-    with inventory.publish(target) as output:
+    with inventory.publish(target) as output, released_on_exit() as keep:
         requests = materialize(
             requests_to("insert", feed)
             .distinct()
             .selectExpr("*", f"{unit} AS unit", f"{first_broken_sql(request_checks())} AS broken_rule")
         )
         reasons = materialize(_reasons(_claims(inventory, requests)))
-        refused_units = materialize(reasons.select("unit").distinct())
-        judged = flag(requests, refused_units, "unit", "refused", unique=True)
-        explained = judged.join(reasons.drop("unit"), "request_id", "left")
+        judged = flag(requests, reasons, "unit", "refused")
+        explained = keep(materialize(judged.join(reasons.drop("unit"), "request_id", "left")))
 
-        accepted = judged.where("NOT refused")
+        accepted = explained.where("NOT refused")
         grown = {table: inventory[table].unionByName(requested_rows(accepted, table)) for table in TABLES}
         quarantine = explained.where("refused").select("request_id", "batch_id", "table_name", payload(), "reason")
         set_aside = feed.withColumn("reason", request_fault()).where("reason IS NOT NULL").distinct()

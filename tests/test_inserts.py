@@ -3,10 +3,12 @@ from collections import defaultdict
 
 import pytest
 
+from fleetledger.operators import admission
 from fleetledger.operators.admission import admit_in_order
 from fleetledger.plans.changes.inserts import insert_skip_invalid, insert_strict
 from fleetledger.schema import NUMBER_TYPES, TABLES
 from tests.support import model
+from tests.support.session import configured
 from tests.support.tables import bag, frame, read_tables, tuples
 
 CLAIMS = "unit bigint, key string, offers boolean"
@@ -67,7 +69,28 @@ def one_by_one(claims):
     return added
 
 
-def test_long_chains_of_waiting_units_take_few_passes(spark, scratch_writes):
+@pytest.fixture(params=["one range", "many ranges"])
+def ranges(spark, request, monkeypatch):
+    """A small input fits in one range. With many short ones, dependencies cross them as they do at scale."""
+    many = request.param == "many ranges"
+    if many:
+        monkeypatch.setattr(admission, "MAX_KEYS_PER_RANGE", 10)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": str(not many)}):
+        yield
+
+
+def test_units_that_each_need_the_two_before_them_take_few_passes(spark, scratch_writes, ranges):
+    claims = []
+    for link in range(400):
+        # One chain is admitted as a whole, and the other is broken half way.
+        for unit, name in ((2 * link, "whole"), (2 * link + 1, "broken")):
+            claims += [(unit, f"{name}{link}", True), *((unit, f"{name}{n}", False) for n in range(link)[-2:])]
+    claims.append((401, "never offered", False))
+    assert dict(tuples(admit_in_order(frame(spark, CLAIMS, claims)))) == one_by_one(claims)
+    assert len(scratch_writes) < 25
+
+
+def test_long_chains_of_waiting_units_take_few_passes(spark, scratch_writes, ranges):
     claims = []
     for link in range(400):
         # One chain is admitted, one falls with its first link, and in one every other unit takes a key first.
@@ -78,7 +101,7 @@ def test_long_chains_of_waiting_units_take_few_passes(spark, scratch_writes):
     assert len(scratch_writes) < 15
 
 
-def test_tangled_units_are_decided_as_if_one_by_one(spark):
+def test_tangled_units_are_decided_as_if_one_by_one(spark, ranges):
     dice = random.Random(5)
     claims = {}
     for unit in range(3000):

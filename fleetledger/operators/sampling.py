@@ -25,6 +25,11 @@ def sample_parent(rows: DataFrame, parents: DataFrame, draw: Column) -> DataFram
     return lookup(picks, numbered, "_number", "left").drop("_number")
 
 
+def consecutive_draws(name: str, seed: int) -> Column:
+    """Draws for `sample_parent` that give the rows of one `name` different parents, by their `number`."""
+    return F.shiftrightunsigned(F.xxhash64(name, F.lit(seed)), 2) + F.col("number")
+
+
 def sample_within_group(
     rows: DataFrame, candidates: DataFrame, keys: Sequence[str], draw: Column
 ) -> DataFrame:

@@ -2,29 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.functions.text import set_fingerprint
 from fleetledger.operators.frames import union_all
 from fleetledger.operators.graphs import connected_groups
 from fleetledger.operators.joins import flag, having, lacking, lookup, tiled_join, with_totals
-from fleetledger.operators.sampling import sample_parent, sample_within_group
+from fleetledger.operators.sampling import consecutive_draws, sample_parent
 from fleetledger.plans.capacity.placement import ready_nodes
+from fleetledger.plans.capacity.spreading import spread_units
 from fleetledger.schema import ALLOCATION, CONTAINER, VOLUME
 from fleetledger.sources.inventory import Inventory, Source, open_inventory
 from fleetledger.sources.scratch import materialize
 
-# How often units that picked the same node for one service may pick again.
-PICKS = 3
-# Every holder of a volume with at most this many is an option. Units that need the same more widely held
-# volumes share one search for the best holders of those.
-MANY_HOLDERS = 32
 
-
-def plan_node_drain(
-    spark: SparkSession, source: Source, *, min_copies: int = 2, draws: int = 3, seed: int = 0
-) -> DataFrame:
+def plan_node_drain(spark: SparkSession, source: Source, *, min_copies: int = 2, seed: int = 0) -> DataFrame:
     """Plan moves for all containers, local volumes and distributed copies off the draining nodes.
 
     One row per `action`, to be carried out in the order of `step`:
@@ -35,13 +28,12 @@ def plan_node_drain(
     3. 'drop_copy' removes a copy from a draining node.
 
     Every mount that was valid stays valid, because containers that share a local volume move with it as
-    one unit. A unit goes where the fewest replicas of its services are, then where the least data has to
-    be copied, then where the fewest containers run. Its options always include a node that needs the least
-    copying. Among nodes that are alike in this, it compares a random `draws`, which keeps all units from
-    heading for the same one. If no node is ready, every action is 'blocked'.
+    one unit. Units are spread so that no node gets more replicas of a service than it must, then go where
+    the least data has to be copied, then where the fewest containers will run; see `spread_units`. If no
+    node is ready, every action is 'blocked'.
     """
-    if min_copies < 1 or draws < 1:
-        raise ValueError("min_copies and draws must be at least 1")
+    if min_copies < 1:
+        raise ValueError("min_copies must be at least 1")
     inventory = open_inventory(spark, source)
     inventory = inventory.replace(distributed_allocations=materialize(inventory["distributed_allocations"].distinct()))
     draining = inventory["nodes"].where("state = 'Drain'")
@@ -58,9 +50,10 @@ def plan_node_drain(
     copyable = having(mounted.distinct(), inventory["distributed_allocations"], "volume_name")
     needs = materialize(lookup(copyable, sizes, "volume_name", "left"))
 
-    units = containers.select("unit").union(volumes.select("unit")).distinct()
-    options = _options(units, needs, ready, ready_copies, draws, seed)
-    targets = _pick_targets(options, containers, inventory["containers"])
+    demands = needs.groupBy("unit").agg(set_fingerprint("volume_name").alias("demand"))
+    units = materialize(containers.select("unit").union(volumes.select("unit")).distinct().join(demands, "unit", "left"))
+    holders = _holders(needs, units, ready_copies)
+    targets = spread_units(units, containers, holders, ready, inventory["containers"], seed)
 
     required = lookup(needs, targets, "unit").select(*ALLOCATION).distinct()
     required = materialize(lacking(required, ready_copies, ALLOCATION, unique=True))
@@ -107,67 +100,11 @@ def _units(containers: DataFrame, volumes: DataFrame, local_mounts: DataFrame) -
     return materialize(containers), volumes
 
 
-def _options(
-    units: DataFrame, needs: DataFrame, ready: DataFrame, ready_copies: DataFrame, draws: int, seed: int
-) -> DataFrame:
-    """The nodes to compare for each unit, with their `load` and the `saved_kb` of its volumes already there."""
-    option = ["unit", "hostname"]
-    numbers = f"explode(sequence(1, {draws:d})) AS number"
-    draw = _consecutive_draws("unit", seed)
-    holders = ready_copies.groupBy("volume_name").count()
-    widespread = materialize(holders.where(F.col("count") > MANY_HOLDERS))
-    found = [
-        sample_parent(units.selectExpr("*", numbers), ready.select("hostname"), draw),
-        needs.join(lacking(ready_copies, widespread, "volume_name", unique=True), "volume_name"),
-    ]
-    if not widespread.isEmpty():
-        demands, best = _best_holders(having(needs, widespread, "volume_name", unique=True), ready_copies)
-        found.append(sample_within_group(demands.selectExpr("*", numbers), best, ["demand"], draw))
-    drawn = materialize(lookup(union_all(nodes.select(*option) for nodes in found).distinct(), ready, "hostname"))
-    in_place = having(tiled_join(drawn, needs, "unit"), ready_copies, ALLOCATION, unique=True)
-    saved = in_place.groupBy(*option).agg(F.sum("size_kb").alias("saved_kb"))
-    return materialize(with_totals(drawn, option, saved))
-
-
-def _best_holders(needs: DataFrame, copies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each unit's `demand`, its set of volumes, and for each demand the nodes that hold the most of it."""
-    demands = materialize(needs.groupBy("unit").agg(set_fingerprint("volume_name").alias("demand")))
-    wanted = materialize(lookup(needs, demands, "unit").select("demand", "volume_name", "size_kb").distinct())
-    held = materialize(
-        tiled_join(wanted, copies, "volume_name").groupBy("demand", "hostname").agg(F.sum("size_kb").alias("kb"))
-    )
-    most = held.groupBy("demand").agg(F.max("kb").alias("kb"))
-    return demands, materialize(having(held, most, ["demand", "kb"], unique=True).drop("kb"))
-
-
-def _pick_targets(options: DataFrame, moving: DataFrame, stored: DataFrame) -> DataFrame:
-    """One `hostname` per `unit`.
-
-    All units pick at once. Where several would bring one service to one node, the first keeps its pick and
-    the others pick again, now seeing the replicas that have been placed.
-    """
-    services = moving.select("unit", "service_name").distinct()
-    place = ["service_name", "hostname"]
-    arrivals = tiled_join(options.select("unit", "hostname"), services, "unit")
-    arrivals = materialize(flag(arrivals, stored, place, "clash"))
-    settled: list[DataFrame] = []
-    for _ in range(PICKS - 1):
-        picks = materialize(_best_options(options, arrivals))
-        brought = lookup(services, picks, "unit")
-        firsts = brought.groupBy(*place).agg(F.min("unit").alias("first"))
-        outdone = materialize(lookup(brought, firsts, place).where("unit != first").select("unit").distinct())
-        settled.append(lacking(picks, outdone, "unit", unique=True))
-        options = having(options, outdone, "unit", unique=True)
-        placed = lacking(brought, outdone, "unit", unique=True)
-        arrivals = flag(having(arrivals, outdone, "unit", unique=True), placed, place, "placed")
-        arrivals = arrivals.selectExpr("unit", *place, "clash OR placed AS clash")
-    return materialize(union_all([*settled, _best_options(options, arrivals)]))
-
-
-def _best_options(options: DataFrame, arrivals: DataFrame) -> DataFrame:
-    clashes = arrivals.where("clash").groupBy("unit", "hostname").agg(F.count("*").alias("clashes"))
-    scored = with_totals(options, ["unit", "hostname"], clashes)
-    return scored.groupBy("unit").agg(F.expr("min(struct(clashes, -saved_kb, load, hostname)).hostname AS hostname"))
+def _holders(needs: DataFrame, units: DataFrame, copies: DataFrame) -> DataFrame:
+    """The `saved_kb` of each `demand` on each node that has some of it. Units with one demand share the search."""
+    examples = units.dropna().groupBy("demand").agg(F.min("unit").alias("unit"))
+    held = tiled_join(materialize(lookup(needs, examples, "unit")), copies, "volume_name")
+    return materialize(held.groupBy("demand", "hostname").agg(F.expr("coalesce(sum(size_kb), 0) AS saved_kb")))
 
 
 def _spare_copies(
@@ -185,14 +122,10 @@ def _spare_copies(
         .where("missing > 0")
         .selectExpr("*", f"explode(sequence(1, {min_copies:d})) AS number")
     )
-    drawn = sample_parent(short, ready.select("hostname"), _consecutive_draws("volume_name", seed))
+    drawn = sample_parent(short, ready.select("hostname"), consecutive_draws("volume_name", seed))
     return (
         lacking(drawn.dropna(), safe, ALLOCATION, unique=True)
         .groupBy("volume_name", "missing")
         .agg(F.expr("array_distinct(sort_array(collect_list(struct(number, hostname))).hostname) AS free"))
         .selectExpr("explode(slice(free, 1, missing)) AS hostname", "volume_name")
     )
-
-
-def _consecutive_draws(name: str, seed: int) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(name, F.lit(seed)), 2) + F.col("number")

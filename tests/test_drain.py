@@ -87,3 +87,57 @@ def test_nothing_is_moved_or_dropped_when_no_node_is_ready(spark):
         distributed_allocations=[("old", "data")],
     )
     assert bag(plan_node_drain(spark, inventory).select("step", "action")) == bag([(2, "blocked"), (3, "blocked")])
+
+
+def fleet(spark, num_ready, containers, mounts=(), holders=None):
+    """Nodes `n0`, `n1`, ... and the draining `old`. `mounts` are (container, service, distributed volume)."""
+    holders = holders or {}
+    return inventory_of(
+        spark,
+        nodes=nodes(old="Drain", **{f"n{number}": "Ready" for number in range(num_ready)}),
+        containers=[(name, "running", host, service) for name, service, host in containers],
+        storage_volumes=[(volume, "distributed", 500, "/v", None, None) for volume in holders],
+        volume_mounts=[(name, service, "distributed", volume, f"/{volume}", "rw-") for name, service, volume in mounts],
+        distributed_allocations=[(f"n{number}", volume) for volume in holders for number in holders[volume]],
+    )
+
+
+def arrivals(spark, inventory):
+    """Per service, how many containers move to each node."""
+    found = {}
+    for step in records(plan_node_drain(spark, inventory).where("action = 'move_container'")):
+        found.setdefault(step["service_name"], Counter())[int(step["to_host"][1:])] += 1
+    return found
+
+
+def test_replicas_land_one_per_node_however_many_hold_their_volume(spark):
+    holders = {f"s{count}": range(count) for count in (3, 20, 32, 33)}
+    replicas = [(f"c{n}", service) for service in holders for n in range(20)]
+    mounts = [(name, service, service) for name, service in replicas]
+    # These replicas each have a volume of their own, on overlapping sets of nodes.
+    holders |= {f"own{n}": range(n + 1) for n in range(4)}
+    replicas += [(f"c{n}", "apart") for n in range(4)]
+    mounts += [(f"c{n}", "apart", f"own{n}") for n in range(4)]
+    moved = arrivals(spark, fleet(spark, 40, [(*replica, "old") for replica in replicas], mounts, holders))
+    assert all(set(counts.values()) == {1} for counts in moved.values())
+    assert all(len(moved[f"s{count}"]) == 20 and max(moved[f"s{count}"]) < count for count in (20, 32, 33))
+    assert len(moved["s3"]) == 20 and moved["s3"].keys() >= {0, 1, 2} and len(moved["apart"]) == 4
+
+
+def test_any_number_of_replicas_is_spread_evenly_in_the_same_number_of_steps(spark, scratch_writes):
+    steps = []
+    for count in (10, 1030):
+        mounts = [(f"c{n}", "web", "data") for n in range(count)]
+        inventory = fleet(spark, 100, [(name, "web", "old") for name, _, _ in mounts], mounts, {"data": range(100)})
+        moved = arrivals(spark, inventory)["web"]
+        assert moved.total() == count and {moved[node] for node in range(100)} == {count // 100, count // 100 + 1}
+        steps.append(len(scratch_writes) - sum(steps))
+    assert steps[1] <= steps[0]
+
+
+def test_the_load_counts_planned_arrivals_of_other_services(spark):
+    staying = [(f"c{n}", "resident", "n0") for n in range(4)]
+    moving = [("only", f"s{n}", "old") for n in range(20)]
+    mounts = [("only", f"s{n}", "data") for n in range(8)]
+    moved = arrivals(spark, fleet(spark, 4, staying + moving, mounts, {"data": [0, 1]}))
+    assert sum(moved.values(), Counter()) == {0: 2, 1: 6, 2: 6, 3: 6}

@@ -9,14 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.operators.joins import with_totals
+from fleetledger.plans.learning import convergence
 from fleetledger.sources.inventory import Inventory, Source, open_inventory
 from fleetledger.sources.scratch import materialize
 
 COUNTS = ("num_containers", "num_services", "num_local_volumes", "num_allocations")
 FINE_CLUSTERS_PER_PROFILE = 16
 SEEDING_TRIES = 100
-MAX_REFINEMENTS = 5
-# Refining stops once no centre moves farther than this, in units of ln(1 + count).
+# A clustering has converged once no centre moves farther than this, in units of ln(1 + count).
 SETTLED_DISTANCE = 0.02
 
 
@@ -25,7 +25,7 @@ def node_workload_clusters(spark: SparkSession, source: Source, *, profiles: int
 
     Profile 0 is the lightest. A single k-means run often ends in a poor local optimum, and every restart
     would read all nodes again. So Spark first finds many fine clusters, the restarts are tried on those few
-    centres, and Spark refines the best start on all nodes.
+    centres, and Spark refines the best start on all nodes. Each of these runs until it converges.
     """
     nodes = materialize(_workloads(open_inventory(spark, source)))
     points = materialize(nodes.groupBy("point").agg(F.count("*").alias("weight")))
@@ -33,9 +33,12 @@ def node_workload_clusters(spark: SparkSession, source: Source, *, profiles: int
         return nodes.select("hostname", *COUNTS, F.lit(0).alias("profile"))
 
     vectors = points.withColumn("features", array_to_vector("point"))
-    fine = KMeans(k=profiles * FINE_CLUSTERS_PER_PROFILE, weightCol="weight", maxIter=5, seed=seed).fit(vectors)
+    search = KMeans(k=profiles * FINE_CLUSTERS_PER_PROFILE, weightCol="weight", tol=SETTLED_DISTANCE, seed=seed)
+    fine = search.setMaxIter(convergence.GIVE_UP_AFTER).fit(vectors)
+    convergence.require_convergence("The clustering of nodes", fine.summary.numIter)
     centres = _best_start(*_cluster_means(fine.transform(vectors), F.col("prediction")), profiles, seed)
-    for _ in range(MAX_REFINEMENTS):
+    # Every step that moves a centre lowers the sum of squares, so this ends.
+    while True:
         previous, (centres, _) = centres, _cluster_means(points, _nearest(centres))
         if len(centres) == len(previous) and np.abs(centres - previous).max() < SETTLED_DISTANCE:
             break

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.operators.joins import lookup
+from fleetledger.plans.learning import convergence
 from fleetledger.plans.lineage.versions import as_previous, with_is_latest
 from fleetledger.schema import DEPLOYMENT, PREVIOUS
 from fleetledger.sources.inventory import Inventory, Source, open_inventory
@@ -37,8 +38,10 @@ def predict_deployment_failure(spark: SparkSession, source: Source) -> DataFrame
     described = materialize(_with_developer_odds(releases, base_rate))
     # The features take few values, so the optimizer iterates over weighted combinations and not over releases.
     examples = materialize(described.where("label IS NOT NULL").groupBy(*FEATURES, "label").count())
-    regression = LogisticRegression(weightCol="count", regParam=0.001, maxIter=30, tol=1e-4)
-    scored = regression.fit(hasher.transform(examples)).transform(hasher.transform(described.where("is_latest")))
+    regression = LogisticRegression(weightCol="count", regParam=0.001, maxIter=convergence.GIVE_UP_AFTER, tol=1e-4)
+    model = regression.fit(hasher.transform(examples))
+    convergence.require_convergence("The failure model", model.summary.totalIterations)
+    scored = model.transform(hasher.transform(described.where("is_latest")))
     return scored.select(*DEPLOYMENT, "outcome", vector_to_array("probability")[1].alias("failure_risk"))
 
 

@@ -5,64 +5,105 @@ from __future__ import annotations
 import math
 from functools import partial
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.functions.text import can_write
 from fleetledger.operators.frames import union_all
-from fleetledger.operators.joins import with_totals
+from fleetledger.operators.joins import lookup, with_totals
+from fleetledger.operators.running import hash_order, preceding_sum
 from fleetledger.parallel import run_together
-from fleetledger.schema import VOLUME
+from fleetledger.schema import KINDS, VOLUME
 from fleetledger.sources.inventory import Inventory, Source, open_inventory
-from fleetledger.sources.scratch import materialize
+from fleetledger.sources.scratch import materialize, supersede
 
-FOLDS = 3
-VOCABULARY_SIZE = 256
-# The estimate when there is no other volume to learn from: one gigabyte.
+FOLDS = 4
+# The estimate for an inventory's only volume, which has no other to learn from: one gigabyte.
 DEFAULT_SIZE_KB = 2.0**20
 MAX_LOG_SIZE = math.log(2**31)
 
+# What is summed per word and fold: the volumes, their log sizes and the squares of those.
+_MOMENTS = {"n": "1D", "total": "label", "squares": "label * label"}
+
 
 def estimate_volume_size(spark: SparkSession, source: Source) -> DataFrame:
     """The `expected_kb` of each volume, from its kind, path and mounts, to spot over- and undersized ones.
 
-    A ridge regression on the logarithm of the size. Each fold of the volumes is scored by a model trained
-    on the other folds, so a volume's own size never shapes its estimate.
+    Every word of a path, alone and within the kind, brings the mean and spread of the log sizes of other volumes
+    that have it. They are attached by a join, so there can be any number of words. A ridge regression weighs
+    them against kind and mounts. Each fold of the volumes is scored by statistics and a regression from the
+    other folds, so a volume's own size never shapes its estimate.
     """
-    volumes = materialize(_described_volumes(open_inventory(spark, source)))
-    folds = [row.fold for row in volumes.select("fold").distinct().collect()]
-    if len(folds) < 2:
+    volumes, num_volumes = _described_volumes(open_inventory(spark, source))
+    if num_volumes < 2:
         return volumes.select(*VOLUME, "size_kb", F.lit(DEFAULT_SIZE_KB).alias("expected_kb"))
-
-    words = volumes.select(F.explode("words").alias("word")).groupBy("word").count()
-    common = [row.word for row in words.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
-    vocabulary = CountVectorizerModel.from_vocabulary(common, inputCol="words", outputCol="known_words")
-    assembler = VectorAssembler(inputCols=["known_words", "log_mounts", "writer_share"], outputCol="features")
-    examples = assembler.transform(vocabulary.transform(volumes))
+    examples = supersede(volumes, volumes.drop("words").join(_word_features(volumes), "number", "left"))
+    folds = range(min(FOLDS, num_volumes))
     scored = union_all(run_together(spark, [partial(_score_fold, examples, fold) for fold in folds]))
     expected = f"exp(least(greatest(prediction, 0), {MAX_LOG_SIZE})) AS expected_kb"
     return scored.selectExpr(*VOLUME, "size_kb", expected)
 
 
-def _described_volumes(inventory: Inventory) -> DataFrame:
+def _described_volumes(inventory: Inventory) -> tuple[DataFrame, int]:
+    """The volumes, each with a `number` and dealt into folds in turn, and how many there are."""
     use = (
         inventory["volume_mounts"]
         .groupBy(*VOLUME)
         .agg(F.log1p(F.count("*")).alias("log_mounts"), F.avg(can_write().cast("int")).alias("writer_share"))
     )
-    return with_totals(inventory["storage_volumes"].where("size_kb >= 1"), VOLUME, use).selectExpr(
+    volumes = inventory["storage_volumes"].where("size_kb >= 1")
+    numbered, count = preceding_sum(volumes, *hash_order(volumes, *VOLUME), F.lit(1), "number")
+    words = "array_distinct(array_remove(split(physical_path, '/'), ''))"
+    described = with_totals(numbered, VOLUME, use).selectExpr(
+        "number",
         *VOLUME,
         "size_kb",
         "log_mounts",
         "writer_share",
-        "array_union(array('kind/' || kind), array_remove(split(physical_path, '/'), '')) AS words",
+        f"flatten(transform({words}, word -> array(xxhash64(word), xxhash64(kind, word)))) AS words",
         "ln(size_kb) AS label",
-        f"pmod(xxhash64(kind, volume_name), {FOLDS}) AS fold",
+        f"number % {FOLDS} AS fold",
+    )
+    return materialize(described), count
+
+
+def _word_features(volumes: DataFrame) -> DataFrame:
+    """Per volume `number` and scored fold f, `words_f`: how far its words put it from the mean log size.
+
+    The words' deviations are summed, and averaged by how closely each word predicts size. They come from
+    volumes that are neither in f nor in the volume's own fold, as if the word also had one average volume.
+    """
+    sums = [f"sum(if(fold = {f}, {value}, 0)) AS {name}_{f}" for name, value in _MOMENTS.items() for f in range(FOLDS)]
+    overall = volumes.selectExpr(*sums).first()
+    uses = volumes.select("number", "fold", "label", F.explode("words").alias("word"))
+    shared = uses.groupBy("word").agg(F.count("*").alias("uses"), *map(F.expr, sums)).where("uses > 1")
+
+    def features(scored: int) -> Column:
+        def outside(value: str) -> str:
+            return f"({' + '.join(f'if(fold = {f}, 0, {value.format(f)})' for f in range(FOLDS) if f != scored)})"
+
+        n, total, squares = (outside(f"{name}_{{}}") for name in _MOMENTS)
+        all_n, all_total, all_squares = (outside(f"all_{name}_{{}}") for name in _MOMENTS)
+        mean = f"({all_total} / greatest({all_n}, 1))"
+        variance = f"greatest({all_squares} / greatest({all_n}, 1) - pow({mean}, 2), 1E-6)"
+        deviation = f"({total} - {n} * {mean}) / ({n} + 1)"
+        weight = f"pow({n} / ({squares} - pow({total}, 2) / greatest({n}, 1) + {variance}), 2)"
+        averaged = f"coalesce(try_divide(sum({weight} * {deviation}), sum({weight})), 0)"
+        return F.expr(f"array(round(sum({deviation}), 9), round({averaged}, 9)) AS words_{scored}")
+
+    return (
+        lookup(uses.drop("label"), shared, "word")
+        .withColumns({f"all_{name}": F.lit(value) for name, value in overall.asDict().items()})
+        .groupBy("number")
+        .agg(*map(features, range(FOLDS)))
     )
 
 
 def _score_fold(examples: DataFrame, fold: int) -> DataFrame:
+    kinds = ", ".join(f"double(kind = '{kind}')" for kind in KINDS)
+    values = F.expr(f"array(log_mounts, writer_share, {kinds}) || coalesce(words_{fold}, array(0D, 0D))")
+    examples = examples.withColumn("features", array_to_vector(values))
     model = LinearRegression(solver="normal", regParam=0.01).fit(examples.where(F.col("fold") != fold))
     return model.transform(examples.where(F.col("fold") == fold)).select(*VOLUME, "size_kb", "prediction")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetledger import open_inventory
+from fleetledger.plans.learning import convergence
 from fleetledger.plans.learning.mount_anomalies import unusual_mount_scores
 from fleetledger.plans.learning.node_profiles import node_workload_clusters
 from fleetledger.plans.learning.release_risk import predict_deployment_failure
@@ -41,6 +42,29 @@ def test_size_estimates_halve_the_error_of_the_median(spark, typical):
     assert np.abs(np.log(expected / sizes)).mean() <= 0.5 * np.abs(np.log(np.median(sizes) / sizes)).mean()
 
 
+def test_size_estimates_use_every_folder_however_many_there_are(spark):
+    dice = np.random.default_rng(1)
+    usual, folders = dice.uniform(5, 18, 2000), dice.integers(2000, size=40_000)
+    sizes = np.exp(dice.normal(usual[folders], 0.3)).astype(int).tolist()
+    volumes = [(f"v{n}", "global", size, f"/srv/f{folders[n]}/v{n}", None, None) for n, size in enumerate(sizes)]
+    estimated = estimate_volume_size(spark, inventory_of(spark, storage_volumes=volumes))
+    sizes, expected = np.array(tuples(estimated.select("size_kb", "expected_kb"))).T
+    assert np.abs(np.log(expected / sizes)).mean() <= 0.2 * np.abs(np.log(np.median(sizes) / sizes)).mean()
+
+
+def test_each_of_two_volumes_is_estimated_from_the_other(spark):
+    volumes = [("a", "local", 10, "/x", None, None), ("b", "local", 1000, "/x", None, None)]
+    estimated = estimate_volume_size(spark, inventory_of(spark, storage_volumes=volumes))
+    assert dict(tuples(estimated.select("volume_name", "expected_kb"))) == pytest.approx({"a": 1000, "b": 10})
+
+
+@pytest.mark.parametrize("job", [node_workload_clusters, predict_deployment_failure])
+def test_a_fit_that_does_not_converge_is_an_error(spark, typical, monkeypatch, job):
+    monkeypatch.setattr(convergence, "GIVE_UP_AFTER", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        job(spark, typical)
+
+
 def test_a_volumes_own_size_does_not_move_its_estimate(spark, messy):
     volumes = read_tables(messy)["storage_volumes"]
     estimates = []

@@ -29,7 +29,7 @@ def stream_container_state(
     """
     with StreamJob(spark, source, target, files_per_batch, poll_seconds) as job:
         ddl = f"{CONTAINER_DDL}, state string, hostname string, last_change_id bigint"
-        containers = job.table("containers", ddl, CONTAINER)
+        containers = job.table("containers", ddl, CONTAINER, bucket_by=CONTAINER)
         containers.initialize(job.inventory["containers"].selectExpr("*", "bigint(NULL) AS last_change_id"))
 
         def apply(changed: DataFrame, batch_id: int) -> None:
@@ -59,10 +59,10 @@ def stream_replica_counts(
     """
     with StreamJob(spark, source, target, files_per_batch, poll_seconds) as job:
         stored, services = job.inventory["containers"], job.inventory["services"]
-        existing = job.table("existing_containers", CONTAINER_DDL, CONTAINER)
+        existing = job.table("existing_containers", CONTAINER_DDL, CONTAINER, bucket_by=CONTAINER)
         existing.initialize(stored)
         ddl = "service_name string, num_before bigint, num_after bigint, replica_counter bigint"
-        counters = job.table("replica_counts", ddl, ["service_name"])
+        counters = job.table("replica_counts", ddl, ["service_name"], bucket_by=["service_name"])
         counters.initialize(
             with_totals(services, "service_name", stored.groupBy("service_name").count()).selectExpr(
                 "service_name", "count AS num_before", "count AS num_after", "bigint(num_replicas) AS replica_counter"

@@ -101,8 +101,9 @@ def stream_crash_loops(
     summary = "first_death_at timestamp, last_death_at timestamp, num_deaths bigint"
     burst_key = [*CONTAINER, "first_death_at"]
     with StreamJob(spark, source, target, files_per_batch, poll_seconds) as job:
-        slots = job.table("death_slots", f"{CONTAINER_DDL}, slot bigint, {summary}", [*CONTAINER, "slot"])
-        bursts = job.table("bursts", f"{CONTAINER_DDL}, {summary}", burst_key)
+        ddl = f"{CONTAINER_DDL}, slot bigint, {summary}"
+        slots = job.table("death_slots", ddl, [*CONTAINER, "slot"], bucket_by=CONTAINER)
+        bursts = job.table("bursts", f"{CONTAINER_DDL}, {summary}", burst_key, bucket_by=CONTAINER)
 
         def apply(updated: DataFrame, batch_id: int) -> None:
             slots.commit(batch_id, updated)

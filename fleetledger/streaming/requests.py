@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.functions.rules import first_broken_sql, stored_checks, typed_sql
 from fleetledger.operators.joins import flag, lookup
+from fleetledger.parallel import run_together
 from fleetledger.plans.reporting.views import volume_locations
 from fleetledger.schema import CONTAINER, DEPLOYMENT, MOUNT, TABLES, VOLUME
 from fleetledger.sources.feeds import requests_to
-from fleetledger.sources.inventory import Inventory, Source
+from fleetledger.sources.inventory import Source
 from fleetledger.sources.scratch import materialize
 from fleetledger.streaming.runner import FILES_PER_BATCH, StreamJob
+from fleetledger.streaming.tables import UpsertTable
+
+_LOCATION = (*VOLUME, "hostname")
 
 
 def stream_checked_mounts(
@@ -27,16 +32,18 @@ def stream_checked_mounts(
 ) -> DataFrame:
     """Admit requested mounts only if they obey the schema and the placement rule; return each `verdict`.
 
-    `accepted_mounts` has one row per key and `quarantine` all other requests. Parents must be stored. Of
-    the sound requests for a key the lowest id wins, and takes the key over if it arrives late.
+    `accepted_mounts` has one row per key and `quarantine` all other requests. Parents must have been stored
+    when the job first started. Of the sound requests for a key the lowest id wins, and takes the key over if it
+    arrives late.
     """
     mount = TABLES["volume_mounts"]
     with StreamJob(spark, source, target, files_per_batch, poll_seconds) as job:
-        accepted = job.table("accepted_mounts", f"request_id bigint, {mount.ddl}", MOUNT)
+        accepted = job.table("accepted_mounts", f"request_id bigint, {mount.ddl}", MOUNT, bucket_by=MOUNT)
         quarantine = job.table("quarantine", f"request_id bigint, {mount.ddl}, verdict string", ["request_id"])
+        parents = _index_parents(job)
 
         def apply(arrived: DataFrame, batch_id: int) -> None:
-            judged = materialize(_judge_mounts(arrived.distinct(), job.inventory))
+            judged = materialize(_judge_mounts(arrived.distinct(), parents))
             sound = judged.where("verdict IS NULL").drop("verdict")
             rivals = sound.unionByName(accepted.read(batch_id, matching=sound.select(*MOUNT))).distinct()
             winners = rivals.groupBy(*MOUNT).agg(F.min("request_id").alias("winner"))
@@ -100,18 +107,26 @@ def stream_release_checks(
     return checks.read().drop("batch_id")
 
 
-def _judge_mounts(requests: DataFrame, inventory: Inventory) -> DataFrame:
-    """Add the `verdict` that follows from the stored rows alone, or null if they allow the mount."""
+def _index_parents(job: StreamJob) -> list[UpsertTable]:
+    """The stored containers, volumes, volume locations and mounts, laid out for lookups."""
+    inventory = job.inventory
+    indexes = (
+        ("containers", inventory["containers"].select(*CONTAINER, "hostname"), CONTAINER),
+        ("volumes", inventory["storage_volumes"].select(*VOLUME), VOLUME),
+        ("locations", volume_locations(inventory).select(*_LOCATION), _LOCATION),
+        ("mounts", inventory["volume_mounts"].select(*MOUNT), MOUNT),
+    )
+    return run_together(inventory.spark, [partial(job.index, *index) for index in indexes])
 
-    def requested(stored: DataFrame, key: Sequence[str]) -> DataFrame:
-        """A micro-batch is small next to a stored table, which thus only needs a scan and no shuffle."""
-        return stored.join(requests.select(*key).distinct(), list(key), "semi")
 
-    hosts = requested(inventory["containers"], CONTAINER).select(*CONTAINER, "hostname")
-    rows = lookup(requests, hosts, CONTAINER, "left")
-    rows = flag(rows, requested(inventory["storage_volumes"], VOLUME), VOLUME, "known_volume", unique=True)
-    rows = flag(rows, requested(volume_locations(inventory), VOLUME), [*VOLUME, "hostname"], "on_node", unique=True)
-    rows = flag(rows, requested(inventory["volume_mounts"], MOUNT), MOUNT, "is_stored", unique=True)
+def _judge_mounts(requests: DataFrame, parents: Sequence[UpsertTable]) -> DataFrame:
+    """Add the `verdict` that follows from the stored rows alone, or null if they allow the mount."""
+    containers, volumes, locations, mounts = parents
+    hosts = containers.read(matching=requests.select(*CONTAINER))
+    rows = hosted = materialize(lookup(requests, hosts, CONTAINER, "left"))
+    facts = ((volumes, VOLUME, "known_volume"), (locations, _LOCATION, "on_node"), (mounts, MOUNT, "is_stored"))
+    for stored, key, name in facts:
+        rows = flag(rows, stored.read(matching=hosted.select(*key)), key, name, unique=True)
     return rows.selectExpr(
         *requests.columns,
         f"""CASE WHEN {first_broken_sql(stored_checks("volume_mounts"))} IS NOT NULL THEN 'invalid'

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from fleetledger.schema import FEEDS
 from fleetledger.sources.inventory import Source, open_inventory
 from fleetledger.sources.outputs import choose_target
-from fleetledger.sources.scratch import materialize
+from fleetledger.sources.scratch import materialize, released_on_exit
 from fleetledger.streaming.tables import UpsertTable
 
 FILES_PER_BATCH = 1000
@@ -60,25 +60,35 @@ class StreamJob:
         reader = self._spark.readStream.options(maxFilesPerTrigger=self._files_per_batch, maxFileAge="36500d")
         return reader.schema(FEEDS[name]).parquet(f"{path[:-1]}[{path[-1]}]")
 
-    def table(self, name: str, ddl: str, key: Sequence[str], rising: str | None = None) -> UpsertTable:
-        return UpsertTable(self._spark, f"{self._target}/{name}", ddl, key, rising)
+    def table(
+        self, name: str, ddl: str, key: Sequence[str], rising: str | None = None, bucket_by: Sequence[str] = ()
+    ) -> UpsertTable:
+        return UpsertTable(self._spark, f"{self._target}/{name}", ddl, key, rising, bucket_by)
+
+    def index(self, name: str, rows: DataFrame, key: Sequence[str]) -> UpsertTable:
+        """A copy of stored `rows` in which micro-batches can look up their keys. It is made at the first start."""
+        table = self.table(f"_indexes/{name}", ", ".join(map(" ".join, rows.dtypes)), key, bucket_by=key)
+        table.initialize(rows)
+        return table
 
     def for_each_batch(self, name: str, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
         """Call `apply` with the new or updated rows of each micro-batch, and its number.
 
         The rows are written to a scratch table first. They can then be used several times without running
         the stateful operators again, and in the caller's session, where adaptive execution splits hot keys.
+        That table and all that `apply` materializes are released when the batch ends.
         """
-        writer = stream.writeStream.outputMode("update")
-        self._start(name, writer.foreachBatch(lambda rows, number: apply(materialize(rows, self._spark), number)))
+
+        def run(rows: DataFrame, number: int) -> None:
+            with released_on_exit():
+                apply(materialize(rows, self._spark), number)
+
+        self._start(name, stream.writeStream.outputMode("update").foreachBatch(run))
 
     def append(self, name: str, stream: DataFrame) -> None:
-        """Append to a plain Parquet table, exactly once. `appended` reads it."""
+        """Append to a plain Parquet table, exactly once."""
         self._start(name, stream.writeStream.format("parquet").option("path", f"{self._target}/{name}"))
 
-    def appended(self, name: str, stream: DataFrame) -> DataFrame:
-        return self._spark.read.schema(stream.schema).parquet(f"{self._target}/{name}")
-
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         checkpoint = f"{self._target}/_checkpoints/{name}"
         with _state_settings(self._spark):

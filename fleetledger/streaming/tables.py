@@ -3,17 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.operators.frames import empty, union_all
 from fleetledger.operators.joins import having
+from fleetledger.sources import folders
 from fleetledger.sources.outputs import publish, versions
+from fleetledger.sources.scratch import materialize, released_on_exit
 
 # Every 16th version also takes in the 15 before it, every 256th the 255 before it, and so on. Both the
 # folders that a read opens and the times that a row is rewritten grow with the logarithm of the batches.
 MERGE_FACTOR = 16
+# A bucket has about this many rows, which is what looking up one key reads of a version. Buckets grow beyond that
+# rather than become more than can be listed and collected.
+BUCKET_ROWS = 250_000
+MAX_BUCKETS = 2**17
+# A bucketed version has a file of this name, followed by the number of its buckets.
+_BUCKETS = "_BUCKETS-"
 
 
 class UpsertTable:
@@ -22,15 +31,27 @@ class UpsertTable:
     A batch that is replayed after a stop reads the table as it was before that batch, and its commit is
     skipped if the first try got that far. So each batch takes effect exactly once, also across tables.
 
-    `rising` may name a column whose values grow with time and never change for a key. A read that matches
-    on it skips the files outside the range that it asks for.
+    Two layouts let a read skip files. `rising` may name a column whose values grow with time; a read that
+    matches on it skips the files outside the range that it asks for. With `bucket_by`, a large version is
+    split into folders by the hash of those columns, and a read that matches on them opens only the folders
+    of its keys. Either kind of column must never change for a key.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, ddl: str, key: Sequence[str], rising: str | None = None):
-        self._spark, self._folder, self._key, self._rising = spark, folder, list(key), rising
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        ddl: str,
+        key: Sequence[str],
+        rising: str | None = None,
+        bucket_by: Sequence[str] = (),
+    ):
+        self._spark, self._folder, self._key = spark, folder, list(key)
+        self._rising, self._bucket_by = rising, list(bucket_by)
         self._ddl = f"{ddl}, _deleted boolean, _version bigint"
         self._columns = empty(spark, ddl).columns
         self._versions = versions(spark, folder)
+        self._open = lru_cache(4 * MERGE_FACTOR)(self._open_version)
 
     def initialize(self, rows: DataFrame) -> None:
         """Set the rows to start from, unless the table has been started before."""
@@ -74,7 +95,7 @@ class UpsertTable:
     def _scan(self, numbers: Sequence[int], matching: DataFrame | None = None) -> DataFrame:
         if not numbers:
             return empty(self._spark, self._ddl)
-        rows = self._spark.read.schema(self._ddl).parquet(*(self._versions[number] for number in numbers))
+        rows = union_all(self._scan_version(number, matching) for number in numbers)
         if matching is None:
             return rows
         if self._rising in matching.columns:
@@ -82,13 +103,39 @@ class UpsertTable:
             rows = rows.where(F.col(self._rising).between(low, high))
         return having(rows, matching, matching.columns)
 
+    def _scan_version(self, number: int, matching: DataFrame | None) -> DataFrame:
+        rows, buckets = self._open(number)
+        if buckets > 1 and matching is not None and self._bucket_by and {*self._bucket_by} <= {*matching.columns}:
+            wanted = [str(bucket) for (bucket,) in matching.select(self._bucket(buckets)).distinct().collect()]
+            rows = rows.where(f"_bucket IN ({', '.join(wanted) or 'NULL'})")
+        return rows.drop("_bucket")
+
+    def _open_version(self, number: int) -> tuple[DataFrame, int]:
+        """A scan of one version, whose files are then listed once for all batches, and its number of buckets."""
+        folder = self._versions[number]
+        markers = folders.glob(self._spark, f"{folder}/{_BUCKETS}*")
+        buckets = int(markers[0].rpartition(_BUCKETS)[2]) if markers else 1
+        return self._spark.read.schema(self._ddl).parquet(folder), buckets
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self._bucket_by), F.lit(buckets)).alias("_bucket")
+
     def _newest(self, changes: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*changes.columns), "_version").alias("row")
         return changes.groupBy(*self._key).agg(newest).select("row.*")
 
     def _write(self, number: int, rows: DataFrame) -> None:
-        with publish(self._spark, self._folder, number=number) as output:
-            (rows.sortWithinPartitions(self._rising) if self._rising else rows).write.parquet(output.folder)
+        with publish(self._spark, self._folder, number=number) as output, released_on_exit():
+            buckets = 1
+            if self._bucket_by:
+                rows = materialize(rows)
+                buckets = min(rows.count() // BUCKET_ROWS + 1, MAX_BUCKETS)
+            if buckets > 1:
+                dealt = rows.select("*", self._bucket(buckets)).repartition("_bucket")
+                dealt.write.partitionBy("_bucket").parquet(output.folder)
+                folders.touch(self._spark, f"{output.folder}/{_BUCKETS}{buckets}")
+            else:
+                (rows.sortWithinPartitions(self._rising) if self._rising else rows).write.parquet(output.folder)
         self._versions[number] = output.folder
 
     @staticmethod

@@ -8,10 +8,13 @@ from pyspark.errors import StreamingQueryException
 from fleetledger.catalog import equivalent_sql, jobs
 from fleetledger.plans.changes.merges import merge_container_changes
 from fleetledger.schema import FEEDS
+from fleetledger.sources import folders
+from fleetledger.sources.scratch import materialize
 from fleetledger.streaming import tables
 from fleetledger.streaming.containers import stream_container_state, stream_replica_counts
+from fleetledger.streaming.runner import StreamJob
 from fleetledger.streaming.tables import UpsertTable
-from tests.support.tables import assert_matches_sql, bag, frame, read_tables
+from tests.support.tables import arrow_table, assert_matches_sql, bag, frame, read_tables
 
 STREAMS = {name: job for name, job in jobs().items() if name.startswith("stream_")}
 
@@ -38,7 +41,8 @@ def forget_last_commit(target: Path) -> None:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_result_is_the_same_over_several_batches_a_stop_and_a_replay(spark, messy, tmp_path, name):
+def test_result_is_the_same_over_several_batches_a_stop_and_a_replay(spark, messy, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(tables, "BUCKET_ROWS", 60)
     source, target = without_feeds(messy, tmp_path / "source"), tmp_path / "target"
     deliver(messy, source, 0, 3)
     deliver(messy, source, 1, 3)
@@ -49,6 +53,53 @@ def test_result_is_the_same_over_several_batches_a_stop_and_a_replay(spark, mess
     assert_matches_sql(result, equivalent_sql(STREAMS[name]), messy)
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_container_state", "stream_replica_counts", "stream_crash_loops", "stream_checked_mounts"]
+)
+def test_a_small_batch_opens_only_the_buckets_of_its_keys(spark, messy, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(tables, "BUCKET_ROWS", 30)
+    source, target = without_feeds(messy, tmp_path / "source"), tmp_path / "target"
+    deliver(messy, source, 0, 1)
+    STREAMS[name](spark, source, str(target))
+
+    stored = read_tables(messy)
+    mount = next(row for row in stored["volume_mounts"] if row["kind"] == "local")
+    time = next(row["changed_at"] for row in stored["container_changes"] if row["changed_at"])
+    one_more = {
+        "container_changes": {**mount, "change_id": 10**9, "changed_at": time, "op": "update", "state": "dead"},
+        "write_requests": {"request_id": 10**9, "op": "insert", "table_name": "volume_mounts", "payload": mount},
+    }
+    for feed, row in one_more.items():
+        pq.write_table(arrow_table(FEEDS[feed], [row]), source / f"{feed}.parquet" / "last.parquet")
+    opened, scan_version = [], UpsertTable._scan_version
+
+    def recorded(table, number, matching):
+        rows = scan_version(table, number, matching)
+        scan = rows._jdf.queryExecution().sparkPlan().collectLeaves().head()
+        if spark.streams.active and scan.nodeName().startswith("Scan") and "_bucket=" in "".join(rows.inputFiles()):
+            opened.append((scan.selectedPartitions().totalNumberOfFiles(), len(rows.inputFiles())))
+        return rows
+
+    monkeypatch.setattr(UpsertTable, "_scan_version", recorded)
+    STREAMS[name](spark, source, str(target))
+    assert opened and all(read <= 1 < stored_files for read, stored_files in opened)
+
+
+def test_scratch_tables_do_not_pile_up_over_the_batches(spark, messy, tmp_path, scratch_writes):
+    source, alive = without_feeds(messy, tmp_path / "source"), []
+    for part in range(20):
+        deliver(messy, source, part, 20)
+
+    def apply(rows, batch_id):
+        materialize(rows)
+        alive.append(sum(folders.exists(spark, folder) for folder in scratch_writes))
+
+    with StreamJob(spark, source, str(tmp_path / "target"), files_per_batch=1, poll_seconds=0) as job:
+        job.for_each_batch("copies", job.feed("container_changes"), apply)
+    assert alive == [2] * 20
+    assert not any(folders.exists(spark, folder) for folder in scratch_writes)
+
+
 def test_a_failure_between_the_commits_of_two_tables_loses_nothing(spark, messy, tmp_path, monkeypatch):
     commit = UpsertTable.commit
 

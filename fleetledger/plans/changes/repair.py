@@ -1,65 +1,72 @@
 """Bring an inventory to a state in which the audits of its structure find nothing.
 
-Each fault gets the smallest fix that loses nothing real. Containers and volumes are never deleted: one
-placeholder parent takes the place of a cascade. Links that lead nowhere carry no information and go.
+Each fault gets its cheapest fix. Missing users and nodes get placeholders, and missing copies are added. A row is
+deleted only where nothing else helps: its service, container, volume or deployment is gone, it is a deployment
+without services, or it is a mount that can't be brought together with its local volume.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.functions.text import row_key
+from fleetledger.operators.chains import fold_to_end
 from fleetledger.operators.frames import union_all
-from fleetledger.operators.joins import flag, having, lacking, lookup
-from fleetledger.operators.keys import keyed
+from fleetledger.operators.joins import flag, lacking, lookup
 from fleetledger.operators.sampling import sample_parent
 from fleetledger.parallel import run_together
 from fleetledger.plans.changes.counters import REPLICA_COUNTER, SERVICE_COUNTER, Counter
+from fleetledger.plans.integrity.scorecard import all_findings
 from fleetledger.plans.integrity.stored import distributed_mount_violations, hosted_mounts, local_mount_violations
 from fleetledger.plans.lineage.versions import as_previous, version_ancestry
 from fleetledger.schema import ALLOCATION, CONTAINER, DEPLOYMENT, MAX_COUNTER, PREVIOUS, TABLES, VOLUME
 from fleetledger.sources.inventory import Inventory, Source, open_inventory
-from fleetledger.sources.scratch import materialize
+from fleetledger.sources.scratch import materialize, released_on_exit
 
-# Stands for an owner, admin or node that isn't known.
+# Names a placeholder admin or node where the inventory has none at all.
 UNASSIGNED = "unassigned"
 
 # What a placeholder has besides its key, as SQL. "!" is a password hash that no password matches.
 PLACEHOLDERS = {
     "admins": {"password_hash": "'!'"},
     "developers": {"password_hash": "'!'", "seniority": "'unknown'"},
-    "services": {"image": "'unknown'", "num_replicas": "1S", "developer": f"'{UNASSIGNED}'"},
-    "nodes": {"ip_address": "'0.0.0.0'", "state": "'Down'", "os": "'unknown'", "admin_username": f"'{UNASSIGNED}'"},
+    "nodes": {"ip_address": "'0.0.0.0'", "state": "'Down'", "os": "'unknown'"},
 }
-_NO_PREVIOUS = dict.fromkeys(PREVIOUS, "string(NULL)")
+COSTS = {"insert": 1, "update": 1, "delete": 2, "unresolved": 0}
+_COPIES = "distributed_allocations"
 
 
 def repair_inventory(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Repair foreign keys, placement, participation, counters, forks and cycles with few changes.
+    """Repair references, placement, participation, counters and version chains with few changes.
 
-    Publishes the ten repaired tables and `repairs`, which is also returned: the `action` taken on a row,
-    the `rule` that called for it, and the `new_values` as JSON. Repairing the result changes nothing. Only
-    a count above 32767 can't be put right; its counter is set to that and it is listed as 'unresolved'.
-    Misspelled values are left to people; `domain_violations` lists them.
+    Publishes the ten repaired tables, the `findings` of an audit of them, and `repairs`, which is also returned.
+    That has one row per changed row and `action`, with its `cost`, a `rule` that called for it and the final
+    `new_row` as JSON. Repairing the result changes nothing.
+
+    Two kinds of findings remain. A counter can't hold more than 32767, so it is set to that and logged as
+    'unresolved'. Misspelled values are left to people. Any other finding fails the run.
     """
     inventory = open_inventory(spark, source)
-    with inventory.publish(target) as output:
-        work = _Workbench(inventory)
-        _repair_services(work)
-        run_together(spark, [partial(_repair_releases, work), partial(_repair_storage, work)])
+    with inventory.publish(target) as output, released_on_exit():
+        links = {table: materialize(inventory[table].distinct()) for table in ("deployed_services", _COPIES)}
+        work = _Workbench(inventory.replace(**links))
+        run_together(spark, [partial(_repair_releases, work), partial(_repair_infrastructure, work)])
         _add_missing_users(work)
         tables = {table: work[table].select(*TABLES[table].columns) for table in TABLES}
-        return output.write_all({**tables, "repairs": union_all(work.log)})["repairs"]
+        written = output.write_all({**tables, "repairs": union_all(work.log)})
+        repairs = written.pop("repairs")
+        _require_clean(output.write("findings", all_findings(Inventory(spark, tables=written))), repairs)
+    return repairs
 
 
 class _Workbench:
     """The inventory under repair, and the log of what was done to it.
 
-    Only changed rows are materialized; a table is its stored rows with these laid over them. Steps may
-    run at the same time as long as they change different tables.
+    Only changed rows are materialized; a table is its stored rows with these laid over them. Steps may run at
+    the same time as long as they change different tables. No row is changed twice.
     """
 
     def __init__(self, stored: Inventory):
@@ -76,106 +83,128 @@ class _Workbench:
 
     def insert(self, table: str, rows: DataFrame, rule: str) -> None:
         rows = materialize(rows.select(*TABLES[table].columns))
-        self.note(table, rows, "insert", rule, *rows.columns)
+        self.note(table, rows, "insert", F.lit(rule))
         self._changed[table] = self[table].unionByName(rows)
 
     def delete(self, table: str, rows: DataFrame, rule: str) -> None:
-        keys = materialize(rows.select(*TABLES[table].key).distinct())
-        self.note(table, keys, "delete", rule)
+        keys = materialize(rows.select(*TABLES[table].key))
+        self.note(table, keys, "delete", F.lit(rule))
         self._changed[table] = self[table].join(keys, keys.columns, "anti")
 
-    def update(self, table: str, rows: DataFrame, rule: str, **values: str) -> None:
-        """Set columns of these whole rows to SQL expressions."""
-        rows = materialize(rows.selectExpr(*(f"{values.get(c, c)} AS {c}" for c in TABLES[table].columns)))
-        self.note(table, rows, "update", rule, *values)
-        self._changed[table] = self[table].join(rows, list(TABLES[table].key), "anti").unionByName(rows)
+    def update(self, table: str, rows: DataFrame, rule: Column) -> None:
+        """Put these whole rows in the place of those with their keys."""
+        rows = materialize(rows.select(*TABLES[table].columns, rule.alias("rule")))
+        self.note(table, rows, "update", F.col("rule"))
+        self._changed[table] = self[table].join(rows, list(TABLES[table].key), "anti").unionByName(rows.drop("rule"))
 
-    def add_placeholders(self, table: str, wanted: DataFrame) -> None:
+    def add_placeholders(self, table: str, wanted: DataFrame, **values: Column) -> None:
         """Insert a placeholder for each of the `wanted` names that `table` lacks."""
         key = TABLES[table].key
-        missing = lacking(wanted.toDF(*key).distinct(), self[table], key, unique=True)
+        missing = lacking(wanted.toDF(*key).dropna().distinct(), self[table], key, unique=True)
         filled = missing.selectExpr("*", *(f"{value} AS {c}" for c, value in PLACEHOLDERS[table].items()))
-        self.insert(table, filled, "missing_parent")
+        self.insert(table, filled.select("*", *(value.alias(c) for c, value in values.items())), "reference")
 
-    def note(self, table: str, rows: DataFrame, action: str, rule: str, *columns: str) -> None:
-        values = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}) if columns else F.lit(None)
+    def note(self, table: str, rows: DataFrame, action: str, rule: Column) -> None:
+        as_json = F.to_json(F.struct(*TABLES[table].columns), {"ignoreNullFields": "false"})
         self.log.append(
-            keyed(rows, table, *columns).select(
-                "table_name",
-                row_key("key").alias("row_key"),
+            rows.select(
+                F.lit(table).alias("table_name"),
+                row_key(F.array(*TABLES[table].key)).alias("row_key"),
                 F.lit(action).alias("action"),
-                F.lit(rule).alias("rule"),
-                values.cast("string").alias("new_values"),
+                F.lit(COSTS[action]).alias("cost"),
+                rule.alias("rule"),
+                (F.lit(None).cast("string") if action == "delete" else as_json).alias("new_row"),
             )
         )
 
 
-def _repair_services(work: _Workbench) -> None:
-    """Containers get their service back, and a service without any gets one replica, not yet started."""
-    idle = lacking(work["services"].select("service_name"), work["containers"], "service_name")
-    replicas = _on_some_ready_node(work, idle, "service_name")
-    replicas = replicas.selectExpr("*", "'replica-1' AS container_name", "'created' AS state")
-    work.insert("containers", replicas, "no_container")
-    work.add_placeholders("services", work["containers"].select("service_name"))
-
-
 def _repair_releases(work: _Workbench) -> None:
     links = flag(work["deployed_services"], work["services"], "service_name", "has_service", unique=True)
     links = flag(links, work["deployments"], DEPLOYMENT, "has_deployment", unique=True)
-    work.delete("deployed_services", links.where("NOT (has_service AND has_deployment)"), "missing_parent")
-    work.delete("deployments", lacking(work["deployments"], work["deployed_services"], DEPLOYMENT), "no_service")
-    _repair_chains(work)
-    _refresh(work, SERVICE_COUNTER)
+    work.delete("deployed_services", links.where("NOT (has_service AND has_deployment)"), "reference")
+
+    counted = materialize(_recounted(work, SERVICE_COUNTER))
+    emptied = counted.where("actual_count = 0")
+    work.delete("deployments", emptied, "participation")
+    final = materialize(_untangled(_relinked(counted.where("actual_count > 0"), emptied)))
+    rule = F.expr("CASE WHEN relinked OR cut THEN 'chain' WHEN dangling THEN 'reference' WHEN drifted THEN 'counter' END")
+    work.update("deployments", final.where(rule.isNotNull()), rule)
+    work.note("deployments", final.where(f"actual_count > {MAX_COUNTER}"), "unresolved", F.lit("counter"))
+
+
+def _relinked(survivors: DataFrame, deleted: DataFrame) -> DataFrame:
+    """Point the successors of deleted versions past them (`relinked`), and mark links that end up `dangling`."""
+    named = f"array({', '.join(PREVIOUS)})"
+    links = deleted.selectExpr(f"array({', '.join(DEPLOYMENT)}) AS node", f"{named} AS parent", f"{named} AS value")
+    beyond = links.select("node").join(fold_to_end(links, lambda _, farther: farther), "node", "left")
+    bridges = beyond.selectExpr(*(f"node[{n}] AS {c}" for n, c in enumerate(PREVIOUS)), "value", "true AS relinked")
+    bridged = (
+        lookup(survivors, bridges, PREVIOUS, "left", spread_nulls_by="deployment_name")
+        .fillna({"relinked": False})
+        .withColumns({c: F.expr(f"if(relinked, value[{n}], {c})") for n, c in enumerate(PREVIOUS)})
+    )
+    versions = as_previous(survivors.selectExpr(*DEPLOYMENT, "true AS linked"))
+    return materialize(
+        lookup(bridged.drop("value"), versions, PREVIOUS, "left", spread_nulls_by="deployment_name")
+        .fillna({"linked": False})
+        .withColumn("dangling", F.expr(f"NOT linked AND (relinked OR concat({', '.join(PREVIOUS)}) IS NOT NULL)"))
+    )
 
 
-def _repair_chains(work: _Workbench) -> None:
-    """Cut dangling links, all but one link into each version, and one link of each cycle still whole.
+def _untangled(deployments: DataFrame) -> DataFrame:
+    """Clear dangling links, and `cut` all but one link into each version and one link of each cycle still whole.
 
-    Where a fork touches a cycle, the cycle's link is the one to go, so that one cut mends both.
+    Where a fork touches a cycle, the cycle's link goes, so that one cut mends both. Otherwise cuts fall on rows
+    that change anyway, and on new links before old ones.
     """
-    deployments = work["deployments"]
-    in_cycles = version_ancestry(deployments).cycle_members().selectExpr(*DEPLOYMENT, "path AS cycle")
-    versions = as_previous(deployments.select(*DEPLOYMENT))
-    successors = flag(deployments.dropna(subset=PREVIOUS), versions, PREVIOUS, "linked", unique=True)
-    successors = materialize(
-        successors.join(in_cycles, list(DEPLOYMENT), "left").withColumn("rank", F.struct("cycle", *DEPLOYMENT))
-    )
-    linked = successors.where("linked")
+    keys = deployments.select(*DEPLOYMENT, *PREVIOUS)
+    in_cycles = version_ancestry(keys).cycle_members().selectExpr(*DEPLOYMENT, "path AS cycle")
+    rank = f"struct(cycle IS NOT NULL, relinked, drifted, {', '.join(DEPLOYMENT)}) AS rank"
+    linked = deployments.where("linked").join(in_cycles, list(DEPLOYMENT), "left")
+    linked = materialize(linked.selectExpr(*PREVIOUS, "cycle", rank))
     heirs = linked.groupBy(*PREVIOUS).agg(F.min("rank").alias("heir"))
     surplus = materialize(lookup(linked, heirs, PREVIOUS).where("rank != heir"))
     still_whole = lacking(linked.where("cycle IS NOT NULL"), surplus, "cycle")
-    openings = still_whole.groupBy("cycle").agg(F.min("rank").alias("rank"))
+    openings = still_whole.groupBy("cycle").agg(F.max("rank").alias("rank"))
+    cuts = surplus.select("rank.*").union(openings.select("rank.*"))
+    cleared = {column: F.expr(f"if(dangling OR cut, NULL, {column})") for column in PREVIOUS}
+    return flag(deployments, cuts, DEPLOYMENT, "cut", unique=True).withColumns(cleared)
 
-    work.update("deployments", successors.where("NOT linked"), "missing_parent", **_NO_PREVIOUS)
-    work.update("deployments", surplus, "fork", **_NO_PREVIOUS)
-    work.update("deployments", having(linked, openings, "rank", unique=True), "cycle", **_NO_PREVIOUS)
+
+def _repair_infrastructure(work: _Workbench) -> None:
+    """A service without containers gets one replica, not yet started. Placeholder nodes go to the first admin."""
+    idle = lacking(work["services"].select("service_name"), work["containers"], "service_name")
+    replicas = idle.selectExpr("*", "'replica-1' AS container_name", "'created' AS state")
+    work.delete("containers", lacking(work["containers"], work["services"], "service_name", unique=True), "reference")
+    work.insert("containers", _on_some_node(work, replicas, "service_name"), "participation")
+    counted = materialize(_recounted(work, REPLICA_COUNTER).where("drift != 0"))
+    work.note("services", counted.where(f"actual_count > {MAX_COUNTER}"), "unresolved", F.lit("counter"))
+    _repair_storage(work)
+    work.update("services", counted.where("drifted"), F.lit("counter"))
+
+    hosts = union_all(work[table].select("hostname") for table in ("containers", "local_volumes", _COPIES))
+    admin = F.coalesce(work["admins"].agg(F.min("username")).scalar(), F.lit(UNASSIGNED))
+    work.add_placeholders("nodes", hosts, admin_username=admin)
 
 
 def _repair_storage(work: _Workbench) -> None:
     spark = work.inventory.spark
     mounts = flag(work["volume_mounts"], work["containers"], CONTAINER, "has_container", unique=True)
     mounts = flag(mounts, work["storage_volumes"], VOLUME, "has_volume", unique=True)
-    work.delete("volume_mounts", mounts.where("NOT (has_container AND has_volume)"), "missing_parent")
+    work.delete("volume_mounts", mounts.where("NOT (has_container AND has_volume)"), "reference")
 
     _rehome_local_volumes(work)
     misplaced = local_mount_violations(spark, work.inventory).withColumn("kind", F.lit("local"))
     work.delete("volume_mounts", misplaced, "placement")
 
-    copies = work["distributed_allocations"]
-    orphaned = lacking(copies, work["distributed_volumes"], "volume_name", unique=True)
-    work.delete("distributed_allocations", orphaned, "missing_parent")
-    needed = distributed_mount_violations(spark, work.inventory).select(*ALLOCATION).distinct()
-    work.insert("distributed_allocations", needed, "placement")
-    homeless = lacking(work["distributed_volumes"], work["distributed_allocations"], "volume_name")
-    work.insert("distributed_allocations", _on_some_ready_node(work, homeless, "volume_name"), "no_allocation")
-
-    hosted = ("containers", "local_volumes", "distributed_allocations")
-    work.add_placeholders("nodes", union_all(work[table].select("hostname") for table in hosted))
-    _refresh(work, REPLICA_COUNTER)
+    work.delete(_COPIES, lacking(work[_COPIES], work["distributed_volumes"], "volume_name", unique=True), "reference")
+    work.insert(_COPIES, distributed_mount_violations(spark, work.inventory).select(*ALLOCATION).distinct(), "placement")
+    homeless = lacking(work["distributed_volumes"], work[_COPIES], "volume_name")
+    work.insert(_COPIES, _on_some_node(work, homeless, "volume_name"), "participation")
 
 
 def _rehome_local_volumes(work: _Workbench) -> None:
-    """Move a local volume to the node where most of its mounts come from, unless its own has as many."""
+    """Move a local volume to where most of its mounts come from, unless its node has as many. All get a node."""
     volumes = work["storage_volumes"].where("kind = 'local'").withColumnRenamed("hostname", "old_host")
     demand = hosted_mounts(work.inventory, "local").groupBy("volume_name", "hostname").count()
     favourites = (
@@ -184,8 +213,8 @@ def _rehome_local_volumes(work: _Workbench) -> None:
         .agg(F.expr("max(struct(count, hostname <=> old_host, hostname)).hostname AS favourite"))
     )
     moving = volumes.join(favourites, "volume_name", "left").where("old_host IS NULL OR favourite != old_host")
-    placed = _on_some_ready_node(work, moving, "volume_name")
-    work.update("storage_volumes", placed, "placement", hostname="coalesce(favourite, hostname)")
+    moved = _on_some_node(work, moving, "volume_name").withColumn("hostname", F.coalesce("favourite", "hostname"))
+    work.update("storage_volumes", moved, F.lit("placement"))
 
 
 def _add_missing_users(work: _Workbench) -> None:
@@ -194,14 +223,22 @@ def _add_missing_users(work: _Workbench) -> None:
     work.add_placeholders("developers", named)
 
 
-def _refresh(work: _Workbench, counter: Counter) -> None:
-    drifted = materialize(counter.recount(work.inventory).where("drift != 0"))
-    value = f"smallint(least(actual_count, {MAX_COUNTER}))"
-    work.update(counter.table, drifted.where(f"stored_count != {value}"), "counter", **{counter.column: value})
-    work.note(counter.table, drifted.where(f"actual_count > {MAX_COUNTER}"), "unresolved", "counter")
+def _recounted(work: _Workbench, counter: Counter) -> DataFrame:
+    """The counter's table with the best value that it can hold, and whether the stored one had `drifted` from that."""
+    value = F.expr(f"smallint(least(actual_count, {MAX_COUNTER}))")
+    recounted = counter.recount(work.inventory)
+    return recounted.withColumns({counter.column: value, "drifted": value != F.col("stored_count")})
+
+
+def _on_some_node(work: _Workbench, rows: DataFrame, name: str) -> DataFrame:
+    """Add a `hostname`, spreading the rows by the hash of their `name` over the ready nodes, or failing that all."""
+    ready = work["nodes"].where("state = 'Ready'")
+    nodes = work["nodes"] if ready.isEmpty() else ready
+    return sample_parent(rows, nodes.select("hostname"), F.xxhash64(name)).fillna({"hostname": UNASSIGNED})
 
 
-def _on_some_ready_node(work: _Workbench, rows: DataFrame, name: str) -> DataFrame:
-    """Add a `hostname`, spreading the rows evenly over the ready nodes by the hash of their `name`."""
-    ready = work["nodes"].where("state = 'Ready'").select("hostname")
-    return sample_parent(rows, ready, F.xxhash64(name)).fillna({"hostname": UNASSIGNED})
+def _require_clean(findings: DataFrame, repairs: DataFrame) -> None:
+    structural = findings.where("audit != 'domain_violations'").withColumn("row_key", row_key("key"))
+    left = structural.join(repairs.where("action = 'unresolved'"), ["table_name", "row_key"], "anti").first()
+    if left:
+        raise RuntimeError(f"After the repair, {left.audit} still finds {left.row_key} in {left.table_name}")

@@ -1,3 +1,4 @@
+import json
 from collections import Counter
 
 import pytest
@@ -35,28 +36,57 @@ def test_every_rule_holds_afterwards(repaired):
     assert model.distances(successors, roots).keys() == links.keys()
 
 
-def test_exactly_the_changed_rows_are_logged_and_nothing_real_is_deleted(messy, repaired):
+def test_the_log_has_exactly_the_changes_and_no_volume_or_service_is_deleted(messy, repaired):
     before, after = model.by_id(read_tables(messy)), model.by_id(read_tables(repaired[0], TABLES))
-    changed = {key for key in before.keys() | after.keys() if before.get(key) != after.get(key)}
-    assert {(row["table_name"], row["row_key"]) for row in repaired[1]} == {(t, "|".join(k)) for t, k in changed}
-    assert not {table for table, _ in before.keys() - after.keys()} & {"containers", "storage_volumes", "services"}
+    expected = []
+    for key in before.keys() | after.keys():
+        if before.get(key) != after.get(key):
+            action, cost = ("delete", 2) if key not in after else ("update" if key in before else "insert", 1)
+            expected.append((key[0], "|".join(key[1]), action, cost, json.dumps(after.get(key))))
+    logged = (
+        (row["table_name"], row["row_key"], row["action"], row["cost"], json.dumps(json.loads(row["new_row"] or "null")))
+        for row in repaired[1]
+    )
+    assert bag(logged) == bag(expected)
+    assert {row["rule"] for row in repaired[1]} == {"reference", "placement", "participation", "counter", "chain"}
+    assert not {table for table, _ in before.keys() ^ after.keys()} & {"storage_volumes", "services"}
+    gone = [before[key] for key in before.keys() - after.keys() if key[0] == "containers"]
+    assert all(("services", (container["service_name"],)) not in before for container in gone)
 
 
 def test_repairing_again_changes_nothing(spark, repaired):
     assert repair_inventory(spark, repaired[0]).isEmpty()
 
 
-def test_one_cut_mends_both_a_fork_and_the_cycle_that_it_touches(spark):
+def sound_inventory(spark, **tables):
+    basics = {
+        "admins": [("root", "made-up-hash")],
+        "developers": [("ann", "made-up-hash", "lead")],
+        "nodes": [("n", "10.0.0.1", "Ready", "os", "root")],
+        "services": [("web", "image", 1, "ann")],
+        "containers": [("c", "running", "n", "web")],
+    }
+    return inventory_of(spark, **{**basics, **tables})
+
+
+def test_chains_are_mended_with_few_cuts_and_keep_their_history(spark):
     links = {"a": "b", "b": "a", "tail": "a", "x": "y", "y": "x"}
-    inventory = inventory_of(
+    links |= {"old": None, "gone1": "old", "gone2": "gone1", "new": "gone2"}
+    links |= {"base": None, "direct": "base", "gone3": "base", "cousin": "gone3", "gone4": "ring", "ring": "gone4"}
+    links |= {"stem": None, "miscounted": "stem", "sound": "stem"}
+    inventory = sound_inventory(
         spark,
-        admins=[("root", "made-up-hash")],
-        developers=[("ann", "made-up-hash", "lead")],
-        nodes=[("n", "10.0.0.1", "Ready", "os", "root")],
-        services=[("web", "image", 1, "ann")],
-        containers=[("c", "running", "n", "web")],
-        deployments=[(name, "success", "test", 1, "ann", previous, "test") for name, previous in links.items()],
-        deployed_services=[("web", name, "test") for name in links],
+        deployments=[(n, "success", "test", 1 + (n == "miscounted"), "ann", prev, "test") for n, prev in links.items()],
+        deployed_services=[("web", name, "test") for name in links if not name.startswith("gone")] * 2,
     )
-    repairs = repair_inventory(spark, inventory).select("row_key", "action", "rule")
-    assert bag(repairs) == bag([("b|test", "update", "fork"), ("x|test", "update", "cycle")])
+    repairs = records(repair_inventory(spark, inventory))
+    assert {row["row_key"] for row in repairs if row["action"] == "delete"} == {f"gone{n}|test" for n in (1, 2, 3, 4)}
+    updates = [json.loads(row["new_row"]) for row in repairs if row["action"] != "delete"]
+    expected = {"b": None, "y": None, "new": "old", "cousin": None, "ring": None, "miscounted": None}
+    assert bag((row["deployment_name"], row["prev_deployment_name"]) for row in updates) == bag(expected.items())
+
+
+def test_a_count_that_the_counter_cannot_hold_is_logged_and_deletes_nothing(spark):
+    inventory = sound_inventory(spark, containers=[(f"c{n}", "running", "n", "web") for n in range(32_768)])
+    repairs = repair_inventory(spark, inventory).selectExpr("action", "cost", "new_row LIKE '%:32767,%'")
+    assert bag(repairs) == bag([("update", 1, True), ("unresolved", 0, True)])

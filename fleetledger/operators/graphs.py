@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.operators.joins import having, lacking, lookup
-from fleetledger.sources.scratch import ScratchTable, materialize
+from fleetledger.sources.scratch import ScratchTable, materialize, supersede
 
 POINTER_HOPS = 4
+# A search rewrites its ties each time it has reached this many times more members, so only logarithmically often.
+PRUNING_GROWTH = 4
 
 
 def connected_groups(members: DataFrame, ties: DataFrame) -> DataFrame:
@@ -28,8 +30,8 @@ def connected_groups(members: DataFrame, ties: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         merged = materialize(_merge_by_lot(edges, lottery=len(merges)))
         merges.append(merged)
-        edges = lookup(edges, merged, "member").selectExpr("other AS member", "component AS other")
-        edges = materialize(_tidy(lookup(edges, merged, "member").selectExpr("component AS member", "other")))
+        turned = lookup(edges, merged, "member").selectExpr("other AS member", "component AS other")
+        edges = supersede(edges, _tidy(lookup(turned, merged, "member").selectExpr("component AS member", "other")))
 
     # Later merges are smaller, so composing from the last keeps all joins but one small.
     labels = None
@@ -42,15 +44,26 @@ def hop_distances(sources: DataFrame, sends: DataFrame, receives: DataFrame) ->
     """The fewest `hops` from any source to each `member` that can be reached, breadth first.
 
     A hop leads from a member that `sends` to a hub to any member that `receives` from it; both have the
-    columns `member` and `hub`, and are read once per hop. The search runs until nothing new is reached.
+    columns `member` and `hub`. Each hub is expanded once, and the search runs until nothing new is reached.
+    Whenever the reached members have multiplied, their rows and those of used hubs are dropped from both.
     """
     reached = ScratchTable(sources.distinct().selectExpr("member", "0L AS hops"))
+    used = ScratchTable(having(sends, reached.newest(), "member", unique=True).select("hub").distinct())
+    num_reached = num_when_pruned = reached.newest().count()
     hops = 0
-    while not (frontier := reached.newest()).isEmpty():
+    while not used.newest().isEmpty():
         hops += 1
-        exposed = having(receives, having(sends, frontier, "member", unique=True), "hub")
-        fresh = lacking(exposed.select("member").distinct(), reached.read(), "member", unique=True)
-        reached.append(fresh.selectExpr("member", f"{hops}L AS hops"))
+        exposed = having(receives, used.newest(), "hub", unique=True).select("member").distinct()
+        reached.append(lacking(exposed, reached.read(), "member", unique=True).selectExpr("*", f"{hops}L AS hops"))
+        written = having(sends, reached.newest(), "member", unique=True).select("hub").distinct()
+        used.append(lacking(written, used.read(), "hub", unique=True))
+        num_reached += reached.newest().count()
+        if num_reached >= PRUNING_GROWTH * num_when_pruned:
+            num_when_pruned, expanded = num_reached, used.read().exceptAll(used.newest())
+            sends, receives = (
+                materialize(lacking(lacking(ties, expanded, "hub", unique=True), reached.read(), "member", unique=True))
+                for ties in (sends, receives)
+            )
     return reached.read()
 
 

@@ -35,24 +35,22 @@ def unusual_mount_scores(spark: SparkSession, source: Source) -> DataFrame:
     largest, and the container's state and the volume's size (null if not stored) help to set priorities.
     """
     inventory = open_inventory(spark, source)
-    owners = inventory["services"].select("service_name", "developer")
-
-    def with_owner(rows: DataFrame) -> DataFrame:
-        """Wrapped in a struct, a missing owner is a value like any other and matches itself in joins."""
-        return lookup(rows, owners, "service_name", "left").withColumn("owner", F.struct("developer"))
-
-    mounts = inventory["volume_mounts"]
-    patterns = materialize(with_owner(mounts.groupBy("service_name", *VOLUME, "mount_path", "permissions").count()))
+    mounts, owners = inventory["volume_mounts"], inventory["services"].select("service_name", "developer")
+    # Replicas share their patterns, so all but the container's state is worked out once per pattern.
+    pattern = ["service_name", *VOLUME, "mount_path", "permissions"]
+    owned = lookup(mounts.groupBy(*pattern).count(), owners, "service_name", "left")
+    # Wrapped in a struct, a missing owner is a value like any other and matches itself in joins.
+    scored = patterns = materialize(owned.withColumn("owner", F.struct("developer")))
     rare_values = run_together(spark, [partial(_rare_values, patterns, facet) for facet in FACETS])
-    scored = with_owner(mounts)
     for (peers, value), rare in zip(FACETS.values(), rare_values, strict=True):
         scored = lookup(scored, rare, [*peers, *value], "left")
     surprises = [f"{facet}_surprise" for facet in FACETS]
     ranked = ", ".join(f"struct({facet}_surprise AS surprise, '{facet}' AS facet)" for facet in FACETS)
-
     scored = lookup(scored, inventory["storage_volumes"].select(*VOLUME, "size_kb"), VOLUME, "left")
+    scored = materialize(scored.fillna(0, surprises).drop("count", "owner"))
+
     states = inventory["containers"].selectExpr(*CONTAINER, "state AS container_state")
-    return lookup(scored.fillna(0, surprises), states, CONTAINER, "left").select(
+    return lookup(lookup(mounts, states, CONTAINER, "left"), scored, pattern).select(
         *MOUNT,
         "mount_path",
         "permissions",

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.operators.chains import fold_to_end
-from fleetledger.operators.joins import flag, lookup
+from fleetledger.operators.frames import shuffle_partitions
+from fleetledger.operators.joins import flag, lookup, tiled_join
 from fleetledger.plans.lineage.versions import named_versions, version_ancestry, with_is_latest
 from fleetledger.schema import DEPLOYMENT
 from fleetledger.sources.inventory import Source, open_inventory
+from fleetledger.sources.scratch import materialize
 
 # History is joined in blocks of this many consecutive versions and unpacked only afterwards.
 BLOCK_VERSIONS = 64
@@ -19,7 +21,7 @@ def deployment_history(spark: SparkSession, source: Source, *, max_depth: int |
     """All earlier versions of every deployment; depth 1 is the previous version.
 
     A member of a cycle is its own ancestor, at the cycle's length. The result grows with the square of a
-    chain's length unless `max_depth` is given, but it is never shuffled.
+    chain's length unless `max_depth` is given, but it is never shuffled, and all tasks share in making it.
     """
     ancestry = version_ancestry(open_inventory(spark, source)["deployments"])
     blocks = ancestry.placed.groupBy("path", F.expr(f"position DIV {BLOCK_VERSIONS} AS block")).agg(
@@ -29,11 +31,13 @@ def deployment_history(spark: SparkSession, source: Source, *, max_depth: int |
     if max_depth is not None:
         clipped = stretches.withColumn("last", F.least("last", max_depth - F.col("shift")))
         stretches = clipped.where("first <= last")
+    # Both steps below grow a small input, so their partitions are fixed and not sized by what goes in.
+    stretches = materialize(stretches).repartition(shuffle_partitions(stretches), *DEPLOYMENT)
     wanted = stretches.selectExpr(
         "*", f"explode(sequence(first DIV {BLOCK_VERSIONS}, last DIV {BLOCK_VERSIONS})) AS block"
     )
     return (
-        lookup(wanted, blocks, ["path", "block"])
+        tiled_join(wanted, blocks, ["path", "block"])
         .withColumn("ancestor", F.explode("versions"))
         .where("ancestor.position BETWEEN first AND last")
         .selectExpr(

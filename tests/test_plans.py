@@ -10,7 +10,7 @@ from fleetledger.catalog import equivalent_sql, jobs
 from fleetledger.operators.joins import lookup
 from fleetledger.plans.reporting import reports
 from tests.support.session import configured
-from tests.support.tables import assert_matches_sql, tuples
+from tests.support.tables import assert_matches_sql, inventory_of, tuples
 
 # Scaled down so that a few megabytes behave as terabytes would.
 AS_IF_LARGE = {
@@ -52,6 +52,27 @@ def test_null_keys_can_be_spread_before_they_pile_up(spark):
         assert largest_task_share(lookup(rows, table, "key", "left", spread_nulls_by="total")) < 0.2
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_the_history_of_one_long_chain_is_made_by_all_tasks(spark, broadcast_limit):
+    chain = [(f"v{n}", "success", "test", 1, "ann", f"v{n - 1}", "test") for n in range(4000)]
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        history = jobs()["deployment_history"](spark, inventory_of(spark, deployments=chain))
+        sizes = [size for _, size in tuples(history.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 4000 * 3999 // 2 and max(sizes) <= sum(sizes) / 4
+
+
+def test_scored_mounts_are_shuffled_at_most_twice(spark, tiny):
+    def shuffles_above_mounts(node):
+        children = [node.children().apply(n) for n in range(node.children().size())]
+        if not children:
+            return [0] if "volume_mounts" in node.toString() else []
+        return [count + (node.nodeName() == "Exchange") for child in children for count in shuffles_above_mounts(child)]
+
+    with configured(spark, AS_IF_LARGE):
+        plan = jobs()["unusual_mount_scores"](spark, tiny)._jdf.queryExecution().executedPlan().initialPlan()
+    assert shuffles_above_mounts(plan) == [2]
+
+
 def test_ranks_run_on_across_partitions(spark, typical):
     job = jobs()["node_storage_usage"]
     with configured(spark, AS_IF_LARGE):

@@ -45,10 +45,19 @@ def lookup(
     return rows.join(table, ["_route", *keys], how).drop("_route")
 
 
-def flag(rows: DataFrame, other: DataFrame, keys: Keys, name: str, *, unique: bool = False) -> DataFrame:
+def flag(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Keys,
+    name: str,
+    *,
+    unique: bool = False,
+    spread_nulls_by: str | None = None,
+) -> DataFrame:
     """Add a boolean column `name`: whether `other` has the row's key. `unique` says it has each key once."""
     present = _key_set(other, keys, unique).selectExpr("*", f"true AS {name}")
-    return lookup(rows, present, keys, "left").withColumn(name, F.expr(f"{name} IS NOT NULL"))
+    matched = lookup(rows, present, keys, "left", spread_nulls_by=spread_nulls_by)
+    return matched.withColumn(name, F.expr(f"{name} IS NOT NULL"))
 
 
 def having(rows: DataFrame, other: DataFrame, keys: Keys, *, unique: bool = False) -> DataFrame:

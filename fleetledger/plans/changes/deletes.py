@@ -132,7 +132,8 @@ def _judged_rows(inventory: Inventory) -> DataFrame:
 
 def _surviving_deployments(inventory: Inventory, removed: DataFrame) -> DataFrame:
     gone = unkeyed(removed, "deployments").toDF(*PREVIOUS)
-    survivors = flag(without_rows(inventory, "deployments", removed), gone, PREVIOUS, "cleared", unique=True)
+    survivors = without_rows(inventory, "deployments", removed)
+    survivors = flag(survivors, gone, PREVIOUS, "cleared", unique=True, spread_nulls_by="deployment_name")
     cut = survivors.withColumns({column: F.expr(f"if(cleared, NULL, {column})") for column in PREVIOUS})
     return cut.select(*TABLES["deployments"].columns, "cleared")
 
@@ -141,7 +142,7 @@ def _failed_requests(inventory: Inventory, named: DataFrame) -> DataFrame:
     deletes = inventory["write_requests"].where("op = 'delete'").select("request_id", "table_name", "payload.*")
     requests = deletes.selectExpr("request_id", "table_name", f"{request_key_sql()} AS key").distinct()
     return (
-        lookup(requests, named, ROW, "left")
+        lookup(requests, named, ROW, "left", spread_nulls_by="request_id")
         .where("refused IS NOT FALSE")
         .selectExpr("request_id", *ROW, "if(refused, 'restricted', 'no_such_row') AS reason")
     )

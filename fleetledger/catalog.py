@@ -7,6 +7,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,11 +21,15 @@ def jobs() -> dict[str, Job]:
     found = {}
     for package in (plans, streaming):
         for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            functions = inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction)
-            found.update((name, function) for name, function in functions if _is_job(function))
+            found.update(jobs_in(importlib.import_module(entry.name)))
     return dict(sorted(found.items()))
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The functions of one module that turn `(spark, source)` into a DataFrame."""
+    return {name: function for name, function in inspect.getmembers(module, inspect.isfunction) if _is_job(function)}
+
+
 def equivalent_sql(job: Job) -> str | None:
     """The file `<job>.sql` beside the job's code, if it has one.
 

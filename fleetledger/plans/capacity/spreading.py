@@ -39,7 +39,7 @@ def spread_units(
     pools = materialize(best.groupBy("demand").agg(set_fingerprint("hostname").alias("pool")))
     plan.fill_by_load(lookup(plan.waiting, pools, "demand"), lookup(best, pools, "demand"))
     # This repeats only if units of one service that need different volumes have met at a holder and filled it.
-    while plan.use_holders_with_room(holders):
+    while not plan.waiting.dropna().isEmpty() and plan.use_holders_with_room(holders):
         pass
     # Units without containers add no load, so they are dealt out on their own.
     everywhere = ready.withColumn("pool", F.explode(F.lit([True, False])))
@@ -75,6 +75,8 @@ class _Plan:
 
     def fill_by_load(self, units: DataFrame, nodes: DataFrame) -> None:
         """Deal the `units` of each `pool` to its `nodes` so that their loads end up as level as they can."""
+        if units.isEmpty() or self._ready.isEmpty():
+            return
         with released_on_exit() as keep:
             nodes = materialize(lookup(nodes.select("pool", "hostname").distinct(), self._loads(), "hostname"))
             arrivals = units.groupBy("pool").agg(F.count("*").alias("arrivals"))
@@ -107,7 +109,7 @@ class _Plan:
         A service draws one node for each waiting unit and one for each node that it is on, all different. So it
         has either every ready node or at least one free node per unit.
         """
-        if self.waiting.isEmpty():
+        if self.waiting.isEmpty() or self._ready.isEmpty():
             return
         with released_on_exit() as keep:
             occupied = having(self._replicas(), self.waiting, "service_name")

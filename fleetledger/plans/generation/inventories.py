@@ -23,8 +23,8 @@ from fleetledger.sources.scratch import materialize
 _STAGES = (
     {
         "nodes": rows.generate_nodes,
-        "global_volumes": rows.generate_global_volumes,
-        "distributed_volumes": rows.generate_distributed_volumes,
+        "global_volumes": partial(rows.volumes_without_node, "global"),
+        "distributed_volumes": partial(rows.volumes_without_node, "distributed"),
     },
     {
         "containers": rows.generate_containers,

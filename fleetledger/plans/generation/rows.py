@@ -89,21 +89,13 @@ def generate_local_volumes(
     return _as_volumes(rows.dropna(), draws)
 
 
-def generate_global_volumes(
-    spark: SparkSession, source: Source, *, seed: int = 0, attempts: int | None = None
-) -> DataFrame:
-    """Random global volumes, each on a server with a random address."""
-    draws = Draws(seed, "global_volumes")
-    rows = _attempts(open_inventory(spark, source), "global_volumes", attempts)
-    return _as_volumes(rows.withColumn("server_ip", draws.ipv4("server")), draws)
-
-
-def generate_distributed_volumes(
-    spark: SparkSession, source: Source, *, seed: int = 0, attempts: int | None = None
+def volumes_without_node(
+    kind: str, spark: SparkSession, source: Source, *, seed: int = 0, attempts: int | None = None
 ) -> DataFrame:
-    """Random distributed volumes, as yet without copies."""
-    rows = _attempts(open_inventory(spark, source), "distributed_volumes", attempts)
-    return _as_volumes(rows, Draws(seed, "distributed_volumes"))
+    """Random global volumes, each on a server with a random address, or distributed ones, as yet without copies."""
+    draws = Draws(seed, f"{kind}_volumes")
+    rows = _attempts(open_inventory(spark, source), f"{kind}_volumes", attempts)
+    return _as_volumes(rows.withColumn("server_ip", draws.ipv4("server")) if kind == "global" else rows, draws)
 
 
 def generate_volumes(
@@ -119,8 +111,8 @@ def generate_volumes(
     inventory = open_inventory(spark, source)
     parts = (
         generate_local_volumes(spark, inventory, seed=seed, attempts=local_attempts),
-        generate_global_volumes(spark, inventory, seed=seed, attempts=global_attempts),
-        generate_distributed_volumes(spark, inventory, seed=seed, attempts=distributed_attempts),
+        volumes_without_node("global", spark, inventory, seed=seed, attempts=global_attempts),
+        volumes_without_node("distributed", spark, inventory, seed=seed, attempts=distributed_attempts),
     )
     return union_all(part.selectExpr(f"'{kind}' AS kind", "*") for kind, part in zip(KINDS, parts, strict=True))
 

@@ -67,11 +67,11 @@ def bag(rows: DataFrame | Iterable[Mapping | tuple]) -> Counter:
     return Counter(tuple(float(f"{c:.9e}") if isinstance(c, float) else c for c in row) for row in cells)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    """The result has the same columns, types and rows as `sql` gives on the tables in `folder`."""
+def assert_matches_sql(result: DataFrame, sql: str, folder: str, tables: Iterable[str] = INPUTS) -> None:
+    """The result has the same columns, types and rows as `sql` gives on the `tables` in `folder`."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in INPUTS:
+        for name in tables:
             database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         actual, expected = database.from_arrow(result.toArrow()), database.sql(sql)
         assert (actual.columns, actual.types) == (expected.columns, expected.types)

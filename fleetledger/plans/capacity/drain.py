@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetledger.functions.text import set_fingerprint
 from fleetledger.operators.frames import union_all
 from fleetledger.operators.graphs import connected_groups
-from fleetledger.operators.joins import flag, having, lacking, lookup, tiled_join, with_totals
+from fleetledger.operators.joins import having, lacking, lookup, tiled_join, with_totals
 from fleetledger.operators.sampling import consecutive_draws, sample_parent
 from fleetledger.plans.capacity.placement import ready_nodes
 from fleetledger.plans.capacity.spreading import spread_units
@@ -51,7 +51,8 @@ def plan_node_drain(spark: SparkSession, source: Source, *, min_copies: int = 2,
     needs = materialize(lookup(copyable, sizes, "volume_name", "left"))
 
     demands = needs.groupBy("unit").agg(set_fingerprint("volume_name").alias("demand"))
-    units = materialize(containers.select("unit").union(volumes.select("unit")).distinct().join(demands, "unit", "left"))
+    units = containers.select("unit").union(volumes.select("unit")).distinct()
+    units = materialize(units.join(demands, "unit", "left"))
     holders = _holders(needs, units, ready_copies)
     targets = spread_units(units, containers, holders, ready, inventory["containers"], seed)
 

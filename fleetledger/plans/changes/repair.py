@@ -127,7 +127,9 @@ def _repair_releases(work: _Workbench) -> None:
     emptied = counted.where("actual_count = 0")
     work.delete("deployments", emptied, "participation")
     final = materialize(_untangled(_relinked(counted.where("actual_count > 0"), emptied)))
-    rule = F.expr("CASE WHEN relinked OR cut THEN 'chain' WHEN dangling THEN 'reference' WHEN drifted THEN 'counter' END")
+    rule = F.expr(
+        "CASE WHEN relinked OR cut THEN 'chain' WHEN dangling THEN 'reference' WHEN drifted THEN 'counter' END"
+    )
     work.update("deployments", final.where(rule.isNotNull()), rule)
     work.note("deployments", final.where(f"actual_count > {MAX_COUNTER}"), "unresolved", F.lit("counter"))
 
@@ -198,7 +200,8 @@ def _repair_storage(work: _Workbench) -> None:
     work.delete("volume_mounts", misplaced, "placement")
 
     work.delete(_COPIES, lacking(work[_COPIES], work["distributed_volumes"], "volume_name", unique=True), "reference")
-    work.insert(_COPIES, distributed_mount_violations(spark, work.inventory).select(*ALLOCATION).distinct(), "placement")
+    needed = distributed_mount_violations(spark, work.inventory).select(*ALLOCATION).distinct()
+    work.insert(_COPIES, needed, "placement")
     homeless = lacking(work["distributed_volumes"], work[_COPIES], "volume_name")
     work.insert(_COPIES, _on_some_node(work, homeless, "volume_name"), "participation")
 

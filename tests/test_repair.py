@@ -43,10 +43,7 @@ def test_the_log_has_exactly_the_changes_and_no_volume_or_service_is_deleted(mes
         if before.get(key) != after.get(key):
             action, cost = ("delete", 2) if key not in after else ("update" if key in before else "insert", 1)
             expected.append((key[0], "|".join(key[1]), action, cost, json.dumps(after.get(key))))
-    logged = (
-        (row["table_name"], row["row_key"], row["action"], row["cost"], json.dumps(json.loads(row["new_row"] or "null")))
-        for row in repaired[1]
-    )
+    logged = ((*list(row.values())[:4], json.dumps(json.loads(row["new_row"] or "null"))) for row in repaired[1])
     assert bag(logged) == bag(expected)
     assert {row["rule"] for row in repaired[1]} == {"reference", "placement", "participation", "counter", "chain"}
     assert not {table for table, _ in before.keys() ^ after.keys()} & {"storage_volumes", "services"}

@@ -117,7 +117,7 @@ def test_check_not_null(check):
         + [(2, "storage_volumes", "hostname"), (3, "storage_volumes", "server_ip")],
         write_requests=[
             *[write(1, "admins")] * 2,
-            *(write(n, "storage_volumes", kind=kind, **whole) for n, kind in enumerate(["local", "global", "Local"], 2)),
+            *(write(n, "storage_volumes", kind=k, **whole) for n, k in enumerate(["local", "global", "Local"], 2)),
             write(5, "deployments", **complete),
             write(6, "admins", "INSERT"),
         ],
@@ -262,7 +262,7 @@ def test_under_replicated_volumes(check):
         nodes=[node("a"), node("b"), node("c", "Drain")],
         storage_volumes=[*(volume(name, "distributed") for name in ("safe", "thin", "bare")), volume("thin", "local")],
         distributed_allocations=[("a", "safe"), ("b", "safe"), ("a", "thin"), ("c", "thin"), ("absent", "thin")],
-        volume_mounts=[*(mount(name, "web", "distributed", "thin") for name in "12"), mount("1", "db", "local", "thin")],
+        volume_mounts=[*(mount(n, "web", "distributed", "thin") for n in "12"), mount("1", "db", "local", "thin")],
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Hashable
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
@@ -52,21 +53,26 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|(?<!\d)\d\d?(?!\d)")
 _OVERLONG_REFERENCE = re.compile(r"&#(\d{9,})")
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element that holds the text runs from `start` to `end`. `path` hashes the tags and classes down to it."""
+    """An element that holds the text runs from `start` to `end`. `path` hashes the generalised steps down to it."""
 
     tag: str
     path: int
-    named: bool
+    classes: str
     furniture: bool
     start: int
     end: int = 0
 
+    @property
+    def family(self) -> Hashable:
+        """Equal for the parts of one thing: sections, or elements with the very same classes, on one path."""
+        return (self.path, self.classes) if self.classes or self.tag == "section" else self
+
     def holds(self, other: Element | None) -> bool:
         return other is not None and self.start <= other.start and other.end <= self.end
 
@@ -86,7 +92,7 @@ class Page:
 
     def __init__(self, html: str):
         self.runs: list[Run] = []
-        self._elements = [Element("body", 0, False, False, 0)]
+        self._elements = [Element("body", 0, "", False, 0)]
         self._open = self._elements[:]
         self._depths: Counter[str] = Counter()
         self._block = self._prose_depth = 0
@@ -121,10 +127,10 @@ class Page:
             self._close_paragraph()
         while self._open[-1].tag in ENDS_SIBLINGS.get(tag, ()):
             self._close(self._open[-1].tag)
-        step, furniture = _describe(tag, attributes, self._depths["article"] > 0)
+        step, classes, furniture = _describe(tag, attributes, self._depths["article"] > 0)
         parent = self._open[-1].path
         path = parent if tag in INLINE else xxhash.xxh64_intdigest(step.encode(), parent) >> 1
-        self._open.append(Element(tag, path, step != tag, furniture, len(self.runs)))
+        self._open.append(Element(tag, path, classes, furniture, len(self.runs)))
         self._elements.append(self._open[-1])
         self._depths[tag] += 1
         self._prose_depth += tag in PROSE
@@ -159,10 +165,11 @@ class Page:
 
 
 @lru_cache(maxsize=4096)
-def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
-    """An element's step in a path, and whether it is furniture. An article's own header holds its title and stays.
+def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, str, bool]:
+    """An element's step in a path, its classes, and whether it is furniture. An article's own header is not.
 
-    The step leaves out numbers and qualified class names, which differ between pages of one template.
+    The step leaves out what differs between pages of one template: long numbers and qualified class names. An id
+    or role stands in for missing classes.
     """
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes, others = _names(values.get("class", "")), _names(f"{values.get('id', '')} {values.get('role', '')}")
@@ -170,8 +177,8 @@ def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
     hidden = "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", "")
     if in_article or tag in PROSE:
         marks.discard("header")
-    step = ".".join([tag, *sorted("-".join(name) for name in classes or others)])
-    return step, hidden or bool(marks)
+    names = classes or {tuple(filter(str.isalpha, name)) for name in others}
+    return ".".join([tag, *sorted(map("-".join, names))]), values.get("class", ""), hidden or bool(marks)
 
 
 def _names(attribute: str) -> set[tuple[str, ...]]:

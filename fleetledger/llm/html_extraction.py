@@ -7,6 +7,7 @@ host, and a second pass extracts each page along its host's winning paths.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import accumulate, groupby
 
@@ -20,9 +21,11 @@ from fleetledger.sources.scratch import release
 
 # A page votes for its innermost container that scores at least this. A score is the container's share of the
 # page's unlinked text, plus a bonus for each sign that the author meant it as the article.
-WINNING_SCORE = 0.8
-SEMANTIC_BONUS = 0.4
-HEADLINE_BONUS = 0.5
+WINNING_SCORE = 0.5
+SEMANTIC_BONUS = 0.25
+HEADLINE_BONUS = 0.3
+# A container that adds the headline to the text, and at most this many other characters, is part of the article.
+BYLINE_CHARACTERS = 100
 # Outside paragraphs and headings, a block with this share of its letters in links is a menu entry.
 MENU_LINK_SHARE = 0.9
 
@@ -81,16 +84,14 @@ def _ballot(host: str, html: bytes) -> Iterator[tuple[str, int, bool]]:
 
 
 def _extract(html: bytes, winners: Sequence[int] | None) -> tuple[str, bool]:
-    """Containers that share a class are parts of one article. Of bare ones with one path, only the best is taken."""
+    """The text of the best container on the first winning path that the page has, and of its other parts."""
     page = _parse(html)
-    candidates, choice = _score_containers(page)
-    if choice is None:
-        return "", False
-    offered = {container.path for container in candidates}
+    scores, choice = _score_containers(page)
+    offered = {container.path for container in scores}
     agreed = [] if winners is None else [path for path in winners if path in offered]
-    parts = [container for container in candidates if container.path == [*agreed, choice.path][0]]
-    if not parts[0].named and parts[0].tag != "section":
-        parts = [choice if choice in parts else max(parts, key=candidates.get)]
+    if agreed and choice.path != agreed[0]:
+        choice = max((container for container in scores if container.path == agreed[0]), key=scores.get)
+    parts = (container for container in scores if container.family == choice.family)
     return " ".join(block for part in parts for block in _blocks(page, part)), bool(agreed)
 
 
@@ -101,22 +102,32 @@ def _parse(html: bytes) -> Page:
 def _score_containers(page: Page) -> tuple[dict[Element, float], Element | None]:
     """The scores of the containers that hold any content, in page order, and the page's own choice among them.
 
-    The search goes inwards only as long as it keeps the headline, and it stops at an `article`.
+    The search goes inwards, but not below an `article`, and not if all that it would shed is the headline.
     """
     sizes = [0, *accumulate(0 if run.linked and not run.prose else len(run.text.strip()) for run in page.runs)]
 
     def size(element: Element) -> int:
         return sizes[element.end] - sizes[element.start]
 
+    families, paths = Counter(), Counter()
+    for container in page.containers:
+        families[container.family] += size(container)
+        paths[container.path, container.classes] += size(container)
     headline = next(filter(size, page.headlines), None)
-    scores, best = {}, page.containers[0]
+    scores, best, certain = {}, page.containers[0], False
     for container in filter(size, page.containers):
         semantic = container.tag in ("article", "main")
-        titled = container.holds(headline) and size(container) > 2 * size(headline)
-        score = scores[container] = size(container) / sizes[-1] + SEMANTIC_BONUS * semantic + HEADLINE_BONUS * titled
-        loses_title = best.holds(headline) and not container.holds(headline) and not semantic
-        if score >= WINNING_SCORE and best.holds(container) and best.tag != "article" and not loses_title:
-            best = container
+        titled = container.holds(headline) and (semantic or size(container) > 2 * size(headline))
+        share = families[container.family] / sizes[-1]
+        score = scores[container] = share + SEMANTIC_BONUS * semantic + HEADLINE_BONUS * titled
+        if best.holds(container):
+            sheds_headline = best.holds(headline) and not container.holds(headline)
+            shed = size(best) - paths[container.path, container.classes]
+            better = best.tag != "article" and not (sheds_headline and shed <= size(headline) + BYLINE_CHARACTERS)
+        else:
+            better = not certain and (score > scores[best] or (semantic and titled))
+        if better and score >= WINNING_SCORE:
+            best, certain = container, certain or (semantic and titled)
     return scores, best if scores else None
 
 

@@ -35,6 +35,9 @@ CHUNK_BYTES = 2**21
 # Entries per broadcast, at 16 bytes each.
 SHARD_ENTRIES = 4_000_000
 
+# Sorted n-gram hashes, and their weights.
+Shard = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class NgramModels:
@@ -159,8 +162,8 @@ def _hashes(model: np.ndarray, size: np.ndarray | int, gram: np.ndarray) -> np.n
     return mix(mix(model) ^ (np.asarray(size, np.uint64) << np.uint64(56) | gram.astype(np.uint64)))
 
 
-def _sorted_shards(weights: DataFrame, max_entries: int, depth: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Sorted n-gram hashes with their weights, never more than `max_entries` at a time."""
+def _sorted_shards(weights: DataFrame, max_entries: int, depth: int = 0) -> Iterator[Shard]:
+    """All entries, never more than `max_entries` at a time. Each shard is counted before it is collected."""
     if (entries := weights.count()) > max_entries:
         parts = math.ceil(1.1 * entries / max_entries)
         part = F.pmod(F.xxhash64(F.lit(depth), "model", "size", "gram"), F.lit(parts))
@@ -173,7 +176,7 @@ def _sorted_shards(weights: DataFrame, max_entries: int, depth: int = 0) -> Iter
     yield hashes[ascending], table["weight"].to_numpy()[ascending]
 
 
-def _weights_of_endings(shard: tuple[np.ndarray, np.ndarray], model: int, grams: np.ndarray, sizes: range) -> np.ndarray:
+def _weights_of_endings(shard: Shard, model: int, grams: np.ndarray, sizes: range) -> np.ndarray:
     hashes, weights = shard
     total = np.zeros(len(grams))
     for size in sizes if len(hashes) else ():

@@ -108,9 +108,8 @@ def close_links(fingerprints: DataFrame, max_distance: int, block_size: int = BL
     entries = fingerprints.select("fingerprint", F.explode(masks).alias("mask")).selectExpr(
         "xxhash64(mask, fingerprint & mask) AS bucket", "fingerprint"
     )
-    shared = store(
-        entries.groupBy("bucket").count().where("count > 1").selectExpr("bucket", f"ceil(count / {block_size}) AS blocks")
-    )
+    sizes = entries.groupBy("bucket").count()
+    shared = store(sizes.where("count > 1").selectExpr("bucket", f"ceil(count / {block_size}) AS blocks"))
     tiles = (
         entries.join(shared, "bucket")
         .selectExpr("*", "pmod(xxhash64(fingerprint), blocks) AS own", "explode(sequence(0L, blocks - 1)) AS other")

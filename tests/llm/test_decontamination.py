@@ -69,7 +69,8 @@ def test_hits_equal_a_plain_search_with_one_shard_or_several(spark, shard_bytes)
     texts = [(",".join(row["item_ids"]), " ".join(plain_words(row["clean_text"]))) for row in scanned]
     assert bag(a + b for a, b in zip(counts, texts)) == bag(expected)
     assert all(row["clean_text"] == row["text"] for row in scanned if not row["n_hit"])
-    assert {row["doc_id"]: row["longest_match"] for row in scanned if row["n_hit"]} == {1: 30, 3: 13, 4: 13, 5: 3, 6: 40}
+    longest = {row["doc_id"]: row["longest_match"] for row in scanned if row["n_hit"]}
+    assert longest == {1: 30, 3: 13, 4: 13, 5: 3, 6: 40}
     assert keeps_extra_columns(result)
 
 

@@ -33,6 +33,14 @@ LAYOUTS = {
         f"<div class=story><h1>Title</h1><p>{BODY}</p><ul><li><a href=x>Next story</a></ul><p>{MORE}</p></div>"
         f"<div class=comment-list><p>{NOISE}</p><p>{NOISE}</p></div>"
     ),
+    "grid columns": (
+        f"<div class=top><h1>Site</h1>{prose(4, 20)}</div><div class=col-8><h2>Title</h2><p>{BODY}<p>{MORE}</div>"
+        f"<div class=col-4><p>{prose(5, 50)}</div>"
+    ),
+    "parts between adverts": (
+        f"<div class=part>Title {BODY}</div><div class=x1>{prose(6, 70)}</div><div class=part>{MORE}</div>"
+    ),
+    "a div per paragraph": f"<div><h1>Title</h1><div>{BODY}</div><div>{MORE}</div></div><div>{prose(7, 30)}</div>",
     "own header": f"<article><header><h1>Title</h1></header><section>{BODY}</section><section>{MORE}</section>",
 }
 MARKUP = {
@@ -55,7 +63,8 @@ def alone(html):
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_only_the_article_is_left_of_common_layouts(layout):
-    assert alone(f"<!DOCTYPE html><html><head><title>Tab</title></head><body>{LAYOUTS[layout]}") == f"Title {BODY} {MORE}"
+    page = f"<!DOCTYPE html><html><head><title>Tab</title></head><body>{LAYOUTS[layout]}"
+    assert alone(page) == f"Title {BODY} {MORE}"
 
 
 def test_references_white_space_and_broken_markup():
@@ -64,7 +73,7 @@ def test_references_white_space_and_broken_markup():
 
 def test_the_host_outvotes_a_page_whose_teasers_are_longer_than_its_article(spark):
     def page(number, article, teasers):
-        return f"<div class='c{number} text'><p>{article}</p></div><div class=box><p>{teasers}</p></div>"
+        return f"<div class='post-{1000 + number} text'><p>{article}</p></div><div class=box><p>{teasers}</p></div>"
 
     rows = [(n, f"https://www.a.example/{n}", page(n, prose(n, 200), "See also")) for n in range(6)]
     rows += [(6 + n, f"http://a.example/old{n}", f"<center>{prose(n, 30)}</center>") for n in range(2)]

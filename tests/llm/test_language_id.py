@@ -15,7 +15,8 @@ LABELS = {"en": "one", "fr": "two", "ru": "two"}
 
 def labelled_rows():
     rows = [(n, prose(n, 5 + n, style), LABELS[style]) for n, style in enumerate(list(LABELS) * 60)]
-    return rows + [(900, None, "one"), (901, "1234", "digits"), (902, prose(1, 50), None), (None, "the", "one"), rows[0]]
+    odd = [(900, None, "one"), (901, "1234", "digits"), (902, prose(1, 50), None), (None, "the", "one"), rows[0]]
+    return rows + odd
 
 
 @pytest.fixture(scope="module")

@@ -16,14 +16,16 @@ def found(result):
 def test_variants_of_a_licence_match_and_changed_terms_do_not(spark):
     respelled = MIT.replace("sublicense", "sub-licence").replace("COPYRIGHT HOLDERS", "Copyright\nOwners")
     bulleted = FULL_TEXTS["BSD-3-Clause"].replace("1. ", "* ").replace("2. ", "(b) ").replace("above ", "above\n")
+    shouted = textwrap.fill(MIT.upper(), 40).replace(" AND ", " & ").replace('"', "”")
+    notices = "released under the MIT licence\nLicensed under CC BY-NC 4.0."
     cases = [
         (f"MIT License\n\nCopyright (c) 2020 Ann Example\n\n{MIT}\n", "MIT", "text"),
-        (f"© Example Ltd.\r\n{textwrap.fill(MIT.upper(), 40)}".replace(" AND ", " & ").replace('"', "”"), "MIT", "text"),
+        (f"© Example Ltd.\r\n{shouted}", "MIT", "text"),
         (textwrap.indent(respelled, "// "), "MIT", "text"),
         (f"# Copyright 1999-2004 Bo Example\n# All rights reserved.\n{bulleted}", "BSD-3-Clause", "text"),
         (FULL_TEXTS["BSD-2-Clause"], "BSD-2-Clause", "text"),
         (f"{prose(1, 50)}\n \n{FULL_TEXTS['Apache-2.0'].replace('http', 'https')}\n\ncode", "Apache-2.0", "paragraph"),
-        (f"{prose(2, 30_000)}\nreleased under the MIT licence\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0,MIT", "line"),
+        (f"{prose(2, 30_000)}\n{notices}", "CC-BY-NC-4.0,MIT", "line"),
         (MIT.replace("free of charge", "for a fee"), "", None),
         (f"{MIT} Not for commercial use.", "", None),
         ("This is not released under the MIT License.", "", None),

@@ -46,7 +46,8 @@ def test_sequences_hold_every_id_of_the_tokenizer_exactly_once(spark, file):
 
     encoded = [(n, tokenizer.encode(text or "", add_special_tokens=False).ids + [1]) for n, text in rows]
     expected = [(n, s, len(ids), *ids[s : s + 256]) for n, ids in encoded for s in range(0, len(ids), 256)]
-    assert bag((p["doc_id"], p["start"], p["doc_tokens"], *np.frombuffer(p["ids"], "<u4")) for p in pieces) == bag(expected)
+    found = ((p["doc_id"], p["start"], p["doc_tokens"], *np.frombuffer(p["ids"], "<u4")) for p in pieces)
+    assert bag(found) == bag(expected)
 
     sequences = defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece["offset"]):

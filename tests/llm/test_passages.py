@@ -35,8 +35,8 @@ def test_the_first_chain_is_as_good_as_a_quadratic_search_finds():
         matches = sorted({Match(dice.randrange(300), dice.randrange(300), dice.randint(1, 12)) for _ in range(40)})
         best = {}
         for match in matches:
-            before = (best[m] - cost(m, match) for m in best if m.end <= match.start and m.source_end <= match.source_start)
-            best[match] = match.length + max([0, *before])
+            before = (m for m in best if m.end <= match.start and m.source_end <= match.source_start)
+            best[match] = match.length + max([0, *(best[m] - cost(m, match) for m in before)])
         chains = list(collinear_chains(matches, max_gap=1000))
         score = sum(match.length for match in chains[0]) - sum(map(cost, chains[0], chains[0][1:]))
         assert score == pytest.approx(max(best.values()))

@@ -39,7 +39,8 @@ def test_the_likeliest_segmentation_counts_and_ties_go_to_the_shortest(spark):
     rows = [(1, "ab"), (2, "ba"), (3, "é"), (4, "ab ab\n")]
     docs = documents(spark, rows).withColumnRenamed("count", "n_tokens")
     counted = count_tokens(docs, UnigramVocabulary(scores, byte_fallback=False))
-    assert bag(counted.select("doc_id", "n_pre_tokens", "n_tokens")) == bag([(1, 1, 2), (2, 1, 3), (3, 1, 2), (4, 3, 5)])
+    expected = [(1, 1, 2), (2, 1, 3), (3, 1, 2), (4, 3, 5)]
+    assert bag(counted.select("doc_id", "n_pre_tokens", "n_tokens")) == bag(expected)
 
 
 def test_a_shared_prefix_is_scored_once():

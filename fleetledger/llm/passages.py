@@ -2,8 +2,8 @@
 
 1. Documents are sketched by the minimizers of their word k-mers. A join ties each seed to the first document that
    has it, so a passage in n documents makes n matches and not n².
-2. Where all seeds of a stretch were seen before, but perhaps in different documents, those ties could miss the one
-   document that has the whole stretch. Such stretches are seeded again with all their full-length windows.
+2. The first holders of a passage's seeds may be different documents, none of which has all of it. So stretches in
+   which every seed is shared are seeded again, with all their windows of full passage length.
 3. The matches travel to their source document, which chains them and sends back the words around each chain.
 4. The later document aligns these excerpts with its own words and cuts the passages out.
 """
@@ -30,7 +30,7 @@ from fleetledger.sources.scratch import release
 WORD = re.compile(rb"\S+")
 WORD_ID = np.dtype("<u4")
 
-_SKETCHES = "doc_id bigint, seed array<bigint>, position array<int>, again array<boolean>"
+_SKETCHES = "doc_id bigint, seed array<bigint>, position array<int>"
 _CHAINS = "doc_id bigint, source_id bigint, excerpt_start int, excerpt binary, matches array<array<int>>"
 _PASSAGES = "array<struct<start: bigint, end: bigint, source_id: bigint, source_start: bigint, identity: double>>"
 
@@ -43,7 +43,7 @@ def remove_repeated_passages(
     Words are split at ASCII white space, with A-Z lower-cased. A passage is a range of at least `min_words` words
     whose `identity` with its source, one less the edits per word, is `min_identity` or more. `clean_text` lacks
     the `n_removed` words of all passages. Word-for-word repeats are always found. An edited one is found if two
-    of its seeds, runs of `seed_words` words, are intact.
+    of its seeds, runs of `seed_words` words, are intact and first occur in its source.
 
     The first document keeps its passage, and repeats within a document stay. Null and empty texts have no words
     and stay as they are. Texts are read whole. A row with a null id is neither changed nor a source, and rows with
@@ -53,27 +53,26 @@ def remove_repeated_passages(
     search = _Search(min_words, seed_words, min_identity)
     texts = docs.select(F.col("doc_id").cast("bigint"), utf8().alias("text")).dropna(subset=["doc_id"])
 
-    sparse_hits = _repeated_seeds(flat_map(texts, _SKETCHES, search.sketch_minimizers))
-    sparse = store(_worth_chaining(sparse_hits, search))
-    stretches = sparse.where("solid").groupBy("doc_id").agg(F.collect_set(F.array("first", "last")).alias("stretches"))
-    dense = _repeated_seeds(flat_map(texts.join(stretches, "doc_id"), _SKETCHES, search.sketch_windows))
+    shared = _shared_seeds(flat_map(texts, _SKETCHES, search.sketch_minimizers))
+    stretches = store(_shared_stretches(shared, search))
+    windows = _shared_seeds(flat_map(texts.join(stretches, "doc_id"), _SKETCHES, search.sketch_windows))
 
     # The salt keeps the requests to a much-copied source apart, without sending its text once per copy.
-    requests = (
-        sparse.withColumn("length", F.lit(seed_words))
-        .unionByName(dense.withColumn("length", F.lit(min_words)), allowMissingColumns=True)
-        .where("doc_id > source_id")
+    requests = store(
+        _with_company(shared.where("doc_id > source_id"), search.max_gap)
+        .withColumn("length", F.lit(seed_words))
+        .unionByName(windows.where("doc_id > source_id").withColumn("length", F.lit(min_words)))
         .groupBy("source_id", F.pmod(F.xxhash64("doc_id"), F.lit(shuffle_partitions(docs))))
         .agg(F.collect_list(F.struct("doc_id", "seed", "position", "length")).alias("hits"))
         .select("source_id", "hits.doc_id", "hits.seed", "hits.position", "hits.length")
     )
-    answered = lookup(requests, texts.withColumnRenamed("doc_id", "source_id"), "source_id")
-    chains = store(flat_map(answered, _CHAINS, search.chain_at_source))
-    release(sparse_hits, sparse, dense)
+    release(shared, stretches, windows)
+    answered = requests.join(texts.withColumnRenamed("doc_id", "source_id"), "source_id")
+    chains = flat_map(answered, _CHAINS, search.chain_at_source)
 
     key, found = unused_name(docs, "_key"), unused_name(docs, "_chains")
     by_document = store(chains.groupBy("doc_id").agg(F.collect_list(F.struct(*chains.columns[1:]))).toDF(key, found))
-    release(chains)
+    release(requests)
     joined = docs.join(by_document, F.col("doc_id") == F.col(key), "left")
     results = f"n_words bigint, passages {_PASSAGES}, n_removed bigint, clean_text string"
     return (
@@ -83,12 +82,9 @@ def remove_repeated_passages(
     )
 
 
-def _repeated_seeds(sketches: DataFrame) -> DataFrame:
-    """All occurrences but the very first of each seed that several documents have, with the first as `source_id`."""
+def _shared_seeds(sketches: DataFrame) -> DataFrame:
+    """The occurrences of seeds that several documents have, by `number` in their sketch, with the first `source_id`."""
     sketches = store(sketches)
-    seeds = sketches.selectExpr("doc_id", "posexplode(arrays_zip(seed, position, again)) AS (number, hit)").select(
-        "doc_id", "number", "hit.*"
-    )
     sources = store(
         sketches.selectExpr("doc_id", "explode(seed) AS seed")
         .groupBy("seed")
@@ -96,29 +92,35 @@ def _repeated_seeds(sketches: DataFrame) -> DataFrame:
         .where("source_id < last_id")
         .drop("last_id")
     )
-    hits = store(seeds.join(sources, "seed").where("doc_id > source_id OR again").drop("again"))
+    seeds = sketches.selectExpr("doc_id", "posexplode(arrays_zip(seed, position)) AS (number, hit)")
+    hits = store(seeds.select("doc_id", "number", "hit.*").join(sources, "seed"))
     release(sketches, sources)
     return hits
 
 
-def _worth_chaining(hits: DataFrame, search: _Search) -> DataFrame:
-    """The hits that have another from the same source nearby, or lie in a `solid` stretch from `first` to `last`.
-
-    A stretch of consecutive seeds that are all hits is solid if a word-for-word passage could lie over it.
-    """
-    in_order = Window.partitionBy("doc_id").orderBy("number")
-    stretch = Window.partitionBy("doc_id", "stretch")
-    nearby = Window.partitionBy("doc_id", "source_id").orderBy("position").rangeBetween(-search.max_gap, search.max_gap)
+def _shared_stretches(hits: DataFrame, search: _Search) -> DataFrame:
+    """Per document, the first and last position of each run of shared seeds that could be all those of a passage."""
     return (
-        hits.withColumn("stretch", F.col("number") - F.dense_rank().over(in_order))
-        .withColumns({"first": F.min("position").over(stretch), "last": F.max("position").over(stretch)})
-        .withColumn("solid", F.col("last") - F.col("first") > search.kmers - 2 * search.window)
-        .withColumn("neighbours", F.count("*").over(nearby) - 1)
-        .where("solid OR neighbours > 0")
-        .drop("number", "stretch", "neighbours")
+        hits.withColumn("run", F.col("number") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("number")))
+        .groupBy("doc_id", "run")
+        .agg(F.min("position").alias("first"), F.max("position").alias("last"))
+        .where(F.col("last") - F.col("first") > search.kmers - 2 * search.window)
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.array("first", "last")).alias("stretches"))
     )
 
 
+def _with_company(hits: DataFrame, max_gap: int) -> DataFrame:
+    """The hits that have a different seed from the same source nearby. One alone is a chance match."""
+    in_order = Window.partitionBy("doc_id", "source_id").orderBy("position", "seed")
+    before, after = (
+        (F.abs(shift("position").over(in_order) - F.col("position")) <= max_gap)
+        & (shift("seed").over(in_order) != F.col("seed"))
+        for shift in (F.lag, F.lead)
+    )
+    return hits.withColumn("accompanied", before | after).where("accompanied").drop("accompanied")
+
+
 @dataclass(frozen=True)
 class _Search:
     """The parameters of a search, and its steps that work on one document at a time."""
@@ -147,7 +149,7 @@ class _Search:
 
     def sketch_minimizers(self, doc_id: int, text: bytes) -> Iterator[tuple]:
         if len(words := _word_ids(text)) >= self.min_identity * self.min_words:
-            yield _sketch(doc_id, *self._minimizers(words))
+            yield self._sketch(doc_id, *self._minimizers(words))
 
     def sketch_windows(self, doc_id: int, text: bytes, stretches: list[list[int]]) -> Iterator[tuple]:
         """The windows of passage length whose minimizers may all lie in one of the `stretches`."""
@@ -155,7 +157,7 @@ class _Search:
         firsts, lasts = np.array(stretches).T
         positions = np.unique(ranges(firsts - self.window + 1, lasts - firsts - self.kmers + 2 * self.window))
         positions = positions[(positions >= 0) & (positions < len(hashes))]
-        yield _sketch(doc_id, hashes[positions], positions)
+        yield self._sketch(doc_id, hashes[positions], positions)
 
     def chain_at_source(
         self, source_id: int, doc_ids: np.ndarray, seeds: np.ndarray, starts: np.ndarray, sizes: np.ndarray, text: bytes
@@ -198,6 +200,15 @@ class _Search:
         spans = merged(passage[:2] for passage in passages)
         return len(words), sorted(passages), int(removed.sum()), without_words(text, WORD, spans) if spans else None
 
+    def _sketch(self, doc_id: int, seeds: np.ndarray, positions: np.ndarray) -> tuple:
+        """Where a seed repeats within one passage length, its first and last occurrence stand for those between."""
+        if len(set(seeds.tolist())) < len(seeds):
+            cells = seeds + (positions // self.min_words).astype(np.uint64)
+            firsts, lasts = (np.unique(values, return_index=True)[1] for values in (cells, cells[::-1]))
+            kept = np.union1d(firsts, len(cells) - 1 - lasts)
+            seeds, positions = seeds[kept], positions[kept]
+        return doc_id, seeds.view(np.int64), positions.astype(np.int32)
+
     def _minimizers(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hashes = rolling_hashes(words, self.seed_words)
         positions = window_minima(hashes, self.window)
@@ -209,11 +220,5 @@ def _word_ids(text: bytes) -> np.ndarray:
     return np.fromiter(map(zlib.crc32, text.lower().split()), WORD_ID)
 
 
-def _sketch(doc_id: int, seeds: np.ndarray, positions: np.ndarray) -> tuple:
-    again = np.ones(len(seeds), bool)
-    again[np.unique(seeds, return_index=True)[1]] = False
-    return doc_id, seeds.view(np.int64), positions.astype(np.int32), again
-
-
 def _longest_first(chain: dict) -> tuple:
     return -sum(length for *_, length in chain["matches"]), chain["source_id"], chain["excerpt_start"], chain["matches"]

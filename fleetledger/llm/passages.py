@@ -23,12 +23,12 @@ from fleetledger.llm.arrays import ranges, rolling_hashes, run_heads, runs, wind
 from fleetledger.llm.chaining import Match, align_chain, collinear_chains, diagonal_runs
 from fleetledger.llm.spans import merged, without_words
 from fleetledger.llm.tasks import flat_map, store, unused_name, utf8, with_computed
-from fleetledger.operators.frames import shuffle_partitions
-from fleetledger.operators.joins import lookup
 from fleetledger.sources.scratch import release
 
 WORD = re.compile(rb"\S+")
 WORD_ID = np.dtype("<u4")
+# The hits that travel to a source together, on average. Its text is indexed once for all of them.
+HITS_PER_REQUEST = 10_000
 
 _SKETCHES = "doc_id bigint, seed array<bigint>, position array<int>"
 _CHAINS = "doc_id bigint, source_id bigint, excerpt_start int, excerpt binary, matches array<array<int>>"
@@ -57,16 +57,14 @@ def remove_repeated_passages(
     stretches = store(_shared_stretches(shared, search))
     windows = _shared_seeds(flat_map(texts.join(stretches, "doc_id"), _SKETCHES, search.sketch_windows))
 
-    # The salt keeps the requests to a much-copied source apart, without sending its text once per copy.
-    requests = store(
+    hits = store(
         _with_company(shared.where("doc_id > source_id"), search.max_gap)
         .withColumn("length", F.lit(seed_words))
         .unionByName(windows.where("doc_id > source_id").withColumn("length", F.lit(min_words)))
-        .groupBy("source_id", F.pmod(F.xxhash64("doc_id"), F.lit(shuffle_partitions(docs))))
-        .agg(F.collect_list(F.struct("doc_id", "seed", "position", "length")).alias("hits"))
-        .select("source_id", "hits.doc_id", "hits.seed", "hits.position", "hits.length")
+        .drop("number")
     )
-    release(shared, stretches, windows)
+    requests = store(_requests(hits))
+    release(shared, stretches, windows, hits)
     answered = requests.join(texts.withColumnRenamed("doc_id", "source_id"), "source_id")
     chains = flat_map(answered, _CHAINS, search.chain_at_source)
 
@@ -121,6 +119,17 @@ def _with_company(hits: DataFrame, max_gap: int) -> DataFrame:
     return hits.withColumn("accompanied", before | after).where("accompanied").drop("accompanied")
 
 
+def _requests(hits: DataFrame) -> DataFrame:
+    """The hits on each source as arrays. Those on a much-copied one are dealt over several rows, by document."""
+    parts = hits.groupBy("source_id").agg(F.ceil(F.count("*") / HITS_PER_REQUEST).alias("parts"))
+    return (
+        hits.join(store(parts.where("parts > 1")), "source_id", "left")
+        .groupBy("source_id", F.pmod(F.xxhash64("doc_id"), "parts"))
+        .agg(F.collect_list(F.struct("doc_id", "seed", "position", "length")).alias("hits"))
+        .select("source_id", "hits.doc_id", "hits.seed", "hits.position", "hits.length")
+    )
+
+
 @dataclass(frozen=True)
 class _Search:
     """The parameters of a search, and its steps that work on one document at a time."""

@@ -54,7 +54,7 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     if digests.count() <= MAX_BROADCAST_DIGESTS:
         digests = F.broadcast(digests)
     parts = (
-        docs.select("doc_id", canonical_lines("text").alias("lines"))
+        docs.select("doc_id", _bare_lines("text").alias("lines"))
         .withColumn("digest", _digest(F.col("lines")))
         .select("doc_id", "digest", F.posexplode(_digests_by_scope()).alias("level", "parts"))
         .select("doc_id", "digest", "level", F.explode_outer("parts").alias("part"))
@@ -74,28 +74,29 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     )
 
 
-def canonical_lines(text: Column | str) -> Column:
-    """The lower-case letters and digits of `text` in one spelling, line by line, without copyright lines."""
+def _bare_lines(text: Column | str) -> Column:
+    """The lower-case letters and digits of `text`, line by line, without copyright lines."""
     lines = F.regexp_replace(F.concat(F.lit("\n"), F.coalesce(F.lower(text), F.lit(""))), LINE_NOISE, "\n")
-    lines = F.regexp_replace(F.replace(lines, F.lit(" ")), r"[^a-z\n&\p{L}\p{N}]+", "")
-    for variant, spelling in EQUIVALENT_SPELLINGS.items():
-        lines = F.replace(lines, F.lit(variant), F.lit(spelling))
-    return lines
+    return F.regexp_replace(F.replace(lines, F.lit(" ")), r"[^a-z\n&\p{L}\p{N}]+", "")
 
 
 def _digest(lines: Column) -> Column:
-    return F.sha2(F.replace(lines, F.lit("\n")), 256)
+    """Spellings are unified after the lines are joined, so that it doesn't matter where a text was wrapped."""
+    text = F.replace(lines, F.lit("\n"))
+    for variant, spelling in EQUIVALENT_SPELLINGS.items():
+        text = F.replace(text, F.lit(variant), F.lit(spelling))
+    return F.sha2(text, 256)
 
 
 def _digests_by_scope() -> Column:
-    paragraphs = F.when(F.col("lines").contains("\n\n"), F.transform(F.split("lines", "\n\n"), _digest))
-    lines = F.transform(F.array_remove(F.split("lines", "\n"), ""), lambda line: F.sha2(line, 256))
-    return F.array(F.array("digest"), F.coalesce(paragraphs, F.array()), lines)
+    paragraphs = F.when(F.col("lines").contains("\n\n"), F.split("lines", "\n\n")).otherwise(F.array())
+    lines = F.array_remove(F.split("lines", "\n"), "")
+    return F.array(F.array("digest"), F.transform(paragraphs, _digest), F.transform(lines, _digest))
 
 
 def _digests(catalog: DataFrame) -> DataFrame:
     return (
-        catalog.select(F.col("license_id").cast("string"), _digest(canonical_lines("text")).alias("part"))
+        catalog.select(F.col("license_id").cast("string"), _digest(_bare_lines("text")).alias("part"))
         .where(F.col("license_id").isNotNull() & (F.col("part") != _digest(F.lit(""))))
         .groupBy("part")
         .agg(F.collect_set("license_id").alias("licenses"))

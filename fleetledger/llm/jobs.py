@@ -63,7 +63,6 @@ def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
         "bigint(size(item_ids)) AS n_items",
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "contaminated",
-        "longest_match",
     )
 
 

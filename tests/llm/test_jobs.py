@@ -11,12 +11,15 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
+from fleetledger.catalog import equivalent_sql
 from fleetledger.llm import jobs
+from fleetledger.llm.cli import main
+from fleetledger.sources.outputs import current
 from tests.llm.test_decontamination import plain_hits, plain_words
 from tests.llm.test_quality import plain_counts
 from tests.llm.test_simhash import groups_of, plain_simhash
 from tests.llm.test_suffix_dedup import plain_dedup
-from tests.support.tables import bag, records, tuples
+from tests.support.tables import assert_matches_sql, bag, records, tuples
 
 
 def table(folder, name):
@@ -28,8 +31,14 @@ def texts(tiny):
     return {row["doc_id"]: row["text"] for row in table(tiny, "documents")}
 
 
-def test_every_word_is_at_least_one_token(spark, tiny, texts):
-    counts = {doc_id: n_tokens for doc_id, _, n_tokens in tuples(jobs.token_counts(spark, tiny))}
+@pytest.mark.parametrize("job", [jobs.benchmark_overlap, jobs.repeated_strings])
+def test_job_matches_its_sql(spark, typical, job):
+    assert_matches_sql(job(spark, typical), equivalent_sql(job), typical, ["documents", "benchmark"])
+
+
+def test_the_command_line_publishes_token_counts(spark, tiny, texts, tmp_path):
+    main(["token_counts", tiny, str(tmp_path)])
+    counts = {doc_id: n_tokens for doc_id, _, n_tokens in tuples(spark.read.parquet(current(spark, str(tmp_path))))}
     assert all(len(text.split()) <= counts[n] <= len(text.encode()) + 1 for n, text in texts.items())
 
 
@@ -62,7 +71,7 @@ def test_benchmark_overlap_digests_the_items(spark, tiny, texts):
         hit, found = len({m for start, end, _ in hits for m in range(start, end)}), sorted({hit[2] for hit in hits})
         digest = hashlib.sha256(",".join(found).encode()).hexdigest()
         expected.append((n, size, hit, len(found), digest, hit > 0 and 20 * hit >= size))
-    assert bag(jobs.benchmark_overlap(spark, tiny).drop("longest_match")) == bag(expected)
+    assert bag(jobs.benchmark_overlap(spark, tiny)) == bag(expected)
 
 
 def test_later_copies_lose_all_their_words(spark, tiny, texts):
@@ -82,8 +91,9 @@ def test_packed_pieces_carry_the_checksums_of_their_ids(spark, tiny, texts):
 
 
 def test_repeated_strings_digest_what_is_left(spark, tiny, texts):
+    sizes = {n: len(text.encode()) for n, text in texts.items()}
     expected = [
-        (n, len(texts[n].encode()), len(texts[n].encode()) - len(kept), len(edges) // 2, hashlib.sha256(kept).hexdigest())
+        (n, sizes[n], sizes[n] - len(kept), len(edges) // 2, hashlib.sha256(kept).hexdigest())
         for n, edges, kept in plain_dedup(texts.items(), 50)
     ]
     assert bag(jobs.repeated_strings(spark, tiny)) == bag(expected)

@@ -40,13 +40,12 @@ def with_computed(rows: DataFrame, ddl: str, compute: Callable[..., tuple], *inp
     schema = StructType.fromDDL(ddl)
     fields = to_arrow_schema(schema)
 
-    def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for part in _as_batches((compute(*row) for row in _as_rows(batch.flatten())), fields):
-                yield part.to_struct_array()
+    def over_batch(batch: pa.Array) -> pa.Array:
+        parts = _as_batches((compute(*row) for row in _as_rows(batch.flatten())), fields)
+        return pa.chunked_array([part.to_struct_array() for part in parts], pa.struct(fields)).combine_chunks()
 
     # The results are repeatable. Saying otherwise keeps the optimizer from copying the call into a filter.
-    function = F.arrow_udf(over_batches, schema).asNondeterministic()
+    function = F.arrow_udf(over_batch, schema).asNondeterministic()
     arguments = F.struct(*((F.col(c) if isinstance(c, str) else c).alias(f"_{n}") for n, c in enumerate(inputs)))
     result = unused_name(rows)
     return (

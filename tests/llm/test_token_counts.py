@@ -2,10 +2,11 @@ import math
 import random
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from fleetledger.llm import token_counts, vocabularies
 from fleetledger.llm.token_counts import UnigramVocabulary, count_tokens
-from tests.llm.corpus import documents, keeps_extra_columns, odd_docs, prose
+from tests.llm.corpus import documents, keeps_extra_columns, odd_docs, prose, words
 from tests.support.tables import bag
 
 
@@ -52,6 +53,16 @@ def test_a_shared_prefix_is_scored_once():
     assert trie.size == len({f" {text}"[:end] for text in texts for end in range(len(text) + 2)})
 
 
+def test_counts_equal_those_of_sentencepieces_own_unigram_search():
+    # These four bytes set the model type in the file to unigram, which then reads its scores as log probabilities.
+    as_unigram = vocabularies.read_tokenizer_file("piece_bpe_32k.model") + b"\x12\x02\x18\x01"
+    model = SentencePieceProcessor(model_proto=as_unigram)
+    scores = {model.id_to_piece(n).replace("▁", " "): model.get_score(n) for n in range(259, model.vocab_size())}
+    trie = token_counts._PreTokenTrie(token_counts._PieceTable(UnigramVocabulary(scores)))
+    samples = [word for language in ("en", "fr", "ru") for word in words(1, 500, language)] + ["a𐍈"]
+    assert [trie[f" {word}"] for word in samples] == [len(model.encode(word)) for word in samples]
+
+
 def test_no_documents_give_no_rows(spark):
     assert count_tokens(documents(spark, []), UnigramVocabulary({})).isEmpty()
 

@@ -5,13 +5,15 @@ WITH texts AS (
     FROM (SELECT doc_id, NULL AS item_id, text FROM documents
           UNION ALL SELECT NULL, item_id::VARCHAR, text FROM benchmark)
 ), windows AS (
-    SELECT item_id, least(len(words), 13) AS size, words[start : start + 12] AS words
+    SELECT item_id, least(len(words), 13) AS size, array_to_string(words[start : start + 12], ' ') AS words
     FROM (SELECT *, unnest(range(1, greatest(len(words) - 11, 2))) AS start FROM texts WHERE doc_id IS NULL)
     WHERE len(words) > 0
 ), places AS (
-    SELECT doc_id, size, unnest(range(1, len(words) + 1)) AS start,
-           unnest([words[n : n + size - 1] FOR n IN range(1, len(words) + 1)]) AS words
-    FROM texts, (SELECT DISTINCT size FROM windows) WHERE doc_id IS NOT NULL
+    SELECT doc_id, size, start, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id, size ORDER BY start ROWS BETWEEN 0 PRECEDING AND size - 1 FOLLOWING) AS words
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM texts),
+         (SELECT DISTINCT size FROM windows)
+    WHERE doc_id IS NOT NULL
 ), hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item_id))) AS items
     FROM (SELECT doc_id, item_id, unnest(range(start, start + size)) AS word

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Licences without versions, and the names they go by.
 PLAIN_NAMES = {
@@ -95,8 +96,9 @@ FULL_TEXTS = {
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """One row of `license_id` and `text` for each known wording."""
-    ids, texts = zip(*_wordings())
-    return spark.createDataFrame(pa.table({"license_id": ids, "text": texts}))
+    wordings = F.from_json(F.lit(json.dumps(list(_wordings()))), "array<array<string>>")
+    pairs = spark.range(1, numPartitions=1).select(F.explode(wordings).alias("pair"))
+    return pairs.selectExpr("pair[0] AS license_id", "pair[1] AS text")
 
 
 def _wordings() -> Iterator[tuple[str, str]]:

@@ -1,30 +1,16 @@
 import random
-import re
 
 import pytest
 
 from fleetledger.llm.decontamination import decontaminate
 from fleetledger.llm.suffix_automaton import WindowAutomaton
 from tests.llm.corpus import documents, keeps_extra_columns, odd_docs, prose, words
+from tests.llm.plain import plain_hits, plain_words
 from tests.support.tables import bag, records
 
 ITEMS = "item_id bigint, text string"
 
 
-def plain_words(text):
-    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
-
-
-def plain_hits(text, items, size):
-    """Every (start, end, item) where a window of the item occurs."""
-    owners = {}
-    for item_id, item in items:
-        for start in range(max(len(item) - size + 1, 1) if item else 0):
-            owners.setdefault(tuple(item[start : start + size]), set()).add(item_id)
-    places = ((start, start + width) for width in set(map(len, owners)) for start in range(len(text) - width + 1))
-    return {(start, end, item_id) for start, end in places for item_id in owners.get(tuple(text[start:end]), ())}
-
-
 def test_the_automaton_finds_all_windows_and_longest_matches_over_a_tiny_vocabulary():
     dice = random.Random(1)
     for _ in range(300):

@@ -1,4 +1,4 @@
-"""The jobs on the sample tables, against the plain versions from the operators' tests."""
+"""The jobs on the sample tables, against their SQL, brute-force versions or the given labels."""
 
 import hashlib
 import html
@@ -15,10 +15,7 @@ from fleetledger.catalog import equivalent_sql
 from fleetledger.llm import jobs
 from fleetledger.llm.cli import main
 from fleetledger.sources.outputs import current
-from tests.llm.test_decontamination import plain_hits, plain_words
-from tests.llm.test_quality import plain_counts
-from tests.llm.test_simhash import groups_of, plain_simhash
-from tests.llm.test_suffix_dedup import plain_dedup
+from tests.llm.plain import groups_of, plain_counts, plain_dedup, plain_hits, plain_simhash, plain_words
 from tests.support.tables import assert_matches_sql, bag, records, tuples
 
 

@@ -1,6 +1,5 @@
 import math
 import random
-import re
 import string
 from collections import Counter, defaultdict
 
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from fleetledger.llm.kneser_ney import fit_ngram_models, with_surprisal
 from fleetledger.llm.quality import judge_quality
 from tests.llm.corpus import documents, odd_docs, prose, words
+from tests.llm.plain import plain_counts
 from tests.support.tables import bag, records, tuples
 
 LABELLED = "doc_id bigint, text string, lang string"
@@ -46,18 +46,6 @@ def textbook_kneser_ney(texts, order):
     return probability
 
 
-def plain_counts(text):
-    found = re.findall(r"[^\x20\x09-\x0D]+", text or "")
-    lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
-    places = defaultdict(list)
-    for start in range(len(found) - 2):
-        places[tuple(found[start : start + 3])].append(start)
-    repeats = len({start + n for starts in places.values() if len(starts) > 1 for start in starts for n in range(3)})
-    symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
-    duplicates = sum(line in lines[:n] for n, line in enumerate(lines))
-    return len(found), len("".join(found)), symbols, duplicates, repeats, len(found) < 50 or 2 * repeats > len(found)
-
-
 @pytest.mark.parametrize(("order", "shard_entries"), [(4, 2500), (2, 10**6), (6, 10**6)])
 def test_surprisal_equals_the_textbook_recursion_with_one_shard_or_several(spark, order, shard_entries):
     training = [(n % 2, prose(n, 40, "fr" if n % 2 else "en")) for n in range(20)] + [(0, None), (0, "a")]

@@ -1,35 +1,17 @@
 import random
-import re
 from itertools import combinations
 
 import numpy as np
 import pytest
-import xxhash
 
 from fleetledger.llm.components import LINKS, component_roots
 from fleetledger.llm.simhash import close_links, covering_masks, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import documents, keeps_extra_columns, odd_docs, prose, words
+from tests.llm.plain import groups_of, plain_simhash
 from tests.support.session import configured
 from tests.support.tables import bag, frame, tuples
 
 
-def plain_simhash(text):
-    found = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
-    shingles = [" ".join(found[n : n + 4]) for n in range(max(len(found) - 3, 1))] if found else []
-    hashes = [xxhash.xxh64(shingle.encode(), seed=42).intdigest() for shingle in shingles]
-    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
-
-
-def groups_of(prints, radius=4):
-    """Each fingerprint's set of reachable ones, by comparing all pairs."""
-    groups = {value: {value} for value in prints}
-    for one, other in combinations(groups, 2):
-        if ((one ^ other) % 2**64).bit_count() <= radius and groups[one] is not groups[other]:
-            groups[one] |= groups[other]
-            groups.update(dict.fromkeys(groups[other], groups[one]))
-    return groups
-
-
 def drifting_copies():
     """Families of texts in which each differs from the last by a few words, so groups form chains."""
     dice, rows = random.Random(3), []

@@ -7,25 +7,10 @@ from fleetledger.llm import suffix_dedup
 from fleetledger.llm.prefix_free_parsing import suffix_order
 from fleetledger.llm.suffix_dedup import remove_repeated_strings
 from tests.llm.corpus import documents, keeps_extra_columns, odd_docs, prose
+from tests.llm.plain import plain_dedup
 from tests.support.tables import bag, records
 
 
-def plain_dedup(rows, size):
-    """Each row's id, removed spans and remaining bytes, from a dictionary of all windows."""
-    docs = [(doc_id, float("inf") if doc_id is None else doc_id, (text or "").encode()) for doc_id, text in rows]
-    first = {}
-    for _, rank, data in sorted(docs, key=lambda doc: doc[1]):
-        for start in range(len(data) - size + 1):
-            first.setdefault(data[start : start + size], rank)
-    for doc_id, rank, data in docs:
-        removed = np.zeros(len(data), bool)
-        for start in range(len(data) - size + 1):
-            if first[data[start : start + size]] < rank:
-                removed[start : start + size] = True
-        edges = np.flatnonzero(np.diff(removed, prepend=False, append=False))
-        yield doc_id, tuple(edges.tolist()), np.frombuffer(data, np.uint8)[~removed].tobytes()
-
-
 def outcome(result):
     for row in records(result):
         yield row["doc_id"], tuple(edge for span in row["removed_spans"] for edge in span.values()), row["kept_bytes"]

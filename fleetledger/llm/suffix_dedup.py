@@ -26,7 +26,7 @@ from fleetledger.llm.arrays import binary_column, flat_bytes, mix, ranges, rolli
 from fleetledger.llm.prefix_free_parsing import suffix_order
 from fleetledger.llm.spans import SPANS_TYPE
 from fleetledger.llm.tasks import map_batches, store, unused_name, utf8
-from fleetledger.sources.scratch import release
+from fleetledger.sources.scratch import release, supersede
 
 LAST_ID = 2**63 - 1
 # Bytes of text that are hashed at once (to stay in the cache), that are sent off together, and whose anchors are
@@ -62,16 +62,17 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 50, block_segments
         .withColumns({"key": F.monotonically_increasing_id(), "size": F.length("text")})
     )
     segments = _segments_with_shared_anchors(texts, min_bytes)
+    originals = supersede(texts, texts.drop("text"))
     routed = _split_crowded_anchors(segments, min_bytes, block_segments)
     owned = _first_documents(routed, min_bytes, block_segments)
-    repeats = routed.join(owned, "segment").where("owner < first_id")
+    repeats = routed.join(owned, ["anchor", "variant"]).where("owner < first_id")
     key, found = unused_name(docs, "_key"), unused_name(docs, "_found")
     verdicts = store(
-        texts.join(_merged_spans(repeats, min_bytes), "key", "left").select(
+        originals.join(_merged_spans(repeats, min_bytes), "key", "left").select(
             F.col("digest").alias(key), F.struct("first_id", "spans").alias(found)
         )
     )
-    release(texts, segments, owned)
+    release(originals, segments, owned)
 
     size = F.length(utf8())
     is_copy = (rank > F.col(found)["first_id"]) & (size >= min_bytes)
@@ -152,28 +153,29 @@ def _with_repeated_anchor(group: pa.Table) -> pa.Table:
 
 
 def _split_crowded_anchors(segments: DataFrame, min_bytes: int, limit: int) -> DataFrame:
-    """Where an anchor has over `limit` different segments, make each window a segment, anchored by its own hash."""
-    crowded = store(
-        segments.groupBy("anchor").agg(F.count_distinct(F.xxhash64("segment")).alias("kinds")).where(f"kinds > {limit}")
-    )
+    """Where an anchor has over `limit` different segments, make each window a segment, anchored by its own hash.
+
+    Also adds `variant`, a hash that tells the few segments of one anchor apart.
+    """
+    variety = segments.groupBy("anchor").agg(F.count_distinct(F.xxhash64("segment")).alias("kinds"))
     return (
-        segments.join(crowded, "anchor", "left")
+        segments.join(store(variety.where(F.col("kinds") > limit)), "anchor", "left")
         .withColumn("size", F.expr(f"if(kinds IS NULL, length(segment), {min_bytes})"))
         .withColumn("shift", F.expr("explode(sequence(0, length(segment) - size))"))
-        .selectExpr("key", "first_id", "anchor", "kinds", "start + shift AS start", "substr(segment, shift + 1, size) AS s")
-        .selectExpr("key", "first_id", "if(kinds IS NULL, anchor, xxhash64(s)) AS anchor", "start", "s AS segment")
+        .withColumns({"start": F.expr("start + shift"), "segment": F.expr("substr(segment, shift + 1, size)")})
+        .withColumn("anchor", F.expr("if(kinds IS NULL, anchor, xxhash64(segment))"))
+        .select(*segments.columns, F.xxhash64("anchor", "segment").alias("variant"))
     )
 
 
 def _first_documents(segments: DataFrame, min_bytes: int, block_segments: int) -> DataFrame:
-    """Per distinct `segment`, the runs of `windows` from `offset` whose first document, `owner`, precedes a holder."""
-    distinct = store(segments.groupBy("anchor", "segment").agg(F.min("first_id").alias("low"), F.max("first_id").alias("high")))
-    blocks = distinct.count() // block_segments + 1
-    owned = store(
-        distinct.select(F.pmod(F.xxhash64("anchor"), F.lit(blocks)).alias("block"), "segment", "low", "high")
-        .groupBy("block")
-        .applyInArrow(lambda block: _owners(block, min_bytes), "segment binary, offset int, windows int, owner bigint")
-    )
+    """Per distinct segment, the runs of `windows` from `offset` whose first document, `owner`, precedes a holder."""
+    holders = F.min("first_id").alias("low"), F.max("first_id").alias("high")
+    distinct = store(segments.groupBy("anchor", "variant", "segment").agg(*holders))
+    block = F.pmod(F.xxhash64("anchor"), F.lit(distinct.count() // block_segments + 1))
+    results = "anchor bigint, variant bigint, offset bigint, windows bigint, owner bigint"
+    blocks = distinct.withColumn("block", block).groupBy("block")
+    owned = store(blocks.applyInArrow(lambda rows: _owners(rows, min_bytes), results))
     release(distinct)
     return owned
 
@@ -192,9 +194,10 @@ def _owners(block: pa.Table, min_bytes: int) -> pa.Table:
 
     firsts, sizes = runs(run_heads(rows) | run_heads(owners))
     taken = owners[firsts] < block["high"].to_numpy()[rows[firsts]]
-    firsts, sizes = firsts[taken], sizes[taken].astype(np.int32)
-    offsets = (positions[firsts] - bounds[rows[firsts]]).astype(np.int32)
-    return pa.table({"segment": segments.take(rows[firsts]), "offset": offsets, "windows": sizes, "owner": owners[firsts]})
+    firsts, sizes = firsts[taken], sizes[taken]
+    named = {name: block[name].take(rows[firsts]) for name in ("anchor", "variant")}
+    offsets = positions[firsts] - bounds[rows[firsts]]
+    return pa.table({**named, "offset": offsets, "windows": sizes, "owner": owners[firsts]})
 
 
 def _merged_spans(repeats: DataFrame, min_bytes: int) -> DataFrame:

@@ -18,11 +18,21 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.llm.arrays import binary_column, flat_bytes, mix, ranges, rolling_hashes, run_heads, runs, window_minima
+from fleetledger.llm.arrays import (
+    binary_column,
+    flat_bytes,
+    mix,
+    ranges,
+    rolling_hashes,
+    run_heads,
+    runs,
+    window_minima,
+)
 from fleetledger.llm.prefix_free_parsing import suffix_order
 from fleetledger.llm.spans import SPANS_TYPE
 from fleetledger.llm.tasks import map_batches, store, unused_name, utf8
@@ -40,7 +50,7 @@ BLOCK_SEGMENTS = 2048
 # Segments travel packed, one binary column per field: the upper half of the anchor, the text's key, where the first
 # window starts and how many windows there are.
 _FIELDS = {"tag": np.uint32, "key": np.int64, "start": np.int32, "windows": np.int16}
-_PACKED = f"bucket bigint, salt bigint, {', '.join(f'{name} binary' for name in _FIELDS)}"
+_PACKED = f"route bigint, bucket bigint, {', '.join(f'{name} binary' for name in _FIELDS)}"
 
 
 def remove_repeated_strings(docs: DataFrame, min_bytes: int = 50, block_segments: int = BLOCK_SEGMENTS) -> DataFrame:
@@ -90,7 +100,7 @@ def _segments_with_shared_anchors(texts: DataFrame, min_bytes: int) -> DataFrame
     buckets = (texts.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES + 1
     places = store(
         map_batches(texts.select("key", "text"), _PACKED, partial(_pack_segments, min_bytes=min_bytes, buckets=buckets))
-        .groupBy("bucket", "salt")
+        .groupBy("route")
         .applyInArrow(_with_repeated_anchor, "anchor bigint, key bigint, start int, windows smallint")
         .groupBy("key")
         .agg(F.collect_set(F.struct("anchor", "start", "windows")).alias("places"))
@@ -98,7 +108,8 @@ def _segments_with_shared_anchors(texts: DataFrame, min_bytes: int) -> DataFrame
     segments = store(
         texts.join(places, "key")
         .selectExpr("key", "first_id", "text", "inline(places)")
-        .selectExpr("key", "first_id", "anchor", "start", f"substr(text, start + 1, windows + {min_bytes - 1}) AS segment")
+        .withColumn("segment", F.expr(f"substr(text, start + 1, windows + {min_bytes - 1})"))
+        .drop("text", "windows")
     )
     release(places)
     return segments
@@ -107,7 +118,7 @@ def _segments_with_shared_anchors(texts: DataFrame, min_bytes: int) -> DataFrame
 def _pack_segments(batches: Iterator[pa.RecordBatch], min_bytes: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Send a chunk's first segment of each anchor to that anchor's bucket, so that no anchor can crowd a bucket.
 
-    Anchors that repeat within the chunk need no other chunk to tell. Their segments go under a salt of its own.
+    Anchors that repeat within the chunk need no other chunk to tell. Their segments take a route of its own.
     """
     for batch in batches:
         data, bounds = flat_bytes(batch["text"])
@@ -118,13 +129,13 @@ def _pack_segments(batches: Iterator[pa.RecordBatch], min_bytes: int, buckets: i
             fields = anchors >> np.uint64(32), batch["key"].to_numpy()[rows], starts, windows
             bucket = (anchors.astype(np.uint32) % buckets).astype(np.int64)
             _, firsts, kinds, counts = np.unique(anchors, return_index=True, return_inverse=True, return_counts=True)
-            own_salt = hash((batch["key"][0].as_py(), chunk)) | 1
-            for salt, chosen in ((0, firsts), (own_salt, np.flatnonzero(counts[kinds] > 1))):
+            own_route = np.full(len(bucket), ~abs(hash((batch["key"][0].as_py(), chunk))))
+            for route, chosen in ((bucket, firsts), (own_route, np.flatnonzero(counts[kinds] > 1))):
                 chosen = np.sort(bucket[chosen] << 32 | chosen) & 2**32 - 1
                 heads, sizes = runs(run_heads(bucket[chosen]))
                 packed = (binary_column(f[chosen].astype(kind), sizes) for f, kind in zip(fields, _FIELDS.values()))
-                columns = [bucket[chosen[heads]], np.full(len(heads), salt), *packed]
-                yield pa.record_batch(columns, ["bucket", "salt", *_FIELDS])
+                columns = [route[chosen[heads]], bucket[chosen[heads]], *packed]
+                yield pa.record_batch(columns, ["route", "bucket", *_FIELDS])
 
 
 def _segments(data: np.ndarray, bounds: np.ndarray, low: int, min_bytes: int) -> tuple[np.ndarray, ...]:
@@ -145,11 +156,12 @@ def _segments(data: np.ndarray, bounds: np.ndarray, low: int, min_bytes: int) ->
 
 def _with_repeated_anchor(group: pa.Table) -> pa.Table:
     tags, *place = (flat_bytes(group[name].combine_chunks())[0].view(kind) for name, kind in _FIELDS.items())
-    order = np.argsort(tags)
-    _, counts = runs(run_heads(tags[order]))
+    sizes = pc.binary_length(group["tag"]).to_numpy() // tags.itemsize
+    anchors = np.repeat(group["bucket"].to_numpy(), sizes) << 32 | tags
+    order = np.argsort(anchors)
+    _, counts = runs(run_heads(anchors[order]))
     chosen = np.sort(order[np.repeat(counts > 1, counts)])
-    anchors = group["bucket"][0].as_py() << 32 | tags[chosen].astype(np.int64)
-    return pa.table([anchors, *(field[chosen] for field in place)], ["anchor", "key", "start", "windows"])
+    return pa.table([field[chosen] for field in (anchors, *place)], ["anchor", "key", "start", "windows"])
 
 
 def _split_crowded_anchors(segments: DataFrame, min_bytes: int, limit: int) -> DataFrame:

@@ -22,7 +22,10 @@ from fleetledger.sources.scratch import materialize
 # Rows that are Python objects at one time. The rest of a batch stays in Arrow buffers.
 ROWS_AT_ONCE = 256
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STORE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 _SHIPPED: WeakSet[SparkContext] = WeakSet()
 
 
@@ -75,17 +78,19 @@ def map_batches(
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Write `rows` to a scratch table in the shared folder, and free the shuffle files that led to it.
+    """Write `rows` to a compact scratch table in the shared folder, and free the shuffle files that led to it.
 
     Later steps recover from the table, so an operator needs the local disk of its largest step, not of all.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name) for name in _STORE_SETTINGS}
     try:
+        for name, value in _STORE_SETTINGS.items():
+            settings.set(name, value)
         return materialize(rows)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def unused_name(rows: DataFrame, name: str = "_result") -> str:

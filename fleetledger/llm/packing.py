@@ -9,22 +9,21 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from fleetledger.llm.tasks import flat_map, store, utf8, with_computed
+from fleetledger.llm.encoding import TOKEN, encoder_for
+from fleetledger.llm.tasks import as_batches, map_batches, store, utf8, with_computed
 from fleetledger.llm.vocabularies import read_tokenizer_file
 from fleetledger.operators.running import hash_order, running_sum
 
-TOKEN = np.dtype("<u4")
-# A worker forgets the ids of its words beyond this many. That bounds its memory and changes no id.
-MAX_REMEMBERED_WORDS = 750_000
-MAX_REMEMBERED_WORD_BYTES = 64
+_PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 2048) -> DataFrame:
@@ -35,16 +34,20 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     are documents like any other. Other columns are ignored.
     """
     definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer_file(tokenizer_file))
+    fields = to_arrow_schema(StructType.fromDDL(_PIECES))
 
-    def cut(doc_id: int | None, text: bytes) -> Iterator[tuple]:
-        ids = _encoder(definition.value).encode(text) + end_id.to_bytes(TOKEN.itemsize, "little")
-        total = len(ids) // TOKEN.itemsize
-        for start in range(0, total, capacity):
-            end = min(start + capacity, total)
-            yield doc_id, start, end - start, total, ids[start * TOKEN.itemsize : end * TOKEN.itemsize]
+    def cut(doc_id: int | None, ids: np.ndarray) -> Iterator[tuple]:
+        ids = np.append(ids, TOKEN.type(end_id))
+        for start in range(0, len(ids), capacity):
+            piece = ids[start : start + capacity]
+            yield doc_id, start, len(piece), len(ids), piece.tobytes()
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), utf8().alias("text"))
-    return flat_map(texts, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary", cut)
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            encoded = encoder_for(definition.value).encode(batch["text"])
+            yield from as_batches(chain.from_iterable(map(cut, batch["doc_id"].to_pylist(), encoded)), fields)
+
+    return map_batches(docs.select(F.col("doc_id").cast("bigint"), utf8().alias("text")), _PIECES, tokenize)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
@@ -147,34 +150,3 @@ def _places(histogram: Mapping[int, int], capacity: int) -> pa.Table:
         sequences += repeats
     names = ["length", "first_rank", "last_rank", "per_sequence", "first_sequence", "first_offset"]
     return pa.table({name: pa.array([row[n] for row in rows], pa.int64()) for n, name in enumerate(names)})
-
-
-class _Encoder(dict):
-    """Turns texts into packed ids. If the tokenizer drops white space, each distinct word is encoded only once."""
-
-    def __init__(self, definition: bytes):
-        self._tokenizer = Tokenizer.from_buffer(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        probe = b" One  word,\tor\r\ntwo\x0bof\x0cthem? 1 2\n"
-        self._by_word = self._ids(probe) == b"".join(map(self._ids, probe.split()))
-
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split())) if self._by_word else self._ids(text)
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= MAX_REMEMBERED_WORDS:
-            self.clear()
-        ids = self._ids(word)
-        if len(word) <= MAX_REMEMBERED_WORD_BYTES:
-            self[word] = ids
-        return ids
-
-    def _ids(self, text: bytes) -> bytes:
-        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoding.ids, TOKEN).tobytes()
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: bytes) -> _Encoder:
-    return _Encoder(definition)

@@ -44,7 +44,7 @@ def with_computed(rows: DataFrame, ddl: str, compute: Callable[..., tuple], *inp
     fields = to_arrow_schema(schema)
 
     def over_batch(batch: pa.Array) -> pa.Array:
-        parts = _as_batches((compute(*row) for row in _as_rows(batch.flatten())), fields)
+        parts = as_batches((compute(*row) for row in _as_rows(batch.flatten())), fields)
         return pa.chunked_array([part.to_struct_array() for part in parts], pa.struct(fields)).combine_chunks()
 
     # The results are repeatable. Saying otherwise keeps the optimizer from copying the call into a filter.
@@ -64,7 +64,7 @@ def flat_map(rows: DataFrame, ddl: str, expand: Callable[..., Iterable[tuple]])
 
     def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _as_batches((made for row in _as_rows(batch.columns) for made in expand(*row)), fields)
+            yield from as_batches((made for row in _as_rows(batch.columns) for made in expand(*row)), fields)
 
     return map_batches(rows, ddl, over_batches)
 
@@ -77,6 +77,12 @@ def map_batches(
     return rows.mapInArrow(function, ddl)
 
 
+def as_batches(rows: Iterator[tuple], fields: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Python rows as Arrow batches, a few at a time."""
+    while part := list(islice(rows, ROWS_AT_ONCE)):
+        yield pa.record_batch([pa.array(values, field.type) for values, field in zip(zip(*part), fields)], fields)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write `rows` to a compact scratch table in the shared folder, and free the shuffle files that led to it.
 
@@ -125,8 +131,3 @@ def _as_values(column: pa.Array) -> list:
     if pa.types.is_list(column.type) and pa.types.is_integer(column.type.value_type):
         return [np.asarray(cell.values) if cell.is_valid else None for cell in column]
     return column.to_pylist()
-
-
-def _as_batches(rows: Iterator[tuple], fields: pa.Schema) -> Iterator[pa.RecordBatch]:
-    while part := list(islice(rows, ROWS_AT_ONCE)):
-        yield pa.record_batch([pa.array(values, field.type) for values, field in zip(zip(*part), fields)], fields)

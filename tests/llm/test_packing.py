@@ -4,10 +4,13 @@ from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from fleetledger.llm.encoding import Encoder
 from fleetledger.llm.packing import assemble_sequences, minimum_slack_patterns, pack_pieces, tokenize_pieces
+from fleetledger.llm.vocabularies import read_tokenizer_file
 from tests.llm.corpus import documents, keeps_extra_columns, odd_docs, prose
 from tests.support.tables import bag, records
 
@@ -36,11 +39,23 @@ def test_the_plan_for_trillions_of_pieces_is_small_and_tight():
     assert sum(length * n for length, n in histogram.items()) > 0.999 * 2048 * sum(n for _, n in patterns)
 
 
+def test_encoding_by_word_equals_encoding_whole_texts_on_random_characters():
+    dice, definition = random.Random(4), read_tokenizer_file("word_bpe_49k.json")
+    signs = [*map(chr, range(0x500)), *map(chr, range(0x2000, 0x2030)), *"'s.,!" * 20, "<|endoftext|>", *" " * 300]
+    texts = ["".join(dice.choices(signs, k=30)) for _ in range(3000)]
+    texts += [f"{sign} a{sign} {sign}a Ab{sign}. x!{sign}" for sign in signs] + [""]
+    encoder, tokenizer = Encoder(definition), Tokenizer.from_buffer(definition)
+    encoded = encoder.encode(pa.array([text.encode() for text in texts]))
+    assert [ids.tolist() for ids in encoded] == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoder._by_word
+
+
 @pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_sequences_hold_every_id_of_the_tokenizer_exactly_once(spark, file):
     dice, tokenizer = random.Random(3), Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], file))
     rows = [(n, prose(n, dice.randint(1, 150), dice.choice(["en", "fr"]))) for n in range(200)]
-    rows += [(300, "It's  ΟΔΟΣ é ́x <|endoftext|>!\n\n12"), (301, "a " * 255), *odd_docs()]
+    rows += [(300, "It's  ΟΔΟΣ é ́x <|endoftext|>!\n\n12"), (301, "a " * 255), (302, "x ^ 2 ^^ y^")]
+    rows += odd_docs()
     packed = pack_pieces(tokenize_pieces(documents(spark, rows), file, end_id=1, capacity=256), capacity=256)
     pieces = records(packed)
 

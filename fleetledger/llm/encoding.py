@@ -56,8 +56,8 @@ class Encoder:
             _packed_ids(pc.if_else(letters.is_null(), coded.dictionary, None), self._text_ids),
             b"",
         )
-        data, bounds = flat_bytes(known.take(coded.indices))
-        return (data[start:end].view(TOKEN) for start, end in pairwise(bounds[words.offsets.to_numpy()]))
+        for start, end in pairwise(words.offsets.to_pylist()):
+            yield flat_bytes(known.take(coded.indices[start:end]))[0].view(TOKEN)
 
     def _pre_token_ids(self, pre_token: bytes) -> list[int]:
         return [token.id for token in self._model.tokenize(charmap_decode(pre_token, "strict", _BYTE_SIGNS)[0])]

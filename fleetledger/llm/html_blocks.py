@@ -39,7 +39,7 @@ FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle adv advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
     "commentlist comments complementary consent contentinfo cookie cookies dialog disqus foot footer gdpr header "
     "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply "
-    "respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar".split()
 )
 # Words that make a class name describe the layout or topic, as in `has-sidebar` or `tag-social`.
 QUALIFIERS = frozenset("category has no tag with without".split())
@@ -149,9 +149,10 @@ class Page:
             self._prose_depth -= element.tag in PROSE
 
     def _blank_furniture(self) -> None:
-        """Spare wrappers that only look like furniture: they hold most of the text and its `main` or `h1`."""
+        """Spare wrappers that only look like furniture: they hold most of the text and the page's landmark."""
         sizes = [0, *accumulate(len(run.text.strip()) for run in self.runs)]
-        landmark = next((e for e in reversed(self._elements) if e.tag in ("main", "h1")), None)
+        article = next((e for e in self._elements if e.tag == "article"), None)
+        landmark = next((e for e in reversed(self._elements) if e.tag in ("main", "h1")), article)
         blanked = 0
         for element in self._elements:
             if not element.furniture or element.end <= blanked:

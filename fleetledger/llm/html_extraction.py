@@ -44,7 +44,7 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0
     winners = winning_paths(pages, min_votes, min_share).toDF(host, paths)
     # Pages without a host get one that matches nothing, so that they don't meet in one task.
     located = pages.withColumn(host, F.coalesce(_host(), F.concat(F.lit("/"), F.xxhash64("url", "html"))))
-    guided = located.join(winners, host, "left")
+    guided = located.join(winners, host, "left").withColumn(paths, F.coalesce(paths, F.array()))
     return with_computed(guided, "text string, by_consensus boolean", _extract, utf8("html"), paths).drop(host, paths)
 
 
@@ -83,12 +83,17 @@ def _ballot(host: str, html: bytes) -> Iterator[tuple[str, int, bool]]:
         yield host, path, path == choice.path
 
 
-def _extract(html: bytes, winners: Sequence[int] | None) -> tuple[str, bool]:
-    """The text of the best container on the first winning path that the page has, and of its other parts."""
+def _extract(html: bytes, winners: Sequence[int]) -> tuple[str, bool]:
+    """The text of the best container on the first winning path that has content, and of its other parts.
+
+    A page that has the host's article container but nothing in it has no main text.
+    """
     page = _parse(html)
     scores, choice = _score_containers(page)
     offered = {container.path for container in scores}
-    agreed = [] if winners is None else [path for path in winners if path in offered]
+    agreed = [path for path in winners if path in offered]
+    if not agreed and any(container.path in winners for container in page.containers):
+        return "", True
     if agreed and choice.path != agreed[0]:
         choice = max((container for container in scores if container.path == agreed[0]), key=scores.get)
     parts = (container for container in scores if container.family == choice.family)

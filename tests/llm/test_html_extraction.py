@@ -29,6 +29,7 @@ LAYOUTS = {
         f"<div class=content-sidebar-wrap><main><h1>Title</h1><p>{BODY}</p><p>{MORE}</p></main>"
         f"<div class=sidebar><p>{NOISE}</p></div></div>"
     ),
+    "wrapper without a headline": f"<div class='page sidebar-left'><article><h2>Title</h2>{BODY}<p>{MORE}</div>",
     "long comments": (
         f"<div class=story><h1>Title</h1><p>{BODY}</p><ul><li><a href=x>Next story</a></ul><p>{MORE}</p></div>"
         f"<div class=comment-list><p>{NOISE}</p><p>{NOISE}</p></div>"
@@ -58,7 +59,7 @@ MARKUP = {
 
 
 def alone(html):
-    return html_extraction._extract(html.encode(), None)[0]
+    return html_extraction._extract(html.encode(), [])[0]
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -79,8 +80,9 @@ def test_the_host_outvotes_a_page_whose_teasers_are_longer_than_its_article(spar
     rows += [(6 + n, f"http://a.example/old{n}", f"<center>{prose(n, 30)}</center>") for n in range(2)]
     misleading = page(99, "Brief.", NOISE)
     rows += [(10, "http://A.example:80/x?y", misleading), (11, "https://b.example/", misleading)]
+    rows += [(12, "http://a.example/empty", page(98, "", NOISE))]
     expected = [(n, prose(n, 200), True) for n in range(6)] + [(6 + n, prose(n, 30), True) for n in range(2)]
-    expected += [(10, "Brief.", True), (11, NOISE, False)]
+    expected += [(10, "Brief.", True), (11, NOISE, False), (12, "", True)]
     extracted = extract_main_text(documents(spark, rows, PAGES))
     assert bag(extracted.select("page_id", "text", "by_consensus")) == bag(expected)
 

@@ -26,6 +26,8 @@ SEMANTIC_BONUS = 0.25
 HEADLINE_BONUS = 0.3
 # A container that adds the headline to the text, and at most this many other characters, is part of the article.
 BYLINE_CHARACTERS = 100
+# A path that wins on less than this share of the pages that have it is no consensus, however many votes it gets.
+MIN_WIN_RATE = 1 / 3
 # Outside paragraphs and headings, a block with this share of its letters in links is a menu entry.
 MENU_LINK_SHARE = 0.9
 
@@ -65,6 +67,7 @@ def winning_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.02)
     winners = store(
         lookup(tallies, turnout, "host")
         .where((F.col("votes") >= min_votes) & (F.col("votes") >= min_share * F.col("turnout")))
+        .where(F.col("votes") >= MIN_WIN_RATE * F.col("offers"))
         .groupBy("host")
         .agg(F.expr("sort_array(collect_list(struct(votes / offers, votes, path)), false).path AS paths"))
     )

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.llm.arrays import flat_bytes, mix, run_heads, runs
-from fleetledger.llm.tasks import map_batches, ship_library, store, utf8
+from fleetledger.llm.tasks import map_batches, prepare_tasks, store, utf8
 from fleetledger.operators.frames import union_all
 from fleetledger.sources.scratch import release, supersede
 
@@ -79,7 +79,7 @@ def with_surprisal(
 
     A model that saw no text finds all bytes equally likely. The result doesn't depend on `shard_entries`.
     """
-    ship_library(docs)
+    prepare_tasks(docs)
     scored = stored = docs.withColumn("surprisal", (F.length(utf8()) + 1) * math.log(ALPHABET))
     for number, shard in enumerate(_sorted_shards(models.weights, shard_entries)):
         if number:
@@ -204,4 +204,4 @@ def _weight_sum(shard: Broadcast, order: int, model: Column) -> Column:
             sums[rows] += _weights_of_endings(shard.value, name, opening, range(1, order))
         return pa.array(sums)
 
-    return F.arrow_udf(total, "double").asNondeterministic()(model.cast("bigint"), utf8())
+    return F.arrow_udf(total, "double")(model.cast("bigint"), utf8())

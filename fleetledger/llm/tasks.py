@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice
 from pathlib import Path
 from weakref import WeakSet
@@ -21,7 +21,9 @@ from fleetledger.sources.scratch import materialize
 
 # Rows that are Python objects at one time. The rest of a batch stays in Arrow buffers.
 ROWS_AT_ONCE = 256
+BATCH_BYTES = 16_000_000
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _STORE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -35,17 +37,26 @@ def utf8(column: str = "text") -> Column:
 
 
 def with_computed(rows: DataFrame, ddl: str, compute: Callable[..., tuple], *inputs: Column | str) -> DataFrame:
-    """Add the columns in `ddl`, whose values `compute` returns from a row's `inputs`.
+    """As `with_batch_results`, where `compute` turns one row's `inputs` into its values."""
+    fields = to_arrow_schema(StructType.fromDDL(ddl))
+
+    def by_row(*columns: pa.Array) -> list[pa.Array]:
+        parts = as_batches((compute(*row) for row in _as_rows(columns)), fields)
+        return [column.combine_chunks() for column in pa.Table.from_batches(parts, fields).columns]
+
+    return with_batch_results(rows, ddl, by_row, *inputs)
+
 
-    Only the inputs travel to Python, in Arrow batches. Columns of the same names are replaced.
+def with_batch_results(rows: DataFrame, ddl: str, compute: Callable[..., list], *inputs: Column | str) -> DataFrame:
+    """Add the columns in `ddl`, which `compute` returns as arrays from Arrow arrays of the `inputs`.
+
+    Only the inputs travel to Python. Columns of the same names are replaced.
     """
-    ship_library(rows)
+    prepare_tasks(rows)
     schema = StructType.fromDDL(ddl)
-    fields = to_arrow_schema(schema)
 
     def over_batch(batch: pa.Array) -> pa.Array:
-        parts = as_batches((compute(*row) for row in _as_rows(batch.flatten())), fields)
-        return pa.chunked_array([part.to_struct_array() for part in parts], pa.struct(fields)).combine_chunks()
+        return pa.StructArray.from_arrays(compute(*batch.flatten()), schema.names)
 
     # The results are repeatable. Saying otherwise keeps the optimizer from copying the call into a filter.
     function = F.arrow_udf(over_batch, schema).asNondeterministic()
@@ -73,7 +84,7 @@ def map_batches(
     rows: DataFrame, ddl: str, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 ) -> DataFrame:
     """`mapInArrow` with a function from this library."""
-    ship_library(rows)
+    prepare_tasks(rows)
     return rows.mapInArrow(function, ddl)
 
 
@@ -107,8 +118,13 @@ def unused_name(rows: DataFrame, name: str = "_result") -> str:
     return name
 
 
-def ship_library(rows: DataFrame) -> None:
-    """Send this library's code to the executors, once per application, so that they need not install it."""
+def prepare_tasks(rows: DataFrame) -> None:
+    """Send this library's code to the executors, once per application, so that they need not install it.
+
+    Unless the session says otherwise, Arrow batches are also kept small: a worker holds several copies of one.
+    """
+    if rows.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
+        rows.sparkSession.conf.set(_BATCH_LIMIT, BATCH_BYTES)
     context = rows.sparkSession.sparkContext
     if context in _SHIPPED:
         return
@@ -121,7 +137,7 @@ def ship_library(rows: DataFrame) -> None:
     _SHIPPED.add(context)
 
 
-def _as_rows(columns: list[pa.Array]) -> Iterator[tuple]:
+def _as_rows(columns: Sequence[pa.Array]) -> Iterator[tuple]:
     for start in range(0, len(columns[0]), ROWS_AT_ONCE):
         yield from zip(*(_as_values(column.slice(start, ROWS_AT_ONCE)) for column in columns))
 

@@ -1,30 +1,33 @@
 """Token counts under a unigram model, by dynamic programming that is shared through a trie.
 
-The best segmentation of a prefix doesn't depend on what follows it. So each task inserts its distinct
-pre-tokens into a trie, computes the forward score of a node once for all pre-tokens below it, and stores the
-token count where a pre-token ends. A document is then a sum of lookups, and nothing is shuffled.
+The best segmentation of a prefix doesn't depend on what follows it. So the distinct pre-tokens of a batch go
+into a trie, the forward score of a node is computed once for all pre-tokens below it, and the token count is
+stored where a pre-token ends. A document is then a sum of lookups, and nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import math
-import re
-from array import array
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from fleetledger.llm.tasks import utf8, with_computed
+from fleetledger.llm.arrays import binary_column, flat_bytes, ranges, runs
+from fleetledger.llm.tasks import with_batch_results
 from fleetledger.llm.vocabularies import read_tokenizer_file
 
-# A pre-token is a line feed, or a word with the spaces before it, or the spaces that end a line.
-PRE_TOKEN = re.compile(r" +[^ \n]*|[^ \n]+|\n")
 # SentencePiece's sign for a space, and how far below the worst piece it scores an unknown character.
 SPACE_SIGN = "▁"
 UNKNOWN_PENALTY = 10.0
-# A task starts a new trie beyond this size. That bounds its memory and changes no count.
-MAX_TRIE_NODES = 500_000
+# A trie edge is one number: its parent, and its character in these low bits.
+CHARACTER_BITS = 21
+# A longer pre-token would add thousands of levels with one node each. It gets the same recurrence on its own.
+MAX_TRIE_DEPTH = 256
 
 
 @dataclass(frozen=True)
@@ -59,66 +62,111 @@ class UnigramVocabulary:
 def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     """Add `n_pre_tokens` and `n_tokens`, the length of the likeliest segmentation of the whole `text`.
 
-    As in SentencePiece, a space is put before the text. Null and empty texts have no tokens. Of equally likely
+    A pre-token is a line feed, a word with the spaces before it, or the spaces that end a line. As in
+    SentencePiece, a space is put before the text. Null and empty texts have no tokens. Of equally likely
     segmentations the shortest counts. Every row comes back, whatever its id and however often it is repeated,
     with its other columns unless they have a result's name.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_PieceTable(vocabulary))
-    trie = None
+    counter = docs.sparkSession.sparkContext.broadcast(_TrieCounter(vocabulary))
+    text = F.replace(F.make_valid_utf8(F.col("text").cast("string")), F.lit(SPACE_SIGN), F.lit(" "))
+    spaced = F.when(F.octet_length("text") > 0, F.concat(F.lit(" "), text)).otherwise("").cast("binary")
+    return with_batch_results(docs, "n_pre_tokens bigint, n_tokens bigint", lambda t: counter.value.count(t), spaced)
 
-    def count(text: bytes) -> tuple[int, int]:
-        nonlocal trie
-        if trie is None or trie.size > MAX_TRIE_NODES:
-            trie = _PreTokenTrie(shared.value)
-        pre_tokens = PRE_TOKEN.findall(" " + text.decode(errors="replace").replace(SPACE_SIGN, " ")) if text else []
-        return len(pre_tokens), sum(map(trie.__getitem__, pre_tokens))
 
-    return with_computed(docs, "n_pre_tokens bigint, n_tokens bigint", count, utf8())
-
-
-class _PieceTable:
-    """Scores by ending of a piece, so that a backward search knows when to stop. Mere endings score -inf."""
+class _TrieCounter:
+    """Holds the vocabulary as a trie of its own, with sorted edges. Nodes that are no piece score -inf."""
 
     def __init__(self, vocabulary: UnigramVocabulary):
-        self.endings = {piece[n:]: -math.inf for piece in vocabulary.scores for n in range(1, len(piece))}
-        self.endings.update(vocabulary.scores)
-        self.unknown_score = min(vocabulary.scores.values(), default=0.0) - UNKNOWN_PENALTY
-        self.byte_fallback = vocabulary.byte_fallback
-
-
-class _PreTokenTrie(dict):
-    """Maps a pre-token to the token count at its terminal node, inserting it on first sight."""
-
-    def __init__(self, pieces: _PieceTable):
-        self._pieces = pieces
-        self._children: dict[int, int] = {}
-        self._scores = array("d", [0.0])
-        self._counts = array("q", [0])
-
-    @property
-    def size(self) -> int:
-        return len(self._scores)
-
-    def __missing__(self, pre_token: str) -> int:
-        path = [0]
+        prefixes = sorted({piece[:end] for piece in vocabulary.scores for end in range(len(piece) + 1)} | {""})
+        nodes = {prefix: node for node, prefix in enumerate(sorted(prefixes, key=len))}
+        # Nodes are numbered level by level, so edge n leads to node n.
+        self._edges = np.array([nodes[p[:-1]] << CHARACTER_BITS | ord(p[-1]) if p else -1 for p in nodes])
+        self._prefix_scores = {prefix: vocabulary.scores.get(prefix, -math.inf) for prefix in nodes}
+        self._scores = np.array(list(self._prefix_scores.values()))
+        self._unknown_score = min(vocabulary.scores.values(), default=0.0) - UNKNOWN_PENALTY
+        self._byte_fallback = vocabulary.byte_fallback
+        self._inseparable = np.zeros((256, 256), bool)
+        self._inseparable[:, 0x80:0xC0] = True
+        for piece in map(str.encode, vocabulary.scores):
+            self._inseparable[list(piece[:-1]), list(piece[1:])] = True
+
+    def count(self, texts: pa.Array) -> list[np.ndarray]:
+        """The pre-tokens and tokens of each text. Pre-tokens are cut further between bytes that no piece joins."""
+        data, bounds = flat_bytes(texts)
+        space, feed = data == ord(" "), data == ord("\n")
+        heads = np.zeros(len(data), bool)
+        heads[1:] = feed[1:] | feed[:-1] | (space[1:] & ~space[:-1])
+        heads[bounds[bounds < len(data)]] = True
+        pre_tokens = np.diff(np.searchsorted(np.flatnonzero(heads), bounds))
+        heads[1:] |= ~self._inseparable[data[:-1], data[1:]]
+        starts, lengths = runs(heads)
+        coded = binary_column(data, lengths).dictionary_encode()
+        counts, _ = self.terminal_counts(coded.dictionary.view(pa.string()))
+        running = np.append(0, np.cumsum(counts[coded.indices.to_numpy()]))
+        return [pre_tokens, np.diff(running[np.searchsorted(starts, bounds)])]
+
+    def terminal_counts(self, pre_tokens: pa.Array) -> tuple[np.ndarray, int]:
+        """The tokens of each pre-token, and the number of trie nodes scored. The trie grows a level at a time.
+
+        A node has its best `score` and `count`, and its open matches: the pieces under way there, each as a node
+        of the vocabulary with the score and count at which it started.
+        """
+        text = flat_bytes(pre_tokens)[0].tobytes().decode()
+        characters, lengths = np.frombuffer(text.encode("utf-32-le"), "<u4"), pc.utf8_length(pre_tokens).to_numpy()
+        ends, terminals, size = np.cumsum(lengths), np.zeros(len(lengths), np.int64), 1
+        for long in np.flatnonzero(lengths > MAX_TRIE_DEPTH):
+            terminals[long] = self._count_alone(text[ends[long] - lengths[long] : ends[long]])
+        walking = np.flatnonzero((lengths > 0) & (lengths <= MAX_TRIE_DEPTH))
+        cursors, nodes = (ends - lengths)[walking], np.zeros(len(walking), np.int64)
+        score, count = np.zeros(1), np.zeros(1, np.int64)
+        holders, states, start_scores, start_counts = nodes[:0], nodes[:0], score[:0], count[:0]
+        while len(walking):
+            edges, nodes = np.unique(nodes << CHARACTER_BITS | characters[cursors], return_inverse=True)
+            parents, labels = np.divmod(edges, 1 << CHARACTER_BITS)
+            size += len(edges)
+
+            # Each child continues the open matches of its parent, and starts one at the vocabulary's root.
+            per_node = np.bincount(holders, minlength=len(score))
+            inherited = ranges((np.cumsum(per_node) - per_node)[parents], per_node[parents])
+            holders = np.append(np.repeat(np.arange(len(edges)), per_node[parents]), np.arange(len(edges)))
+            wanted = np.append(states[inherited], np.zeros_like(edges)) << CHARACTER_BITS | labels[holders]
+            states = np.searchsorted(self._edges, wanted, side="right") - 1
+            alive = np.flatnonzero(self._edges[states] == wanted)
+            alive = alive[np.argsort(holders[alive], kind="stable")]
+            holders, states = holders[alive], states[alive]
+            start_scores = np.append(start_scores[inherited], score[parents])[alive]
+            start_counts = np.append(start_counts[inherited], count[parents])[alive]
+
+            unknown = score[parents] + self._unknown_score, count[parents] + self._fallback_tokens(labels)
+            score, count = _best(*unknown, holders, start_scores + self._scores[states], start_counts + 1)
+            cursors += 1
+            done = cursors == ends[walking]
+            terminals[walking[done]] = count[nodes[done]]
+            walking, cursors, nodes = walking[~done], cursors[~done], nodes[~done]
+        return terminals, size
+
+    def _count_alone(self, pre_token: str) -> int:
+        score, count, matches = 0.0, 0, []
         for character in pre_token:
-            node = self._children.setdefault(path[-1] << 21 | ord(character), len(self._scores))
-            if node == len(self._scores):
-                self._add_node(pre_token, path)
-            path.append(node)
-        count = self[pre_token] = self._counts[path[-1]]
+            grown = ((piece + character, before, tokens) for piece, before, tokens in [*matches, ("", score, count)])
+            matches = [match for match in grown if match[0] in self._prefix_scores]
+            fallback = len(character.encode()) if self._byte_fallback else 1
+            offers = [(-(before + self._prefix_scores[piece]), tokens + 1) for piece, before, tokens in matches]
+            cost, count = min([(-(score + self._unknown_score), count + fallback), *offers])
+            score = -cost
         return count
 
-    def _add_node(self, pre_token: str, path: list[int]) -> None:
-        """Score the prefix one character below `path`, from the pieces that end there."""
-        pieces, scores, counts, end = self._pieces, self._scores, self._counts, len(path)
-        best = scores[path[-1]] + pieces.unknown_score
-        fewest = counts[path[-1]] + (len(pre_token[end - 1].encode()) if pieces.byte_fallback else 1)
-        for start in range(end - 1, -1, -1):
-            if (piece_score := pieces.endings.get(pre_token[start:end])) is None:
-                break
-            score, count = scores[path[start]] + piece_score, counts[path[start]] + 1
-            if score > best or (score == best and count < fewest):
-                best, fewest = score, count
-        scores.append(best)
-        counts.append(fewest)
+    def _fallback_tokens(self, characters: np.ndarray) -> np.ndarray | int:
+        return np.searchsorted([0, 0x80, 0x800, 0x10000], characters, side="right") if self._byte_fallback else 1
+
+
+def _best(
+    score: np.ndarray, count: np.ndarray, nodes: np.ndarray, scores: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's highest score and, with that, lowest count: its own, or one of the offers made to `nodes`."""
+    highest = score.copy()
+    np.maximum.at(highest, nodes, scores)
+    lowest = np.where(score == highest, count, np.iinfo(np.int64).max)
+    winning = scores == highest[nodes]
+    np.minimum.at(lowest, nodes[winning], counts[winning])
+    return highest, lowest

@@ -1,6 +1,7 @@
 import math
 import random
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -47,10 +48,10 @@ def test_the_likeliest_segmentation_counts_and_ties_go_to_the_shortest(spark):
 def test_a_shared_prefix_is_scored_once():
     dice = random.Random(1)
     vocabulary = UnigramVocabulary({piece: -dice.uniform(1, 9) for piece in (" ", " a", "a", "b", "ab", "bab", "aab")})
-    trie = token_counts._PreTokenTrie(token_counts._PieceTable(vocabulary))
     texts = ["".join(dice.choices("ab", k=dice.randint(1, 8))) for _ in range(300)]
-    assert [trie[f" {text}"] for text in texts] == [viterbi_count(text, vocabulary) for text in texts]
-    assert trie.size == len({f" {text}"[:end] for text in texts for end in range(len(text) + 2)})
+    counts, nodes = token_counts._TrieCounter(vocabulary).terminal_counts(pa.array(f" {text}" for text in texts))
+    assert counts.tolist() == [viterbi_count(text, vocabulary) for text in texts]
+    assert nodes == len({f" {text}"[:end] for text in texts for end in range(len(text) + 2)})
 
 
 def test_counts_equal_those_of_sentencepieces_own_unigram_search():
@@ -58,9 +59,15 @@ def test_counts_equal_those_of_sentencepieces_own_unigram_search():
     as_unigram = vocabularies.read_tokenizer_file("piece_bpe_32k.model") + b"\x12\x02\x18\x01"
     model = SentencePieceProcessor(model_proto=as_unigram)
     scores = {model.id_to_piece(n).replace("▁", " "): model.get_score(n) for n in range(259, model.vocab_size())}
-    trie = token_counts._PreTokenTrie(token_counts._PieceTable(UnigramVocabulary(scores)))
+    counter = token_counts._TrieCounter(UnigramVocabulary(scores))
     samples = [word for language in ("en", "fr", "ru") for word in words(1, 500, language)] + ["a𐍈"]
-    assert [trie[f" {word}"] for word in samples] == [len(model.encode(word)) for word in samples]
+    _, counts = counter.count(pa.array(f" {word}".encode() for word in samples))
+    assert counts.tolist() == [len(model.encode(word)) for word in samples]
+
+
+def test_a_batch_of_empty_texts_has_no_tokens():
+    counts = token_counts._TrieCounter(UnigramVocabulary({})).count(pa.array([b"", b""]))
+    assert [column.tolist() for column in counts] == [[0, 0], [0, 0]]
 
 
 def test_no_documents_give_no_rows(spark):

@@ -61,14 +61,19 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     Null ids come last. Among equal ids the hash of the text decides, and of rows equal in both, one stays.
     """
     key = unused_name(docs, "_key")
-    survivors = (
+    survivors = store(
         near_duplicate_groups(docs, shingle_words, max_distance)
+        .groupBy("group", F.struct("doc_id", "text_hash").alias(key))
+        .count()
         .groupBy("group")
-        .agg(F.expr(f"min(struct(doc_id IS NULL, struct(doc_id, text_hash) AS row)).row AS {key}"))
-        .select(key)
+        .agg(F.expr(f"min(struct({key}.doc_id IS NULL, {key}, count)) AS first"))
+        .select(f"first.{key}", "first.count")
     )
     keyed = docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
-    return keyed.dropDuplicates([key]).join(survivors, key).drop(key)
+    # Only the few rows that are repeated, id and all, need an aggregation over their texts.
+    repeated = store(survivors.where("count > 1").select(key))
+    unique = keyed.join(survivors.where("count = 1").select(key), key)
+    return unique.union(keyed.join(repeated, key).dropDuplicates([key])).drop(key)
 
 
 def simhash(text: bytes, shingle_words: int) -> int:

@@ -77,7 +77,7 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, source: str, tokenizer_file: str = PACKING_TOKENIZER) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
     pieces = tokenize_pieces(read_table(spark, source, "documents"), tokenizer_file, END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(*PIECE_COLUMNS)
+    return pack_pieces(pieces, summarize=F.crc32).withColumnRenamed("ids", "ids_crc32").select(*PIECE_COLUMNS)
 
 
 def repeated_strings(spark: SparkSession, source: str) -> DataFrame:

@@ -3,13 +3,17 @@
 Pieces of equal length are interchangeable, so the packing is planned on the histogram of lengths, which has at
 most one row per possible length however large the corpus is. Spark then ranks the pieces within each length, and
 a piece's rank tells it which sequence it belongs to.
+
+Some lengths can't fill a sequence in any combination, such as those just over half of it. The emptiest sequences
+are then given up, and their pieces are cut to fit the gaps of the others.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +30,27 @@ from fleetledger.operators.running import hash_order, running_sum
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
 
+class Place(NamedTuple):
+    """Where the tokens from `first_token` to `end_token` go, counted through all pieces of one `length` by rank.
+
+    They fill slots of `width` tokens, which lie at `first_offset` in the sequences from `first_sequence` on. A
+    token's number plus `shift` is its position in that row of slots.
+    """
+
+    length: int
+    first_token: int
+    end_token: int
+    shift: int
+    width: int
+    first_sequence: int
+    first_offset: int
+
+    @property
+    def cuts(self) -> bool:
+        """Whether the edge of a slot, or of this place, may fall inside a piece."""
+        return any(edge % self.length for edge in (self.first_token, self.end_token, self.shift, self.width))
+
+
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 2048) -> DataFrame:
     """Cut each document's ids, followed by `end_id`, into pieces of `capacity` and a remainder.
 
@@ -50,30 +75,44 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     return map_batches(docs.select(F.col("doc_id").cast("bigint"), utf8().alias("text")), _PIECES, tokenize)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
-    """Add a `sequence_id` and an `offset` to `pieces` (`doc_id`, `start`, `length` and any other columns).
+def pack_pieces(
+    pieces: DataFrame,
+    capacity: int = 2048,
+    max_padding: float = 0.01,
+    summarize: Callable[[Column], Column] | None = None,
+) -> DataFrame:
+    """Add a `sequence_id` and an `offset` to `pieces` (`doc_id`, `start`, `length`, maybe `ids` and other columns).
 
-    Sequences are numbered from 0, hold at most `capacity` tokens and have no gaps. Pieces of equal length take
-    their places in an order that `doc_id` and `start` fix, whatever the partitioning. Repeated pieces each get a
-    place, and no pieces give no rows. A length that is null or outside 1 to `capacity` is an error.
+    Sequences are numbered from 0, hold at most `capacity` tokens and have no gaps. All padding together is under
+    the share `max_padding` plus one sequence. Where whole pieces can't achieve that, some come back as several
+    rows, each with its own `start`, `length` and `ids`. With `summarize`, such as a checksum, the result has that
+    function of the `ids` in their place, and only the ids of lengths that get cut are shuffled.
+
+    Pieces of equal length take their places in an order that `doc_id` and `start` fix, whatever the partitioning.
+    Repeated pieces each get a place, and no pieces give no rows. A length that is null or outside 1 to `capacity`
+    is an error.
     """
     pieces = store(pieces.drop("sequence_id", "offset"))
     histogram = dict(pieces.groupBy("length").count().take(capacity + 1))
     if not all(length is not None and 1 <= length <= capacity for length in histogram):
         raise ValueError(f"Every piece must have a length from 1 to {capacity}")
+    plan = plan_places(histogram, capacity, max_padding)
     # The plan has at most a few patterns per possible length, whatever the number of pieces.
-    places = F.broadcast(pieces.sparkSession.createDataFrame(_places(histogram, capacity)))
+    table = pa.table({name: pa.array([getattr(place, name) for place in plan], pa.int64()) for name in Place._fields})
+    places = F.broadcast(pieces.sparkSession.createDataFrame(table))
+
     carried = pieces.select("doc_id", "start", "length", F.struct("*").alias("piece"))
+    part = F.col("piece").withField("start", F.expr("piece.start + skipped")).withField("length", F.col("taken"))
+    if "ids" in pieces.columns:
+        ids = F.expr(f"substring(piece.ids, {TOKEN.itemsize} * skipped + 1, {TOKEN.itemsize} * taken)")
+        if summarize:
+            cut = F.col("length").isin([place.length for place in plan if place.cuts])
+            light = F.col("piece").withField("ids", F.when(cut, F.col("piece.ids")))
+            carried = carried.withColumns({"piece": light, "summary": summarize(F.col("piece.ids"))})
+            ids = F.when(cut, summarize(ids)).otherwise(F.col("summary"))
+        part = part.withField("ids", ids)
     ranked = running_sum(carried, ["length"], *hash_order(carried, "doc_id", "start"), F.lit(1), "rank")
-    return (
-        ranked.join(places, "length")
-        .where("rank BETWEEN first_rank AND last_rank")
-        .selectExpr(
-            "piece.*",
-            "first_sequence + (rank - first_rank) div per_sequence AS sequence_id",
-            "first_offset + (rank - first_rank) % per_sequence * length AS offset",
-        )
-    )
+    return _pour(ranked, places).withColumn("piece", part).select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
@@ -94,6 +133,32 @@ def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = 2048) ->
     return with_computed(sequences, "input_ids array<bigint>", join_ids, "input_ids")
 
 
+def plan_places(histogram: Mapping[int, int], capacity: int, max_padding: float) -> list[Place]:
+    """Places for all tokens: whole pieces by their patterns, then the pieces left over in the widest gaps."""
+    plan, placed, gaps, sequences = [], Counter(), [], 0
+
+    def place(length: int, tokens: int, filled: int, *slots: int) -> None:
+        plan.append(Place(length, placed[length], placed[length] + tokens, filled - placed[length], *slots))
+        placed[length] += tokens
+
+    for pattern, repeats in _patterns_to_keep(histogram, capacity, max_padding):
+        offset = 0
+        for length, count in sorted(pattern.items(), reverse=True):
+            place(length, count * length * repeats, 0, count * length, sequences, offset)
+            offset += count * length
+        gaps.append(((capacity - offset) * repeats, (capacity - offset, sequences, offset)))
+        sequences += repeats
+    room = filled = 0
+    for length, count in sorted(histogram.items(), reverse=True):
+        while left_over := length * count - placed[length]:
+            if filled == room:
+                (room, slots), filled = gaps.pop(), 0
+            tokens = min(left_over, room - filled)
+            place(length, tokens, filled, *slots)
+            filled += tokens
+    return plan
+
+
 def minimum_slack_patterns(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter[int], int]]:
     """Yield multisets of lengths that fill a sequence, and how often to use each, until no piece is left.
 
@@ -138,15 +203,42 @@ def _fullest_subset(stock: Mapping[int, int], room: int) -> Counter[int]:
     return chosen
 
 
-def _places(histogram: Mapping[int, int], capacity: int) -> pa.Table:
-    """For each length of each pattern: the ranks of the pieces that it takes, and where the first of them goes."""
-    rows, placed, sequences = [], Counter(), 0
-    for pattern, repeats in minimum_slack_patterns(histogram, capacity):
-        offset = 0
-        for length, count in sorted(pattern.items(), reverse=True):
-            rows.append((length, placed[length] + 1, placed[length] + count * repeats, count, sequences, offset))
-            placed[length] += count * repeats
-            offset += count * length
-        sequences += repeats
-    names = ["length", "first_rank", "last_rank", "per_sequence", "first_sequence", "first_offset"]
-    return pa.table({name: pa.array([row[n] for row in rows], pa.int64()) for n, name in enumerate(names)})
+def _patterns_to_keep(histogram: Mapping[int, int], capacity: int, max_padding: float) -> list[tuple[Counter, int]]:
+    """The patterns, fullest first, less as many of the emptiest sequences as the wide gaps of the others can take.
+
+    All are kept if their padding is within `max_padding` as it is.
+    """
+
+    def gap(pattern: Counter[int]) -> int:
+        return capacity - sum(length * count for length, count in pattern.items())
+
+    patterns = sorted(minimum_slack_patterns(histogram, capacity), key=lambda entry: gap(entry[0]))
+    if sum(gap(pattern) * n for pattern, n in patterns) <= max_padding * capacity * sum(n for _, n in patterns):
+        return patterns
+    surplus = sum(gap(pattern) * n for pattern, n in patterns if gap(pattern) > max_padding * capacity) // capacity
+    while surplus > 0:
+        pattern, repeats = patterns.pop()
+        if repeats > surplus:
+            patterns.append((pattern, repeats - surplus))
+        surplus -= repeats
+    return patterns
+
+
+def _pour(ranked: DataFrame, places: DataFrame) -> DataFrame:
+    """A row per piece and slot that it reaches: the tokens `skipped` and `taken`, their `sequence_id` and `offset`."""
+    return (
+        ranked.withColumn("origin", F.expr("(rank - 1) * length"))
+        .join(places, "length")
+        .where("origin < end_token AND origin + length > first_token")
+        .withColumn("low", F.expr("greatest(origin, first_token) + shift"))
+        .withColumn("high", F.expr("least(origin + length, end_token) + shift"))
+        .withColumn("slot", F.expr("explode(sequence(low div width, (high - 1) div width))"))
+        .withColumn("low", F.expr("greatest(low, slot * width)"))
+        .selectExpr(
+            "*",
+            "low - shift - origin AS skipped",
+            "least(high, (slot + 1) * width) - low AS taken",
+            "first_sequence + slot AS sequence_id",
+            "first_offset + low - slot * width AS offset",
+        )
+    )

@@ -1,15 +1,23 @@
 import os
 import random
+import zlib
 from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetledger.llm.encoding import Encoder
-from fleetledger.llm.packing import assemble_sequences, minimum_slack_patterns, pack_pieces, tokenize_pieces
+from fleetledger.llm.packing import (
+    assemble_sequences,
+    minimum_slack_patterns,
+    pack_pieces,
+    plan_places,
+    tokenize_pieces,
+)
 from fleetledger.llm.vocabularies import read_tokenizer_file
 from tests.llm.corpus import documents, keeps_extra_columns, odd_docs, prose
 from tests.support.tables import bag, records
@@ -75,6 +83,43 @@ def test_sequences_hold_every_id_of_the_tokenizer_exactly_once(spark, file):
     assert {row["sequence_id"]: row["input_ids"] for row in records(assemble_sequences(packed, 7, 256))} == padded
 
 
+@pytest.mark.parametrize("lengths", [[1025], [683], [2000], [1536, 700], range(1025, 1400), range(900, 2049)])
+def test_the_plan_stays_small_and_tight_for_lengths_that_do_not_combine(lengths):
+    histogram = {length: 10**9 + length for length in lengths}
+    plan, placed = plan_places(histogram, 2048, max_padding=0.01), Counter()
+    for place in plan:
+        assert place.first_token == placed[place.length] < place.end_token
+        placed[place.length] = place.end_token
+    assert placed == {length: length * count for length, count in histogram.items()}
+    last_sequence = max(place.first_sequence + (place.end_token + place.shift - 1) // place.width for place in plan)
+    assert placed.total() > 0.99 * 2048 * last_sequence
+    assert len(plan) <= 4 * len(histogram)
+
+
+def test_pieces_that_do_not_combine_are_cut_and_lose_no_id(spark):
+    dice = random.Random(5)
+    ids = {n: list(range(1000 * n, 1000 * n + dice.choice([51, 51, 51, 60, 77, 93, 100]))) for n in range(400)}
+    rows = [(n, 200, len(own), np.array(own, "<u4").tobytes()) for n, own in ids.items()]
+    pieces = documents(spark, rows, f"{PIECES}, ids binary")
+    packed = pack_pieces(pieces, capacity=100)
+    parts = records(packed)
+
+    rejoined, fills = defaultdict(list), Counter()
+    for part in sorted(parts, key=lambda part: part["start"]):
+        assert part["start"] == 200 + len(rejoined[part["doc_id"]]) and 0 < 4 * part["length"] == len(part["ids"])
+        rejoined[part["doc_id"]] += np.frombuffer(part["ids"], "<u4").tolist()
+    for part in sorted(parts, key=lambda part: part["offset"]):
+        assert part["offset"] == fills[part["sequence_id"]]
+        fills[part["sequence_id"]] += part["length"]
+    assert rejoined == ids and keeps_extra_columns(packed)
+    assert sorted(fills) == list(range(-(-fills.total() // 100))) and max(fills.values()) == 100
+
+    summarized = pack_pieces(pieces.repartition(5), capacity=100, summarize=F.crc32)
+    checksums = ((p["doc_id"], p["start"], p["sequence_id"], p["offset"], zlib.crc32(p["ids"])) for p in parts)
+    assert bag(summarized.select("doc_id", "start", "sequence_id", "offset", "ids")) == bag(checksums)
+    assert pack_pieces(pieces, capacity=100, max_padding=1).count() == len(rows)
+
+
 def test_places_do_not_depend_on_the_partitioning_even_if_one_length_dominates(spark):
     pieces = documents(spark, [(n, 0, 3 if n % 3 else n % 10 + 1) for n in range(3000)], PIECES)
     packed = pack_pieces(pieces, capacity=10)

@@ -6,10 +6,10 @@ Documents and known licences go through the same expressions, and a hash join on
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.llm.license_catalog import known_licenses
+from fleetledger.llm.license_catalog import known_digests, known_licenses
 from fleetledger.operators.joins import lookup
 from fleetledger.sources.scratch import materialize
 
@@ -43,14 +43,15 @@ MAX_BROADCAST_DIGESTS = 200_000
 def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     """Per document: `doc_id`, the `digest` of its canonical text, its sorted `licenses` and their widest `scope`.
 
-    The entire text is looked up in the `catalog` (`license_id`, `text`; by default `known_licenses`). So is each
-    entire paragraph and line, since a notice usually stands beside other text. `scope` is `text`, `paragraph`,
-    `line` or, without a match, null. A licence that is only mentioned inside a sentence is no match.
+    The entire text is looked up in the `catalog` (`license_id`, `text`), or by default in `known_licenses` and
+    `known_digests`. So is each entire paragraph and line, since a notice usually stands beside other text. `scope`
+    is `text`, `paragraph`, `line` or, without a match, null. A licence that is only mentioned inside a sentence is
+    no match, and neither is a sample notice inside a text that matches as a whole.
 
     Null texts count as empty and match nothing, and so do catalog rows with a null or without words. Texts are
     read whole. Rows with null or repeated ids come back as often as they went in. Other columns are ignored.
     """
-    digests = materialize(_digests(known_licenses(docs.sparkSession) if catalog is None else catalog))
+    digests = materialize(_digests(docs.sparkSession, catalog))
     if digests.count() <= MAX_BROADCAST_DIGESTS:
         digests = F.broadcast(digests)
     parts = (
@@ -59,12 +60,14 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
         .select("doc_id", "digest", F.posexplode(_digests_by_scope()).alias("level", "parts"))
         .select("doc_id", "digest", "level", F.explode_outer("parts").alias("part"))
     )
+    as_a_whole = F.expr("max(licenses) FILTER (WHERE level = 0)")
+    in_any_part = F.array_distinct(F.flatten(F.collect_set("licenses")))
     return (
         lookup(parts, digests, "part", "left")
         .where("level = 0 OR licenses IS NOT NULL")
         .groupBy("doc_id", "digest")
         .agg(
-            F.expr("array_sort(array_distinct(flatten(collect_set(licenses)))) AS licenses"),
+            F.array_sort(F.coalesce(as_a_whole, in_any_part)).alias("licenses"),
             F.expr("min(level) FILTER (WHERE licenses IS NOT NULL) AS scope"),
             F.expr("count_if(level = 0) AS copies"),
         )
@@ -94,10 +97,13 @@ def _digests_by_scope() -> Column:
     return F.array(F.array("digest"), F.transform(paragraphs, _digest), F.transform(lines, _digest))
 
 
-def _digests(catalog: DataFrame) -> DataFrame:
+def _digests(spark: SparkSession, catalog: DataFrame | None) -> DataFrame:
+    texts = known_licenses(spark) if catalog is None else catalog
+    digests = texts.select(F.col("license_id").cast("string"), _digest(_bare_lines("text")).alias("part"))
+    if catalog is None:
+        digests = digests.union(known_digests(spark))
     return (
-        catalog.select(F.col("license_id").cast("string"), _digest(_bare_lines("text")).alias("part"))
-        .where(F.col("license_id").isNotNull() & (F.col("part") != _digest(F.lit(""))))
+        digests.where(F.col("license_id").isNotNull() & (F.col("part") != _digest(F.lit(""))))
         .groupBy("part")
         .agg(F.collect_set("license_id").alias("licenses"))
     )

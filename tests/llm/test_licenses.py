@@ -1,13 +1,19 @@
 """The copyright holders and the house licence here are made up for the tests."""
 
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from fleetledger.llm import licenses
-from fleetledger.llm.license_catalog import FULL_TEXTS, MIT
+from fleetledger.llm.license_catalog import FULL_TEXTS, LONG_TEXT_DIGESTS, MIT
 from fleetledger.llm.licenses import scan_licenses
 from tests.llm.corpus import documents, odd_docs, prose
 from tests.support.tables import bag, frame, records
 
+# Where Debian and its relatives keep the published licence texts.
+PUBLISHED = Path("/usr/share/common-licenses")
+
 
 def found(result):
     return bag((row["doc_id"], ",".join(row["licenses"]), row["scope"]) for row in records(result))
@@ -36,6 +42,19 @@ def test_variants_of_a_licence_match_and_changed_terms_do_not(spark):
     assert found(scan_licenses(documents(spark, rows + odd_docs()))) == bag(expected)
 
 
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="needs the system's copies of the licence texts")
+def test_long_licences_match_with_or_without_their_appendix_but_not_with_other_terms(spark):
+    rows, expected = [], []
+    for number, license_id in enumerate(dict(LONG_TEXT_DIGESTS)):
+        names = (license_id, license_id.removesuffix(".0"), license_id.removesuffix("-1.0-Perl"))
+        text = next(path for name in names if (path := PUBLISHED / name).exists()).read_text()
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        restyled = "Copyright (c) 2021 Ann Example\n\n" + text.upper().replace("LICENSE", "LICENCE")
+        rows += [(number, wording) for wording in (text, terms, restyled, text.replace(" not ", " ", 1))]
+        expected += [(number, license_id, "text")] * 3
+    assert found(scan_licenses(documents(spark, rows)).where("scope = 'text'")) == bag(expected)
+
+
 def test_a_catalog_too_large_to_broadcast_may_have_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(licenses, "MAX_BROADCAST_DIGESTS", 0)
     wordings = [("A", "Use it well."), ("A", "use it well"), ("B", "USE IT WELL"), (None, "x"), ("C", None), ("D", "!")]

@@ -14,6 +14,7 @@ from fleetledger.functions.rules import first_broken_sql, key_sql, parent_key_sq
 from fleetledger.operators.admission import admit_in_order
 from fleetledger.operators.joins import flag, lacking, lookup
 from fleetledger.operators.keys import ROW, stored_among
+from fleetledger.parallel import run_together
 from fleetledger.schema import FOREIGN_KEYS, TABLES
 from fleetledger.sources.feeds import payload, request_fault, requested_rows, requests_to
 from fleetledger.sources.inventory import Inventory, Source, open_inventory
@@ -46,23 +47,31 @@ def _ingest(inventory: Inventory, target: str | None, unit: str) -> DataFrame:
     """Check and apply the requests. Returns each with its own `reason` and whether its unit was `refused`."""
     feed = inventory["write_requests"]
     with inventory.publish(target) as output, released_on_exit() as keep:
-        requests = materialize(
-            requests_to("insert", feed)
-            .distinct()
-            .selectExpr("*", f"{unit} AS unit", f"{first_broken_sql(request_checks())} AS broken_rule")
-        )
-        reasons = materialize(_reasons(_claims(inventory, requests)))
-        judged = flag(requests, reasons, "unit", "refused")
-        explained = keep(materialize(judged.join(reasons.drop("unit"), "request_id", "left")))
 
-        accepted = explained.where("NOT refused")
-        grown = {table: inventory[table].unionByName(requested_rows(accepted, table)) for table in TABLES}
+        def write_unaffected() -> None:
+            set_aside = feed.withColumn("reason", request_fault()).where("reason IS NOT NULL").distinct()
+            output.write_all({"set_aside": set_aside, **{table: inventory[table] for table in TABLES}})
+
+        # Judging is a series of small jobs, which leave room to copy the stored rows meanwhile.
+        explained, _ = run_together(inventory.spark, [lambda: _judge(inventory, feed, unit), write_unaffected])
+        accepted = keep(explained).where("NOT refused")
+        added = {table: requested_rows(accepted, table) for table in TABLES}
         quarantine = explained.where("refused").select("request_id", "batch_id", "table_name", payload(), "reason")
-        set_aside = feed.withColumn("reason", request_fault()).where("reason IS NOT NULL").distinct()
-        output.write_all({"quarantine": quarantine, "set_aside": set_aside, **grown})
+        output.append_all({"quarantine": quarantine, **added})
     return explained
 
 
+def _judge(inventory: Inventory, feed: DataFrame, unit: str) -> DataFrame:
+    requests = materialize(
+        requests_to("insert", feed)
+        .distinct()
+        .selectExpr("*", f"{unit} AS unit", f"{first_broken_sql(request_checks())} AS broken_rule")
+    )
+    reasons = materialize(_reasons(_claims(inventory, requests)))
+    judged = flag(requests, reasons, "unit", "refused")
+    return materialize(judged.join(reasons.drop("unit"), "request_id", "left"))
+
+
 def _claims(inventory: Inventory, requests: DataFrame) -> DataFrame:
     """One row for the key that a request `offers` and one for each parent key that it needs.
 

@@ -48,6 +48,11 @@ class Output:
         writes = [partial(self.write, name, rows) for name, rows in tables.items()]
         return dict(zip(tables, run_together(self.spark, writes), strict=True))
 
+    def append_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Add rows to several tables of this version at once. A table that it lacks is created."""
+        writers = {f"{self.folder}/{name}.parquet": rows.write.mode("append") for name, rows in tables.items()}
+        run_together(self.spark, [partial(writer.parquet, path) for path, writer in writers.items()])
+
 
 def versions(spark: SparkSession, target: str) -> dict[int, str]:
     """The folders of the finished versions of `target` by number, oldest first."""

@@ -20,7 +20,8 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 IMPLIED = frozenset("html head body".split())
 CONTAINERS = frozenset("article center div form main section table td".split())
-PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS | {"blockquote", "p", "pre"}
 # The open elements that each start tag ends when the page leaves out their end tags.
 ENDS_SIBLINGS = {
     "li": {"li"},
@@ -43,28 +44,34 @@ FURNITURE_WORDS = frozenset(
 )
 # Words that make a class name describe the layout or topic, as in `has-sidebar` or `tag-social`.
 QUALIFIERS = frozenset("category has no tag with without".split())
+# Words that make a header the article's own, as in `entry-header`.
+ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
-    r"|(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    r"""|(script|style|title|textarea|noscript|iframe(?![^>]*["'\s]/>))(?=[\s/>]).*?(?:</\1\s*>|\Z)"""
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?"
     r"|[!?][^>]*+>?)",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|(?<!\d)\d\d?(?!\d)")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#(\d{9,})")
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element that holds the text runs from `start` to `end`. `path` hashes the generalised steps down to it."""
+    """An element that holds the text runs from `start` to `end`. `path` hashes the generalised steps down to it.
+
+    `furniture` has the words that mark it as such, if any.
+    """
 
     tag: str
     path: int
     classes: str
-    furniture: bool
+    furniture: frozenset[str]
     start: int
     end: int = 0
 
@@ -92,7 +99,7 @@ class Page:
 
     def __init__(self, html: str):
         self.runs: list[Run] = []
-        self._elements = [Element("body", 0, "", False, 0)]
+        self._elements = [Element("body", 0, "", frozenset(), 0)]
         self._open = self._elements[:]
         self._depths: Counter[str] = Counter()
         self._block = self._prose_depth = 0
@@ -123,11 +130,16 @@ class Page:
     def _start(self, tag: str, attributes: str) -> None:
         if tag == "a":
             self._close("a")
+            if _is_anchor(attributes):
+                return
         elif tag in CONTAINERS or tag in PROSE or tag in ENDS_SIBLINGS:
             self._close_paragraph()
         while self._open[-1].tag in ENDS_SIBLINGS.get(tag, ()):
             self._close(self._open[-1].tag)
         step, classes, furniture = _describe(tag, attributes, self._depths["article"] > 0)
+        if tag in INLINE and (self._depths["pre"] or self._depths["code"]):
+            # Here class names come from syntax highlighting, as in `comment`.
+            furniture &= {"hidden"}
         parent = self._open[-1].path
         path = parent if tag in INLINE else xxhash.xxh64_intdigest(step.encode(), parent) >> 1
         self._open.append(Element(tag, path, classes, furniture, len(self.runs)))
@@ -149,10 +161,15 @@ class Page:
             self._prose_depth -= element.tag in PROSE
 
     def _blank_furniture(self) -> None:
-        """Spare wrappers that only look like furniture: they hold most of the text and the page's landmark."""
+        """Spare wrappers that only look like furniture: they hold most of the text and the page's landmark.
+
+        If that is a headline, the article around it and its header inside `main` are spared at any size.
+        """
         sizes = [0, *accumulate(len(run.text.strip()) for run in self.runs)]
         article = next((e for e in self._elements if e.tag == "article"), None)
         landmark = next((e for e in reversed(self._elements) if e.tag in ("main", "h1")), article)
+        main = next((e for e in self._elements if e.tag == "main"), None)
+        headline = landmark if landmark and landmark.tag == "h1" else None
         blanked = 0
         for element in self._elements:
             if not element.furniture or element.end <= blanked:
@@ -160,26 +177,44 @@ class Page:
             dominant = 2 * (sizes[element.end] - sizes[element.start]) > sizes[-1]
             if dominant and element.tag in CONTAINERS and element.holds(landmark):
                 continue
+            own_header = element.furniture == {"header"} and main and main.holds(element)
+            own_article = element.tag in ("article", "main") and element in (article, main)
+            if (own_header or own_article) and element.holds(headline):
+                continue
             for run in self.runs[element.start : element.end]:
                 run.text = ""
             blanked = element.end
 
 
 @lru_cache(maxsize=4096)
-def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, str, bool]:
-    """An element's step in a path, its classes, and whether it is furniture. An article's own header is not.
+def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, str, frozenset[str]]:
+    """An element's step in a path, its classes, and the words that mark it as furniture.
 
-    The step leaves out what differs between pages of one template: long numbers and qualified class names. An id
-    or role stands in for missing classes.
+    An article's own header is no furniture, and the id of a heading only repeats its words. The step leaves out
+    what differs between pages of one template: long numbers and qualified class names. An id or role stands in
+    for missing classes.
     """
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    classes, others = _names(values.get("class", "")), _names(f"{values.get('id', '')} {values.get('role', '')}")
+    values = _values(attributes)
+    role, own_id = values.get("role", ""), "" if tag in HEADINGS else values.get("id", "")
+    classes, others = _names(values.get("class", "")), _names(f"{own_id} {role}")
     marks = {word for name in classes | others for word in name} & FURNITURE_WORDS | {tag} & FURNITURE_TAGS
-    hidden = "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", "")
-    if in_article or tag in PROSE:
+    if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
+        marks.add("hidden")
+    if role == "search":
+        marks.add("form")
+    if in_article or tag in PROSE or any("header" in name and name[0] in ARTICLE_WORDS for name in classes):
         marks.discard("header")
     names = classes or {tuple(filter(str.isalpha, name)) for name in others}
-    return ".".join([tag, *sorted(map("-".join, names))]), values.get("class", ""), hidden or bool(marks)
+    return ".".join([tag, *sorted(map("-".join, names))]), values.get("class", ""), frozenset(marks)
+
+
+def _is_anchor(attributes: str) -> bool:
+    """Whether an `a` element names a place in the page rather than linking to one."""
+    return "href" not in attributes.lower() and not _values(attributes).keys().isdisjoint(("name", "id"))
+
+
+def _values(attributes: str) -> dict[str, str]:
+    return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
 
 
 def _names(attribute: str) -> set[tuple[str, ...]]:

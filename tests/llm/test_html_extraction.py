@@ -43,6 +43,15 @@ LAYOUTS = {
     ),
     "a div per paragraph": f"<div><h1>Title</h1><div>{BODY}</div><div>{MORE}</div></div><div>{prose(7, 30)}</div>",
     "own header": f"<article><header><h1>Title</h1></header><section>{BODY}</section><section>{MORE}</section>",
+    "own header by name": f"<div class=post><div class=post-header><h1>Title</h1></div><div><p>{BODY}<p>{MORE}",
+    "own header in main": f"<main><div class=header>Site</div><header><h1>Title</h1></header><p>{BODY}<p>{MORE}",
+    "article named like furniture": (
+        f"<article class='post comments-open'><h1>Title</h1><p>{BODY}<p>{MORE}</article><div id=comments>{NOISE}"
+    ),
+    "comment with a headline": (
+        f"<article><h1>Title</h1><p>{BODY}<p>{MORE}</p><article class=comment><h1>Ann</h1>Nice</article></article>"
+    ),
+    "open anchor": f"<article><h1>Title</h1><a name=top><div>{BODY}</div><div>{MORE}</div></article>",
 }
 MARKUP = {
     "<p>a &amp;amp; b &lt;i&gt; &#233;&#xE9;&eacute; &bogus; &#" + "9" * 5000: "a &amp; b <i> ééé &bogus; �",
@@ -53,6 +62,10 @@ MARKUP = {
     "<p>kept</p><script>never closed <p>x": "kept",
     "<div>" * 20_000 + "deep": "deep",
     "<b>" * 20_000 + "<p>x" * 3: "x x x",
+    "<h2 id=related-work>Related work</h2><p>text<h2 class=related>More": "Related work text",
+    "<pre><code>x = 1 <span class=hljs-comment># one</span><button>Copy</button></code></pre>": "x = 1 # one",
+    "<p>before<iframe src='x'/><p>after<iframe src='y'>no frames</iframe>": "before after",
+    "<p>shown</p><div style='visibility: hidden'>no</div><div role=search>Find</div>": "shown",
     "no markup at all": "no markup at all",
     "<nav>only a menu</nav>": "",
 }

@@ -4,8 +4,10 @@
    has it, so a passage in n documents makes n matches and not n².
 2. The first holders of a passage's seeds may be different documents, none of which has all of it. So stretches in
    which every seed is shared are seeded again, with all their windows of full passage length.
-3. The matches travel to their source document, which chains them and sends back the words around each chain.
-4. The later document aligns these excerpts with its own words and cuts the passages out.
+3. For the same reason, an edited passage may be unlike the first holders of its seeds. So a seed that occurs more
+   than twice, or matches alone, is also tied to whichever earlier holders have similar words around it.
+4. The matches travel to their source document, which chains them and sends back the words around each chain.
+5. The later document aligns these excerpts with its own words and cuts the passages out.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.llm.arrays import ranges, rolling_hashes, run_heads, runs, window_minima
 from fleetledger.llm.chaining import Match, align_chain, collinear_chains, diagonal_runs
+from fleetledger.llm.holders import CONTEXTS, HolderSearch
 from fleetledger.llm.spans import merged, without_words
 from fleetledger.llm.tasks import flat_map, store, unused_name, utf8, with_computed
 from fleetledger.sources.scratch import release
@@ -29,6 +32,8 @@ WORD = re.compile(rb"\S+")
 WORD_ID = np.dtype("<u4")
 # The hits that travel to a source together, on average. Its text is indexed once for all of them.
 HITS_PER_REQUEST = 10_000
+# The source position of a hit that its source has yet to look up.
+UNLOCATED = -1
 
 _SKETCHES = "doc_id bigint, seed array<bigint>, position array<int>"
 _CHAINS = "doc_id bigint, source_id bigint, excerpt_start int, excerpt binary, matches array<array<int>>"
@@ -42,8 +47,9 @@ def remove_repeated_passages(
 
     Words are split at ASCII white space, with A-Z lower-cased. A passage is a range of at least `min_words` words
     whose `identity` with its source, one less the edits per word, is `min_identity` or more. `clean_text` lacks
-    the `n_removed` words of all passages. Word-for-word repeats are always found. An edited one is found if two
-    of its seeds, runs of `seed_words` words, are intact and first occur in its source.
+    the `n_removed` words of all passages. Word-for-word repeats are always found. An edited one is found through
+    an intact seed, a run of `seed_words` words, whichever other documents have that seed. Its part within
+    `min_words` words of the seed must be a passage in itself, unless two of its seeds first occur in its source.
 
     The first document keeps its passage, and repeats within a document stay. Null and empty texts have no words
     and stay as they are. Texts are read whole. A row with a null id is neither changed nor a source, and rows with
@@ -57,14 +63,21 @@ def remove_repeated_passages(
     stretches = store(_shared_stretches(shared, search))
     windows = _shared_seeds(flat_map(texts.join(stretches, "doc_id"), _SKETCHES, search.sketch_windows))
 
+    firsts = store(_with_company(shared.where("doc_id > source_id"), search.max_gap))
+    unsettled = store(_unsettled_seeds(shared, firsts))
+    others = search.holders.hits(flat_map(texts.join(unsettled, "doc_id"), CONTEXTS, search.seed_contexts))
+
     hits = store(
-        _with_company(shared.where("doc_id > source_id"), search.max_gap)
+        firsts.where("accompanied")
+        .drop("accompanied")
         .withColumn("length", F.lit(seed_words))
         .unionByName(windows.where("doc_id > source_id").withColumn("length", F.lit(min_words)))
         .drop("number")
+        .withColumn("source_position", F.lit(UNLOCATED))
+        .unionByName(others.withColumn("length", F.lit(seed_words)))
     )
     requests = store(_requests(hits))
-    release(shared, stretches, windows, hits)
+    release(shared, stretches, windows, firsts, unsettled, others, hits)
     answered = requests.join(texts.withColumnRenamed("doc_id", "source_id"), "source_id")
     chains = flat_map(answered, _CHAINS, search.chain_at_source)
 
@@ -109,14 +122,25 @@ def _shared_stretches(hits: DataFrame, search: _Search) -> DataFrame:
 
 
 def _with_company(hits: DataFrame, max_gap: int) -> DataFrame:
-    """The hits that have a different seed from the same source nearby. One alone is a chance match."""
+    """Add whether a hit is `accompanied` by a different seed from the same source nearby. One alone may be chance."""
     in_order = Window.partitionBy("doc_id", "source_id").orderBy("position", "seed")
     before, after = (
         (F.abs(shift("position").over(in_order) - F.col("position")) <= max_gap)
         & (shift("seed").over(in_order) != F.col("seed"))
         for shift in (F.lag, F.lead)
     )
-    return hits.withColumn("accompanied", before | after).where("accompanied").drop("accompanied")
+    return hits.withColumn("accompanied", F.coalesce(before | after, F.lit(False)))
+
+
+def _unsettled_seeds(shared: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Per document, the seeds that leave a choice of source or match alone, and their positions."""
+    contested = shared.groupBy("seed").count().where("count > 2").select("seed")
+    return (
+        shared.join(contested.union(firsts.where("NOT accompanied").select("seed")).distinct(), "seed", "semi")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("seed", "position")).alias("seeds"))
+        .select("doc_id", "seeds.seed", "seeds.position")
+    )
 
 
 def _requests(hits: DataFrame) -> DataFrame:
@@ -125,8 +149,8 @@ def _requests(hits: DataFrame) -> DataFrame:
     return (
         hits.join(store(parts.where("parts > 1")), "source_id", "left")
         .groupBy("source_id", F.pmod(F.xxhash64("doc_id"), "parts"))
-        .agg(F.collect_list(F.struct("doc_id", "seed", "position", "length")).alias("hits"))
-        .select("source_id", "hits.doc_id", "hits.seed", "hits.position", "hits.length")
+        .agg(F.collect_list(F.struct("doc_id", "seed", "position", "source_position", "length")).alias("hits"))
+        .select("source_id", "hits.doc_id", "hits.seed", "hits.position", "hits.source_position", "hits.length")
     )
 
 
@@ -156,6 +180,10 @@ class _Search:
     def max_gap(self) -> int:
         return 2 * self.min_words
 
+    @property
+    def holders(self) -> HolderSearch:
+        return HolderSearch(self.min_words, self.seed_words, self.min_identity)
+
     def sketch_minimizers(self, doc_id: int, text: bytes) -> Iterator[tuple]:
         if len(words := _word_ids(text)) >= self.min_identity * self.min_words:
             yield self._sketch(doc_id, *self._minimizers(words))
@@ -168,8 +196,18 @@ class _Search:
         positions = positions[(positions >= 0) & (positions < len(hashes))]
         yield self._sketch(doc_id, hashes[positions], positions)
 
+    def seed_contexts(self, doc_id: int, text: bytes, seeds: np.ndarray, positions: np.ndarray) -> Iterator[tuple]:
+        return self.holders.contexts(doc_id, _word_ids(text), seeds, positions)
+
     def chain_at_source(
-        self, source_id: int, doc_ids: np.ndarray, seeds: np.ndarray, starts: np.ndarray, sizes: np.ndarray, text: bytes
+        self,
+        source_id: int,
+        doc_ids: np.ndarray,
+        seeds: np.ndarray,
+        starts: np.ndarray,
+        source_starts: np.ndarray,
+        sizes: np.ndarray,
+        text: bytes,
     ) -> Iterator[tuple]:
         """Locate the requested seeds in the source's `text`, and yield each document's chains with their excerpts."""
         words = _word_ids(text)
@@ -179,7 +217,8 @@ class _Search:
         if not len(known):
             return
         slots = np.searchsorted(known, seeds.view(np.uint64)) % len(known)
-        source_starts = np.concatenate([positions, np.arange(len(windows))])[firsts[slots]]
+        first_starts = np.concatenate([positions, np.arange(len(windows))])[firsts[slots]]
+        source_starts = np.where(source_starts == UNLOCATED, first_starts, source_starts)
         located = np.flatnonzero(known[slots] == seeds.view(np.uint64))
         located = located[np.argsort(doc_ids[located])]
         for first, count in zip(*runs(run_heads(doc_ids[located]))):

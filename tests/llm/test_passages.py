@@ -112,5 +112,45 @@ def test_every_exact_repeat_is_removed_and_every_passage_is_real(searched):
             assert edit_distance_to_a_prefix(ours, theirs) <= 0.2 * len(ours)
 
 
+def replaced(passage, *places):
+    """Deliberately corrupted for the test: the words at `places` are substituted."""
+    return [f"sub{n}" if n in places else word for n, word in enumerate(passage)]
+
+
+def found_spans(spark, texts):
+    rows = records(remove_repeated_passages(documents(spark, [(n, " ".join(text)) for n, text in texts.items()])))
+    spans = {row["doc_id"]: [(p["start"], p["end"], p["source_id"]) for p in row["passages"]] for row in rows}
+    return {n: found for n, found in spans.items() if found}
+
+
+def test_an_edited_passage_goes_although_its_parts_are_in_still_earlier_documents(spark):
+    a, b, c, d, e = (words(50 + n, 60) for n in range(5))
+    texts = {1: a[:40], 2: a[20:], 3: a, 4: replaced(a, 30)}
+    # The quotes have the edit too, and the passage itself doesn't.
+    texts |= {11: replaced(b, 30)[:49], 12: replaced(b, 30)[11:], 13: b, 14: replaced(b, 30)}
+    texts |= {21: c[:45], 22: c[15:], 23: c, 24: edited(c, 17)}
+    # The source quotes the passage before it gives all of it.
+    texts |= {33: [*d[:40], *words(60, 150), *d[20:], *words(61, 150), *d], 34: replaced(d, 30)}
+    texts |= {41: e[:40], 42: e[20:], 43: e, 44: [*words(62, 60), *replaced(e, 30)] * 2 + words(62, 60)}
+    assert found_spans(spark, texts) == {
+        4: [(0, 60, 3)],
+        14: [(0, 60, 13)],
+        24: [(0, 60, 23)],
+        34: [(0, 60, 33)],
+        44: [(60, 120, 43), (180, 240, 43)],
+    }
+
+
+@pytest.mark.parametrize("block_contexts", [None, 70])
+def test_the_source_is_found_among_hundreds_of_quotes_in_one_block_or_several(spark, monkeypatch, block_contexts):
+    if block_contexts:
+        monkeypatch.setattr("fleetledger.llm.holders.BLOCK_CONTEXTS", block_contexts)
+    passage = words(70, 60)
+    quotes = passage[:40], passage[20:]
+    texts = {n: [*words(1000 + n, 30), *quotes[n % 2], *words(2000 + n, 30)] for n in range(400)}
+    texts |= {350: passage, 390: replaced(passage, 30)}
+    assert found_spans(spark, texts) == {390: [(0, 60, 350)]}
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()

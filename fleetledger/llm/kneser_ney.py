@@ -89,29 +89,34 @@ def with_surprisal(
     return scored
 
 
-def _ending(size: str) -> Column:
-    return F.expr(f"gram & (shiftleft(1L, 8 * ({size})) - 1)")
-
-
-def _discount(counts: DataFrame) -> DataFrame:
-    """Each n-gram's `own` discounted probability, and the `backoff` mass of its context.
+def with_discount(counts: DataFrame) -> DataFrame:
+    """Add the `discount` of each `count`, by `model` and n-gram `size`.
 
     The three discounts come from the counts of counts. Where those are too few, half the count is taken.
     """
     tallies = counts.groupBy("model", "size").agg(*(F.expr(f"count_if(count = {k}) AS n{k}") for k in (1, 2, 3, 4)))
     estimates = {k: f"{k} - {k + 1} * try_divide(n1, n1 + 2 * n2) * try_divide(n{k + 1}, n{k})" for k in (1, 2, 3)}
     usable = (f"if({value} > 0 AND {value} < {k}, {value}, {k} / 2) AS d{k}" for k, value in estimates.items())
-    context = Window.partitionBy("model", "size", F.shiftright("gram", 8))
     return (
         counts.join(store(tallies.selectExpr("model", "size", *usable)), ["model", "size"])
         .withColumn("discount", F.expr("CASE count WHEN 1 THEN d1 WHEN 2 THEN d2 ELSE d3 END"))
-        .select(
-            "model",
-            "size",
-            "gram",
-            ((F.col("count") - F.col("discount")) / F.sum("count").over(context)).alias("own"),
-            (F.sum("discount").over(context) / F.sum("count").over(context)).alias("backoff"),
-        )
+        .drop("d1", "d2", "d3")
+    )
+
+
+def _ending(size: str) -> Column:
+    return F.expr(f"gram & (shiftleft(1L, 8 * ({size})) - 1)")
+
+
+def _discount(counts: DataFrame) -> DataFrame:
+    """Each n-gram's `own` discounted probability, and the `backoff` mass of its context."""
+    context = Window.partitionBy("model", "size", F.shiftright("gram", 8))
+    return with_discount(counts).select(
+        "model",
+        "size",
+        "gram",
+        ((F.col("count") - F.col("discount")) / F.sum("count").over(context)).alias("own"),
+        (F.sum("discount").over(context) / F.sum("count").over(context)).alias("backoff"),
     )
 
 

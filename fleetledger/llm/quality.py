@@ -1,7 +1,7 @@
 """Quality rules: counts that catch short and repetitive texts, and perplexity bands that catch the rest.
 
 Gibberish is much harder to predict than the usual text of its language, and templated junk much easier. Both ends
-are rejected.
+are rejected. Well-spelled words in a senseless order are hard to predict only for a second model, of words.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.llm.kneser_ney import fit_ngram_models, with_surprisal
 from fleetledger.llm.tasks import store, utf8, with_computed
+from fleetledger.llm.word_model import word_surprisals
 from fleetledger.sources.scratch import release
 
 SYMBOLS = b"#*$%&|<>"
@@ -21,12 +22,19 @@ _NOT_WORD_CHARACTERS = b" \t\n\x0b\x0c\r" + bytes(range(0x80, 0xC0))
 REPEAT_WINDOW = 3
 # The least interquartile range of log perplexity that a band is built from, for languages with few distinct texts.
 MIN_SPREAD = 0.02
+# Tukey's fence for outliers, in interquartile ranges.
+OUTLIER_FENCE = 1.5
 
 _COUNTS = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint"
 
 
 def judge_quality(
-    docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, order: int = 4, fence: float = 4.0
+    docs: DataFrame,
+    min_words: int = 50,
+    max_repeat_percent: int = 50,
+    order: int = 4,
+    fence: float = 4.0,
+    word_order: int = 3,
 ) -> DataFrame:
     """Per document: `doc_id`, the counts of `text_counts`, `base_failed`, `kept`, `perplexity` and its band.
 
@@ -36,6 +44,11 @@ def judge_quality(
     of its `lang` that pass the base rules. Perplexity is per character that is neither white space nor a symbol,
     so predictable filler adds to a text's cost and can't dilute it.
 
+    `word_perplexity` is per word, by n-grams of `word_order` words. `order_gain` is what the words before a word add
+    to its log probability on average, and a kept text has `min_order_gain` or more. That is the lower end of a band
+    as above, except that a text with no gain at all need only be an ordinary outlier to go, if the texts of its
+    language clearly gain. There is no upper end, as a near copy makes the words of a good text easy to predict.
+
     All texts are counted, whole. A hash of the text deals each language into two halves, and each half is scored
     by the model of the other, so neither a text nor its copies can make it look familiar.
 
@@ -43,24 +56,32 @@ def judge_quality(
     with null or repeated ids are counted and come back as often as they went in. Other columns are ignored.
     """
     texts = docs.select("doc_id", "text", F.xxhash64("lang").alias("language"), (F.crc32(utf8()) % 2).alias("half"))
-    models = fit_ngram_models(texts, F.xxhash64("language", "half"), order)
-    scored = with_surprisal(texts, models, F.xxhash64("language", 1 - F.col("half")))
+    own_half, other_half = F.xxhash64("language", "half"), F.xxhash64("language", 1 - F.col("half"))
+    key = F.xxhash64("language", utf8())
+    by_words = word_surprisals(texts, key, own_half, other_half, word_order)
+    models = fit_ngram_models(texts, own_half, order)
+    scored = with_surprisal(texts.withColumn("key", key), models, other_half)
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
-    measured = store(
+    by_bytes = store(
         with_computed(scored, _COUNTS, text_counts, utf8())
         .withColumn("base_failed", (F.col("n_words") < min_words) | repetitive)
         .withColumn("level", F.expr("round(surprisal / (word_chars - n_symbols + 1), 3)"))
         .drop("text", "half", "surprisal")
     )
-    release(models.weights)
+    word_levels = by_words.selectExpr("key", "round(word_surprisal, 3) AS word_level", "round(gain, 3) AS order_gain")
+    measured = store(by_bytes.join(word_levels, "key", "left").drop("key"))
+    release(models.weights, by_bytes, by_words)
     return measured.join(store(_bands(measured, fence)), "language", "left").selectExpr(
         "doc_id",
         *(column.split()[0] for column in _COUNTS.split(", ")),
         "base_failed",
-        "NOT base_failed AND level BETWEEN lowest AND highest AS kept",
+        "NOT base_failed AND level BETWEEN lowest AND highest AND order_gain >= min_order_gain AS kept",
         "exp(level) AS perplexity",
         "exp(lowest) AS min_perplexity",
         "exp(highest) AS max_perplexity",
+        "exp(word_level) AS word_perplexity",
+        "order_gain",
+        "min_order_gain",
     )
 
 
@@ -84,14 +105,26 @@ def text_counts(text: bytes) -> tuple[int, int, int, int, int]:
     )
 
 
-def _bands(measured: DataFrame, fence: float) -> DataFrame:
-    """Log perplexities have three decimals, so their histogram stays small however many texts a language has."""
-    reach = f"{fence} * greatest(quartiles[1] - quartiles[0], {MIN_SPREAD})"
+def _quartiles(measured: DataFrame, level: str) -> DataFrame:
+    """Levels have three decimals, so their histogram stays small however many texts a language has."""
     return (
         measured.where("NOT base_failed")
-        .groupBy("language", "level")
+        .groupBy("language", level)
         .count()
         .groupBy("language")
-        .agg(F.percentile("level", [0.25, 0.75], F.col("count")).alias("quartiles"))
-        .selectExpr("language", f"quartiles[0] - {reach} AS lowest", f"quartiles[1] + {reach} AS highest")
+        .agg(F.percentile(level, [0.25, 0.75], F.col("count")).alias("quartiles"))
+        .selectExpr("language", "quartiles[0] AS lower", "quartiles[1] AS upper")
+        .withColumn("spread", F.expr(f"greatest(upper - lower, {MIN_SPREAD})"))
+    )
+
+
+def _bands(measured: DataFrame, fence: float) -> DataFrame:
+    by_bytes = _quartiles(measured, "level").selectExpr(
+        "language", f"lower - {fence} * spread AS lowest", f"upper + {fence} * spread AS highest"
+    )
+    by_words = _quartiles(measured, "order_gain").selectExpr(
+        "language",
+        f"""greatest(lower - {fence} * spread, if(lower > spread, least(0, lower - {OUTLIER_FENCE} * spread), NULL))
+            AS min_order_gain""",
     )
+    return by_bytes.join(by_words, "language")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.llm.kneser_ney import fit_ngram_models, with_surprisal
 from fleetledger.llm.quality import judge_quality
+from fleetledger.llm.word_model import word_surprisals
 from tests.llm.corpus import documents, odd_docs, prose, words
 from tests.llm.plain import plain_counts
 from tests.support.tables import bag, records, tuples
@@ -20,8 +21,13 @@ def grams_of(text, order):
     return [padded[n : n + order] for n in range(len(padded) - order + 1)]
 
 
-def textbook_kneser_ney(texts, order):
-    """The recursive definition, as a function from an n-gram to the probability of its last byte."""
+def word_grams_of(text, order):
+    padded = (b"",) * (order - 1) + (*(text or "").encode().split(), b"")
+    return [padded[n : n + order] for n in range(len(padded) - order + 1)]
+
+
+def textbook_kneser_ney(texts, order, grams_of=grams_of, alphabet=256):
+    """The recursive definition, as a function from an n-gram to the probability of its last byte or word."""
     counts = {order: Counter(gram for text in texts for gram in grams_of(text, order))}
     for size in range(order - 1, 0, -1):
         counts[size] = Counter(gram[1:] for gram in counts[size + 1])
@@ -36,7 +42,7 @@ def textbook_kneser_ney(texts, order):
 
     def probability(gram):
         if not gram:
-            return 1 / 256
+            return 1 / alphabet
         if not (after := successors[gram[:-1]]):
             return probability(gram[1:])
         count = counts[len(gram)][gram]
@@ -60,6 +66,39 @@ def test_surprisal_equals_the_textbook_recursion_with_one_shard_or_several(spark
     assert {row[:2]: row[2] for row in tuples(result.select("doc_id", "text", "surprisal"))} == pytest.approx(expected)
 
 
+def test_word_surprisal_equals_the_textbook_recursion(spark):
+    rows = [(n, f"{prose(n % 7, 20)} {prose(n, 60)}") for n in range(30)] + [(30, None), (31, " a\x0bb\xa0c\n")]
+    number = F.col("doc_id")
+    result = word_surprisals(documents(spark, rows), number, number % 2, number % 3, 3)
+    expected = {}
+    for n, text in rows:
+        training = [other for m, other in rows if m % 2 == n % 3]
+        vocabulary = {gram for other in training for gram in word_grams_of(other, 1)}
+        probability = textbook_kneser_ney(training, 3, word_grams_of, len(vocabulary) + 1)
+        grams = word_grams_of(text, 3)
+        expected[n] = -sum(math.log(probability(gram)) for gram in grams) / len(grams)
+    assert dict(tuples(result.select("key", "word_surprisal"))) == pytest.approx(expected)
+
+
+def test_good_words_in_a_senseless_order_are_rejected(spark):
+    # A grammar made up for this test, in which three words can follow each word. Their endings don't tell which.
+    dice, vocabulary = random.Random(3), sorted({f"{word}en" for word in words(7, 500)})
+    followers = {word: dice.sample(vocabulary, 3) for word in vocabulary}
+    texts = [[dice.choice(vocabulary)] for _ in range(203)]
+    for text in texts:
+        while len(text) < 120:
+            text.append(dice.choice(followers[text[-1]]))
+    # Deliberately corrupted: every eighth word changes places with the next.
+    for text in texts[200:]:
+        text[::8], text[1::8] = text[1::8], text[::8]
+    rows = [(n, " ".join(text), "en") for n, text in enumerate(texts)]
+
+    verdicts = records(judge_quality(documents(spark, rows, LABELLED)))
+    assert not any(row["base_failed"] for row in verdicts)
+    assert all(row["min_perplexity"] <= row["perplexity"] <= row["max_perplexity"] for row in verdicts)
+    assert {row["doc_id"] for row in verdicts if not row["kept"]} == {200, 201, 202}
+
+
 def test_counts_are_exact_and_the_bands_reject_junk_on_both_sides(spark):
     dice = random.Random(1)
     clean = [(n, prose(n, 200 + n, language), language) for n, language in enumerate(["en", "ru"] * 60)]

@@ -56,7 +56,7 @@ def run_heads(values: np.ndarray) -> np.ndarray:
 def runs(heads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and the length of each run, given the flags of their first elements."""
     starts = np.flatnonzero(heads)
-    return starts, np.diff(starts, append=len(heads))
+    return starts, np.concatenate([starts, [len(heads)]])[1:] - starts
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

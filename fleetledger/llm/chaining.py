@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
-from difflib import SequenceMatcher
-from itertools import pairwise
+from itertools import accumulate, pairwise
+from operator import sub
 from typing import NamedTuple
 
 import numpy as np
@@ -121,11 +121,38 @@ def align_chain(
     for left, right in pairwise([before, *blocks, after]):
         ours, theirs = target[left.end : right.start], source[left.source_end : right.source_start]
         if len(ours) and len(theirs):
-            common = SequenceMatcher(None, ours.tolist(), theirs.tolist(), autojunk=False).get_matching_blocks()
-            blocks += [Match(left.end + a, left.source_end + b, size) for a, b, size in common if size]
+            start, source_start = left.end, left.source_end
+            blocks += [Match(start + a, source_start + b, size) for a, b, size in common_runs(ours, theirs)]
     yield from _similar_stretches(sorted(blocks), min_words, min_identity)
 
 
+def common_runs(ours: np.ndarray, theirs: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Both starts and the length of the longest common run, then of the longest on either side of it, and so on.
+
+    Among equally long runs the first is taken. The words are compared only once.
+    """
+    # A spare column ends every diagonal, so that none runs on into the next row.
+    width = len(theirs) + 1
+    equal = np.zeros((len(ours), width), bool)
+    np.equal(ours[:, None], theirs, out=equal[:, :-1])
+    lengths: dict[int, int] = {}
+    for cell in equal.ravel().nonzero()[0][::-1].tolist():
+        lengths[cell] = lengths.pop(cell + width + 1, 0) + 1
+    parts = [[(-size, *divmod(cell, width)) for cell, size in lengths.items()]]
+    for found in filter(None, parts):
+        size, start, source_start = min(found)
+        yield start, source_start, -size
+        end, source_end = start - size, source_start - size
+        before, after = [], []
+        for size, a, b in found:
+            if a < start and b < source_start:
+                before.append((max(size, a - start, b - source_start), a, b))
+            elif a - size > end and b - size > source_end:
+                overlap = max(end - a, source_end - b, 0)
+                after.append((size + overlap, a + overlap, b + overlap))
+        parts += before, after
+
+
 def _edits(left: Match, right: Match) -> int:
     """The words to substitute, insert or delete between two matches."""
     ours, theirs = right.start - left.end, right.source_start - left.source_end
@@ -137,10 +164,11 @@ def _exact_blocks(target: np.ndarray, source: np.ndarray, match: Match, margin:
     shift = match.start - match.source_start
     low, high = max(match.start - margin, shift, 0), min(match.end + margin, len(target), len(source) + shift)
     if low < high:
-        equal = target[low:high] == source[low - shift : high - shift]
-        edges = (low + np.flatnonzero(np.diff(equal, prepend=False, append=False))).tolist()
-        for start, end in zip(edges[::2], edges[1::2]):
-            if start < match.end and end > match.start:
+        unequal = (target[low:high] != source[low - shift : high - shift]).nonzero()[0]
+        breaks = [low - 1, *(low + unequal).tolist(), high]
+        around = breaks[max(bisect_right(breaks, match.start) - 1, 0) : bisect_left(breaks, match.end - 1) + 1]
+        for previous, end in pairwise(around):
+            if (start := previous + 1) < end:
                 yield Match(start, start - shift, end - start)
 
 
@@ -154,8 +182,8 @@ def _without_contained(blocks: Iterable[Match]) -> list[Match]:
 
 def _similar_stretches(blocks: list[Match], min_words: int, min_identity: float) -> Iterator[Passage]:
     """Split an alignment until each part is similar enough, and no gap costs as much as either side of it earns."""
-    gaps = np.array([_edits(left, right) for left, right in pairwise(blocks)], np.int64)
-    lengths = np.array([block.length for block in blocks])
+    gaps = [_edits(left, right) for left, right in pairwise(blocks)]
+    lengths = [block.length for block in blocks]
     parts = [(0, len(blocks) - 1)]
     while parts:
         first, last = parts.pop()
@@ -163,12 +191,13 @@ def _similar_stretches(blocks: list[Match], min_words: int, min_identity: float)
         if words < min_words:
             continue
         edits = gaps[first:last]
-        identity = round(1 - int(edits.sum()) / words, 6)
-        up_to_gap = np.cumsum(lengths[first:last] - edits)
-        from_gap = np.cumsum((lengths[first + 1 : last + 1] - edits)[::-1])[::-1]
-        worth = np.minimum(up_to_gap, from_gap)
-        if identity >= min_identity and (worth > 0).all():
+        identity = round(1 - sum(edits) / words, 6)
+        up_to_gap = accumulate(map(sub, lengths[first:last], edits))
+        from_gap = list(accumulate(map(sub, lengths[last:first:-1], reversed(edits))))
+        worth = list(map(min, up_to_gap, reversed(from_gap)))
+        least = min(worth, default=1)
+        if identity >= min_identity and least > 0:
             yield Passage(blocks[first].start, blocks[last].end, blocks[first].source_start, identity)
         else:
-            cut = first + int(edits.argmax() if (worth > 0).all() else worth.argmin())
+            cut = first + (edits.index(max(edits)) if least > 0 else worth.index(least))
             parts += [(first, cut), (cut + 1, last)]

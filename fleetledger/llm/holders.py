@@ -11,26 +11,29 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, repeat
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.llm.arrays import mix, rolling_hashes, run_heads, runs
+from fleetledger.llm.arrays import GOLDEN, mix, rolling_hashes, run_heads, runs
 from fleetledger.llm.chaining import Match, align_chain
-from fleetledger.llm.tasks import flat_map, store
+from fleetledger.llm.tasks import map_rows, store
 from fleetledger.sources.scratch import release
 
 # The contexts in a block, on average. A task holds two blocks at a time.
 BLOCK_CONTEXTS = 8192
 # The contexts on either side of one comparison in NumPy. The first is smaller, as it settles most near copies.
 STEP, FIRST_STEP = 128, 8
+# From this many pairs of contexts in a step, it pays to screen them with one bit for each pair.
+SCREENED_PAIRS = 1000
 # Contexts have short codes for their words. Code 0 stands beyond the ends of a text and equals nothing.
 CODE = np.dtype("<u2")
 CODES = 2**16
 # Identities are rounded, so the bounds on them give way by this many words.
 ROUNDING = 0.01
+_SCRAMBLE = np.uint32(GOLDEN >> 32)
 
 CONTEXTS = "seed bigint, context binary, doc_id bigint, positions array<int>"
 _HITS = "seed bigint, doc_id bigint, position int, source_id bigint, source_position int"
@@ -79,36 +82,61 @@ class HolderSearch:
             .where("holders[0].doc_id < element_at(holders, -1).doc_id")
             .select("seed", "holders.doc_id", "holders.positions", "holders.context", "holders.block")
         )
-        found = store(flat_map(tiles, _HITS, self._compare_tile))
+        found = store(map_rows(tiles, _HITS, self._compare_tiles))
         release(distinct, crowded)
         return found
 
-    def _compare_tile(
-        self, seed: int, doc_ids: np.ndarray, positions: list[list[int]], contexts: list[bytes], blocks: np.ndarray
-    ) -> Iterator[tuple]:
-        """Compare one block with itself, or two with each other. The holders come in order of their ids."""
+    def _compare_tiles(self, tiles: Iterator[tuple]) -> Iterator[tuple]:
+        """Compare each tile's block with itself, or its two with each other. Holders come in order of their ids.
+
+        Most tiles have only a few holders. Many of those are compared in one step.
+        """
+        waiting: list[tuple] = []
+        for seed, doc_ids, positions, contexts, blocks in tiles:
+            holders = list(zip(repeat(seed), doc_ids.tolist(), positions, contexts))
+            if len(set(blocks.tolist())) > 1:
+                one, other = np.flatnonzero(blocks == blocks[0]), np.flatnonzero(blocks != blocks[0])
+                yield from self._compare(holders, FIRST_STEP, (one, other), (other, one))
+            elif len(holders) > FIRST_STEP:
+                yield from self._compare(holders, FIRST_STEP)
+            elif len(waiting := waiting + holders) >= STEP // 2:
+                yield from self._compare(waiting, len(waiting))
+                waiting = []
+        if waiting:
+            yield from self._compare(waiting, len(waiting))
+
+    def _compare(self, holders: list[tuple], first_step: int, *sides: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple]:
+        """The hits among the `holders`, or only between the targets and the sources that `sides` pairs."""
+        seeds, doc_ids, positions, contexts = zip(*holders)
         words = np.frombuffer(b"".join(contexts), CODE).reshape(len(contexts), -1)
-        pairs = mix(words[:, :-1].astype(np.uint64) * CODES + words[:, 1:]) % (CODES - 1) + 1
-        pairs = pairs.astype(CODE) * (np.minimum(words[:, :-1], words[:, 1:]) > 0)
-        one, other = np.flatnonzero(blocks == blocks[0]), np.flatnonzero(blocks != blocks[0])
-        for targets, sources in [(one, other), (other, one)] if len(other) else [(one, one)]:
-            for target, source in self._partners(doc_ids, words, pairs, targets, sources):
+        for targets, sources in sides or [(np.arange(len(holders)),) * 2]:
+            bounds = pairwise([0, *range(first_step, len(sources), STEP), len(sources)])
+            steps = [sources[low:high] for low, high in bounds]
+            for target, source in self._partners(np.array(seeds), np.array(doc_ids), words, targets, steps):
                 for position in positions[target]:
-                    yield seed, doc_ids[target], position, doc_ids[source], positions[source][0]
+                    yield seeds[target], doc_ids[target], position, doc_ids[source], positions[source][0]
 
     def _partners(
-        self, doc_ids: np.ndarray, words: np.ndarray, pairs: np.ndarray, targets: np.ndarray, sources: np.ndarray
+        self, seeds: np.ndarray, doc_ids: np.ndarray, words: np.ndarray, targets: np.ndarray, steps: list[np.ndarray]
     ) -> Iterator[tuple[int, int]]:
         """Each target with the sources that it needs to cover all the words that any earlier source can."""
+        pairs = mix(words[:, :-1].astype(np.uint64) * CODES + words[:, 1:]) % (CODES - 1) + 1
+        pairs = pairs.astype(CODE) * (np.minimum(words[:, :-1], words[:, 1:]) > 0)
         covered = words == 0
         # An edit breaks at most two pairs of neighbouring words.
         least_pairs = (2 * self.min_identity - 1) * self.min_words - 1 - ROUNDING
-        for low, high in pairwise([0, *range(FIRST_STEP, len(sources), STEP), len(sources)]):
-            earlier = sources[low:high]
-            targets = targets[(doc_ids[targets] > doc_ids[earlier[0]]) & ~covered[targets].all(axis=1)]
+        for earlier in steps:
+            targets = targets[(doc_ids[targets] > doc_ids[earlier].min()) & ~covered[targets].all(axis=1)]
+            hopeful = (doc_ids[targets, None] > doc_ids[earlier]) & (seeds[targets, None] == seeds[earlier])
+            if hopeful.size >= SCREENED_PAIRS and self.min_words > 3:
+                hopeful &= self._may_add(words[targets], covered[targets], words[earlier])
+            waiting = hopeful.any(axis=1).nonzero()[0]
+            if not len(waiting):
+                continue
             has_pair, has_word = _Holdings(pairs[earlier]), None
-            for later in (targets[n : n + STEP] for n in range(0, len(targets), STEP)):
-                likely = (has_pair.counts(pairs[later]) >= least_pairs) & (doc_ids[later, None] > doc_ids[earlier])
+            for some in (waiting[n : n + STEP] for n in range(0, len(waiting), STEP)):
+                later = targets[some]
+                likely = (has_pair.counts(pairs[later]) >= least_pairs) & hopeful[some]
                 rows, columns = np.nonzero(likely)
                 if not len(rows):
                     continue
@@ -121,6 +149,25 @@ class HolderSearch:
                     for number in self._cover(words[target], covered[target], words[theirs], reach[rivals]):
                         yield target, theirs[number]
 
+    def _may_add(self, targets: np.ndarray, covered: np.ndarray, sources: np.ndarray) -> np.ndarray:
+        """Which sources may share a passage with each target that holds a word not yet `covered`.
+
+        Words count only on their own side of the seed, and a passage ends in three equal words with at most one
+        edit among them. Holders that merely share a line or a quote hardly ever get past that.
+        """
+        side, far, adding = self.min_words, [], 0
+        for outwards in (slice(None, None, -1), slice(None)):
+            ours, theirs = targets[:, outwards][:, -side - 3 :], sources[:, outwards][:, -side - 3 :]
+            has_ending = _Holdings(_endings(theirs)).bits(_endings(ours))
+            has_word = _Holdings(theirs[:, 3:]).bits(ours[:, 3:])
+            far.append(_reaching(has_word, has_ending[:side] | has_ending[side:]))
+            done = covered[:, outwards][:, -side - 1 :].copy()
+            done[:, 0] = covered[:, side:-side].all(axis=1)
+            adding |= far[-1][done.argmin(axis=1), np.arange(len(done))] * ~done.all(axis=1, keepdims=True)
+        lacking = side - self.seed_words
+        long_enough = np.bitwise_or.reduce(far[0][: lacking + 1] & far[1][lacking::-1])
+        return np.unpackbits(adding & long_enough, axis=1, count=len(sources)).view(bool)
+
     def _reach(self, has_word: np.ndarray, has_pair: np.ndarray) -> np.ndarray:
         """The words of a context that a passage through its seed could hold, given those that a source has at all.
 
@@ -143,25 +190,56 @@ class HolderSearch:
 
     def _cover(self, target: np.ndarray, covered: np.ndarray, sources: np.ndarray, reach: np.ndarray) -> Iterator[int]:
         """Align `sources` while one could add to the `covered` words, and yield the numbers of those that do."""
-        while (gains := (reach & ~covered).sum(axis=1)).any():
-            number, before = gains.argmax(), covered.sum()
-            source, start = sources[number], reach[number].argmax()
-            ours = target[reach[number]]
-            if self._similar_in_place(ours, source[reach[number]]):
-                covered |= reach[number]
+        starts = reach.argmax(axis=1)
+        spans = list(zip(starts.tolist(), (starts + reach.sum(axis=1)).tolist()))
+        gains = (reach > covered).sum(axis=1)
+        while gains[number := gains.argmax()]:
+            source, (start, end), before = sources[number], spans[number], np.count_nonzero(covered)
+            if self._similar_in_place(target[start:end], source[start:end]):
+                covered[start:end] = True
             else:
-                seed = Match(int(self.min_words - start), np.count_nonzero(source[: self.min_words]), self.seed_words)
-                for passage in align_chain(ours, source[source > 0], [seed], self.min_words, self.min_identity):
+                seed = Match(self.min_words - start, int(np.count_nonzero(source[: self.min_words])), self.seed_words)
+                found = align_chain(target[start:end], source[source > 0], [seed], self.min_words, self.min_identity)
+                for passage in found:
                     covered[start + passage.start : start + passage.end] = True
-            reach[number] = False
-            if covered.sum() > before:
+            reach[number], gains[number] = False, 0
+            if np.count_nonzero(covered) > before:
                 yield number
+                gains = (reach > covered).sum(axis=1)
 
     def _similar_in_place(self, ours: np.ndarray, theirs: np.ndarray) -> bool:
         """Whether all the words are one passage by substitutions alone."""
-        scores = np.cumsum(np.where(ours == theirs, 1, -1))
-        similar = scores[-1] >= (2 * self.min_identity - 1) * len(scores)
-        return similar and scores.min() > 0 and scores.argmax() == len(scores) - 1
+        edits, size = (ours != theirs).nonzero()[0].tolist(), len(ours)
+        similar = size - 2 * len(edits) >= (2 * self.min_identity - 1) * size
+        return similar and all(2 * n + 1 < place < size - 2 * (len(edits) - n) for n, place in enumerate(edits))
+
+
+def _endings(words: np.ndarray) -> np.ndarray:
+    """Codes for the three words up to each word from the fourth on, then for the same with the third last skipped."""
+    words = words.astype(np.uint32)
+    last_two = (words[:, 3:] * CODES + words[:, 2:-1]) * _SCRAMBLE
+    triples = np.hstack([last_two + words[:, 1:-2], last_two + words[:, :-3]]) * _SCRAMBLE
+    return np.maximum((triples >> 16).astype(CODE), 1)
+
+
+def _reaching(has_word: np.ndarray, has_ending: np.ndarray) -> np.ndarray:
+    """By distance from the seed and by target, the bits of the sources whose passage could end there or farther out.
+
+    An end must make up for all missing words before it. Their number is kept in binary, with an array for each digit.
+    """
+    far = np.full((len(has_word) + 1, *has_word.shape[1:]), 255, np.uint8)
+    owed = np.zeros_like(far[: len(has_word).bit_length()])
+    for distance, (held, ending) in enumerate(zip(has_word, has_ending), 1):
+        digits = owed[: distance.bit_length()]
+        carry = np.bitwise_or.reduce(digits) | ~held
+        far[distance] = ending & ~carry
+        for digit in digits:
+            onwards = digit ^ held
+            digit ^= carry
+            carry &= onwards
+    for distance in range(len(has_word), 1, -1):
+        far[distance - 1] |= far[distance]
+    return far
 
 
 class _Holdings:
@@ -176,9 +254,13 @@ class _Holdings:
 
     def counts(self, targets: np.ndarray) -> np.ndarray:
         """How many codes of each target each source has."""
-        held = self._table.take(self._rows[targets.T], axis=0)
+        held = self._table.take(self._rows.take(targets.T), axis=0)
         return held.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(held)))
 
+    def bits(self, targets: np.ndarray) -> np.ndarray:
+        """By place and by target, a bit for each source that has the code there."""
+        return np.packbits(self._table, axis=1).take(self._rows.take(targets.T), axis=0)
+
     def flags(self, targets: np.ndarray, sources: np.ndarray) -> np.ndarray:
         """Which codes of each target its own source has."""
-        return self._table[self._rows[targets], sources[:, None]]
+        return self._table.take(self._rows.take(targets) * np.intp(self._table.shape[1]) + sources[:, None])

@@ -71,11 +71,16 @@ def with_batch_results(rows: DataFrame, ddl: str, compute: Callable[..., list],
 
 def flat_map(rows: DataFrame, ddl: str, expand: Callable[..., Iterable[tuple]]) -> DataFrame:
     """The rows that `expand` yields when it is called with the values of each input row."""
+    return map_rows(rows, ddl, lambda given: (made for row in given for made in expand(*row)))
+
+
+def map_rows(rows: DataFrame, ddl: str, function: Callable[[Iterator[tuple]], Iterator[tuple]]) -> DataFrame:
+    """The rows that `function` yields when it is called with the input rows of each batch."""
     fields = to_arrow_schema(StructType.fromDDL(ddl))
 
     def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from as_batches((made for row in _as_rows(batch.columns) for made in expand(*row)), fields)
+            yield from as_batches(function(_as_rows(batch.columns)), fields)
 
     return map_batches(rows, ddl, over_batches)
 

@@ -1,9 +1,11 @@
 import random
+from difflib import SequenceMatcher
 
 import numpy as np
 import pytest
 
-from fleetledger.llm.chaining import GAP_COST, Match, align_chain, collinear_chains
+from fleetledger.llm.chaining import GAP_COST, Match, align_chain, collinear_chains, common_runs
+from fleetledger.llm.holders import CODE, HolderSearch
 from fleetledger.llm.passages import remove_repeated_passages
 from tests.llm.corpus import documents, keeps_extra_columns, odd_docs, prose, words
 from tests.support.tables import bag, records
@@ -154,3 +156,55 @@ def test_the_source_is_found_among_hundreds_of_quotes_in_one_block_or_several(sp
 
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
+
+
+def tile_of(seed, contexts):
+    size = len(contexts)
+    return seed, np.arange(size), [[50]] * size, [row.astype(CODE).tobytes() for row in contexts], np.zeros(size, int)
+
+
+def edited_contexts(rng, size):
+    """Made up for the test: parts of one text around its seed, with words replaced, added and left out."""
+    text, contexts = rng.integers(1, 300, 105), []
+    for _ in range(size):
+        sides = []
+        for side in (text[49::-1], text[55:]):
+            kept = np.repeat(side, rng.choice(3, 50, p=[0.04, 0.92, 0.04]))[: rng.integers(10, 51)]
+            kept = np.where(rng.random(len(kept)) < 0.06, rng.integers(1, 300, len(kept)), kept)
+            sides.append(np.append(kept, rng.integers(1, 300, 50) * rng.integers(2))[:50])
+        contexts.append(np.concatenate([sides[0][::-1], text[50:55], sides[1]]))
+    return contexts
+
+
+def test_holders_that_share_only_a_line_are_not_examined_pair_by_pair(monkeypatch):
+    contexts = np.random.default_rng(1).integers(1, 5000, (600, 105))
+    contexts[:, 35:75] = contexts[0, 35:75]
+    contexts[-1, 20:90] = contexts[400, 20:90]
+    examined, reach = [], HolderSearch._reach
+
+    def counted(search, has_word, has_pair):
+        examined.append(len(has_word))
+        return reach(search, has_word, has_pair)
+
+    monkeypatch.setattr(HolderSearch, "_reach", counted)
+    assert list(HolderSearch(50, 5, 0.8)._compare_tiles([tile_of(7, contexts)])) == [(7, 599, 50, 400, 50)]
+    assert sum(examined) < len(contexts)
+
+
+@pytest.mark.parametrize("min_identity", [0.5, 0.8, 0.95])
+def test_screening_and_comparing_tiles_together_change_no_hit(monkeypatch, min_identity):
+    rng, search = np.random.default_rng(2), HolderSearch(50, 5, min_identity)
+    tiles = [tile_of(seed, edited_contexts(rng, size)) for seed, size in enumerate([2, 3, 8, 5] * 10 + [9, 40, 200])]
+    tiles += [(seed + len(tiles), *rest) for seed, *rest in tiles[30:40]]
+    monkeypatch.setattr("fleetledger.llm.holders.SCREENED_PAIRS", np.inf)
+    expected = sorted(hit for tile in tiles for hit in search._compare_tiles([tile]))
+    monkeypatch.setattr("fleetledger.llm.holders.SCREENED_PAIRS", 1)
+    assert expected and sorted(search._compare_tiles(tiles)) == expected
+
+
+def test_common_runs_are_the_matching_blocks_of_difflib():
+    rng = np.random.default_rng(3)
+    for vocabulary in [1, 2, 3, 5, 20] * 100:
+        ours, theirs = (rng.integers(0, vocabulary, rng.integers(1, 40)) for _ in range(2))
+        expected = SequenceMatcher(None, ours.tolist(), theirs.tolist(), autojunk=False).get_matching_blocks()[:-1]
+        assert sorted(common_runs(ours, theirs)) == expected

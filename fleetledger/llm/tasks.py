@@ -17,17 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fleetledger.sources.scratch import materialize
+from fleetledger.sources.scratch import materialize, sparing_disk
 
 # Rows that are Python objects at one time. The rest of a batch stays in Arrow buffers.
 ROWS_AT_ONCE = 256
 BATCH_BYTES = 16_000_000
 
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
-_STORE_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-}
 _SHIPPED: WeakSet[SparkContext] = WeakSet()
 
 
@@ -104,15 +100,8 @@ def store(rows: DataFrame) -> DataFrame:
 
     Later steps recover from the table, so an operator needs the local disk of its largest step, not of all.
     """
-    settings = rows.sparkSession.conf
-    before = {name: settings.get(name) for name in _STORE_SETTINGS}
-    try:
-        for name, value in _STORE_SETTINGS.items():
-            settings.set(name, value)
+    with sparing_disk(rows.sparkSession):
         return materialize(rows)
-    finally:
-        for name, value in before.items():
-            settings.set(name, value)
 
 
 def unused_name(rows: DataFrame, name: str = "_result") -> str:

@@ -1,23 +1,30 @@
 """Joins that stay parallel when one key holds a large share of the rows.
 
-None of them hints a broadcast. Spark broadcasts a side only if its size is under the session's threshold,
-and shuffles otherwise.
+None of them hints a broadcast of rows. Spark broadcasts a side only if its size is under the session's threshold,
+and shuffles otherwise. Only the Bloom filter of `narrowed`, whose size is bounded, is always broadcast.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.operators.frames import shuffle_partitions
+from fleetledger.sources import folders
 from fleetledger.sources.scratch import materialize
 
 Keys = str | Sequence[str]
 
 # Rows of one side that `tiled_join` puts in a tile, so a tile yields about a million rows at most.
 TILE_ROWS = 1000
+# A hash doesn't compress, so only this much of it is shuffled with each row of a `lookup`.
+ROUTE_MASK = 2**16 - 1
+# A Bloom filter has at most this many blocks of 64-bit words, or 16 MB of bits. Empty blocks take no room.
+FILTER_BLOCKS, BLOCK_WORDS = 2**18, 8
 
 
 def lookup(
@@ -41,7 +48,8 @@ def lookup(
     if spread_nulls_by:
         incomplete = " OR ".join(f"{key} IS NULL" for key in keys)
         route = f"if({incomplete}, xxhash64({spread_nulls_by}), {key_hash})"
-    rows, table = rows.selectExpr("*", f"{route} AS _route"), table.selectExpr("*", f"{key_hash} AS _route")
+    rows = rows.selectExpr("*", f"{route} & {ROUTE_MASK} AS _route")
+    table = table.selectExpr("*", f"{key_hash} & {ROUTE_MASK} AS _route")
     return rows.join(table, ["_route", *keys], how).drop("_route")
 
 
@@ -70,6 +78,23 @@ def lacking(rows: DataFrame, other: DataFrame, keys: Keys, *, unique: bool = Fal
     return flag(rows, other, keys, "_present", unique=unique).where("NOT _present").drop("_present")
 
 
+def narrowed(rows: DataFrame, few: DataFrame, keys: Keys) -> DataFrame:
+    """All rows whose key `few` has, and some others, so that an exact join to it has less to shuffle.
+
+    The more keys `few` has, the more others pass. It is read once more for this, so it should be stored. The exact
+    join must not be a semi or anti join, which the optimizer would move ahead of the filter.
+    """
+    return _screened(rows, few, keys)[0] if _too_large_to_broadcast(few) else rows
+
+
+def sparse_lookup(rows: DataFrame, few: DataFrame, keys: Keys) -> DataFrame:
+    """A left `lookup` in which most rows match nothing and stay where they are. Both sides are read twice."""
+    if not _too_large_to_broadcast(few):
+        return lookup(rows, few, keys, "left")
+    likely, others = _screened(rows, few, keys)
+    return lookup(likely, few, keys, "left").unionByName(others, allowMissingColumns=True)
+
+
 def with_totals(rows: DataFrame, keys: Keys, *totals: DataFrame) -> DataFrame:
     """Attach per-key totals to `rows`, with 0 for missing numbers. All sides have one row per key."""
     keys = _as_list(keys)
@@ -114,6 +139,28 @@ def _spread_over_grid(rows: DataFrame, grids: DataFrame, keys: list[str], own: s
     )
 
 
+def _screened(rows: DataFrame, few: DataFrame, keys: Keys) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key `few` may have and those whose key it lacks, by a Bloom filter with two bits per key."""
+    code = f"xxhash64({', '.join(_as_list(keys))})"
+    block, word = f"pmod({code} >> 32, {FILTER_BLOCKS}) AS _block", f"int(pmod({code} >> 12, {BLOCK_WORDS}))"
+    bits = f"(shiftleft(1L, int({code} & 63)) | shiftleft(1L, int(({code} >> 6) & 63)))"
+    words = ", ".join(f"bit_or(if(word = {number}, bits, 0L))" for number in range(BLOCK_WORDS))
+    marks = few.selectExpr(block, f"{word} AS word", f"{bits} AS bits")
+    blocks = marks.groupBy("_block").agg(F.expr(f"array({words}) AS _words"))
+    probed = rows.selectExpr("*", block).join(F.broadcast(blocks), "_block", "left")
+    passes = F.expr(f"(~coalesce(_words[{word}], 0L) & {bits}) = 0")
+    return probed.where(passes).drop("_block", "_words"), probed.where(~passes).drop("_block", "_words")
+
+
+def _too_large_to_broadcast(rows: DataFrame) -> bool:
+    """Judged by the files behind `rows`. Spark's own estimate can be twice their size."""
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", setting.strip().lower()).groups()
+    limit = int(number) * 1024 ** "bkmgtp".index(unit or "b")
+    sizes = (folders.size(rows.sparkSession, file) for file in rows.inputFiles())
+    return any(2 * total > limit for total in accumulate(sizes))
+
+
 def _key_set(rows: DataFrame, keys: Keys, unique: bool) -> DataFrame:
     selected = rows.selectExpr(*_as_list(keys))
     return selected if unique else selected.distinct()

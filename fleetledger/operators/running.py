@@ -22,13 +22,13 @@ MAX_BUCKETS = 2**17
 Order = Sequence[Column | str]
 
 
-def hash_order(rows: DataFrame, *columns: str) -> tuple[Column, Order]:
+def hash_order(rows: DataFrame, *columns: str, min_buckets: int = 1) -> tuple[Column, Order]:
     """A bucket and an order within it, for when any fixed order will do.
 
     There are a few even buckets per shuffle partition. They are ranges of the hash, so the overall order is
     the same however many there are.
     """
-    bits = (min(8 * shuffle_partitions(rows), MAX_BUCKETS) - 1).bit_length()
+    bits = (min(max(8 * shuffle_partitions(rows), min_buckets), MAX_BUCKETS) - 1).bit_length()
     return F.shiftright(F.xxhash64(*columns), 64 - bits), [F.xxhash64(*columns), *columns]
 
 

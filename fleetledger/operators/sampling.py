@@ -1,6 +1,6 @@
 """Uniform draws with replacement from tables too large to collect.
 
-The candidates are numbered without gaps, and a draw becomes an equi-join on that number. The numbering
+The candidates are numbered without gaps, or packed into sorted arrays, and a draw becomes an equi-join. Their order
 follows from the candidates' values alone, so the same `draw` picks the same row however they are split.
 """
 
@@ -11,8 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.operators.joins import lookup
+from fleetledger.operators.joins import having, lacking, lookup
 from fleetledger.operators.running import hash_order, preceding_sum, running_sum
+from fleetledger.sources.scratch import materialize
+
+# From this many parents on, the draws travel to packs of about `PACK_ROWS` parents, which are shuffled only once.
+MANY_PARENTS = 100_000
+PACK_ROWS = 1000
+# The most candidates of one group that are put into a single array.
+MAX_PACKED_GROUP = 10_000
 
 
 def sample_parent(rows: DataFrame, parents: DataFrame, draw: Column) -> DataFrame:
@@ -20,6 +27,8 @@ def sample_parent(rows: DataFrame, parents: DataFrame, draw: Column) -> DataFram
 
     Consecutive numbers pick different parents until all have had their turn.
     """
+    if (size := parents.count()) >= MANY_PARENTS:
+        return _sample_packs(rows, parents, size, draw)
     numbered, size = preceding_sum(parents, *hash_order(parents, *parents.columns), F.lit(1), "_number")
     picks = rows.withColumn("_number", F.pmod(draw, F.lit(max(size, 1))).cast("bigint"))
     return lookup(picks, numbered, "_number", "left").drop("_number")
@@ -38,7 +47,48 @@ def sample_within_group(
     Rows are never paired with all candidates of their group, and a huge group is numbered in parallel.
     """
     columns = [column for column in candidates.columns if column not in keys]
-    numbered = running_sum(candidates, keys, *hash_order(candidates, *columns), F.lit(1), "_number")
+    rows = rows.where(draw.isNotNull())
     sizes = candidates.groupBy(*keys).agg(F.count("*").alias("_size"))
-    picks = lookup(rows, sizes, keys).withColumn("_number", F.pmod(draw, F.col("_size")) + 1)
-    return lookup(picks, numbered, [*keys, "_number"]).drop("_size", "_number")
+    crowded = materialize(sizes.where(F.col("_size") > MAX_PACKED_GROUP))
+
+    def from_arrays(groups: DataFrame) -> DataFrame:
+        return _unpacked(lookup(rows, _packed(groups, keys, columns), keys), F.pmod(draw, F.size("_pack")))
+
+    if crowded.isEmpty():
+        return from_arrays(candidates)
+    many = having(candidates, crowded, keys, unique=True)
+    numbered = running_sum(many, keys, *hash_order(many, *columns), F.lit(1), "_number")
+    picks = lookup(rows, crowded, keys).withColumn("_number", F.pmod(draw, F.col("_size")) + 1)
+    drawn = lookup(picks, numbered, [*keys, "_number"]).drop("_size", "_number")
+    return drawn.unionByName(from_arrays(lacking(candidates, crowded, keys, unique=True)))
+
+
+def _sample_packs(rows: DataFrame, parents: DataFrame, size: int, draw: Column) -> DataFrame:
+    """A directory, with a few rows for each of a bounded number of buckets, leads from a number to its pack."""
+    bucket, _ = hash_order(parents, *parents.columns, min_buckets=size // PACK_ROWS)
+    dealt = parents.withColumn("_range", bucket)
+    counts = materialize(dealt.groupBy("_range").agg(F.count("*").alias("_size")))
+    starts, _ = preceding_sum(counts, F.shiftright("_range", 8), ["_range"], F.col("_size"), "_first")
+    pages = f"explode(sequence(_first DIV {PACK_ROWS}, (_first + _size - 1) DIV {PACK_ROWS})) AS _page"
+    number = F.pmod(draw, F.lit(size)).cast("bigint")
+    place = number - F.col("_first")
+    picks = (
+        rows.withColumn("_page", F.floor(number / PACK_ROWS))
+        .join(F.broadcast(starts.selectExpr("*", pages)), "_page")
+        .where((place >= 0) & (place < F.col("_size")))
+        .select(*rows.columns, "_range", place.alias("_place"))
+        .unionByName(rows.where(draw.isNull()), allowMissingColumns=True)
+    )
+    matched = picks.join(_packed(dealt, ["_range"], parents.columns), "_range", "left")
+    return _unpacked(matched, F.col("_place")).drop("_range", "_place")
+
+
+def _packed(candidates: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One `_pack` per key: its candidates' `columns`, in the order of `hash_order`."""
+    values = ", ".join(columns)
+    pack = f"sort_array(collect_list(struct(xxhash64({values}), struct({values}) AS value))).value AS _pack"
+    return candidates.repartition(*keys).groupBy(*keys).agg(F.expr(pack))
+
+
+def _unpacked(rows: DataFrame, place: Column) -> DataFrame:
+    return rows.withColumn("_pack", F.get("_pack", place.cast("int"))).select("*", "_pack.*").drop("_pack")

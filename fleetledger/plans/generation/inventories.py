@@ -17,7 +17,7 @@ from fleetledger.plans.generation import rows
 from fleetledger.schema import CONTAINER, SPLIT_TABLES, VOLUME
 from fleetledger.sources.inventory import Inventory, Source, open_inventory
 from fleetledger.sources.outputs import Output
-from fleetledger.sources.scratch import materialize
+from fleetledger.sources.scratch import materialize, released_on_exit, sparing_disk
 
 # Parents come before children. The tables of one stage don't depend on each other.
 _STAGES = (
@@ -62,7 +62,7 @@ def seed_inventory(
     attempts = {**{table: factor * nodes for table, factor in rows.ATTEMPTS_PER_NODE.items()}, **(attempts or {})}
 
     grown, rejections = stored, []
-    with stored.publish(target) as output:
+    with stored.publish(target) as output, sparing_disk(spark), released_on_exit():
         for stage in _STAGES:
             steps = [partial(_grow, grown, table, seed, attempts[table], output) for table in stage]
             for table, (written, rejected) in zip(stage, run_together(spark, steps), strict=True):
@@ -89,19 +89,20 @@ def seed_inventory(
 def _grow(inventory: Inventory, table: str, seed: int, attempts: int, output: Output) -> tuple[DataFrame, DataFrame]:
     """Write `table` with new rows added. Returns the written table and the rejected attempts."""
     seed = rows.unused_seed(seed, inventory, table)
-    generated = _GENERATORS[table](inventory.spark, inventory, seed=seed, attempts=attempts)
-    if "status" in generated.columns:
-        generated = materialize(generated.where("status != 'skipped'"))
-    else:
-        generated = generated.withColumn("status", F.lit("inserted"))
-    inserted = generated.where("status = 'inserted'").drop("attempt", "status")
-    rejected = generated.where("status = 'rejected'").select(
-        F.lit(table).alias("table_name"),
-        "attempt",
-        row_key(F.array(*SPLIT_TABLES[table].key)).alias("row_key"),
-        F.lit("duplicate_key").alias("reason"),
-    )
-    return output.write(table, inventory[table].unionByName(inserted)), rejected
+    with released_on_exit() as keep:
+        generated = _GENERATORS[table](inventory.spark, inventory, seed=seed, attempts=attempts)
+        if "status" in generated.columns:
+            generated = keep(materialize(generated.where("status != 'skipped'")))
+        else:
+            generated = generated.withColumn("status", F.lit("inserted"))
+        inserted = generated.where("status = 'inserted'").drop("attempt", "status")
+        rejected = generated.where("status = 'rejected'").select(
+            F.lit(table).alias("table_name"),
+            "attempt",
+            row_key(F.array(*SPLIT_TABLES[table].key)).alias("row_key"),
+            F.lit("duplicate_key").alias("reason"),
+        )
+        return output.write(table, inventory[table].unionByName(inserted)), rejected
 
 
 def sample_inventory(

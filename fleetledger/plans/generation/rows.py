@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fleetledger.functions.draws import Draws
 from fleetledger.functions.text import set_fingerprint
 from fleetledger.operators.frames import union_all
-from fleetledger.operators.joins import lookup
+from fleetledger.operators.joins import lookup, narrowed
 from fleetledger.operators.sampling import sample_parent, sample_within_group
 from fleetledger.schema import ALLOCATION, CONTAINER, KINDS, SPLIT_TABLES
 from fleetledger.sources.inventory import Inventory, Source, open_inventory
@@ -157,8 +157,9 @@ def generate_distributed_mounts(
     inventory = open_inventory(spark, source)
     draws = Draws(seed, "distributed_mounts")
     made = _attempts(inventory, "distributed_mounts", attempts)
-    volumes = _with_parent(made, inventory, "distributed_volumes", draws)
-    copies = sample_within_group(volumes, inventory["distributed_allocations"], ["volume_name"], draws.bits("copy"))
+    allocations = inventory["distributed_allocations"]
+    volumes = narrowed(_with_parent(made, inventory, "distributed_volumes", draws), allocations, "volume_name")
+    copies = sample_within_group(volumes, allocations, ["volume_name"], draws.bits("copy"))
     return _as_mounts(made, _with_container_on_host(copies, inventory, draws), inventory["distributed_mounts"], draws)
 
 

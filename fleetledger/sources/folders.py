@@ -5,6 +5,8 @@ There is deliberately no call that removes anything. Only `scratch` removes fold
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -20,6 +22,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return storage.exists(path)
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file, named as `DataFrame.inputFiles` names it."""
+    storage, path = locate(spark, unquote(uri))
+    return storage.getFileStatus(path).getLen()
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file, failing if there already is one."""
     storage, path = locate(spark, location)

@@ -16,6 +16,10 @@ from fleetledger.sources.folders import locate
 # The folder behind each table that `materialize` returned. Nothing else is ever removed.
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _SCOPE: ContextVar[list[DataFrame] | None] = ContextVar("scratch_scope", default=None)
+_SPARING_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -88,6 +92,19 @@ def released_on_exit() -> Iterator[Callable[[DataFrame], DataFrame]]:
         release(*tables)
 
 
+@contextmanager
+def sparing_disk(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, tables are compressed harder and each action frees its shuffle files when it ends."""
+    before = {name: spark.conf.get(name) for name in _SPARING_SETTINGS}
+    try:
+        for name, value in _SPARING_SETTINGS.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def materialize_in_order(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, keeping their sort order."""
     shared_folder(rows.sparkSession)

@@ -87,6 +87,29 @@ def narrowed(rows: DataFrame, few: DataFrame, keys: Keys) -> DataFrame:
     return _screened(rows, few, keys)[0] if _too_large_to_broadcast(few) else rows
 
 
+def among(rows: DataFrame, few: DataFrame, keys: Keys, *, unique: bool = False) -> DataFrame:
+    """A semi join to a stored list of keys, which shuffles only the rows that are likely to be on it."""
+    if not _too_large_to_broadcast(few):
+        return rows.join(few, _as_list(keys), "semi")
+    return having(_screened(rows, few, keys)[0], few, keys, unique=unique)
+
+
+def without(rows: DataFrame, few: DataFrame, keys: Keys) -> DataFrame:
+    """As `among`, for an anti join. Both sides are read twice."""
+    if not _too_large_to_broadcast(few):
+        return rows.join(few, _as_list(keys), "anti")
+    likely, others = _screened(rows, few, keys)
+    # A repeated key only repeats rows that are left out.
+    return lacking(likely, few, keys, unique=True).unionByName(others)
+
+
+def absent_keys(rows: DataFrame, other: DataFrame, keys: Keys) -> DataFrame:
+    """The keys without nulls that `rows` has and `other` lacks. A task shuffles each of its keys only once."""
+    keys = _as_list(keys)
+    both = rows.selectExpr(*keys, "false AS _present").dropna().union(other.selectExpr(*keys, "true"))
+    return both.groupBy(*keys).agg(F.expr("bool_or(_present) AS _present")).where("NOT _present").drop("_present")
+
+
 def sparse_lookup(rows: DataFrame, few: DataFrame, keys: Keys) -> DataFrame:
     """A left `lookup` in which most rows match nothing and stay where they are. Both sides are read twice."""
     if not _too_large_to_broadcast(few):

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from fleetledger.functions.rules import key_sql, parent_key_sql
 from fleetledger.operators.chains import fold_to_end
 from fleetledger.operators.frames import union_all
-from fleetledger.operators.joins import flag
+from fleetledger.operators.joins import absent_keys, among, flag
 from fleetledger.schema import FOREIGN_KEYS, TABLES, ForeignKey
 from fleetledger.sources.inventory import Inventory
-from fleetledger.sources.scratch import ScratchTable
+from fleetledger.sources.scratch import ScratchTable, materialize
 
 ROW = ("table_name", "key")
 
@@ -47,7 +47,7 @@ def without_rows(inventory: Inventory, table: str, listed: DataFrame) -> DataFra
 
 def links_to(inventory: Inventory, listed: DataFrame, foreign_keys: Iterable[ForeignKey]) -> DataFrame:
     """The stored rows that refer to a listed row, each with that `parent_table` and `parent_key`."""
-    return union_all(_links(inventory, key, unkeyed(listed, key.parent), "semi") for key in foreign_keys)
+    return union_all(_links(inventory, key, unkeyed(listed, key.parent)) for key in foreign_keys)
 
 
 def named_parents(inventory: Inventory, foreign_keys: Iterable[ForeignKey]) -> DataFrame:
@@ -61,7 +61,9 @@ def named_parents(inventory: Inventory, foreign_keys: Iterable[ForeignKey]) -> D
 
 def dangling_links(inventory: Inventory) -> DataFrame:
     """The stored rows that refer to a row that isn't stored, with that `parent_table` and `parent_key`."""
-    return union_all(_links(inventory, key, inventory[key.parent], "anti") for key in FOREIGN_KEYS).distinct()
+    parents = dict.fromkeys(key.parent for key in FOREIGN_KEYS)
+    missing = materialize(union_all(_missing_rows(inventory, table) for table in parents))
+    return links_to(inventory, missing, FOREIGN_KEYS).distinct()
 
 
 def with_dependants(inventory: Inventory, listed: DataFrame, foreign_keys: Sequence[ForeignKey]) -> DataFrame:
@@ -84,8 +86,14 @@ def _match(inventory: Inventory, table: str, listed: DataFrame, how: str) -> Dat
     return inventory[table].join(unkeyed(listed, table), list(TABLES[table].key), how)
 
 
-def _links(inventory: Inventory, foreign_key: ForeignKey, parents: DataFrame, how: str) -> DataFrame:
-    """Both sides of the join come straight from scans, so Spark can split a hot parent over tasks."""
+def _missing_rows(inventory: Inventory, table: str) -> DataFrame:
+    """The rows of `table` that some stored row refers to but that aren't stored."""
+    columns = TABLES[table].key
+    named = (inventory[key.child].selectExpr(*key.values).toDF(*columns) for key in FOREIGN_KEYS if key.parent == table)
+    return keyed(absent_keys(union_all(named), inventory[table], columns), table)
+
+
+def _links(inventory: Inventory, foreign_key: ForeignKey, parents: DataFrame) -> DataFrame:
     parts = [f"parent_{place}" for place in range(len(foreign_key.values))]
     children = (
         inventory[foreign_key.child]
@@ -94,7 +102,7 @@ def _links(inventory: Inventory, foreign_key: ForeignKey, parents: DataFrame, ho
     )
     parents = parents.selectExpr(*map("{} AS {}".format, TABLES[foreign_key.parent].key, parts))
     parent = f"'{foreign_key.parent}' AS parent_table", f"array({', '.join(parts)}) AS parent_key"
-    return keyed(children.join(parents, parts, how), foreign_key.child, *parent)
+    return keyed(among(children, parents, parts), foreign_key.child, *parent)
 
 
 def _parents_first(foreign_keys: Sequence[ForeignKey]) -> Iterator[tuple[str, ...]]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetledger.functions.text import row_key
 from fleetledger.operators.chains import fold_to_end
 from fleetledger.operators.frames import union_all
-from fleetledger.operators.joins import flag, lacking, lookup
+from fleetledger.operators.joins import absent_keys, among, flag, lacking, lookup, narrowed, sparse_lookup, without
 from fleetledger.operators.sampling import sample_parent
 from fleetledger.parallel import run_together
 from fleetledger.plans.changes.counters import REPLICA_COUNTER, SERVICE_COUNTER, Counter
@@ -89,13 +89,13 @@ class _Workbench:
     def delete(self, table: str, rows: DataFrame, rule: str) -> None:
         keys = materialize(rows.select(*TABLES[table].key))
         self.note(table, keys, "delete", F.lit(rule))
-        self._changed[table] = self[table].join(keys, keys.columns, "anti")
+        self._changed[table] = without(self[table], keys, keys.columns)
 
     def update(self, table: str, rows: DataFrame, rule: Column) -> None:
         """Put these whole rows in the place of those with their keys."""
         rows = materialize(rows.select(*TABLES[table].columns, rule.alias("rule")))
         self.note(table, rows, "update", F.col("rule"))
-        self._changed[table] = self[table].join(rows, list(TABLES[table].key), "anti").unionByName(rows.drop("rule"))
+        self._changed[table] = without(self[table], rows, TABLES[table].key).unionByName(rows.drop("rule"))
 
     def add_placeholders(self, table: str, wanted: DataFrame, **values: Column) -> None:
         """Insert a placeholder for each of the `wanted` names that `table` lacks."""
@@ -118,10 +118,20 @@ class _Workbench:
         )
 
 
+def _orphans(work: _Workbench, table: str, **parents: tuple[str, ...]) -> DataFrame:
+    """The keys of the rows that lack one of their `parents`. Each of these is named by a part of the key."""
+    rows = work[table].select(*TABLES[table].key)
+    found, rest = [rows.where(f"concat({', '.join(rows.columns)}) IS NULL")], rows.dropna()
+    for parent, columns in parents.items():
+        absent = materialize(absent_keys(rows, work[parent], columns))
+        found.append(among(rest, absent, columns, unique=True))
+        rest = without(rest, absent, columns)
+    return union_all(found)
+
+
 def _repair_releases(work: _Workbench) -> None:
-    links = flag(work["deployed_services"], work["services"], "service_name", "has_service", unique=True)
-    links = flag(links, work["deployments"], DEPLOYMENT, "has_deployment", unique=True)
-    work.delete("deployed_services", links.where("NOT (has_service AND has_deployment)"), "reference")
+    orphans = _orphans(work, "deployed_services", services=("service_name",), deployments=DEPLOYMENT)
+    work.delete("deployed_services", orphans, "reference")
 
     counted = materialize(_recounted(work, SERVICE_COUNTER))
     emptied = counted.where("actual_count = 0")
@@ -141,7 +151,7 @@ def _relinked(survivors: DataFrame, deleted: DataFrame) -> DataFrame:
     beyond = links.select("node").join(fold_to_end(links, lambda _, farther: farther), "node", "left")
     bridges = beyond.selectExpr(*(f"node[{n}] AS {c}" for n, c in enumerate(PREVIOUS)), "value", "true AS relinked")
     bridged = (
-        lookup(survivors, bridges, PREVIOUS, "left", spread_nulls_by="deployment_name")
+        sparse_lookup(survivors, materialize(bridges), PREVIOUS)
         .fillna({"relinked": False})
         .withColumns({c: F.expr(f"if(relinked, value[{n}], {c})") for n, c in enumerate(PREVIOUS)})
     )
@@ -191,12 +201,13 @@ def _repair_infrastructure(work: _Workbench) -> None:
 
 def _repair_storage(work: _Workbench) -> None:
     spark = work.inventory.spark
-    mounts = flag(work["volume_mounts"], work["containers"], CONTAINER, "has_container", unique=True)
-    mounts = flag(mounts, work["storage_volumes"], VOLUME, "has_volume", unique=True)
-    work.delete("volume_mounts", mounts.where("NOT (has_container AND has_volume)"), "reference")
+    orphans = _orphans(work, "volume_mounts", containers=CONTAINER, storage_volumes=VOLUME)
+    work.delete("volume_mounts", orphans, "reference")
 
-    _rehome_local_volumes(work)
-    misplaced = local_mount_violations(spark, work.inventory).withColumn("kind", F.lit("local"))
+    unsettled = _unsettled_local_storage(work.inventory)
+    _rehome_local_volumes(work, unsettled)
+    rehomed = unsettled.replace(local_volumes=narrowed(work["local_volumes"], unsettled["local_mounts"], "volume_name"))
+    misplaced = local_mount_violations(spark, rehomed).withColumn("kind", F.lit("local"))
     work.delete("volume_mounts", misplaced, "placement")
 
     work.delete(_COPIES, lacking(work[_COPIES], work["distributed_volumes"], "volume_name", unique=True), "reference")
@@ -206,10 +217,23 @@ def _repair_storage(work: _Workbench) -> None:
     work.insert(_COPIES, _on_some_node(work, homeless, "volume_name"), "participation")
 
 
-def _rehome_local_volumes(work: _Workbench) -> None:
+def _unsettled_local_storage(inventory: Inventory) -> Inventory:
+    """The local volumes that have no node or a misplaced mount, with all their mounts and those mounts' containers."""
+    volumes = inventory["storage_volumes"].where("kind = 'local'")
+    faults = local_mount_violations(inventory.spark, inventory), volumes.where("hostname IS NULL")
+    names = materialize(union_all(rows.select("volume_name") for rows in faults).distinct())
+    mounts = materialize(among(inventory["local_mounts"], names, "volume_name", unique=True))
+    return inventory.replace(
+        storage_volumes=narrowed(volumes, names, "volume_name"),
+        local_mounts=mounts,
+        containers=narrowed(inventory["containers"], mounts, CONTAINER),
+    )
+
+
+def _rehome_local_volumes(work: _Workbench, unsettled: Inventory) -> None:
     """Move a local volume to where most of its mounts come from, unless its node has as many. All get a node."""
-    volumes = work["storage_volumes"].where("kind = 'local'").withColumnRenamed("hostname", "old_host")
-    demand = hosted_mounts(work.inventory, "local").groupBy("volume_name", "hostname").count()
+    volumes = unsettled["storage_volumes"].where("kind = 'local'").withColumnRenamed("hostname", "old_host")
+    demand = hosted_mounts(unsettled, "local").groupBy("volume_name", "hostname").count()
     favourites = (
         lookup(demand, volumes.select("volume_name", "old_host"), "volume_name")
         .groupBy("volume_name")

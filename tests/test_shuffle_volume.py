@@ -104,3 +104,18 @@ def test_packed_and_numbered_candidates_give_the_same_draws(spark, monkeypatch):
         return bag(anywhere), bag(sampling.sample_within_group(rows, candidates, ["team"], draw))
 
     assert drawn(10**6, 0) == drawn(1, 10**6) == drawn(1, 100)
+
+
+def test_a_repair_does_not_shuffle_the_sound_mounts(measured):
+    repairs, shuffled = measured("repair_inventory", with_bystanders())
+    assert sorted(row["row_key"] for row in repairs) == ["c|web|global|lost", "web"] and shuffled < 8 * MB
+
+
+@pytest.mark.parametrize("blocks", [1, 2**18])
+def test_joins_to_a_list_are_exact_however_full_its_bloom_filter_is(spark, monkeypatch, blocks):
+    monkeypatch.setattr(joins, "FILTER_BLOCKS", blocks)
+    rows = frame(spark, "key string, value int", [(None, -1), *((str(n % 900), n) for n in range(1000))])
+    few = materialize(frame(spark, "key string, note int", [(None, -1), *((str(3 * n % 600), n) for n in range(250))]))
+    with configured(spark, NO_BROADCASTS):
+        for join, how in ((joins.among, "semi"), (joins.without, "anti"), (joins.sparse_lookup, "left")):
+            assert bag(join(rows, few, "key")) == bag(rows.join(few, "key", how))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetledger.functions.rules import key_sql, parent_key_sql
 from fleetledger.operators.chains import fold_to_end
 from fleetledger.operators.frames import union_all
-from fleetledger.operators.joins import absent_keys, among, flag
+from fleetledger.operators.joins import absent_keys, among, flag, without
 from fleetledger.schema import FOREIGN_KEYS, TABLES, ForeignKey
 from fleetledger.sources.inventory import Inventory
 from fleetledger.sources.scratch import ScratchTable, materialize
@@ -42,7 +42,7 @@ def stored_among(inventory: Inventory, listed: DataFrame, tables: Iterable[str]
 
 def without_rows(inventory: Inventory, table: str, listed: DataFrame) -> DataFrame:
     """The rows of `table` that are not listed."""
-    return _match(inventory, table, listed, "anti").selectExpr(*TABLES[table].columns)
+    return without(inventory[table], unkeyed(listed, table), TABLES[table].key).selectExpr(*TABLES[table].columns)
 
 
 def links_to(inventory: Inventory, listed: DataFrame, foreign_keys: Iterable[ForeignKey]) -> DataFrame:

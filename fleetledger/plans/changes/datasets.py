@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.rules import first_broken_sql, stored_checks
 from fleetledger.operators.frames import rows_by_table, tally, union_all
+from fleetledger.operators.joins import narrowed
 from fleetledger.operators.keys import ROW, dangling_links, keyed, unkeyed, with_dependants, without_rows
 from fleetledger.plans.reporting.exports import run_reports
 from fleetledger.plans.reporting.views import register_views
@@ -38,10 +39,7 @@ def rebuild_inventory(spark: SparkSession, source: Source, target: str | None =
     with export.publish(target) as output:
         rejected = materialize(_rejections(export))
         sound = Inventory(spark, tables={table: without_rows(export, table, rejected) for table in TABLES})
-        quarantine = union_all(
-            keyed(export[name].join(unkeyed(rejected, name, "reason"), list(table.key)), name, "*")
-            for name, table in TABLES.items()
-        )
+        quarantine = union_all(_quarantined(export, table, rejected) for table in TABLES)
         written = output.write_all({"quarantine": quarantine, **{table: sound[table] for table in SPLIT_TABLES}})
         quarantine = written.pop("quarantine")
         loaded = Inventory(spark, tables=written)
@@ -70,6 +68,12 @@ def _rejections(export: Inventory) -> DataFrame:
     return rejected.join(at_fault, list(ROW), "left").fillna({"reason": "rejected_parent"})
 
 
+def _quarantined(export: Inventory, table: str, rejected: DataFrame) -> DataFrame:
+    """The rejected rows of one table in full, with their `reason`."""
+    key, reasons = list(TABLES[table].key), unkeyed(rejected, table, "reason")
+    return keyed(narrowed(export[table], reasons, key).join(reasons, key), table, "*")
+
+
 def _split_table_sql() -> str:
     cases = " ".join(
         f"WHEN table_name = '{table}' AND kind = '{kind}' THEN '{part}'"

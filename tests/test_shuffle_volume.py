@@ -119,3 +119,9 @@ def test_joins_to_a_list_are_exact_however_full_its_bloom_filter_is(spark, monke
     with configured(spark, NO_BROADCASTS):
         for join, how in ((joins.among, "semi"), (joins.without, "anti"), (joins.sparse_lookup, "left")):
             assert bag(join(rows, few, "key")) == bag(rows.join(few, "key", how))
+
+
+def test_a_rebuild_does_not_shuffle_the_loaded_rows_in_full(measured):
+    volumes = [(str(n), "global", 1, noise(n, 250), None, "10.0.0.9") for n in range(20_000)]
+    counts, shuffled = measured("rebuild_inventory", small_inventory(storage_volumes=volumes))
+    assert sum(row["num_rejected"] for row in counts) == 1 and shuffled < 4 * MB

@@ -125,3 +125,8 @@ def test_a_rebuild_does_not_shuffle_the_loaded_rows_in_full(measured):
     volumes = [(str(n), "global", 1, noise(n, 250), None, "10.0.0.9") for n in range(20_000)]
     counts, shuffled = measured("rebuild_inventory", small_inventory(storage_volumes=volumes))
     assert sum(row["num_rejected"] for row in counts) == 1 and shuffled < 4 * MB
+
+
+def test_an_audit_does_not_shuffle_the_sound_mounts(measured):
+    scores, shuffled = measured("audit_scorecard", with_bystanders())
+    assert sum(row["num_findings"] for row in scores) == 2 and shuffled < 8 * MB

@@ -37,7 +37,10 @@ def unkeyed(listed: DataFrame, table: str, *columns: str) -> DataFrame:
 
 def stored_among(inventory: Inventory, listed: DataFrame, tables: Iterable[str] = TABLES) -> DataFrame:
     """The listed rows that are stored. The list is distinct, and is read once for each table."""
-    return union_all(keyed(_match(inventory, table, listed, "semi"), table) for table in tables).distinct()
+    return union_all(
+        keyed(among(inventory[table], unkeyed(listed, table), TABLES[table].key, unique=True), table)
+        for table in tables
+    ).distinct()
 
 
 def without_rows(inventory: Inventory, table: str, listed: DataFrame) -> DataFrame:
@@ -82,10 +85,6 @@ def with_dependants(inventory: Inventory, listed: DataFrame, foreign_keys: Seque
     return found.read().distinct()
 
 
-def _match(inventory: Inventory, table: str, listed: DataFrame, how: str) -> DataFrame:
-    return inventory[table].join(unkeyed(listed, table), list(TABLES[table].key), how)
-
-
 def _missing_rows(inventory: Inventory, table: str) -> DataFrame:
     """The rows of `table` that some stored row refers to but that aren't stored."""
     columns = TABLES[table].key

@@ -130,3 +130,14 @@ def test_a_rebuild_does_not_shuffle_the_loaded_rows_in_full(measured):
 def test_an_audit_does_not_shuffle_the_sound_mounts(measured):
     scores, shuffled = measured("audit_scorecard", with_bystanders())
     assert sum(row["num_findings"] for row in scores) == 2 and shuffled < 8 * MB
+
+
+def requesting(op, table, **values):
+    payload = {"container_name": "c", "service_name": "web", **values}
+    request = {"request_id": 1, "batch_id": 1, "op": op, "table_name": table, "payload": payload}
+    return with_bystanders(write_requests=[request])
+
+
+def test_a_cascade_shuffles_only_what_it_reaches(measured):
+    removed, shuffled = measured("delete_cascade", requesting("delete", "containers"))
+    assert sorted(row["row_key"] for row in removed) == ["c|web", "c|web|global|lost"] and shuffled < MB

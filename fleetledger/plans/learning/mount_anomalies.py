@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.functions.text import can_write
-from fleetledger.operators.joins import lookup
+from fleetledger.operators.frames import union_all
+from fleetledger.operators.joins import lookup, narrowed, sparse_lookup
 from fleetledger.parallel import run_together
 from fleetledger.schema import CONTAINER, MOUNT, VOLUME
 from fleetledger.sources.inventory import Source, open_inventory
@@ -40,14 +41,13 @@ def unusual_mount_scores(spark: SparkSession, source: Source) -> DataFrame:
     pattern = ["service_name", *VOLUME, "mount_path", "permissions"]
     owned = lookup(mounts.groupBy(*pattern).count(), owners, "service_name", "left")
     # Wrapped in a struct, a missing owner is a value like any other and matches itself in joins.
-    scored = patterns = materialize(owned.withColumn("owner", F.struct("developer")))
-    rare_values = run_together(spark, [partial(_rare_values, patterns, facet) for facet in FACETS])
-    for (peers, value), rare in zip(FACETS.values(), rare_values, strict=True):
-        scored = lookup(scored, rare, [*peers, *value], "left")
+    patterns = materialize(owned.withColumns({"owner": F.struct("developer"), "id": F.monotonically_increasing_id()}))
     surprises = [f"{facet}_surprise" for facet in FACETS]
+    by_facet = union_all(run_together(spark, [partial(_rare_patterns, patterns, facet) for facet in FACETS]))
+    rare = materialize(by_facet.groupBy("id").agg(*(F.max(surprise).alias(surprise) for surprise in surprises)))
     ranked = ", ".join(f"struct({facet}_surprise AS surprise, '{facet}' AS facet)" for facet in FACETS)
+    scored = sparse_lookup(patterns, rare, "id").fillna(0, surprises).drop("id", "count", "owner")
     scored = lookup(scored, inventory["storage_volumes"].select(*VOLUME, "size_kb"), VOLUME, "left")
-    scored = materialize(scored.fillna(0, surprises).drop("count", "owner"))
 
     states = inventory["containers"].selectExpr(*CONTAINER, "state AS container_state")
     return lookup(lookup(mounts, states, CONTAINER, "left"), scored, pattern).select(
@@ -63,10 +63,13 @@ def unusual_mount_scores(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _rare_values(patterns: DataFrame, facet: str) -> DataFrame:
-    """The values of a facet that are rarer among their peers than is typical there, with their surprise."""
+def _rare_patterns(patterns: DataFrame, facet: str) -> DataFrame:
+    """The `id` and the surprise of each pattern whose value of a facet is rarer among its peers than is typical."""
     peers, value = FACETS[facet]
-    counts = patterns.groupBy(*peers, *value).agg(F.sum("count").cast("double").alias("mounts"))
-    typical = counts.groupBy(*peers).agg(F.expr("sum(mounts * mounts) / sum(mounts) AS typical"))
-    rare = lookup(counts, typical, peers).where("mounts < typical")
-    return materialize(rare.selectExpr(*peers, *value, f"ln(typical / mounts) AS {facet}_surprise"))
+    keys = [*peers, *value]
+    counts = materialize(patterns.groupBy(*keys).agg(F.sum("count").cast("double").alias("mounts")))
+    spread = F.expr("sum(mounts * mounts) / sum(mounts) AS typical"), F.expr("min(mounts) AS fewest")
+    uneven = materialize(counts.groupBy(*peers).agg(*spread).where("fewest < typical").drop("fewest"))
+    rare = lookup(narrowed(counts, uneven, peers), uneven, peers).where("mounts < typical")
+    rare = materialize(rare.selectExpr(*keys, f"ln(typical / mounts) AS {facet}_surprise"))
+    return lookup(narrowed(patterns, rare, keys), rare, keys).select("id", f"{facet}_surprise")

@@ -141,3 +141,9 @@ def requesting(op, table, **values):
 def test_a_cascade_shuffles_only_what_it_reaches(measured):
     removed, shuffled = measured("delete_cascade", requesting("delete", "containers"))
     assert sorted(row["row_key"] for row in removed) == ["c|web", "c|web|global|lost"] and shuffled < MB
+
+
+def test_scoring_does_not_shuffle_all_patterns_for_each_facet(measured):
+    mounts = [("c", "web", "global", str(n), noise(n), "r--") for n in range(250)]
+    scores, shuffled = measured("unusual_mount_scores", small_inventory(volume_mounts=mounts))
+    assert len(scores) == 251 and shuffled < 10 * MB

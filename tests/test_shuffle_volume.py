@@ -147,3 +147,8 @@ def test_scoring_does_not_shuffle_all_patterns_for_each_facet(measured):
     mounts = [("c", "web", "global", str(n), noise(n), "r--") for n in range(250)]
     scores, shuffled = measured("unusual_mount_scores", small_inventory(volume_mounts=mounts))
     assert len(scores) == 251 and shuffled < 10 * MB
+
+
+def test_deleting_does_not_shuffle_the_surviving_rows(measured):
+    counts, shuffled = measured("delete_rows", requesting("delete", "containers"))
+    assert sum(row["num_removed"] for row in counts) == 2 and shuffled < MB

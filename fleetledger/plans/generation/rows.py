@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fleetledger.functions.draws import Draws
 from fleetledger.functions.text import set_fingerprint
 from fleetledger.operators.frames import union_all
-from fleetledger.operators.joins import lookup, narrowed
+from fleetledger.operators.joins import among, narrowed, sparse_lookup
 from fleetledger.operators.sampling import sample_parent, sample_within_group
 from fleetledger.schema import ALLOCATION, CONTAINER, KINDS, SPLIT_TABLES
 from fleetledger.sources.inventory import Inventory, Source, open_inventory
@@ -213,14 +213,16 @@ def _as_mounts(made: DataFrame, drawn: DataFrame, stored: DataFrame, draws: Draw
 def _with_status(made: DataFrame, drawn: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """All attempts `made`, each with its status. Those that have not `drawn` a whole key are skipped."""
     drawn = materialize(drawn.select("attempt", *key).dropna())
-    # A stored row counts as an attempt before all others. Only the few contested keys are joined back.
-    contested = (
-        drawn.union(stored.selectExpr("-1L", *key))
+    # A stored row counts as an attempt before all others. Only keys whose hash repeats are compared in full.
+    claims = drawn.union(stored.selectExpr("-1L", *key)).withColumn("code", F.xxhash64(*key))
+    repeated = materialize(claims.groupBy("code").count().where("count > 1").select("code"))
+    contested = materialize(
+        among(claims, repeated, "code", unique=True)
         .groupBy(*key)
         .agg(F.min("attempt").alias("first"), F.max("attempt").alias("last"))
         .where("first < last")
     )
-    judged = lookup(drawn, contested, key, "left").selectExpr(
+    judged = sparse_lookup(drawn, contested, key).selectExpr(
         "attempt", *key, "if(attempt > first, 'rejected', 'inserted') AS status"
     )
     return union_all([judged, made.join(drawn, "attempt", "anti").selectExpr("attempt", "'skipped' AS status")])

@@ -152,3 +152,13 @@ def test_scoring_does_not_shuffle_all_patterns_for_each_facet(measured):
 def test_deleting_does_not_shuffle_the_surviving_rows(measured):
     counts, shuffled = measured("delete_rows", requesting("delete", "containers"))
     assert sum(row["num_removed"] for row in counts) == 2 and shuffled < MB
+
+
+def test_only_contested_draws_are_shuffled_with_their_keys(measured):
+    tables = small_inventory(
+        containers=[(noise(n), "running", "n1", "web") for n in range(40)],
+        storage_volumes=[(str(n), "distributed", 1, "/v", None, None) for n in range(1000)],
+        distributed_allocations=[("n1", str(n)) for n in range(1000)],
+    )
+    mounts, shuffled = measured("generate_distributed_mounts", tables, attempts=1000)
+    assert {row["status"] for row in mounts} == {"inserted", "rejected"} and shuffled < 3 * MB

@@ -162,3 +162,8 @@ def test_only_contested_draws_are_shuffled_with_their_keys(measured):
     )
     mounts, shuffled = measured("generate_distributed_mounts", tables, attempts=1000)
     assert {row["status"] for row in mounts} == {"inserted", "rejected"} and shuffled < 3 * MB
+
+
+def test_checking_references_shuffles_each_parent_key_and_not_each_child(measured):
+    orphans, shuffled = measured("check_foreign_keys", with_bystanders())
+    assert [row["parent_key"] for row in orphans] == ["lost|global"] and shuffled < 2 * MB

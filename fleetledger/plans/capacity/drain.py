@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetledger.functions.text import set_fingerprint
 from fleetledger.operators.frames import union_all
 from fleetledger.operators.graphs import connected_groups
-from fleetledger.operators.joins import having, lacking, lookup, tiled_join, with_totals
+from fleetledger.operators.joins import having, lacking, lookup, narrowed, tiled_join, with_totals
 from fleetledger.operators.sampling import consecutive_draws, sample_parent
 from fleetledger.plans.capacity.placement import ready_nodes
 from fleetledger.plans.capacity.spreading import spread_units
@@ -35,20 +35,26 @@ def plan_node_drain(spark: SparkSession, source: Source, *, min_copies: int = 2,
     if min_copies < 1:
         raise ValueError("min_copies must be at least 1")
     inventory = open_inventory(spark, source)
-    inventory = inventory.replace(distributed_allocations=materialize(inventory["distributed_allocations"].distinct()))
     draining = inventory["nodes"].where("state = 'Drain'")
     ready = materialize(ready_nodes(inventory))
-    sizes = inventory["distributed_volumes"].select("volume_name", "size_kb")
-    ready_copies = having(inventory["distributed_allocations"], ready, "hostname", unique=True)
 
     def leaving(table: str) -> DataFrame:
-        rows = having(inventory[table], draining, "hostname", unique=True)
-        return rows.withColumnRenamed("hostname", "from_host")
+        rows = having(narrowed(inventory[table], draining, "hostname"), draining, "hostname", unique=True)
+        return materialize(rows.drop("state", "physical_path").withColumnRenamed("hostname", "from_host"))
 
     containers, volumes = _units(leaving("containers"), leaving("local_volumes"), inventory["local_mounts"])
-    mounted = lookup(inventory["distributed_mounts"], containers, CONTAINER).select("unit", "volume_name")
-    copyable = having(mounted.distinct(), inventory["distributed_allocations"], "volume_name")
-    needs = materialize(lookup(copyable, sizes, "volume_name", "left"))
+    mounted = lookup(narrowed(inventory["distributed_mounts"], containers, CONTAINER), containers, CONTAINER)
+    mounted = materialize(mounted.select("unit", "volume_name").distinct())
+
+    # Only the distributed volumes that a moving container mounts or that lose a copy play a part.
+    allocations = inventory["distributed_allocations"]
+    losing = narrowed(allocations, draining, "hostname").join(draining, "hostname")
+    affected = materialize(mounted.select("volume_name").union(losing.select("volume_name")))
+    allocations = materialize(narrowed(allocations, affected, "volume_name").distinct())
+    inventory = inventory.replace(distributed_allocations=allocations)
+    sizes = narrowed(inventory["distributed_volumes"].select("volume_name", "size_kb"), affected, "volume_name")
+    ready_copies = materialize(having(allocations, ready, "hostname", unique=True))
+    needs = materialize(lookup(having(mounted, allocations, "volume_name"), sizes, "volume_name", "left"))
 
     demands = needs.groupBy("unit").agg(set_fingerprint("volume_name").alias("demand"))
     units = containers.select("unit").union(volumes.select("unit")).distinct()
@@ -87,7 +93,8 @@ def _units(containers: DataFrame, volumes: DataFrame, local_mounts: DataFrame) -
 
     A unit is named after one of its volumes, or after its only container if it has none.
     """
-    mounts = lookup(local_mounts, containers, CONTAINER)
+    mounts = lookup(narrowed(local_mounts, containers, CONTAINER), containers, CONTAINER)
+    mounts = mounts.select(*CONTAINER, "volume_name", "from_host")
     valid = materialize(having(mounts, volumes, ["volume_name", "from_host"], unique=True))
     ties = valid.select(F.col("volume_name").alias("member"), F.struct(*CONTAINER).alias("hub"))
     grouped = connected_groups(volumes.selectExpr("volume_name AS member", "from_host", "size_kb"), ties)

@@ -167,3 +167,8 @@ def test_only_contested_draws_are_shuffled_with_their_keys(measured):
 def test_checking_references_shuffles_each_parent_key_and_not_each_child(measured):
     orphans, shuffled = measured("check_foreign_keys", with_bystanders())
     assert [row["parent_key"] for row in orphans] == ["lost|global"] and shuffled < 2 * MB
+
+
+def test_a_drain_does_not_shuffle_the_mounts_that_stay(measured):
+    plan, shuffled = measured("plan_node_drain", with_bystanders("local"))
+    assert [(row["container_name"], row["to_host"]) for row in plan] == [("c", "n1")] and shuffled < 2 * MB

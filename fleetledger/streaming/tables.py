@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.operators.frames import empty, union_all
-from fleetledger.operators.joins import having
+from fleetledger.operators.joins import having, narrowed
 from fleetledger.sources import folders
 from fleetledger.sources.outputs import publish, versions
 from fleetledger.sources.scratch import materialize, released_on_exit
@@ -101,7 +101,7 @@ class UpsertTable:
         if self._rising in matching.columns:
             low, high = matching.agg(F.min(self._rising), F.max(self._rising)).first()
             rows = rows.where(F.col(self._rising).between(low, high))
-        return having(rows, matching, matching.columns)
+        return having(narrowed(rows, matching, matching.columns), matching, matching.columns)
 
     def _scan_version(self, number: int, matching: DataFrame | None) -> DataFrame:
         rows, buckets = self._open(number)

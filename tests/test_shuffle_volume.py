@@ -172,3 +172,12 @@ def test_checking_references_shuffles_each_parent_key_and_not_each_child(measure
 def test_a_drain_does_not_shuffle_the_mounts_that_stay(measured):
     plan, shuffled = measured("plan_node_drain", with_bystanders("local"))
     assert [(row["container_name"], row["to_host"]) for row in plan] == [("c", "n1")] and shuffled < 2 * MB
+
+
+def requesting_a_mount():
+    return requesting("insert", "volume_mounts", kind="global", volume_name="v", mount_path="/v", permissions="r--")
+
+
+def test_a_batch_of_requests_does_not_shuffle_the_stored_mounts(measured):
+    verdicts, shuffled = measured("stream_checked_mounts", requesting_a_mount())
+    assert [row["verdict"] for row in verdicts] == ["accepted"] and shuffled < MB

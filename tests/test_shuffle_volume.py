@@ -181,3 +181,8 @@ def requesting_a_mount():
 def test_a_batch_of_requests_does_not_shuffle_the_stored_mounts(measured):
     verdicts, shuffled = measured("stream_checked_mounts", requesting_a_mount())
     assert [row["verdict"] for row in verdicts] == ["accepted"] and shuffled < MB
+
+
+def test_an_insert_does_not_shuffle_the_stored_keys(measured):
+    verdicts, shuffled = measured("insert_skip_invalid", requesting_a_mount())
+    assert [row["accepted"] for row in verdicts] == [True] and shuffled < MB

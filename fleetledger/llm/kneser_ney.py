@@ -89,16 +89,22 @@ def with_surprisal(
     return scored
 
 
-def with_discount(counts: DataFrame) -> DataFrame:
-    """Add the `discount` of each `count`, by `model` and n-gram `size`.
+def tally_counts(counts: DataFrame) -> DataFrame:
+    """By `model` and `size`, the numbers `n1` to `n4` of n-grams with a `count` of 1 to 4."""
+    return counts.groupBy("model", "size").agg(*(F.expr(f"count_if(count = {k}) AS n{k}") for k in (1, 2, 3, 4)))
 
-    The three discounts come from the counts of counts. Where those are too few, half the count is taken.
-    """
-    tallies = counts.groupBy("model", "size").agg(*(F.expr(f"count_if(count = {k}) AS n{k}") for k in (1, 2, 3, 4)))
+
+def discounts(tallies: DataFrame) -> DataFrame:
+    """The discounts `d1` to `d3` from the counts of counts. Where those are too few, half the count is taken."""
     estimates = {k: f"{k} - {k + 1} * try_divide(n1, n1 + 2 * n2) * try_divide(n{k + 1}, n{k})" for k in (1, 2, 3)}
     usable = (f"if({value} > 0 AND {value} < {k}, {value}, {k} / 2) AS d{k}" for k, value in estimates.items())
+    return tallies.selectExpr("model", "size", *usable)
+
+
+def with_discount(counts: DataFrame) -> DataFrame:
+    """Add the `discount` of each `count`, by `model` and n-gram `size`."""
     return (
-        counts.join(store(tallies.selectExpr("model", "size", *usable)), ["model", "size"])
+        counts.join(store(discounts(tally_counts(counts))), ["model", "size"])
         .withColumn("discount", F.expr("CASE count WHEN 1 THEN d1 WHEN 2 THEN d2 ELSE d3 END"))
         .drop("d1", "d2", "d3")
     )

@@ -81,6 +81,12 @@ def map_rows(rows: DataFrame, ddl: str, function: Callable[[Iterator[tuple]], It
     return map_batches(rows, ddl, over_batches)
 
 
+def map_partitions(rows: DataFrame, ddl: str, function: Callable[[Iterator[tuple]], Iterator[tuple]]) -> DataFrame:
+    """The rows that `function` yields when it is called with the input rows of each task."""
+    fields = to_arrow_schema(StructType.fromDDL(ddl))
+    return map_batches(rows, ddl, lambda batches: as_batches(function(rows_of(batches)), fields))
+
+
 def map_batches(
     rows: DataFrame, ddl: str, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 ) -> DataFrame:
@@ -95,6 +101,11 @@ def as_batches(rows: Iterator[tuple], fields: pa.Schema) -> Iterator[pa.RecordBa
         yield pa.record_batch([pa.array(values, field.type) for values, field in zip(zip(*part), fields)], fields)
 
 
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Arrow batches as Python rows, a few at a time."""
+    return (row for batch in batches for row in _as_rows(batch.columns))
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write `rows` to a compact scratch table in the shared folder, and free the shuffle files that led to it.
 

@@ -1,16 +1,76 @@
 """Interpolated modified Kneser-Ney models of hashed words, which see word order where those of bytes see spelling.
 
-Their counts grow with the corpus, so they stay in Spark and are joined to the n-grams of the texts.
+The counts are several times the size of the corpus, so they are never stored. An n-gram, its endings of two words
+or more and their contexts all lie in one bucket, which is counted twice:
+
+1. The first time gives what no bucket knows alone: the discounts, the counts of single words, and the totals of
+   contexts that are split over buckets. Spark sums those up and joins them to the buckets that need them.
+2. The second time, the bucket also scores its n-grams and sends a sum to each of their texts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby
+from operator import attrgetter
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.llm.kneser_ney import with_discount
-from fleetledger.llm.tasks import store, utf8
-from fleetledger.sources.scratch import released_on_exit
+from fleetledger.llm.arrays import run_heads, runs
+from fleetledger.llm.kneser_ney import discounts, tally_counts
+from fleetledger.llm.tasks import map_batches, map_partitions, rows_of, store
+from fleetledger.llm.word_grams import CHUNK_WORDS, OWNER, WORD, Buckets, context_codes, gram_codes, store_chunks
+from fleetledger.operators.frames import union_all
+from fleetledger.sources.scratch import release, released_on_exit
+
+# At most this many of the most frequent words are broadcast. The others are joined.
+FREQUENT_WORDS = 1_500_000
+# A task holds a bucket's distinct n-grams, and about this many of their occurrences.
+GRAMS_AT_ONCE = 2**19
+
+# Size 1 has a word's `code`, `count` and `times`. Any other has a context's `code`, its total `count` and how many
+# of its n-grams count 1, 2 and more, or else no code and how many of all n-grams count 1 to 4.
+_TALLY = ("model", "size", "code", "count", "times", "n1", "n2", "n3", "n4")
+_SUMS = "chunk bigint, owner array<int>, surprisal array<double>, gain array<double>"
+# A bucket gets the packs to count, then entries from other buckets with their n-gram size as role, then the rest.
+_TO_COUNT, _TO_SCORE = 0, 2**31 - 1
+
+
+class _Pack(NamedTuple):
+    bucket: int
+    model: int
+    grams: bytes
+    role: int = _TO_COUNT
+    chunk: int | None = None
+    owners: bytes | None = None
+    entries: np.ndarray | None = None
+
+
+class _Level(NamedTuple):
+    """The distinct n-grams of one size. The shorter ones count the different words that precede them."""
+
+    grams: np.ndarray
+    codes: np.ndarray
+    counts: np.ndarray
+    times: np.ndarray
+
+
+class _Summary(NamedTuple):
+    """What all buckets know of a model. `discounts` are by size and count, `totals` are of words' counts and times."""
+
+    discounts: np.ndarray
+    totals: np.ndarray
+    spare_per_word: float
+    frequent: pd.Index
+    frequent_counts: np.ndarray
 
 
 def word_surprisals(docs: DataFrame, key: Column, counted_for: Column, scored_by: Column, order: int) -> DataFrame:
@@ -18,47 +78,235 @@ def word_surprisals(docs: DataFrame, key: Column, counted_for: Column, scored_by
 
     `gain` is how much lower that is than by the frequencies of the words alone. Shuffled words gain nothing.
 
-    Every n-gram of every `text` is counted for one model, and is scored by the one that `scored_by` names. Words are
-    split at ASCII white space. All that a model never saw count as one more word of its vocabulary.
+    Every n-gram of every `text` is counted for one model, and is scored by the one that `scored_by` names. Keys and
+    models are whole numbers, and models are not null. Words are split at ASCII white space. All that a model never
+    saw count as one more word of its vocabulary.
     """
     if order < 2:
         raise ValueError("The order must be at least 2")
-    # Column n holds the word n places before the one to predict.
-    words = [f"word{n}" for n in range(order)]
     with released_on_exit() as keep:
-        grams = _grams(docs, words, counted_for.alias("model"))
-        counts = {order: store(grams.groupBy("model", *words).count()).withColumn("times", F.col("count"))}
-        # Shorter n-grams count the different words that precede them.
-        for size in range(order - 1, 0, -1):
-            endings = counts[size + 1].groupBy("model", *words[:size])
-            counts[size] = store(endings.agg(F.count("*").alias("count"), F.sum("times").alias("times")))
-
-        uniform = store(counts[1].groupBy("model").agg((1 / (F.count("*") + 1)).alias("probability")))
-        scored = _grams(docs, words, key.alias("key"), scored_by.alias("model"))
-        scored = scored.join(uniform, "model", "left").fillna(1.0, "probability")
-        for size in range(1, order + 1):
-            gram, context = ["model", *words[:size]], ["model", *words[1:size]]
-            discounted = with_discount(counts[size].withColumn("size", F.lit(size)))
-            totals = discounted.groupBy(context).sum("count", "discount", "times")
-            scored = scored.join(store(totals.toDF(*context, "total", "spare", "all_times")), context, "left")
-            scored = scored.join(discounted.drop("size"), gram, "left")
-            if size == 1:
-                scored = scored.withColumn("alone", _interpolated("times", "all_times"))
-            scored = scored.withColumn("probability", _interpolated("count", "total"))
-            scored = scored.select("key", "model", *words, "alone", "probability")
-        means = F.expr("avg(-ln(probability)) AS word_surprisal"), F.expr("avg(ln(probability / alone)) AS gain")
-        return keep(store(scored.groupBy("key").agg(*means)))
-
-
-def _interpolated(count: str, total: str) -> Column:
-    """The discounted share of an n-gram, plus its part of the `spare` mass by the `probability` of its ending."""
-    return F.expr(f"nvl((nvl({count} - discount, 0) + spare * probability) / {total}, probability)")
-
-
-def _grams(docs: DataFrame, words: list[str], *columns: Column) -> DataFrame:
-    """The n-gram that ends at each word of each text, and at its end. The empty word marks the start and the end."""
-    edge, order = F.hash(F.lit("")), len(words)
-    ids = F.transform(F.regexp_extract_all(utf8().cast("string"), F.lit(r"\S+"), 0), lambda word: F.hash(word))
-    padded = docs.select(*columns, F.concat(F.array_repeat(edge, order - 1), ids, F.array(edge)).alias("ids"))
-    shifted = (F.slice("ids", order - n, F.size("ids") - order + 1).alias(name) for n, name in enumerate(words))
-    return padded.select(*padded.columns[:-1], F.inline(F.arrays_zip(*shifted)))
+        chunks = store_chunks(docs, key, counted_for, scored_by, order)
+        buckets = Buckets.balanced(chunks, order)
+        summaries, entries = _fit(chunks, buckets)
+        sums = union_all(
+            store(_sums(buckets.packs(chunks, wanted), entries, wanted, summaries, order))
+            for wanted in buckets.passes()
+        )
+        summaries.unpersist()
+        by_text = sums.groupBy("chunk", "owner").agg(*_summed("surprisal", "gain"))
+        texts = chunks.selectExpr("chunk", "posexplode(arrays_zip(keys, lengths)) AS (owner, text)")
+        words = F.sum(F.col("text.lengths") - order + 1)
+        means = (F.sum("surprisal") / words).alias("word_surprisal"), (F.sum("gain") / words).alias("gain")
+        return keep(store(texts.join(by_text, ["chunk", "owner"]).groupBy(F.expr("text.keys AS key")).agg(*means)))
+
+
+def _fit(chunks: DataFrame, buckets: Buckets) -> tuple[Broadcast, DataFrame]:
+    """The summaries by model, and the `entries` that each bucket needs beyond them."""
+
+    def tally(wanted: range) -> DataFrame:
+        packs = buckets.packs(chunks, wanted).select("bucket", "counted", "grams")
+        in_order = packs.repartition("bucket", "counted").sortWithinPartitions("bucket", "counted")
+        count = partial(_tally_buckets, order=buckets.order, first_split=buckets.first_split)
+        return store(map_batches(in_order, ", ".join(f"{name} bigint" for name in _TALLY), count))
+
+    parts = [tally(wanted) for wanted in buckets.passes()]
+    tallies, entry = union_all(parts), ["model", "size", "code"]
+    words = store(tallies.where("size = 1").groupBy(entry).agg(*_summed("count", "times")))
+    longer = store(tallies.where("size > 1").groupBy(entry).agg(*_summed("count", "n1", "n2", "n3", "n4")))
+    release(*parts)
+
+    is_frequent = F.col("times") >= _least_frequent_times(words)
+    counts_of_counts = tally_counts(words).unionByName(longer.where("code IS NULL").drop("code", "count"))
+    summaries = chunks.sparkSession.sparkContext.broadcast(
+        _summaries(words, words.where(is_frequent), discounts(counts_of_counts), buckets.order)
+    )
+    known = words.where(~is_frequent).selectExpr(*entry, "array(count, times) AS numbers")
+    known = known.union(longer.selectExpr(*entry, "array(count, n1, n2, n3)"))
+    needs = map_batches(
+        chunks.select("scored", *CHUNK_WORDS),
+        "model bigint, size bigint, code bigint, bucket int",
+        partial(_needs, buckets=buckets, summaries=summaries),
+    )
+    entries = store(
+        needs.join(known, entry)
+        .groupBy("bucket", "model", F.expr("int(size) AS role"))
+        .agg(F.expr("flatten(collect_set(concat(array(code), numbers))) AS entries"))
+    )
+    release(words, longer)
+    return summaries, entries
+
+
+def _sums(packs: DataFrame, entries: DataFrame, wanted: range, summaries: Broadcast, order: int) -> DataFrame:
+    """What the `wanted` buckets add to each text. A pack is shuffled once and read twice."""
+    roles = f"struct(counted AS model, {_TO_COUNT} AS role), struct(scored AS model, {_TO_SCORE} AS role)"
+    in_order = (
+        union_all([packs, entries.where(F.col("bucket").between(wanted[0], wanted[-1]))])
+        .repartition("bucket")
+        .selectExpr(
+            "* EXCEPT (model, role)", f"inline(if(role IS NULL, array({roles}), array(struct(model, role))))"
+        )
+        .select(*_Pack._fields)
+        .sortWithinPartitions("bucket", "model", "role")
+    )
+    return (
+        map_partitions(in_order, _SUMS, partial(_score_buckets, summaries=summaries, order=order))
+        .repartition("chunk")
+        .selectExpr("chunk", "inline(arrays_zip(owner, surprisal, gain))")
+        .groupBy("chunk", "owner")
+        .agg(*_summed("surprisal", "gain"))
+    )
+
+
+def _summed(*columns: str) -> list[Column]:
+    return [F.sum(column).alias(column) for column in columns]
+
+
+def _least_frequent_times(words: DataFrame) -> int:
+    """The least power of two that at most `FREQUENT_WORDS` words occur as often as."""
+    room = FREQUENT_WORDS
+    for digits, count in sorted(words.groupBy(F.length(F.bin("times"))).count().collect(), reverse=True):
+        if (room := room - count) < 0:
+            return 2**digits
+    return 1
+
+
+def _summaries(words: DataFrame, frequent: DataFrame, by_size: DataFrame, order: int) -> dict[int, _Summary]:
+    tables: dict[int, np.ndarray] = {}
+    for model, size, *three in by_size.collect():
+        tables.setdefault(model, np.zeros((order + 1, 4)))[size, 1:] = three
+    listed = frequent.select("model", "code", "count", "times").toArrow()
+    classes = (F.count_if(F.least("count", F.lit(3)) == k) for k in (1, 2, 3))
+    summaries = {}
+    for model, count, times, *sizes in words.groupBy("model").agg(F.sum("count"), F.sum("times"), *classes).collect():
+        _, codes, *numbers = (column.to_numpy() for column in listed.filter(pc.field("model") == model).columns)
+        spare, totals = tables[model][1, 1:] @ sizes / (sum(sizes) + 1), np.array([count, times])
+        summaries[model] = _Summary(tables[model], totals, spare, pd.Index(codes), _or_else(np.stack(numbers, 1), 0))
+    return summaries
+
+
+def _parts(packs: Iterable[_Pack], order: int) -> Iterator[tuple[list[_Pack], np.ndarray]]:
+    """Some packs at a time, with all their n-grams."""
+    packs = iter(packs)
+    while True:
+        part, room = [], GRAMS_AT_ONCE * order * WORD.itemsize
+        while room > 0 and (pack := next(packs, None)):
+            part.append(pack)
+            room -= len(pack.grams)
+        if not part:
+            return
+        yield part, np.frombuffer(b"".join(pack.grams for pack in part), WORD).reshape(-1, order)
+
+
+def _distinct(grams: np.ndarray, times: np.ndarray, size: int) -> _Level:
+    numbers, codes = pd.factorize(gram_codes(grams, size))
+    members = np.empty(len(codes), np.intp)
+    members[numbers] = np.arange(len(grams))
+    times = np.bincount(numbers, times).astype(np.int64)
+    return _Level(grams.take(members, axis=0), codes, np.bincount(numbers), times)
+
+
+def _count(packs: Iterable[_Pack], order: int) -> dict[int, _Level]:
+    level = _distinct(np.empty((0, order), WORD), np.empty(0), order)
+    for _, grams in _parts(packs, order):
+        level = _distinct(np.concatenate([level.grams, grams]), np.append(level.times, np.ones(len(grams))), order)
+    levels = {order: level._replace(counts=level.times)}
+    for size in range(order - 1, 0, -1):
+        level = levels[size] = _distinct(level.grams, level.times, size)
+    return levels
+
+
+def _contexts(level: _Level, size: int) -> tuple[np.ndarray, ...]:
+    """Each context's code, its total count, and how many of its n-grams count 1, 2 and more."""
+    numbers, codes = pd.factorize(context_codes(level.grams, size))
+    classes = np.bincount(3 * numbers + np.minimum(level.counts, 3) - 1, minlength=3 * len(codes))
+    return codes, np.bincount(numbers, level.counts).astype(np.int64), *classes.reshape(-1, 3).T
+
+
+def _tally_buckets(batches: Iterator[pa.RecordBatch], order: int, first_split: int) -> Iterator[pa.RecordBatch]:
+    def tallies(model: int, size: int, **columns: np.ndarray) -> pa.RecordBatch:
+        rows = len(next(iter(columns.values())))
+        columns |= {"model": np.full(rows, model), "size": np.full(rows, size)}
+        return pa.record_batch({name: columns.get(name, pa.nulls(rows, pa.int64())) for name in _TALLY})
+
+    for (bucket, model), packs in groupby((_Pack(*row) for row in rows_of(batches)), attrgetter("bucket", "model")):
+        levels = _count(packs, order)
+        words = levels.pop(1)
+        yield tallies(model, 1, code=words.codes, count=words.counts, times=words.times)
+        for size, level in levels.items():
+            yield tallies(model, size, **{f"n{k}": (level.counts == k).sum(keepdims=True) for k in (1, 2, 3, 4)})
+            if bucket >= first_split:
+                yield tallies(model, size, **dict(zip(("code", "count", "n1", "n2", "n3"), _contexts(level, size))))
+
+
+def _needs(batches: Iterator[pa.RecordBatch], buckets: Buckets, summaries: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The rarer words and the split contexts in the n-grams that each bucket has to score."""
+    everywhere, first_split = range(buckets.count), buckets.first_split
+    for model, *words in rows_of(batches):
+        if model not in summaries.value:
+            continue
+        grams, homes, _ = buckets.grams(everywhere, *words)
+        codes, split = gram_codes(grams, 1), homes >= first_split
+        rare = summaries.value[model].frequent.get_indexer(codes) < 0
+        needs = {size: (context_codes(grams[split], size), homes[split]) for size in range(2, buckets.order + 1)}
+        for size, (code, bucket) in {1: (codes[rare], homes[rare]), **needs}.items():
+            distinct = pd.DataFrame({"code": code, "bucket": bucket.astype(np.int32)}).drop_duplicates()
+            constants = {"model": np.full(len(distinct), model), "size": np.full(len(distinct), size)}
+            yield pa.record_batch(constants | {name: column.to_numpy() for name, column in distinct.items()})
+
+
+def _score_buckets(rows: Iterator[tuple], summaries: Broadcast, order: int) -> Iterator[tuple]:
+    for (_, model), own in groupby(map(_Pack._make, rows), attrgetter("bucket", "model")):
+        levels, entries = _count([], order), {}
+        for role, packs in groupby(own, attrgetter("role")):
+            if role == _TO_COUNT:
+                levels = _count(packs, order)
+            elif role != _TO_SCORE:
+                entries[role] = next(packs).entries
+            else:
+                scorer = _Scorer(summaries.value[model], levels, entries) if model in summaries.value else None
+                for part, grams in _parts(packs, order):
+                    yield from _by_text(part, *(scorer.probabilities(grams) if scorer else np.ones((2, len(grams)))))
+
+
+def _by_text(packs: list[_Pack], probability: np.ndarray, alone: np.ndarray) -> Iterator[tuple]:
+    scores, low = (-np.log(probability), np.log(probability / alone)), 0
+    for pack in packs:
+        owners = np.frombuffer(pack.owners, OWNER)
+        starts, _ = runs(run_heads(owners))
+        sums = (np.add.reduceat(score[low : low + len(owners)], starts) for score in scores)
+        yield pack.chunk, owners[starts].astype(np.int32), *sums
+        low += len(owners)
+
+
+def _or_else(values: np.ndarray, default: int) -> np.ndarray:
+    """The `values` and then the `default`, so that place -1 of a code that an index lacks finds it."""
+    return np.concatenate([values, np.full((1, *values.shape[1:]), default)])
+
+
+class _Scorer:
+    """The part of a model that the n-grams of one bucket need."""
+
+    def __init__(self, summary: _Summary, levels: dict[int, _Level], entries: dict[int, np.ndarray]):
+        rare = entries.get(1, np.empty(0, np.int64)).reshape(-1, 3)
+        self._summary, self._rare, self._rare_counts = summary, pd.Index(rare[:, 0]), _or_else(rare[:, 1:], 0)
+        self._sizes = {}
+        for size in range(2, len(levels) + 1):
+            level, discount = levels[size], summary.discounts[size]
+            codes, total, *classes = entries[size].reshape(-1, 5).T if size in entries else _contexts(level, size)
+            own = _or_else(level.counts - discount.take(level.counts, mode="clip"), 0)
+            spare = _or_else(sum(each * number for each, number in zip(discount[1:], classes)), 1)
+            self._sizes[size] = pd.Index(level.codes), own, pd.Index(codes), spare, _or_else(total, 1)
+
+    def probabilities(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """That of each last word after the words before it, and that by its frequency alone."""
+        summary, words = self._summary, gram_codes(grams, 1)
+        places = summary.frequent.get_indexer(words)
+        counts, rare = summary.frequent_counts.take(places, axis=0), np.flatnonzero(places < 0)
+        counts[rare] = self._rare_counts.take(self._rare.get_indexer(words[rare]), axis=0)
+        shift = summary.spare_per_word - summary.discounts[1].take(counts[:, 0], mode="clip")
+        probability, alone = ((count + shift) / total for count, total in zip(counts.T, summary.totals))
+        for size, (known, own, contexts, spare, total) in self._sizes.items():
+            codes = context_codes(grams, size)
+            context, gram = contexts.get_indexer(codes), known.get_indexer(codes + words)
+            probability = (own.take(gram) + spare.take(context) * probability) / total.take(context)
+        return probability, alone

@@ -2,8 +2,10 @@ import math
 import random
 import string
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fleetledger.llm.kneser_ney import fit_ngram_models, with_surprisal
@@ -80,6 +82,38 @@ def test_word_surprisal_equals_the_textbook_recursion(spark):
     assert dict(tuples(result.select("key", "word_surprisal"))) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("order", [2, 4])
+def test_split_contexts_joined_words_and_several_passes_change_no_word_score(spark, monkeypatch, order):
+    rows = [(n, f"{prose(n % 7, 20)} {' of '.join(words(n, 30))} {'of the ' * n}") for n in range(30)] + [(30, None)]
+    number = F.col("doc_id")
+
+    def scores():
+        result = tuples(word_surprisals(documents(spark, rows), number % 20, number % 2, number % 3, order))
+        return [value for row in sorted(result) for value in row]
+
+    in_one_bucket = scores()
+    for name, value in {"BUCKET_GRAMS": 300, "SPLIT_GRAMS": 100, "PASSES": 2}.items():
+        monkeypatch.setattr(f"fleetledger.llm.word_grams.{name}", value)
+    monkeypatch.setattr("fleetledger.llm.word_model.FREQUENT_WORDS", 20)
+    assert scores() == pytest.approx(in_one_bucket, rel=1e-12)
+
+
+def test_the_word_counts_are_not_stored(spark, monkeypatch):
+    # Made up for this test: 400,000 words, of which hardly any three in a row come twice.
+    dice, vocabulary = random.Random(5), [f"w{n}" for n in range(1000)]
+    rows = [(n, " ".join(dice.choices(vocabulary, k=2000))) for n in range(200)]
+    sizes, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        write(writer, path)
+        sizes.extend(file.stat().st_size for file in Path(path.removeprefix("file:")).glob("*.parquet"))
+
+    docs = documents(spark, rows)
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    assert word_surprisals(docs, F.col("doc_id"), F.lit(0), F.lit(0), 3).count() == 200
+    assert 0 < sum(sizes) < 3 * 400_000
+
+
 def test_good_words_in_a_senseless_order_are_rejected(spark):
     # A grammar made up for this test, in which three words can follow each word. Their endings don't tell which.
     dice, vocabulary = random.Random(3), sorted({f"{word}en" for word in words(7, 500)})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.text import IPV4_PATTERN, PERMISSIONS_PATTERN, ascii_lower, row_key
 from fleetledger.operators.frames import union_all
-from fleetledger.operators.joins import lacking, lookup
+from fleetledger.operators.joins import lacking, lookup, narrowed
 from fleetledger.operators.keys import ROW, dangling_links, keyed
 from fleetledger.plans.reporting.views import distributed_copies
 from fleetledger.schema import ALLOCATION, CONTAINER, TABLES
@@ -75,8 +75,9 @@ def distributed_mount_violations(spark: SparkSession, source: Source) -> DataFra
 
 def hosted_mounts(inventory: Inventory, kind: str) -> DataFrame:
     """The mounts of one kind whose container is stored, with that container's `hostname`."""
-    hosts = inventory["containers"].select(*CONTAINER, "hostname")
-    return lookup(inventory[f"{kind}_mounts"].select(*CONTAINER, "volume_name"), hosts, CONTAINER)
+    mounts = inventory[f"{kind}_mounts"].select(*CONTAINER, "volume_name")
+    hosts = narrowed(inventory["containers"].select(*CONTAINER, "hostname"), mounts, CONTAINER)
+    return lookup(mounts, hosts, CONTAINER)
 
 
 def off_domain_values(inventory: Inventory, allowed: AllowedValues | None = None) -> DataFrame:

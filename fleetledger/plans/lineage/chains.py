@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from fleetledger.operators.chains import fold_to_end
 from fleetledger.operators.frames import shuffle_partitions
-from fleetledger.operators.joins import flag, lookup, tiled_join
+from fleetledger.operators.joins import flag, lookup, narrowed, tiled_join
 from fleetledger.plans.lineage.versions import named_versions, version_ancestry, with_is_latest
-from fleetledger.schema import DEPLOYMENT
+from fleetledger.schema import DEPLOYMENT, PREVIOUS
 from fleetledger.sources.inventory import Source, open_inventory
 from fleetledger.sources.scratch import materialize
 
@@ -72,7 +72,9 @@ def deployment_roots(spark: SparkSession, source: Source) -> DataFrame:
 
 def deployment_cycles(spark: SparkSession, source: Source) -> DataFrame:
     """Deployments that are their own earlier version. A cycle is named after its smallest member."""
-    members = version_ancestry(open_inventory(spark, source)["deployments"]).cycle_members()
+    # A member has a previous version and is that of another member, so the ends of chains need not be followed.
+    linked = open_inventory(spark, source)["deployments"].select(*DEPLOYMENT, *PREVIOUS).dropna(subset=PREVIOUS)
+    members = version_ancestry(narrowed(linked, named_versions(linked), DEPLOYMENT)).cycle_members()
     names = members.groupBy("path").agg(F.min(F.struct(*DEPLOYMENT)).alias("smallest"))
     return lookup(members, names, "path").selectExpr(
         *DEPLOYMENT,

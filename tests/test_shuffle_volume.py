@@ -132,6 +132,25 @@ def test_an_audit_does_not_shuffle_the_sound_mounts(measured):
     assert sum(row["num_findings"] for row in scores) == 2 and shuffled < 8 * MB
 
 
+def test_placement_audits_do_not_shuffle_containers_without_such_mounts(measured):
+    tables = small_inventory(
+        containers=[(noise(n), "running", "n1", "web") for n in range(500)],
+        storage_volumes=[("disk", "local", 1, "/v", "n1", None)],
+        volume_mounts=[("c", "web", "local", "disk", "/d", "r--")],
+    )
+    misplaced, shuffled = measured("local_mount_violations", tables)
+    assert [row["container_name"] for row in misplaced] == ["c"] and shuffled < MB
+
+
+def test_the_search_for_cycles_does_not_shuffle_the_ends_of_chains(measured):
+    links = [("a", "b"), ("b", "a"), ("tail", "a"), *((noise(n), None) for n in range(250))]
+    links += [(noise(250 + n), noise(n)) for n in range(250)]
+    versions = [(name, "success", "test", 1, "ann", previous, previous and "test") for name, previous in links]
+    members, shuffled = measured("deployment_cycles", small_inventory(deployments=versions))
+    assert sorted((row["deployment_name"], row["cycle_length"]) for row in members) == [("a", 2), ("b", 2)]
+    assert shuffled < MB
+
+
 def requesting(op, table, **values):
     payload = {"container_name": "c", "service_name": "web", **values}
     request = {"request_id": 1, "batch_id": 1, "op": op, "table_name": table, "payload": payload}

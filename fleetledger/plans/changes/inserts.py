@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.rules import first_broken_sql, key_sql, parent_key_sql, request_checks
 from fleetledger.operators.admission import admit_in_order
-from fleetledger.operators.joins import flag, lacking, lookup
+from fleetledger.operators.frames import union_all
+from fleetledger.operators.joins import among, flag, lacking, lookup, without
 from fleetledger.operators.keys import ROW, stored_among
 from fleetledger.parallel import run_together
 from fleetledger.schema import FOREIGN_KEYS, TABLES
@@ -68,8 +69,10 @@ def _judge(inventory: Inventory, feed: DataFrame, unit: str) -> DataFrame:
         .selectExpr("*", f"{unit} AS unit", f"{first_broken_sql(request_checks())} AS broken_rule")
     )
     reasons = materialize(_reasons(_claims(inventory, requests)))
-    judged = flag(requests, reasons, "unit", "refused")
-    return materialize(judged.join(reasons.drop("unit"), "request_id", "left"))
+    # Only the requests of refused units are shuffled with their payloads.
+    refused = among(requests, reasons, "unit").join(reasons.drop("unit"), "request_id", "left")
+    admitted = without(requests, reasons, "unit").withColumn("refused", F.lit(False))
+    return materialize(union_all([refused.withColumn("refused", F.lit(True)), admitted]))
 
 
 def _claims(inventory: Inventory, requests: DataFrame) -> DataFrame:

@@ -205,3 +205,14 @@ def test_a_batch_of_requests_does_not_shuffle_the_stored_mounts(measured):
 def test_an_insert_does_not_shuffle_the_stored_keys(measured):
     verdicts, shuffled = measured("insert_skip_invalid", requesting_a_mount())
     assert [row["accepted"] for row in verdicts] == [True] and shuffled < MB
+
+
+def test_the_payloads_of_accepted_requests_are_shuffled_once(measured):
+    payloads = [{"username": f"admin{n % 499}", "password_hash": "x", "image": noise(n)} for n in range(500)]
+    requests = [
+        {"request_id": n, "batch_id": n, "op": "insert", "table_name": "admins", "payload": payload}
+        for n, payload in enumerate(payloads)
+    ]
+    verdicts, shuffled = measured("insert_skip_invalid", small_inventory(write_requests=requests))
+    assert [(row["request_id"], row["reason"]) for row in verdicts if not row["accepted"]] == [(499, "duplicate_key")]
+    assert len(verdicts) == 500 and shuffled < 3 * MB

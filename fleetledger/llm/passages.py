@@ -61,23 +61,24 @@ def remove_repeated_passages(
 
     shared = _shared_seeds(flat_map(texts, _SKETCHES, search.sketch_minimizers))
     stretches = store(_shared_stretches(shared, search))
-    windows = _shared_seeds(flat_map(texts.join(stretches, "doc_id"), _SKETCHES, search.sketch_windows))
+    in_stretches = flat_map(texts.join(stretches, "doc_id"), _SKETCHES, search.sketch_windows)
+    windows = _shared_seeds(in_stretches, repeats_only=True)
 
     firsts = store(_with_company(shared.where("doc_id > source_id"), search.max_gap))
     unsettled = store(_unsettled_seeds(shared, firsts))
     others = search.holders.hits(flat_map(texts.join(unsettled, "doc_id"), CONTEXTS, search.seed_contexts))
+    release(shared, stretches, unsettled)
 
-    hits = store(
+    hits = (
         firsts.where("accompanied")
-        .drop("accompanied")
+        .drop("accompanied", "number")
         .withColumn("length", F.lit(seed_words))
-        .unionByName(windows.where("doc_id > source_id").withColumn("length", F.lit(min_words)))
-        .drop("number")
+        .unionByName(windows.withColumn("length", F.lit(min_words)))
         .withColumn("source_position", F.lit(UNLOCATED))
         .unionByName(others.withColumn("length", F.lit(seed_words)))
     )
     requests = store(_requests(hits))
-    release(shared, stretches, windows, firsts, unsettled, others, hits)
+    release(windows, firsts, others)
     answered = requests.join(texts.withColumnRenamed("doc_id", "source_id"), "source_id")
     chains = flat_map(answered, _CHAINS, search.chain_at_source)
 
@@ -93,8 +94,11 @@ def remove_repeated_passages(
     )
 
 
-def _shared_seeds(sketches: DataFrame) -> DataFrame:
-    """The occurrences of seeds that several documents have, by `number` in their sketch, with the first `source_id`."""
+def _shared_seeds(sketches: DataFrame, repeats_only: bool = False) -> DataFrame:
+    """The occurrences of seeds that several documents have, by `number` in their sketch, with the first `source_id`.
+
+    `repeats_only` leaves out the numbers, and the occurrences in that first document.
+    """
     sketches = store(sketches)
     sources = store(
         sketches.selectExpr("doc_id", "explode(seed) AS seed")
@@ -104,7 +108,8 @@ def _shared_seeds(sketches: DataFrame) -> DataFrame:
         .drop("last_id")
     )
     seeds = sketches.selectExpr("doc_id", "posexplode(arrays_zip(seed, position)) AS (number, hit)")
-    hits = store(seeds.select("doc_id", "number", "hit.*").join(sources, "seed"))
+    hits = seeds.select("doc_id", "number", "hit.*").join(sources, "seed")
+    hits = store(hits.where("doc_id > source_id").drop("number") if repeats_only else hits)
     release(sketches, sources)
     return hits
 

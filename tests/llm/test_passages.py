@@ -7,6 +7,7 @@ import pytest
 from fleetledger.llm.chaining import GAP_COST, Match, align_chain, collinear_chains, common_runs
 from fleetledger.llm.holders import CODE, HolderSearch
 from fleetledger.llm.passages import remove_repeated_passages
+from fleetledger.llm.tasks import store
 from tests.llm.corpus import documents, keeps_extra_columns, odd_docs, prose, words
 from tests.support.tables import bag, records
 
@@ -154,6 +155,21 @@ def test_the_source_is_found_among_hundreds_of_quotes_in_one_block_or_several(sp
     assert found_spans(spark, texts) == {390: [(0, 60, 350)]}
 
 
+def test_each_window_of_a_copy_is_stored_as_one_hit(spark, monkeypatch):
+    hits = []
+
+    def counted(rows):
+        table = store(rows)
+        if {"doc_id", "source_id"} <= set(table.columns):
+            hits.append(table.count())
+        return table
+
+    monkeypatch.setattr("fleetledger.llm.passages.store", counted)
+    text = " ".join(words(1, 5000))
+    found = records(remove_repeated_passages(documents(spark, [(1, text), (2, text)])))
+    assert {row["doc_id"]: row["n_removed"] for row in found} == {1: 0, 2: 5000} and sum(hits) < 2 * 5000
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
 

@@ -10,6 +10,7 @@ or more and their contexts all lie in one bucket, which is counted twice:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby
@@ -111,7 +112,13 @@ def _fit(chunks: DataFrame, buckets: Buckets) -> tuple[Broadcast, DataFrame]:
 
     parts = [tally(wanted) for wanted in buckets.passes()]
     tallies, entry = union_all(parts), ["model", "size", "code"]
-    words = store(tallies.where("size = 1").groupBy(entry).agg(*_summed("count", "times")))
+    # The tallies of words take about as much shuffle space as two passes, so they are summed in shares too.
+    shares = math.ceil(len(parts) / 3)
+    vocabulary = [
+        store(tallies.where(f"size = 1 AND code % {shares} = {share}").groupBy(entry).agg(*_summed("count", "times")))
+        for share in range(shares)
+    ]
+    words = union_all(vocabulary)
     longer = store(tallies.where("size > 1").groupBy(entry).agg(*_summed("count", "n1", "n2", "n3", "n4")))
     release(*parts)
 
@@ -132,7 +139,7 @@ def _fit(chunks: DataFrame, buckets: Buckets) -> tuple[Broadcast, DataFrame]:
         .groupBy("bucket", "model", F.expr("int(size) AS role"))
         .agg(F.expr("flatten(collect_set(concat(array(code), numbers))) AS entries"))
     )
-    release(words, longer)
+    release(*vocabulary, longer)
     return summaries, entries
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The odd multipliers of the SplitMix64 generator: its increment, and the two of its finalizer.
 GOLDEN = 0x9E3779B97F4A7C15
@@ -72,6 +73,19 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def numbered_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The words of a binary column without nulls as places in a vocabulary, their count by text, and the vocabulary.
+
+    Words are split at ASCII white space. The vocabulary may list the empty word, which no text has.
+    """
+    pieces = pc.ascii_split_whitespace(texts.cast(pa.large_binary()).view(pa.large_string()))
+    encoded, bounds = pieces.flatten().dictionary_encode(), pieces.offsets.to_numpy()
+    numbers = encoded.indices.to_numpy()
+    empty = np.flatnonzero(numbers == encoded.dictionary.index("").as_py())
+    lengths = np.diff(bounds - np.searchsorted(empty, bounds))
+    return np.delete(numbers, empty), lengths, encoded.dictionary.cast(pa.binary())
+
+
 def binary_column(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Consecutive slices of `values`, with the given numbers of elements, as a binary column."""
     offsets = np.append(0, np.cumsum(lengths, dtype=np.int64)) * values.itemsize

@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetledger.llm.arrays import flat_bytes, mix, run_heads, runs
+from fleetledger.llm.arrays import GOLDEN, flat_bytes, mix, run_heads, runs
 from fleetledger.llm.tasks import map_batches, prepare_tasks, store, utf8
 from fleetledger.operators.frames import union_all
 from fleetledger.sources.scratch import release, supersede
@@ -28,10 +28,11 @@ from fleetledger.sources.scratch import release, supersede
 ALPHABET = 256
 # Two bytes that UTF-8 never uses mark the start and the end of a text.
 START, END = b"\xfe", b"\xff"
-# An n-gram and the number of its text within a chunk share 64 bits.
+# An n-gram and its size share 64 bits.
 MAX_ORDER = 6
 TEXT_BITS = 16
 CHUNK_BYTES = 2**21
+SLOT_BITS = 17
 # Entries per broadcast, at 16 bytes each.
 SHARD_ENTRIES = 4_000_000
 
@@ -155,18 +156,38 @@ def _chunks(models: pa.Array, texts: pa.Array) -> Iterator[tuple[int, np.ndarray
 def _grams(texts: list[bytes], order: int) -> np.ndarray:
     """The n-gram that ends at each byte of each text, and at its end mark."""
     padded = b"".join(part for text in texts for part in (START * (order - 1), text, END))
-    grams = np.ndarray(len(padded), ">u8", padded + bytes(8), strides=(1,)) >> np.uint64(64 - 8 * order)
+    width = 4 if order <= 4 else 8
+    grams = np.ndarray(len(padded), f">u{width}", padded + bytes(width), strides=(1,)) >> 8 * (width - order)
     inside = np.ones(len(padded), bool)
     inside[np.cumsum([len(text) + order for text in texts])[:, None] - np.arange(1, order)] = False
     return grams[inside]
 
 
+def _slotted(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A slot for each n-gram that only its copies share, the slots in use in ascending order, and their n-grams."""
+
+    def home(values: np.ndarray) -> np.ndarray:
+        bits = 8 * values.itemsize
+        return ((values * (GOLDEN >> 64 - bits)) >> bits - SLOT_BITS).astype(np.intp)
+
+    slots, table = home(grams), np.zeros(2**SLOT_BITS, grams.dtype)
+    # An unused slot holds a value whose home is elsewhere.
+    table[0] = 1
+    table[slots] = grams
+    displaced = np.flatnonzero(table.take(slots) != grams)
+    others, numbers = np.unique(grams.take(displaced), return_inverse=True)
+    slots[displaced] = len(table) + numbers
+    used = np.append(np.flatnonzero(home(table) == np.arange(len(table))), len(table) + np.arange(len(others)))
+    return slots, used, np.append(table, others).take(used)
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for model, rows in _chunks(*batch.columns):
-            grams = np.sort(_grams(batch["text"].take(rows).to_pylist(), order)).view(np.int64)
+            grams = np.sort(_grams(batch["text"].take(rows).to_pylist(), order))
             starts, counts = runs(run_heads(grams))
-            yield pa.record_batch({"model": np.full(len(starts), model), "gram": grams[starts], "count": counts})
+            distinct = grams[starts].astype(np.int64)
+            yield pa.record_batch({"model": np.full(len(starts), model), "gram": distinct, "count": counts})
 
 
 def _hashes(model: np.ndarray, size: np.ndarray | int, gram: np.ndarray) -> np.ndarray:
@@ -206,12 +227,10 @@ def _weight_sum(shard: Broadcast, order: int, model: Column) -> Column:
         sums = np.zeros(len(column))
         for name, rows in _chunks(models, column):
             texts = column.take(rows).to_pylist()
-            owners = np.repeat(np.arange(len(texts), dtype=np.uint16), [len(text) + 1 for text in texts])
-            tagged = np.sort(_grams(texts, order) << np.uint64(TEXT_BITS) | owners)
-            grams, owners = tagged >> np.uint64(TEXT_BITS), tagged.astype(np.uint16)
-            starts, counts = runs(run_heads(grams))
-            weights = _weights_of_endings(shard.value, name, grams[starts], range(order + 1))
-            sums[rows] = np.bincount(owners, np.repeat(weights, counts))
+            slots, used, grams = _slotted(_grams(texts, order))
+            weights = np.empty(used[-1] + 1)
+            weights[used] = _weights_of_endings(shard.value, name, grams, range(order + 1))
+            sums[rows] = np.add.reduceat(weights.take(slots), np.cumsum([0, *(len(text) + 1 for text in texts[:-1])]))
             sums[rows] += _weights_of_endings(shard.value, name, opening, range(1, order))
         return pa.array(sums)
 

@@ -6,13 +6,15 @@ are rejected. Well-spelled words in a senseless order are hard to predict only f
 
 from __future__ import annotations
 
-from collections import Counter
-
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetledger.llm.arrays import numbered_words
 from fleetledger.llm.kneser_ney import fit_ngram_models, with_surprisal
-from fleetledger.llm.tasks import store, utf8, with_computed
+from fleetledger.llm.tasks import store, utf8, with_batch_results
 from fleetledger.llm.word_model import word_surprisals
 from fleetledger.sources.scratch import release
 
@@ -20,6 +22,8 @@ SYMBOLS = b"#*$%&|<>"
 # The bytes that don't start a character of a word: ASCII white space and UTF-8 continuation bytes.
 _NOT_WORD_CHARACTERS = b" \t\n\x0b\x0c\r" + bytes(range(0x80, 0xC0))
 REPEAT_WINDOW = 3
+# Few enough for their words to stay in the processor's cache while they are counted.
+TEXTS_AT_ONCE = 64
 # The least interquartile range of log perplexity that a band is built from, for languages with few distinct texts.
 MIN_SPREAD = 0.02
 # Tukey's fence for outliers, in interquartile ranges.
@@ -63,7 +67,7 @@ def judge_quality(
     scored = with_surprisal(texts.withColumn("key", key), models, other_half)
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     by_bytes = store(
-        with_computed(scored, _COUNTS, text_counts, utf8())
+        with_batch_results(scored, _COUNTS, text_counts, utf8())
         .withColumn("base_failed", (F.col("n_words") < min_words) | repetitive)
         .withColumn("level", F.expr("round(surprisal / (word_chars - n_symbols + 1), 3)"))
         .drop("text", "half", "surprisal")
@@ -85,26 +89,44 @@ def judge_quality(
     )
 
 
-def text_counts(text: bytes) -> tuple[int, int, int, int, int]:
-    """`n_words`, `word_chars`, `n_symbols`, `n_dup_lines` and `n_repeat_words` of a text.
+def text_counts(texts: pa.Array) -> list[pa.Array]:
+    """`n_words`, `word_chars`, `n_symbols`, `n_dup_lines` and `n_repeat_words` of binary texts without nulls.
 
     Words are split at ASCII white space and measured in code points. A duplicate line has a word and equals an
     earlier line. A repeat word lies in a window of three words that the text has more than once.
     """
-    words = text.split()
+    counts = np.empty((5, len(texts)), np.int64)
+    for low in range(0, len(texts), TEXTS_AT_ONCE):
+        part = texts.slice(low, TEXTS_AT_ONCE)
+        words, lengths, vocabulary = numbered_words(part)
+        others = zip(*map(_characters_and_lines, part.to_pylist()))
+        counts[:, low : low + len(part)] = lengths, *others, _repeat_words(words, lengths, len(vocabulary))
+    return [pa.array(column) for column in counts]
+
+
+def _characters_and_lines(text: bytes) -> tuple[int, int, int]:
     lines = [line for line in text.split(b"\n") if line.strip()]
-    windows = list(zip(*(words[n:] for n in range(REPEAT_WINDOW))))
-    times = Counter(windows)
-    repeated = [n for n, window in enumerate(windows) if times[window] > 1] if len(times) < len(windows) else []
     return (
-        len(words),
         len(text.translate(None, _NOT_WORD_CHARACTERS)),
         len(text) - len(text.translate(None, SYMBOLS)),
         len(lines) - len(set(lines)),
-        len({start + n for start in repeated for n in range(REPEAT_WINDOW)}),
     )
 
 
+def _repeat_words(words: np.ndarray, lengths: np.ndarray, vocabulary_size: int) -> np.ndarray:
+    """The windows of a text start as one class, which each further word splits. A window left alone drops out."""
+    owners = np.repeat(np.arange(len(lengths)), lengths)
+    starts = np.flatnonzero(owners[: 1 - REPEAT_WINDOW] == owners[REPEAT_WINDOW - 1 :])
+    classes = owners.take(starts)
+    for n in range(REPEAT_WINDOW):
+        classes, _ = pd.factorize(classes * vocabulary_size + words.take(starts + n))
+        repeated = np.flatnonzero(np.bincount(classes).take(classes) > 1)
+        starts, classes = starts.take(repeated), classes.take(repeated)
+    covered = np.zeros(len(words), bool)
+    covered[starts[:, None] + np.arange(REPEAT_WINDOW)] = True
+    return np.bincount(owners[covered], minlength=len(lengths))
+
+
 def _quartiles(measured: DataFrame, level: str) -> DataFrame:
     """Levels have three decimals, so their histogram stays small however many texts a language has."""
     return (

@@ -101,6 +101,21 @@ def as_batches(rows: Iterator[tuple], fields: pa.Schema) -> Iterator[pa.RecordBa
         yield pa.record_batch([pa.array(values, field.type) for values, field in zip(zip(*part), fields)], fields)
 
 
+def batch_of(fields: pa.Schema, rows: int, **columns: object) -> pa.RecordBatch:
+    """An Arrow batch of whole columns. A value that is no NumPy or Arrow array is repeated, a missing one is null."""
+
+    def filled(value: object, kind: pa.DataType) -> pa.Array:
+        whole = isinstance(value, np.ndarray | pa.Array)
+        return pa.array(value, kind) if whole else pa.repeat(pa.scalar(value, kind), rows)
+
+    return pa.record_batch([filled(columns.get(field.name), field.type) for field in fields], fields)
+
+
+def arrow_fields(ddl: str) -> pa.Schema:
+    """The Arrow form of the columns in `ddl`. It can't be called inside a task."""
+    return to_arrow_schema(StructType.fromDDL(ddl))
+
+
 def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Arrow batches as Python rows, a few at a time."""
     return (row for batch in batches for row in _as_rows(batch.columns))

@@ -11,15 +11,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from fleetledger.llm.arrays import GOLDEN, run_heads, runs
-from fleetledger.llm.tasks import as_batches, flat_map, map_batches, map_partitions, store, utf8
+from fleetledger.llm.arrays import GOLDEN, numbered_words, run_heads, runs
+from fleetledger.llm.tasks import arrow_fields, batch_of, flat_map, map_batches, rows_of, store, utf8
 
 WORD, OWNER = np.dtype("<u4"), np.dtype("<u2")
 CHUNK_TEXTS = 2**16
@@ -29,26 +26,29 @@ SLOTS = 2**16
 BUCKET_GRAMS, SPLIT_GRAMS = 2**20, 2**21
 # The ranges of buckets that are shuffled one after the other.
 PASSES = 8
+# A pass takes only some n-grams from each chunk, so a task reads enough chunks to make about this many.
+TASK_GRAMS = 2**22
 
 CHUNK_WORDS = ("lengths", "vocabulary", "ranks")
-_CHUNKS = "counted bigint, scored bigint, keys array<bigint>, lengths array<int>, vocabulary binary, ranks binary"
+_CHUNKS = (
+    "counted bigint, scored bigint, keys array<bigint>, lengths array<int>, vocabulary array<binary>, ranks binary"
+)
 _PACKS = "bucket int, chunk bigint, counted bigint, scored bigint, grams binary, owners binary"
 
 
 def store_chunks(docs: DataFrame, key: Column, counted_for: Column, scored_by: Column, order: int) -> DataFrame:
     """Numbered chunks of texts with the same models. The empty word marks a text's start and end."""
-    edge = F.hash(F.lit(""))
-    ids = F.transform(F.regexp_extract_all(utf8().cast("string"), F.lit(r"\S+"), 0), lambda word: F.hash(word))
-    padded = F.concat(F.array_repeat(edge, order - 1), ids, F.array(edge))
-    texts = docs.select(*(column.cast("bigint") for column in (counted_for, scored_by, key)), padded)
-    fields = to_arrow_schema(StructType.fromDDL(_CHUNKS))
+    texts = docs.select(*(column.cast("bigint") for column in (counted_for, scored_by, key)), utf8())
+    fields = arrow_fields(_CHUNKS)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from as_batches(_chunks_of(batch), fields)
+            yield from (batch_of(fields, 1, **chunk) for chunk in _chunks_of(batch, order))
 
-    chunks = map_batches(texts.toDF("counted", "scored", "key", "ids"), _CHUNKS, encode)
-    return store(chunks.withColumn("chunk", F.monotonically_increasing_id()))
+    chunks = map_batches(texts.toDF("counted", "scored", "key", "text"), _CHUNKS, encode)
+    # Only a chunk's distinct words are hashed, each into four bytes with the highest first.
+    hashes = F.expr("unhex(concat_ws('', transform(vocabulary, word -> lpad(hex(hash(word) & 4294967295), 8, '0'))))")
+    return store(chunks.withColumns({"vocabulary": hashes, "chunk": F.monotonically_increasing_id()}))
 
 
 def context_codes(grams: np.ndarray, size: int) -> np.ndarray:
@@ -72,18 +72,19 @@ class Buckets:
     order: int
     first: np.ndarray
     spread: np.ndarray
+    n_grams: int
 
     @classmethod
     def balanced(cls, chunks: DataFrame, order: int) -> Buckets:
-        counted = map_partitions(chunks.select(*CHUNK_WORDS), "slot int, count bigint", _count_slots)
-        table = counted.groupBy("slot").agg(F.sum("count").alias("count")).toArrow()
+        counted = map_batches(chunks.select(*CHUNK_WORDS), "slot bigint, count bigint", _count_slots)
+        table = store(counted.groupBy("slot").agg(F.sum("count").alias("count"))).toArrow()
         sizes = np.zeros(SLOTS, np.int64)
         sizes[table["slot"].to_numpy()] = table["count"].to_numpy()
         spread = np.maximum(-(-sizes // SPLIT_GRAMS), 1)
         split = spread > 1
         first = np.cumsum(sizes * ~split) // BUCKET_GRAMS
         first[split] = first[-1] + 1 + np.cumsum(spread[split]) - spread[split]
-        return cls(order, first.astype(np.uint32), spread.astype(np.uint32))
+        return cls(order, first.astype(np.uint32), spread.astype(np.uint32), int(sizes.sum()))
 
     @property
     def count(self) -> int:
@@ -124,21 +125,33 @@ class Buckets:
                 part = slice(start, start + size)
                 yield int(buckets[start]), chunk, counted, scored, grams[part].tobytes(), owners[part].tobytes()
 
-        return flat_map(chunks.select("chunk", "counted", "scored", *CHUNK_WORDS), _PACKS, pack)
+        cores = chunks.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, self.n_grams * len(wanted) // (self.count * TASK_GRAMS))
+        return flat_map(chunks.select("chunk", "counted", "scored", *CHUNK_WORDS).coalesce(tasks), _PACKS, pack)
 
 
-def _chunks_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+def _chunks_of(batch: pa.RecordBatch, order: int) -> Iterator[dict[str, object]]:
     """Words become their ranks by frequency. All their low bytes come first, then the next, which compress well."""
     models = batch.select(["counted", "scored"]).to_pandas()
-    for pair, rows in models.groupby(["counted", "scored"]).indices.items():
+    for (counted, scored), rows in models.groupby(["counted", "scored"]).indices.items():
         for low in range(0, len(rows), CHUNK_TEXTS):
             texts = batch.take(rows[low : low + CHUNK_TEXTS])
-            numbers, words = pd.factorize(texts["ids"].flatten().to_numpy())
-            by_frequency = np.argsort(-np.bincount(numbers))
+            numbers, lengths, words = numbered_words(texts["text"])
+            ends = np.cumsum(lengths)
+            numbers = np.insert(numbers, np.append(np.repeat(ends - lengths, order - 1), ends), len(words))
+            times = np.bincount(numbers)
+            by_frequency = np.argsort(-times)
+            words = pa.concat_arrays([words, pa.array([b""])]).take(by_frequency[: np.count_nonzero(times)])
             ranks = np.argsort(by_frequency).astype(WORD).take(numbers)
             planes = ranks.view(np.uint8).reshape(-1, WORD.itemsize).T[: math.ceil(len(words).bit_length() / 8)]
-            keys, lengths = texts["key"].to_pylist(), texts["ids"].value_lengths().to_numpy()
-            yield *pair, keys, lengths, words[by_frequency].astype(WORD).tobytes(), planes.copy().tobytes()
+            yield {
+                "counted": counted,
+                "scored": scored,
+                "keys": texts["key"].to_pylist(),
+                "lengths": (lengths + order).tolist(),
+                "vocabulary": pa.ListArray.from_arrays([0, len(words)], words),
+                "ranks": planes.copy().tobytes(),
+            }
 
 
 def _decode(lengths: np.ndarray, vocabulary: bytes, planes: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -147,12 +160,12 @@ def _decode(lengths: np.ndarray, vocabulary: bytes, planes: bytes) -> tuple[np.n
     for plane in reversed(lower):
         ranks <<= 8
         ranks |= plane
-    return np.frombuffer(vocabulary, WORD), ranks
+    return np.frombuffer(vocabulary, ">u4").astype(WORD), ranks
 
 
-def _count_slots(chunks: Iterator[tuple]) -> Iterator[tuple]:
+def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sizes = np.zeros(SLOTS, np.int64)
-    for chunk in chunks:
+    for chunk in rows_of(batches):
         words, ranks = _decode(*chunk)
         np.add.at(sizes, words % SLOTS, np.bincount(ranks))
-    return zip(np.flatnonzero(sizes).tolist(), sizes[sizes > 0].tolist())
+    yield pa.record_batch({"slot": np.flatnonzero(sizes), "count": sizes[sizes > 0]})

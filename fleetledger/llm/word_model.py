@@ -4,17 +4,19 @@ The counts are several times the size of the corpus, so they are never stored. A
 or more and their contexts all lie in one bucket, which is counted twice:
 
 1. The first time gives what no bucket knows alone: the discounts, the counts of single words, and the totals of
-   contexts that are split over buckets. Spark sums those up and joins them to the buckets that need them.
+   contexts that are split over buckets. Those are dealt into shards, summed there and sent back to the buckets.
 2. The second time, the bucket also scores its n-grams and sends a sum to each of their texts.
+
+Like the n-grams, tallies and sums travel in packs. With many buckets there is nearly one of each for every word.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby
-from operator import attrgetter
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -25,22 +27,30 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.llm.arrays import run_heads, runs
+from fleetledger.llm.arrays import binary_column, flat_bytes, mix, run_heads, runs
 from fleetledger.llm.kneser_ney import discounts, tally_counts
-from fleetledger.llm.tasks import map_batches, map_partitions, rows_of, store
-from fleetledger.llm.word_grams import CHUNK_WORDS, OWNER, WORD, Buckets, context_codes, gram_codes, store_chunks
+from fleetledger.llm.tasks import arrow_fields, batch_of, map_batches, rows_of, store
+from fleetledger.llm.word_grams import OWNER, WORD, Buckets, context_codes, gram_codes, store_chunks
 from fleetledger.operators.frames import union_all
 from fleetledger.sources.scratch import release, released_on_exit
 
-# At most this many of the most frequent words are broadcast. The others are joined.
+# At most this many of the most frequent words are broadcast. The others are sent to the buckets that have them.
 FREQUENT_WORDS = 1_500_000
 # A task holds a bucket's distinct n-grams, and about this many of their occurrences.
 GRAMS_AT_ONCE = 2**19
-
-# Size 1 has a word's `code`, `count` and `times`. Any other has a context's `code`, its total `count` and how many
-# of its n-grams count 1, 2 and more, or else no code and how many of all n-grams count 1 to 4.
-_TALLY = ("model", "size", "code", "count", "times", "n1", "n2", "n3", "n4")
-_SUMS = "chunk bigint, owner array<int>, surprisal array<double>, gain array<double>"
+BUCKETS_PER_SHARD = 4
+
+# An entry of size 1 is a word's code, count and times. Any other is a context's code, its total count and how many
+# of its n-grams count 1, 2 and more. A tally without entries has how many of all n-grams count 1 to 4.
+_CLASSES = ("n1", "n2", "n3", "n4")
+_CLASS_COLUMNS = ", ".join(f"{name} bigint" for name in _CLASSES)
+_TALLIES = f"bucket int, model bigint, scored array<bigint>, size int, shard int, entries binary, {_CLASS_COLUMNS}"
+# Totals for no bucket are of all the `words` of a model in one shard, with the entries of the frequent ones.
+_TOTALS = (
+    f"bucket int, model bigint, size int, entries binary, words bigint, count bigint, times bigint, {_CLASS_COLUMNS}"
+)
+_PACKED_SUMS = "chunk bigint, owners binary, sums binary"
+_SUMS = "chunk bigint, owner int, surprisal double, gain double"
 # A bucket gets the packs to count, then entries from other buckets with their n-gram size as role, then the rest.
 _TO_COUNT, _TO_SCORE = 0, 2**31 - 1
 
@@ -52,7 +62,16 @@ class _Pack(NamedTuple):
     role: int = _TO_COUNT
     chunk: int | None = None
     owners: bytes | None = None
-    entries: np.ndarray | None = None
+    entries: bytes | None = None
+
+
+class _Tally(NamedTuple):
+    shard: int
+    size: int
+    model: int
+    role: int
+    bucket: int
+    entries: bytes
 
 
 class _Level(NamedTuple):
@@ -103,44 +122,38 @@ def word_surprisals(docs: DataFrame, key: Column, counted_for: Column, scored_by
 
 def _fit(chunks: DataFrame, buckets: Buckets) -> tuple[Broadcast, DataFrame]:
     """The summaries by model, and the `entries` that each bucket needs beyond them."""
+    shards = math.ceil(buckets.count / BUCKETS_PER_SHARD)
 
     def tally(wanted: range) -> DataFrame:
-        packs = buckets.packs(chunks, wanted).select("bucket", "counted", "grams")
+        packs = buckets.packs(chunks, wanted).select("bucket", "counted", "grams", "scored")
         in_order = packs.repartition("bucket", "counted").sortWithinPartitions("bucket", "counted")
-        count = partial(_tally_buckets, order=buckets.order, first_split=buckets.first_split)
-        return store(map_batches(in_order, ", ".join(f"{name} bigint" for name in _TALLY), count))
+        count = partial(_tally_buckets, order=buckets.order, first_split=buckets.first_split, shards=shards)
+        return store(_map_to_columns(in_order, _TALLIES, count))
 
     parts = [tally(wanted) for wanted in buckets.passes()]
-    tallies, entry = union_all(parts), ["model", "size", "code"]
-    # The tallies of words take about as much shuffle space as two passes, so they are summed in shares too.
-    shares = math.ceil(len(parts) / 3)
-    vocabulary = [
-        store(tallies.where(f"size = 1 AND code % {shares} = {share}").groupBy(entry).agg(*_summed("count", "times")))
-        for share in range(shares)
-    ]
-    words = union_all(vocabulary)
-    longer = store(tallies.where("size > 1").groupBy(entry).agg(*_summed("count", "n1", "n2", "n3", "n4")))
+    tallies = union_all(parts)
+    # The tallies take more shuffle space than a pass, so they are summed in shares too.
+    shares, least_frequent = math.ceil(len(parts) / 3), math.ceil(buckets.n_grams / FREQUENT_WORDS)
+    totals = union_all(
+        store(_totals(tallies.where(f"shard % {shares} = {share}"), least_frequent)) for share in range(shares)
+    )
+    words = totals.where("bucket IS NULL")
+    classes = union_all([words, tallies.where("shard IS NULL")]).groupBy("model", "size").agg(*_summed(*_CLASSES))
+    summaries = chunks.sparkSession.sparkContext.broadcast(_summaries(words, discounts(classes), buckets.order))
     release(*parts)
+    return summaries, totals.where("bucket IS NOT NULL").selectExpr("bucket", "model", "size AS role", "entries")
 
-    is_frequent = F.col("times") >= _least_frequent_times(words)
-    counts_of_counts = tally_counts(words).unionByName(longer.where("code IS NULL").drop("code", "count"))
-    summaries = chunks.sparkSession.sparkContext.broadcast(
-        _summaries(words, words.where(is_frequent), discounts(counts_of_counts), buckets.order)
-    )
-    known = words.where(~is_frequent).selectExpr(*entry, "array(count, times) AS numbers")
-    known = known.union(longer.selectExpr(*entry, "array(count, n1, n2, n3)"))
-    needs = map_batches(
-        chunks.select("scored", *CHUNK_WORDS),
-        "model bigint, size bigint, code bigint, bucket int",
-        partial(_needs, buckets=buckets, summaries=summaries),
-    )
-    entries = store(
-        needs.join(known, entry)
-        .groupBy("bucket", "model", F.expr("int(size) AS role"))
-        .agg(F.expr("flatten(collect_set(concat(array(code), numbers))) AS entries"))
+
+def _totals(tallies: DataFrame, least_frequent: int) -> DataFrame:
+    """A tally adds to its own model, and asks for the same words or contexts in those that score its texts."""
+    asking = f"transform(scored, other -> struct(other AS model, {_TO_SCORE} AS role))"
+    in_order = (
+        tallies.repartition("shard", "size")
+        .selectExpr("* EXCEPT (model)", f"inline(concat(array(struct(model, {_TO_COUNT} AS role)), {asking}))")
+        .select(*_Tally._fields)
+        .sortWithinPartitions("shard", "size", "model", "role")
     )
-    release(*vocabulary, longer)
-    return summaries, entries
+    return _map_to_columns(in_order, _TOTALS, partial(_total_shards, least_frequent=least_frequent))
 
 
 def _sums(packs: DataFrame, entries: DataFrame, wanted: range, summaries: Broadcast, order: int) -> DataFrame:
@@ -155,53 +168,60 @@ def _sums(packs: DataFrame, entries: DataFrame, wanted: range, summaries: Broadc
         .select(*_Pack._fields)
         .sortWithinPartitions("bucket", "model", "role")
     )
-    return (
-        map_partitions(in_order, _SUMS, partial(_score_buckets, summaries=summaries, order=order))
-        .repartition("chunk")
-        .selectExpr("chunk", "inline(arrays_zip(owner, surprisal, gain))")
-        .groupBy("chunk", "owner")
-        .agg(*_summed("surprisal", "gain"))
-    )
+    packed = _map_to_columns(in_order, _PACKED_SUMS, partial(_score_buckets, summaries=summaries, order=order))
+    return _map_to_columns(packed.repartition("chunk").sortWithinPartitions("chunk"), _SUMS, _sum_chunks)
 
 
-def _summed(*columns: str) -> list[Column]:
-    return [F.sum(column).alias(column) for column in columns]
+def _map_to_columns(rows: DataFrame, ddl: str, function: Callable[[Iterator[tuple]], Iterator[dict]]) -> DataFrame:
+    """As `map_partitions`, where `function` yields many rows at a time by column. The first column is an array."""
+    fields = arrow_fields(ddl)
+
+    def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in function(rows_of(batches)):
+            yield batch_of(fields, len(next(iter(columns.values()))), **columns)
+
+    return map_batches(rows, ddl, over_batches)
 
 
-def _least_frequent_times(words: DataFrame) -> int:
-    """The least power of two that at most `FREQUENT_WORDS` words occur as often as."""
-    room = FREQUENT_WORDS
-    for digits, count in sorted(words.groupBy(F.length(F.bin("times"))).count().collect(), reverse=True):
-        if (room := room - count) < 0:
-            return 2**digits
-    return 1
+def _summed(*columns: str) -> list[Column]:
+    return [F.sum(column).alias(column) for column in columns]
 
 
-def _summaries(words: DataFrame, frequent: DataFrame, by_size: DataFrame, order: int) -> dict[int, _Summary]:
+def _summaries(words: DataFrame, by_size: DataFrame, order: int) -> dict[int, _Summary]:
     tables: dict[int, np.ndarray] = {}
     for model, size, *three in by_size.collect():
         tables.setdefault(model, np.zeros((order + 1, 4)))[size, 1:] = three
-    listed = frequent.select("model", "code", "count", "times").toArrow()
-    classes = (F.count_if(F.least("count", F.lit(3)) == k) for k in (1, 2, 3))
+    frequent = words.where("length(entries) > 0").select("model", "entries").toArrow()
+    by_model = words.groupBy("model").agg(*_summed("count", "times", "n1", "n2"), F.expr("sum(words - n1 - n2)"))
     summaries = {}
-    for model, count, times, *sizes in words.groupBy("model").agg(F.sum("count"), F.sum("times"), *classes).collect():
-        _, codes, *numbers = (column.to_numpy() for column in listed.filter(pc.field("model") == model).columns)
+    for model, count, times, *sizes in by_model.collect():
+        entries, _ = flat_bytes(frequent.filter(pc.field("model") == model)["entries"].combine_chunks())
+        codes, *numbers = entries.view(np.int64).reshape(-1, 3).T.copy()
         spare, totals = tables[model][1, 1:] @ sizes / (sum(sizes) + 1), np.array([count, times])
         summaries[model] = _Summary(tables[model], totals, spare, pd.Index(codes), _or_else(np.stack(numbers, 1), 0))
     return summaries
 
 
-def _parts(packs: Iterable[_Pack], order: int) -> Iterator[tuple[list[_Pack], np.ndarray]]:
-    """Some packs at a time, with all their n-grams."""
-    packs = iter(packs)
+def _parts(packs: Iterable[tuple], field: str, kind: np.dtype, width: int) -> Iterator[tuple[list, np.ndarray]]:
+    """Some packs at a time, with all the rows of `width` numbers that their `field` holds."""
+    packs, content = iter(packs), attrgetter(field)
     while True:
-        part, room = [], GRAMS_AT_ONCE * order * WORD.itemsize
+        part, room = [], GRAMS_AT_ONCE * width * kind.itemsize
         while room > 0 and (pack := next(packs, None)):
             part.append(pack)
-            room -= len(pack.grams)
+            room -= len(content(pack))
         if not part:
             return
-        yield part, np.frombuffer(b"".join(pack.grams for pack in part), WORD).reshape(-1, order)
+        yield part, np.frombuffer(b"".join(map(content, part)), kind).reshape(-1, width)
+
+
+def _no_entries(size: int) -> np.ndarray:
+    return np.empty((0, 3 if size == 1 else 5), np.int64)
+
+
+def _entry_parts(packs: Iterable[_Tally | _Pack], size: int) -> Iterator[tuple[list, np.ndarray]]:
+    like = _no_entries(size)
+    return _parts(packs, "entries", like.dtype, like.shape[1])
 
 
 def _distinct(grams: np.ndarray, times: np.ndarray, size: int) -> _Level:
@@ -214,7 +234,7 @@ def _distinct(grams: np.ndarray, times: np.ndarray, size: int) -> _Level:
 
 def _count(packs: Iterable[_Pack], order: int) -> dict[int, _Level]:
     level = _distinct(np.empty((0, order), WORD), np.empty(0), order)
-    for _, grams in _parts(packs, order):
+    for _, grams in _parts(packs, "grams", WORD, order):
         level = _distinct(np.concatenate([level.grams, grams]), np.append(level.times, np.ones(len(grams))), order)
     levels = {order: level._replace(counts=level.times)}
     for size in range(order - 1, 0, -1):
@@ -229,60 +249,106 @@ def _contexts(level: _Level, size: int) -> tuple[np.ndarray, ...]:
     return codes, np.bincount(numbers, level.counts).astype(np.int64), *classes.reshape(-1, 3).T
 
 
-def _tally_buckets(batches: Iterator[pa.RecordBatch], order: int, first_split: int) -> Iterator[pa.RecordBatch]:
-    def tallies(model: int, size: int, **columns: np.ndarray) -> pa.RecordBatch:
-        rows = len(next(iter(columns.values())))
-        columns |= {"model": np.full(rows, model), "size": np.full(rows, size)}
-        return pa.record_batch({name: columns.get(name, pa.nulls(rows, pa.int64())) for name in _TALLY})
-
-    for (bucket, model), packs in groupby((_Pack(*row) for row in rows_of(batches)), attrgetter("bucket", "model")):
-        levels = _count(packs, order)
-        words = levels.pop(1)
-        yield tallies(model, 1, code=words.codes, count=words.counts, times=words.times)
-        for size, level in levels.items():
-            yield tallies(model, size, **{f"n{k}": (level.counts == k).sum(keepdims=True) for k in (1, 2, 3, 4)})
+def _tally_buckets(rows: Iterator[tuple], order: int, first_split: int, shards: int) -> Iterator[dict]:
+    def packs(own: Iterator[tuple], scored: set[int]) -> Iterator[_Pack]:
+        for *pack, scored_by in own:
+            scored.add(scored_by)
+            yield _Pack(*pack)
+
+    def dealt(codes: np.ndarray, *numbers: np.ndarray) -> dict:
+        homes = (mix(codes) % shards).astype(np.min_scalar_type(shards))
+        entries, sizes = np.stack([codes, *numbers], 1).take(np.argsort(homes, kind="stable"), 0), np.bincount(homes)
+        return {"shard": np.flatnonzero(sizes), "entries": binary_column(entries, sizes[sizes > 0] * entries.shape[1])}
+
+    for (bucket, model), own in groupby(rows, itemgetter(0, 1)):
+        scored: set[int] = set()
+        for size, level in _count(packs(own, scored), order).items():
+            origin = {"bucket": bucket, "model": model, "scored": sorted(scored), "size": size}
+            if size == 1:
+                yield dealt(level.codes, level.counts, level.times) | origin
+                continue
+            yield {name: (level.counts == k).sum(keepdims=True) for k, name in enumerate(_CLASSES, 1)} | origin
             if bucket >= first_split:
-                yield tallies(model, size, **dict(zip(("code", "count", "n1", "n2", "n3"), _contexts(level, size))))
-
-
-def _needs(batches: Iterator[pa.RecordBatch], buckets: Buckets, summaries: Broadcast) -> Iterator[pa.RecordBatch]:
-    """The rarer words and the split contexts in the n-grams that each bucket has to score."""
-    everywhere, first_split = range(buckets.count), buckets.first_split
-    for model, *words in rows_of(batches):
-        if model not in summaries.value:
-            continue
-        grams, homes, _ = buckets.grams(everywhere, *words)
-        codes, split = gram_codes(grams, 1), homes >= first_split
-        rare = summaries.value[model].frequent.get_indexer(codes) < 0
-        needs = {size: (context_codes(grams[split], size), homes[split]) for size in range(2, buckets.order + 1)}
-        for size, (code, bucket) in {1: (codes[rare], homes[rare]), **needs}.items():
-            distinct = pd.DataFrame({"code": code, "bucket": bucket.astype(np.int32)}).drop_duplicates()
-            constants = {"model": np.full(len(distinct), model), "size": np.full(len(distinct), size)}
-            yield pa.record_batch(constants | {name: column.to_numpy() for name, column in distinct.items()})
-
-
-def _score_buckets(rows: Iterator[tuple], summaries: Broadcast, order: int) -> Iterator[tuple]:
+                yield dealt(*_contexts(level, size)) | origin
+
+
+def _merged(tallies: Iterable[_Tally], size: int) -> np.ndarray:
+    """One entry for each code, with the sums of its numbers."""
+    totals = _no_entries(size)
+    for _, entries in _entry_parts(tallies, size):
+        codes, *columns = np.concatenate([totals, entries]).T
+        numbers, codes = pd.factorize(codes)
+        totals = np.stack([codes, *(np.bincount(numbers, column).astype(np.int64) for column in columns)], 1)
+    return totals
+
+
+def _total_shards(rows: Iterator[tuple], least_frequent: int) -> Iterator[dict]:
+    for (_, size, model), own in groupby(map(_Tally._make, rows), attrgetter("shard", "size", "model")):
+        known, origin = _no_entries(size), {"model": model, "size": size}
+        for role, tallies in groupby(own, attrgetter("role")):
+            if role == _TO_SCORE:
+                yield from (answer | origin for answer in _answers(tallies, known, size))
+                continue
+            known = _merged(tallies, size)
+            if size == 1:
+                _, counts, times = known.T
+                frequent, known = known[times >= least_frequent], known[times < least_frequent]
+                sums = {"words": len(counts), "count": counts.sum(), "times": times.sum()}
+                sums |= {name: (counts == k).sum() for k, name in enumerate(_CLASSES, 1)}
+                yield {"entries": pa.array([frequent.tobytes()])} | sums | origin
+
+
+def _answers(tallies: Iterable[_Tally], known: np.ndarray, size: int) -> Iterator[dict]:
+    """The `known` entries of the words or contexts in the n-grams that each bucket has to score."""
+    index = pd.Index(known[:, 0].copy())
+    for part, asked in _entry_parts(tallies, size):
+        places = index.get_indexer(asked[:, 0])
+        buckets = np.repeat([each.bucket for each in part], [len(each.entries) // asked[0].nbytes for each in part])
+        buckets, found = buckets[places >= 0], known.take(places[places >= 0], axis=0)
+        if len(found):
+            starts, sizes = runs(run_heads(buckets))
+            yield {"bucket": buckets[starts], "entries": binary_column(found, sizes * found.shape[1])}
+
+
+def _score_buckets(rows: Iterator[tuple], summaries: Broadcast, order: int) -> Iterator[dict]:
     for (_, model), own in groupby(map(_Pack._make, rows), attrgetter("bucket", "model")):
         levels, entries = _count([], order), {}
         for role, packs in groupby(own, attrgetter("role")):
             if role == _TO_COUNT:
                 levels = _count(packs, order)
             elif role != _TO_SCORE:
-                entries[role] = next(packs).entries
+                # Texts that are counted for different models may have asked for the same entry.
+                sent = np.concatenate([part for _, part in _entry_parts(packs, role)])
+                entries[role] = sent[~pd.Index(sent[:, 0]).duplicated()]
             else:
                 scorer = _Scorer(summaries.value[model], levels, entries) if model in summaries.value else None
-                for part, grams in _parts(packs, order):
-                    yield from _by_text(part, *(scorer.probabilities(grams) if scorer else np.ones((2, len(grams)))))
-
-
-def _by_text(packs: list[_Pack], probability: np.ndarray, alone: np.ndarray) -> Iterator[tuple]:
-    scores, low = (-np.log(probability), np.log(probability / alone)), 0
-    for pack in packs:
-        owners = np.frombuffer(pack.owners, OWNER)
-        starts, _ = runs(run_heads(owners))
-        sums = (np.add.reduceat(score[low : low + len(owners)], starts) for score in scores)
-        yield pack.chunk, owners[starts].astype(np.int32), *sums
-        low += len(owners)
+                for part, grams in _parts(packs, "grams", WORD, order):
+                    yield _by_text(part, *(scorer.probabilities(grams) if scorer else np.ones((2, len(grams)))))
+
+
+def _by_text(packs: list[_Pack], probability: np.ndarray, alone: np.ndarray) -> dict:
+    owners = np.frombuffer(b"".join(pack.owners for pack in packs), OWNER)
+    bounds = np.cumsum([0, *(len(pack.owners) // OWNER.itemsize for pack in packs)])
+    heads = run_heads(owners)
+    heads[bounds[:-1]] = True
+    starts = np.flatnonzero(heads)
+    sums = np.stack([np.add.reduceat(each, starts) for each in (-np.log(probability), np.log(probability / alone))], 1)
+    texts = np.diff(np.searchsorted(starts, bounds))
+    return {
+        "chunk": np.array([pack.chunk for pack in packs]),
+        "owners": binary_column(owners.take(starts), texts),
+        "sums": binary_column(sums, 2 * texts),
+    }
+
+
+def _sum_chunks(rows: Iterator[tuple]) -> Iterator[dict]:
+    """One row for each text. A chunk gets at most one pair of sums for each of its n-grams."""
+    for chunk, own in groupby(rows, itemgetter(0)):
+        _, owners, sums = zip(*own)
+        owners, sums = np.frombuffer(b"".join(owners), OWNER), np.frombuffer(b"".join(sums)).reshape(-1, 2)
+        present = np.flatnonzero(np.bincount(owners))
+        surprisal, gain = (np.bincount(owners, column).take(present) for column in sums.T)
+        yield {"owner": present, "chunk": chunk, "surprisal": surprisal, "gain": gain}
 
 
 def _or_else(values: np.ndarray, default: int) -> np.ndarray:
@@ -294,12 +360,12 @@ class _Scorer:
     """The part of a model that the n-grams of one bucket need."""
 
     def __init__(self, summary: _Summary, levels: dict[int, _Level], entries: dict[int, np.ndarray]):
-        rare = entries.get(1, np.empty(0, np.int64)).reshape(-1, 3)
+        rare = entries.get(1, _no_entries(1))
         self._summary, self._rare, self._rare_counts = summary, pd.Index(rare[:, 0]), _or_else(rare[:, 1:], 0)
         self._sizes = {}
         for size in range(2, len(levels) + 1):
             level, discount = levels[size], summary.discounts[size]
-            codes, total, *classes = entries[size].reshape(-1, 5).T if size in entries else _contexts(level, size)
+            codes, total, *classes = entries[size].T if size in entries else _contexts(level, size)
             own = _or_else(level.counts - discount.take(level.counts, mode="clip"), 0)
             spare = _or_else(sum(each * number for each, number in zip(discount[1:], classes)), 1)
             self._sizes[size] = pd.Index(level.codes), own, pd.Index(codes), spare, _or_else(total, 1)

@@ -4,12 +4,13 @@ import string
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fleetledger.llm.kneser_ney import fit_ngram_models, with_surprisal
-from fleetledger.llm.quality import judge_quality
+from fleetledger.llm.quality import judge_quality, text_counts
 from fleetledger.llm.word_model import word_surprisals
 from tests.llm.corpus import documents, odd_docs, prose, words
 from tests.llm.plain import plain_counts
@@ -114,6 +115,41 @@ def test_the_word_counts_are_not_stored(spark, monkeypatch):
     assert 0 < sum(sizes) < 3 * 400_000
 
 
+def most_rows_of_a_step(spark, action):
+    """The most rows that any step of any plan made during `action`."""
+    listeners = spark.sparkContext._jsc.sc().listenerBus()
+    history = spark._jsparkSession.sharedState().statusStore()
+    listed = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    began, most = spark._jvm.System.currentTimeMillis(), 0
+    action()
+    listeners.waitUntilEmpty()
+    for run in listed(history.executionsList()):
+        if run.submissionTime() >= began:
+            values = {pair._1(): pair._2() for pair in listed(history.executionMetrics(run.executionId()).toSeq())}
+            for metric in listed(run.metrics()):
+                if metric.name() == "number of output rows":
+                    most = max(most, int(values.get(metric.accumulatorId(), "0").replace(",", "")))
+    return most
+
+
+def test_no_step_makes_a_row_for_each_bucket_of_a_text_or_word(spark, monkeypatch):
+    # Made up for this test: 200 texts and 300 words, each of which reaches most of the 60 buckets.
+    dice, vocabulary = random.Random(6), [f"w{n}" for n in range(300)]
+    docs = documents(spark, [(n, " ".join(dice.choices(vocabulary, k=300))) for n in range(200)]).coalesce(1)
+    for name, value in {"BUCKET_GRAMS": 1000, "PASSES": 1}.items():
+        monkeypatch.setattr(f"fleetledger.llm.word_grams.{name}", value)
+    most = most_rows_of_a_step(spark, lambda: word_surprisals(docs, F.col("doc_id"), F.lit(0), F.lit(0), 3))
+    assert 200 <= most < 2000
+
+
+def test_texts_counted_together_get_the_counts_of_each_alone():
+    # Made up for this test: so few words that windows repeat both within texts and across their ends.
+    dice, pieces = random.Random(8), ["a", "b", "é", "#", "\x00", "\x1c", "\xa0", *" " * 6, *"\t\n\x0b\x0c\r"]
+    texts = ["".join(dice.choices(pieces, k=dice.choice([0, 1, 3, 9, 400]))) for _ in range(300)] + [""] * 130
+    counts = text_counts(pa.array([text.encode() for text in texts]))
+    assert list(zip(*(column.to_pylist() for column in counts))) == [plain_counts(text)[:5] for text in texts]
+
+
 def test_good_words_in_a_senseless_order_are_rejected(spark):
     # A grammar made up for this test, in which three words can follow each word. Their endings don't tell which.
     dice, vocabulary = random.Random(3), sorted({f"{word}en" for word in words(7, 500)})
